@@ -1,0 +1,14 @@
+"""The division of rows into those that a model learns from and those that it is measured on."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+HELD_OUT_ONE_IN = 5
+
+
+def holdout_split(key: str, has_label: Column) -> Column:
+    """`unlabelled`, else `test` for a fixed fifth of the keys, else `train`."""
+    held_out = F.col(key) % HELD_OUT_ONE_IN == 0
+    return F.when(~has_label, "unlabelled").when(held_out, "test").otherwise("train")
