@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from nutriweave.functions.convert import parse_date
+from nutriweave.functions.convert import DATE_FORMATS
 from nutriweave.specs import ColumnSpec, ForeignKey, TableSpec
 
 MAX_CODE = 4_294_967_295
@@ -42,7 +42,7 @@ def _text(name: str, max_length: int | None = None, required: bool = False) -> C
 
 
 def _label_date(name: str) -> ColumnSpec:
-    return ColumnSpec(name, DateType(), lenient=True, convert=parse_date)
+    return ColumnSpec(name, DateType(), lenient=True, date_formats=DATE_FORMATS)
 
 
 _SHEET_VALIDITY = (

@@ -3,6 +3,9 @@
 A plain cast accepts too much (`2021` as a date, digits of other scripts as a number), so each
 conversion first checks the spelling. Surrounding spaces are ignored; anything else that does not
 fit gives null, whether or not the session is in ANSI mode.
+
+`text` is a column name or any SQL expression. The conversions are written as SQL because a load
+needs dozens of them, and each is then built in one call to the JVM.
 """
 
 from __future__ import annotations
@@ -17,46 +20,48 @@ from pyspark.sql.types import DataType
 ISO_DATE = "yyyy-M-d"
 DATE_FORMATS = (ISO_DATE, "yyyy-M-d HH:mm:ss", "yyyy/M/d", "M/d/yyyy", "yyyyMMdd")
 
+_INTEGER = "[+-]?+[0-9]++"
 _MANTISSA = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-# The JVM expands an exponent digit by digit, so only those of up to four digits reach the cast.
-_DECIMAL = rf"{_MANTISSA}(?:[eE][+-]?+0*[0-9]{{1,4}})?"
-_VANISHING = rf"{_MANTISSA}[eE]-0*+[0-9]{{5,}}|[+-]?+(?:0++\.?+0*+|\.0++)[eE][+-]?+[0-9]++"
-
-
-def _spelled(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A *+(?:{pattern}) *+\z")
+# The cast fails on huge exponents and refuses a zero with a large one, so neither reaches it.
+_DECIMAL = rf"(?![+-]?+[0.]++[eE]){_MANTISSA}(?:[eE][+-]?+0*[0-9]{{1,4}})?"
+_VANISHING = rf"{_MANTISSA}[eE]-0*+[0-9]{{5,}}|[+-]?+(?:0++\.?+0*+|\.0++)[eE]{_INTEGER}"
 
 
-def parse_integer(text: Column, dtype: DataType) -> Column:
+def parse_integer(text: str, dtype: DataType) -> Column:
     """ASCII digits with an optional sign; null if they overflow `dtype`."""
-    return F.when(_spelled(text, "[+-]?+[0-9]++"), text.try_cast(dtype.simpleString()))
+    return _by_spelling(text, {_INTEGER: f"try_cast({text} AS {dtype.simpleString()})"})
 
 
-def parse_decimal(text: Column, dtype: DataType) -> Column:
+def parse_decimal(text: str, dtype: DataType) -> Column:
     """Digits with an optional sign, point and exponent, rounded half away from zero."""
-    type_name = dtype.simpleString()
-    return F.coalesce(
-        F.when(_spelled(text, _DECIMAL), text.try_cast(type_name)),
-        F.when(_spelled(text, _VANISHING), F.lit(0).cast(type_name)),
-    )
+    name = dtype.simpleString()
+    return _by_spelling(text, {_DECIMAL: f"try_cast({text} AS {name})", _VANISHING: f"0::{name}"})
 
 
-def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+def parse_date(text: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The real day that the text spells in the first fitting format; a time is dropped."""
-    return F.coalesce(*[_date_in_format(text, date_format) for date_format in formats])
 
+    def in_format(date_format: str) -> Column:
+        day = f'try_to_date(trim({text}), "{date_format}")'
+        if date_format == ISO_DATE:
+            day = f"try_cast({text} AS date)"
+        return _by_spelling(text, {_date_pattern(date_format): day})
 
-def parse_iso_date(text: Column) -> Column:
-    """The real day that the text spells as year-month-day."""
-    return _date_in_format(text, ISO_DATE)
+    return F.coalesce(*map(in_format, formats))
 
 
-def _date_in_format(text: Column, date_format: str) -> Column:
-    if date_format == ISO_DATE:
-        day = text.try_cast("date")
-    else:
-        day = F.try_to_date(F.trim(text), date_format)
-    return F.when(_spelled(text, _date_pattern(date_format)), day)
+def utc_day(timestamp: str) -> Column:
+    """The calendar day of an instant in UTC, whatever the session's time zone."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")
+
+
+def _by_spelling(text: str, conversions: dict[str, str]) -> Column:
+    """The conversion for the first pattern that matches the whole text."""
+    cases = [
+        rf"WHEN {text} RLIKE r'\A *+(?:{pattern}) *+\z' THEN {conversion}"
+        for pattern, conversion in conversions.items()
+    ]
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def _date_pattern(date_format: str) -> str:
@@ -71,8 +76,3 @@ def _date_pattern(date_format: str) -> str:
         return ".+?"
 
     return re.sub(r"([A-Za-z])\1*", field, re.escape(date_format.replace("'", "")))
-
-
-def utc_day(timestamp: Column | str) -> Column:
-    """The calendar day of an instant in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))

@@ -26,12 +26,12 @@ def exact_ratio(total: Column, count: Column, dtype: DecimalType) -> Column:
     """`total / count` as `dtype`, for a total with no more decimal places than `dtype`.
 
     Decimal division and `avg` are already rounded at a few more places, and rounding that again
-    can be off by one in the last place. Integer division avoids the first rounding.
+    can be off by one. The quotient is therefore cut off one place further, and rounded only then.
     """
-    halves = total.cast(f"decimal(30,{dtype.scale})") * F.lit(Decimal(2 * 10**dtype.scale))
-    nudge = F.when(total < 0, -count).otherwise(count)
-    units = divide_whole(halves + nudge, F.nullif(count * 2, F.lit(0)))
-    return (units * F.lit(Decimal(1).scaleb(-dtype.scale))).cast(dtype.simpleString())
+    step = Decimal(1).scaleb(-dtype.scale - 1)
+    steps = total.cast(f"decimal(30,{dtype.scale})") * int(1 / step)
+    quotient = divide_whole(steps, F.nullif(count, F.lit(0))) * step
+    return quotient.cast(dtype.simpleString())
 
 
 def exact_mean(column: Column | str, dtype: DecimalType) -> Column:

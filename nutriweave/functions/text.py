@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Compares and sorts alphabetically, ignoring case and accents.
 LOOSE_COLLATION = "UNICODE_CI_AI"
+# Unicode white space at either end of a text.
+PADDING = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 
 def null_if_empty(text: Column | str) -> Column:
@@ -14,14 +16,9 @@ def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def null_if_blank(name: str) -> Column:
-    """Text that is empty or only spaces becomes null; other text stays as it is."""
-    return F.when(F.rtrim(name) != "", F.col(name))
-
-
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. Spark's `trim` removes only spaces."""
-    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    return F.regexp_replace(text, PADDING, "")
 
 
 def loosely(text: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +17,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from nutriweave.functions.convert import (
-    DATE_FORMATS,
-    parse_date,
-    parse_decimal,
-    parse_integer,
-    parse_iso_date,
-)
+from nutriweave.functions.convert import DATE_FORMATS, parse_date, parse_decimal, parse_integer
 from nutriweave.functions.text import null_if_empty, strip
 from nutriweave.operators.constraints import broken_rules
 from nutriweave.specs import ColumnSpec, TableSpec
@@ -69,7 +63,8 @@ def coerce_date_lenient(
     df: DataFrame, columns: Sequence[str], formats: Sequence[str] = DATE_FORMATS
 ) -> DataFrame:
     """Convert text in any of `formats` to dates; other text becomes null."""
-    return df.withColumns({name: parse_date(df[name], formats) for name in columns})
+    dates = [ColumnSpec(name, DateType(), lenient=True, date_formats=formats) for name in columns]
+    return _coerce(df, dates)
 
 
 def conform_to_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -88,18 +83,20 @@ def screen(df: DataFrame, spec: TableSpec) -> DataFrame:
     that `df` already gives takes precedence. Missing values must be null, not empty.
     """
     typed = [column for column in spec.columns if column.convert or not column.is_text]
-    raw = {column.name: f"_raw_{column.name}" for column in typed if not column.lenient}
-    converted = df.withColumns(
-        {column.name: _parser(column)(df[column.name]) for column in typed}
-        | {alias: df[name] for name, alias in raw.items()}
-    )
-    reasons = [F.col("reason")] if "reason" in df.columns else [F.lit(None).cast("string")]
+    given = {column.name: f"_given_{n}" for n, column in enumerate(typed) if not column.lenient}
+    cases = ["WHEN reason IS NOT NULL THEN reason"]
     for column in spec.columns:
         rules = broken_rules(column)
-        if column.name in raw:
-            rules = {"malformed": F.isnull(column.name) & F.isnotnull(raw[column.name])} | rules
-        reasons += [F.when(broken, f"{column.name}: {rule}") for rule, broken in rules.items()]
-    return converted.withColumn("reason", F.coalesce(*reasons)).drop(*raw.values())
+        if column.name in given:
+            rules = {"malformed": f"{given[column.name]} AND {column.quoted} IS NULL"} | rules
+        cases += [f"WHEN {broken} THEN '{column.name}: {rule}'" for rule, broken in rules.items()]
+    flags = [f"{c.quoted} IS NOT NULL AS {given[c.name]}" for c in typed if c.name in given]
+    return (
+        df.selectExpr("*", *flags, *([] if "reason" in df.columns else ["string(NULL) AS reason"]))
+        .withColumns({column.name: _parsed(column) for column in typed})
+        .withColumn("reason", F.expr(f"CASE {' '.join(cases)} END"))
+        .drop(*given.values())
+    )
 
 
 def drop_blank_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -117,21 +114,22 @@ def drop_blank_rows(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 def fill_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Select the declared columns; those that `df` lacks take their default, or null."""
-    return project_with_defaults(df, {name: name for name in df.columns}, spec)
-
-
-def project_with_defaults(
-    df: DataFrame, mapping: Mapping[str, Column | str], spec: TableSpec
-) -> DataFrame:
-    """Reshape rows for another table. `mapping` gives the source of each target column."""
+    present = set(df.columns)
+    return project_with_defaults(df, {c.name: c.quoted for c in spec.columns if c.name in present}, spec)
 
-    def value(column: ColumnSpec) -> Column:
-        if column.name not in mapping:
-            return F.lit(column.default)
-        source = mapping[column.name]
-        return df[source] if isinstance(source, str) else source
 
-    return df.select(*[value(c).cast(c.dtype.simpleString()).alias(c.name) for c in spec.columns])
+def project_with_defaults(df: DataFrame, mapping: Mapping[str, str], spec: TableSpec) -> DataFrame:
+    """Reshape rows for another table. `mapping` gives target columns as SQL over `df`."""
+    defaults = {
+        column.name: F.lit(column.default).cast(column.dtype.simpleString())
+        for column in spec.columns
+        if column.name not in mapping and column.default is not None
+    }
+    values = [
+        f"CAST({mapping.get(c.name, 'NULL')} AS {c.dtype.simpleString()}) AS {c.quoted}"
+        for c in spec.columns
+    ]
+    return df.selectExpr(*values).withColumns(defaults)
 
 
 def filter_rows(df: DataFrame, predicate: Column | str | None = None, **equal: object) -> DataFrame:
@@ -145,29 +143,27 @@ def _coerce(df: DataFrame, columns: Sequence[ColumnSpec]) -> DataFrame:
     texts = set(text_columns(df))
 
     def converted(column: ColumnSpec) -> Column:
-        if column.name in texts:
-            raw = null_if_empty(column.name)
-            if column.is_text and not column.convert:
-                return raw
-            value = _parser(column)(raw)
-        else:
-            raw = df[column.name]
-            value = raw.try_cast(column.dtype.simpleString())
-        if column.lenient:
+        value = _parsed(column) if column.name in texts else _cast(column)
+        if column.lenient or (column.is_text and not column.convert):
             return value
-        failure = F.raise_error(F.format_string(f"{column.name} cannot hold '%s'", raw))
-        return F.coalesce(value, F.when(F.isnotnull(raw), failure))
+        text = f"string({column.quoted})"
+        failure = f"if({text} <> '', raise_error('{column.name} cannot hold ' || {text}), NULL)"
+        return F.coalesce(value, F.expr(failure))
 
     return df.withColumns({column.name: converted(column) for column in columns})
 
 
-def _parser(column: ColumnSpec) -> Callable[[Column], Column]:
+def _parsed(column: ColumnSpec) -> Column:
     if column.convert:
-        return column.convert
+        return column.convert(null_if_empty(column.quoted))
     if isinstance(column.dtype, IntegralType):
-        return lambda text: parse_integer(text, column.dtype)
+        return parse_integer(column.quoted, column.dtype)
     if isinstance(column.dtype, DecimalType):
-        return lambda text: parse_decimal(text, column.dtype)
+        return parse_decimal(column.quoted, column.dtype)
     if isinstance(column.dtype, DateType):
-        return parse_iso_date
-    return lambda text: text.try_cast(column.dtype)
+        return parse_date(column.quoted, column.date_formats)
+    return null_if_empty(column.quoted) if column.is_text else _cast(column)
+
+
+def _cast(column: ColumnSpec) -> Column:
+    return F.expr(f"try_cast({column.quoted} AS {column.dtype.simpleString()})")

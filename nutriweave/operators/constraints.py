@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriweave.operators.combine import as_list, side_by_side, stack
 from nutriweave.specs import ColumnSpec, ForeignKey, TableSpec
 
 
-def broken_rules(column: ColumnSpec) -> dict[str, Column]:
-    """For each rule of the column, a condition that is true where a value breaks it."""
-    name, rules = f"`{column.name}`", {}
+def broken_rules(column: ColumnSpec) -> dict[str, str]:
+    """For each rule of the column, a SQL condition that is true where a value breaks it."""
+    name, rules = column.quoted, {}
     if column.required:
         rules["required"] = f"{name} IS NULL" + (f" OR {name} = ''" if column.is_text else "")
     if column.max_length is not None:
@@ -24,7 +24,7 @@ def broken_rules(column: ColumnSpec) -> dict[str, Column]:
     outside = [f"{name} {sign} {bound}" for sign, bound in bounds.items() if bound is not None]
     if outside:
         rules["out_of_range"] = " OR ".join(outside)
-    return {rule: F.expr(condition) for rule, condition in rules.items()}
+    return rules
 
 
 def constraint_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -32,16 +32,15 @@ def constraint_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
 
     `row_key` is the value of the row's first column.
     """
-    findings = [
-        F.when(broken, F.struct(F.lit(column.name).alias("column"), F.lit(rule).alias("rule")))
-        for column in spec.columns
-        for rule, broken in broken_rules(column).items()
-    ] or [F.lit(None).cast("struct<column:string, rule:string>")]
+    rules = [(c.name, *rule) for c in spec.columns for rule in broken_rules(c).items()]
+    rules = rules or [("", "", "false")]
+    findings = ", ".join(f"('{name}', '{rule}', {broken})" for name, rule, broken in rules)
     violations = (
-        df.where(F.isnotnull(F.coalesce(*findings)))
-        .select(spec.names[0], F.inline(F.array(*findings)))
-        .toDF("row_key", "column_name", "violation")
-        .where(F.isnotnull("violation"))
+        df.where(" OR ".join(broken for _, _, broken in rules))
+        .selectExpr(spec.columns[0].quoted, f"inline(array({findings}))")
+        .toDF("row_key", "column_name", "violation", "broken")
+        .where("broken")
+        .drop("broken")
     )
     if spec.key:
         repeats = duplicate_keys(df, spec.key)

@@ -103,7 +103,7 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
             F.min(name).cast("string").alias("min_value"),
             F.max(name).cast("string").alias("max_value"),
             F.max(F.length(text)).alias("max_length"),
-            F.count(parse_decimal(text, DecimalType(38, 0))).alias("numeric_cnt"),
+            F.count(parse_decimal(f"string(`{name}`)", DecimalType(38, 0))).alias("numeric_cnt"),
         )
 
     profiles = F.array(*[profile(name) for name in columns or df.columns])

@@ -10,7 +10,7 @@ from nutriweave.operators.combine import flag_partner, side_by_side, with_partne
 from nutriweave.operators.constraints import duplicate_keys
 from nutriweave.operators.profiling import count_as, measure_summary
 from nutriweave.operators.reconcile import key_conflicts, key_coverage, match_coverage, sum_where
-from nutriweave.plans.integration.facts import append_batch, facts_of_batch
+from nutriweave.plans.integration.facts import append_batch, facts_of_batch, facts_without_batch
 from nutriweave.plans.integration.views import (
     FACT_KEY,
     STAGED_KEY,
@@ -57,7 +57,8 @@ def pending_fact_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each side shows its number of rows and its largest amount.
     """
-    return _conflicts(Warehouse(spark, data_dir))
+    tables = Warehouse(spark, data_dir)
+    return _conflicts(tables, tables[FACT.name])
 
 
 def integration_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,15 +68,16 @@ def integration_gate(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     pending, staged = pending_facts(warehouse), warehouse[STAGED.name]
+    facts = facts_without_batch(warehouse)
     checks = {
-        "existing_pairs": _conflicts(warehouse).agg(sum_where("pending_rows")),
+        "existing_pairs": _conflicts(warehouse, facts).agg(sum_where("pending_rows")),
         "unknown_food": _unknown(pending, warehouse[FOOD.name], "fdc_id"),
         "unknown_nutrient": _unknown(pending, integrated_dictionary(warehouse), "nutrient_id"),
         "repeated_staged_pairs": count_as(duplicate_keys(staged, STAGED_KEY)),
         "repeated_bridge_codes": count_as(duplicate_keys(warehouse[BRIDGE.name], "food_code")),
         "null_amounts": count_as(pending.where(F.isnull("amount"))),
         "pending_rows": count_as(pending),
-        "rows_before": count_as(warehouse[FACT.name]),
+        "rows_before": count_as(facts),
     }
     findings = run_checks(checks)
     passed = not any(findings[name] for name in BLOCKING_CHECKS)
@@ -141,7 +143,7 @@ def _unknown(pending: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return match_coverage(pending, parent, key).select("unmatched_rows")
 
 
-def _conflicts(tables: Warehouse) -> DataFrame:
+def _conflicts(tables: Warehouse, stored: DataFrame) -> DataFrame:
     def per_pair(facts: DataFrame, side: str) -> DataFrame:
         return facts.groupBy(FACT_KEY).agg(
             F.count("*").alias(f"{side}_rows"), F.max("amount").alias(f"{side}_amount")
@@ -149,7 +151,7 @@ def _conflicts(tables: Warehouse) -> DataFrame:
 
     # Few stored facts have a staged compound; dropping the rest spares the shuffle nearly all.
     compounds = tables[STAGED.name].select(F.col("nutrient_code").alias("nutrient_id"))
-    existing = with_partner(tables[FACT.name], compounds, "nutrient_id")
+    existing = with_partner(stored, compounds, "nutrient_id")
     return (
         per_pair(existing, "existing")
         .join(per_pair(pending_facts(tables), "pending"), FACT_KEY)

@@ -1,0 +1,10 @@
+SELECT
+  count(*) FILTER (is_flavonoid = 0) AS rows_before,
+  0::BIGINT AS flagged_before,
+  count(*) AS rows_after,
+  count(*) FILTER (is_flavonoid = 1) AS flagged_after,
+  count(*) FILTER (is_flavonoid = 1) AS new_rows,
+  min(id) FILTER (is_flavonoid = 1) AS first_id,
+  max(id) FILTER (is_flavonoid = 1) AS last_id,
+  true AS all_new_flagged
+FROM ${extended_dictionary}

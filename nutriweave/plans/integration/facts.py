@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import BRIDGE, COMPOUND, FACT, FOOD, STAGED
@@ -56,8 +56,13 @@ def append_batch(warehouse: Warehouse, facts: DataFrame) -> dict:
 
 def facts_of_batch(warehouse: Warehouse, batch: dict) -> DataFrame:
     """The batch's rows in the stored fact table. The id range lets the scan skip all other files."""
-    in_batch = F.col("id").between(batch["after_id"] + 1, batch["after_id"] + batch["rows"])
-    return warehouse[FACT.name].where(in_batch).select("id", *MEASUREMENT)
+    return warehouse[FACT.name].where(_in_batch(batch)).select("id", *MEASUREMENT)
+
+
+def facts_without_batch(warehouse: Warehouse) -> DataFrame:
+    """The fact table as the staged batch finds it, also if that has been inserted since."""
+    batch, facts = stored_batch(warehouse), warehouse[FACT.name]
+    return facts.where(~_in_batch(batch)) if batch else facts
 
 
 def integrate_flavonoid_facts(
@@ -147,6 +152,10 @@ def _outcomes(tables: Warehouse) -> DataFrame:
     return decided.drop("pair")
 
 
+def _in_batch(batch: dict) -> Column:
+    return F.col("id").between(batch["after_id"] + 1, batch["after_id"] + batch["rows"])
+
+
 def _record_batch(warehouse: Warehouse, after_id: int, rows: int) -> dict:
     batch = {"staged": warehouse.stored(STAGED.name).folders, "after_id": after_id, "rows": rows}
     warehouse.mark(FACT.name, **{INTEGRATED: batch})

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import AMOUNT, BRIDGE, COMPOUND, DICTIONARY, FACT, NUTRIENT, STAGED
-from nutriweave.functions.text import null_if_blank
 from nutriweave.operators.cleaning import fill_defaults, project_with_defaults
 from nutriweave.operators.reconcile import bridge_join, key_coverage, quarantine_unmatched
 from nutriweave.runtime import collect_bounded
@@ -76,9 +75,9 @@ def compounds_as_nutrients(tables: Warehouse) -> DataFrame:
     mapping = {
         "id": "nutrient_code",
         "nutrient_name": "flavonoid_description",
-        "unit_name": F.coalesce(null_if_blank("unit"), F.lit(DEFAULT_UNIT)),
-        "is_flavonoid": F.lit(1),
-        "flavonoid_class": null_if_blank("flavonoid_class"),
+        "unit_name": f"if(rtrim(unit) <> '', unit, '{DEFAULT_UNIT}')",
+        "is_flavonoid": "1",
+        "flavonoid_class": "if(rtrim(flavonoid_class) <> '', flavonoid_class, NULL)",
     }
     return project_with_defaults(tables[COMPOUND.name], mapping, DICTIONARY)
 

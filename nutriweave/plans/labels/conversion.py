@@ -38,10 +38,9 @@ def conversion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("column_name", "raw_value")
         .agg(F.count("*").alias("row_cnt"), F.min("fdc_id").alias("first_fdc_id"))
     )
-    lost = F.when(
-        values.column_name == "serving_size", F.isnull(parse_decimal(values.raw_value, SERVING_SIZE))
-    ).otherwise(F.isnull(parse_date(values.raw_value)))
-    return values.where(lost)
+    size, date = parse_decimal("raw_value", SERVING_SIZE), parse_date("raw_value")
+    is_size = values.column_name == "serving_size"
+    return values.where(F.when(is_size, F.isnull(size)).otherwise(F.isnull(date)))
 
 
 def labels_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

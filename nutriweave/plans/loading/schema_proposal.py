@@ -74,12 +74,12 @@ def propose_table_schemas(spark: SparkSession, data_dir: str, tolerance: float =
 def _evidence(values: DataFrame) -> DataFrame:
     """Per column, how many records would fit each type, from its different values."""
     text = values.text
-    unpadded = F.when(~text.rlike(r"\A *0[0-9]"), text)
+    unpadded = "if(text RLIKE '^ *0[0-9]', NULL, text)"
     parsed = values.withColumns(
         {
             "is_integer": F.isnotnull(parse_integer(unpadded, LongType())),
             "number": F.abs(parse_decimal(unpadded, DecimalType(38, 10))),
-            "is_date": F.isnotnull(parse_date(text)),
+            "is_date": F.isnotnull(parse_date("text")),
         }
     )
     places = F.regexp_extract(parsed.number.cast("string"), r"\.([0-9]*[1-9])", 1)
@@ -103,10 +103,11 @@ def _csv_records(landing: Landing) -> DataFrame:
     return (
         csv_records(chunks)
         .where("position > 0")
-        .select(
-            F.regexp_replace("file_name", r"\.csv\z", "").alias("table_name"),
+        .withColumn("fields", split_fields("record"))
+        .selectExpr(
+            "left(file_name, length(file_name) - length('.csv')) AS table_name",
             "names",
-            F.transform(split_fields("record"), field_value).alias("fields"),
+            f"transform(fields, field -> {field_value('field')}) AS fields",
         )
         .where("size(fields) = size(names)")
     )
@@ -114,13 +115,20 @@ def _csv_records(landing: Landing) -> DataFrame:
 
 def _sheet_records(landing: Landing) -> DataFrame:
     """Sheet headers are spelled freely, so they are lower-cased. Cells without one are left out."""
-    texts = F.transform("cells", lambda cell, index: cell_text(cell, F.substr("kinds", index + 1, F.lit(1))))
     rows = materialize(
         workbook_rows(landing)
-        .where(F.array_size("cells") > 0)
-        .select("file_id", F.lower("sheet_name").alias("table_name"), "position", texts.alias("fields"))
+        .where("size(cells) > 0")
+        .selectExpr(
+            "file_id",
+            "lower(sheet_name) AS table_name",
+            "position",
+            f"transform(cells, (cell, i) -> {cell_text('cell', 'substr(kinds, i + 1, 1)')}) fields",
+        )
+    )
+    headers = rows.where("position = 1").selectExpr(
+        "file_id",
+        "table_name",
+        "transform(fields, (name, i) -> nvl(lower(name), 'column_' || (i + 1))) AS names",
     )
-    names = F.transform("fields", lambda name, index: F.coalesce(F.lower(name), F.concat(F.lit("column_"), index + 1)))
-    headers = rows.where("position = 1").select("file_id", "table_name", names.alias("names"))
     data = lookup(rows.where("position > 1"), headers, ["file_id", "table_name"], "inner")
     return data.select("table_name", "names", "fields")

@@ -36,9 +36,8 @@ def purge_invalid_facts(
         .select(*facts.columns, reason.alias("reason"))
     )
     marks = warehouse.marks(FACT.name)
-    kept, deleted = warehouse.split(
-        judged, F.isnull("reason"), {FACT.name: facts.columns, PURGED: judged.columns}
-    )
+    outputs = {FACT.name: facts.columns, PURGED: judged.columns}
+    kept, deleted = warehouse.split(judged, F.isnull("reason"), outputs, append_rest=True)
     warehouse.mark(FACT.name, **marks)
     warehouse.publish(rows_kept=kept, rows_deleted=deleted)
     return warehouse[FACT.name].select("id", *MEASUREMENT)

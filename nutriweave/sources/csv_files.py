@@ -64,9 +64,9 @@ def split_fields(record: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_CONTENT), 1)
 
 
-def field_value(field: Column) -> Column:
-    """What a field from `split_fields` stands for. An empty field is null."""
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+def field_value(field: str) -> str:
+    """SQL for what a field from `split_fields` stands for. An empty field is null."""
+    return f"""if({field} = '', NULL, replace({field}, '""', '"'))"""
 
 
 def csv_audit(landing: Landing, name: str = "*.csv") -> DataFrame:
@@ -125,27 +125,24 @@ def _separators(record: Column | str) -> Column:
 
 
 def _typed_records(bound: DataFrame, spec: TableSpec, indexes: list[str]) -> DataFrame:
-    reason = F.expr(
-        f"""CASE WHEN NOT readable THEN '{UNREADABLE}'
-                 WHEN header IS NULL THEN 'empty file'
-                 WHEN NOT _bound THEN 'missing column'
-                 WHEN position = 0 THEN 'header only'
-                 WHEN size(_fields) <> _width THEN 'wrong field count' END"""
-    )
-    alone = F.col("text").rlike(rf"\A[\r\n]*+{RECORD}[\r\n]*+\z") & (F.col("first_position") == 0)
+    header_only = rf"first_position = 0 AND text RLIKE r'\A[\r\n]*+{RECORD}[\r\n]*+\z'"
     values = [
-        field_value(F.expr(f"get(_fields, {index})")).alias(name)
-        for name, index in zip(spec.names, indexes)
+        f"{field_value(f'get(_fields, {index})')} AS {column.quoted}"
+        for column, index in zip(spec.columns, indexes)
     ]
     texts = (
-        csv_records(bound.withColumn("_header_only", alone))
+        csv_records(bound.withColumn("_header_only", F.expr(header_only)))
         .where("position > 0 OR _header_only OR header IS NULL OR NOT readable")
         .withColumn("_fields", split_fields("record"))
-        .select(
+        .selectExpr(
             *FILE_COLUMNS,
-            F.expr("nullif(position, 0) AS position"),
+            "nullif(position, 0) AS position",
             *values,
-            reason.alias("reason"),
+            f"""CASE WHEN NOT readable THEN '{UNREADABLE}'
+                     WHEN header IS NULL THEN 'empty file'
+                     WHEN NOT _bound THEN 'missing column'
+                     WHEN position = 0 THEN 'header only'
+                     WHEN size(_fields) <> _width THEN 'wrong field count' END AS reason""",
             "record",
         )
     )

@@ -25,21 +25,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the folders directly inside `folder`."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in `folder`; none if there is no such folder."""
     fs, location = _open(spark, folder)
-    names = [entry.getPath().getName() for entry in fs.listStatus(location) if entry.isDirectory()]
-    return [f"{folder}/{name}" for name in sorted(names)]
+    entries = fs.listStatus(location) if fs.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
-def read_last_file(spark: SparkSession, folder: str) -> str | None:
-    """The text of the file in `folder` whose name sorts last, if there is any."""
-    fs, location = _open(spark, folder)
-    entries = fs.listStatus(location) if fs.exists(location) else []
-    if len(entries) == 0:
-        return None
-    _java(spark, "java.util.Arrays").sort(entries)
-    stream = fs.open(entries[-1].getPath())
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, location = _open(spark, path)
+    stream = fs.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:

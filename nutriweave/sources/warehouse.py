@@ -70,6 +70,7 @@ class Warehouse:
         self._inherited = _stored_tables(release, "inherited")
         self._published = _stored_tables(release, "tables")
         self._drafts: dict[str, StoredTable] = {}
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
         self._number = release.get("number", 0)
         self.report: dict = release.get("report", {})
 
@@ -84,12 +85,15 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.stored(name)
-        return self.spark.read.load(
-            table.folders,
-            format=table.file_format,
-            schema=StructType.fromJson(table.schema),
-            **FORMAT_OPTIONS[table.file_format],
-        )
+        version = (name, *table.folders)
+        if version not in self._opened:
+            self._opened[version] = self.spark.read.load(
+                table.folders,
+                format=table.file_format,
+                schema=StructType.fromJson(table.schema),
+                **FORMAT_OPTIONS[table.file_format],
+            )
+        return self._opened[version]
 
     def stored(self, name: str) -> StoredTable:
         table = self._find(name)
@@ -143,31 +147,37 @@ class Warehouse:
         return counts["rows"]
 
     def split(
-        self, df: DataFrame, keep: Column, targets: Mapping[str, Sequence[str]]
+        self,
+        df: DataFrame,
+        keep: Column,
+        targets: Mapping[str, Sequence[str]],
+        append_rest: bool = False,
     ) -> tuple[int, int]:
-        """Replace two tables in one pass, and return their sizes.
+        """Replace two tables in one pass, and return the number of rows written to each.
 
         `targets` names both tables and their columns. Rows for which `keep` is true go to the
-        first, all others to the second.
+        first, all others to the second, which with `append_rest` also keeps its earlier rows.
         """
         first, second = targets
         routed = df.withColumn("target", F.when(keep, first).otherwise(second))
         kept = F.count_if(F.col("target") == first)
         folder, counts = self._write(first, routed, partition_by="target", kept=kept)
         sizes = counts["kept"], counts["rows"] - counts["kept"]
-        for (name, columns), size in zip(targets.items(), sizes):
-            folders = [f"{folder}/target={name}"] if size else []
-            self._drafts[name] = StoredTable(folders, df.select(*columns).schema.jsonValue())
+        earlier = [], self._folders(second) if append_rest else []
+        for (name, columns), size, folders in zip(targets.items(), sizes, earlier):
+            written = [f"{folder}/target={name}"] if size else []
+            self._drafts[name] = StoredTable(folders + written, df.select(*columns).schema.jsonValue())
         return sizes
 
     def replace_sections(self, name: str, df: DataFrame, column: str) -> int:
         """Store one folder per value of `column`, replacing only the sections that `df` holds."""
         sectioned = df.withColumn("section", F.col(column))
         folder, counts = self._write(name, sectioned, partition_by="section")
-        earlier = self.stored(name).folders if name in self else []
-        paths = [*earlier, *filesystem.subfolders(self.spark, folder)]
-        latest = {path.rsplit("/", 1)[1]: path for path in paths}
-        self._drafts[name] = StoredTable(list(latest.values()), df.schema.jsonValue())
+        sections = {path.rsplit("/", 1)[1]: path for path in self._folders(name)}
+        for section in filesystem.list_names(self.spark, folder):
+            if section.startswith("section="):
+                sections[section] = f"{folder}/{section}"
+        self._drafts[name] = StoredTable(list(sections.values()), df.schema.jsonValue())
         return counts["rows"]
 
     def withhold(self, names: Sequence[str]) -> None:
@@ -202,7 +212,13 @@ class Warehouse:
         return self[name]
 
     def _latest_release(self, folder: str) -> dict:
-        return json.loads(filesystem.read_last_file(self.spark, f"{folder}/_releases") or "{}")
+        names = filesystem.list_names(self.spark, f"{folder}/_releases")
+        if not names:
+            return {}
+        return json.loads(filesystem.read_text(self.spark, f"{folder}/_releases/{names[-1]}"))
+
+    def _folders(self, name: str) -> list[str]:
+        return self.stored(name).folders if name in self else []
 
     def _find(self, name: str) -> StoredTable | None:
         table = self._drafts.get(name) or self._published.get(name) or self._given.get(name)

@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
-from nutriweave.functions.text import null_if_empty, strip
+from nutriweave.functions.text import PADDING
 from nutriweave.operators.cleaning import drop_blank_rows, screen
 from nutriweave.runtime import portable
-from nutriweave.sources import xlsx_cells
 from nutriweave.sources.landing import FILE_COLUMNS, Landing
+from nutriweave.sources.xlsx_cells import DATE_1900, DATE_1904, DATE_ISO, NUMBER, ROW_SCHEMA, unpack
 from nutriweave.specs import ColumnSpec, TableSpec
 
+# The day number of 9999-12-31.
+_LAST_DAY = 2_958_465
+
 
 def workbook_rows(
     landing: Landing, sheets: Sequence[str] | None = None, required: Sequence[str] = ()
@@ -27,10 +30,10 @@ def workbook_rows(
     `required` sheet, gives one row with the `reason` instead.
     """
     files = landing.whole_files("*.xlsx").select(*FILE_COLUMNS, "file_bytes")
-    fields = [*files.drop("file_bytes").schema, *from_arrow_schema(xlsx_cells.ROW_SCHEMA)]
+    fields = [*files.drop("file_bytes").schema, *from_arrow_schema(ROW_SCHEMA)]
     needed = [*(sheets or ()), *required]
-    unpack = partial(portable(xlsx_cells.unpack), sheets=sheets, required=needed)
-    return files.hint("rebalance", "file_id").mapInArrow(unpack, StructType(fields))
+    read = partial(portable(unpack), sheets=sheets, required=needed)
+    return files.hint("rebalance", "file_id").mapInArrow(read, StructType(fields))
 
 
 def xlsx_ingest(landing: Landing, sheet: str, spec: TableSpec) -> DataFrame:
@@ -45,10 +48,10 @@ def bind_sheet(rows: DataFrame, sheet: str, spec: TableSpec) -> DataFrame:
     if it is valid; a refused row keeps its cells in `record`.
     """
     data = rows.where(F.isnotnull("reason") | ((rows.sheet_name == sheet) & (rows.position > 1)))
-    texts = drop_blank_rows(data, ["cells", "reason"]).select(
+    texts = drop_blank_rows(data, ["cells", "reason"]).selectExpr(
         *FILE_COLUMNS,
-        rows.position.cast("long").alias("position"),
-        *[_column_text(at, column).alias(column.name) for at, column in enumerate(spec.columns)],
+        "bigint(position) AS position",
+        *[_column_text(index, column) for index, column in enumerate(spec.columns)],
         "reason",
         "cells",
     )
@@ -77,34 +80,28 @@ def xlsx_sheet_inventory(landing: Landing) -> DataFrame:
     )
 
 
-def cell_text(cell: Column, kind: Column) -> Column:
-    """A cell as text: dates as year-month-day, other values stripped, and null if then empty."""
-    serial = cell.try_cast("double")
-    return (
-        F.when(kind == xlsx_cells.NUMBER, cell)
-        .when(kind == xlsx_cells.DATE_1900, _day_in_1900_system(serial))
-        .when(kind == xlsx_cells.DATE_1904, _day_after("1904-01-01", serial))
-        .when(kind == xlsx_cells.DATE_ISO, F.substring_index(cell, "T", 1))
-        .otherwise(null_if_empty(strip(cell)))
-    )
+def cell_text(cell: str, kind: str) -> str:
+    """SQL for a cell as text: dates as year-month-day, others stripped, and null if then empty.
 
-
-def _column_text(index: int, column: ColumnSpec) -> Column:
+    In the 1900 system day 1 is 1900-01-01, and day 60 is a 29 February that never was.
+    """
+    day = f"try_cast(try_cast({cell} AS double) AS int)"
+    return f"""CASE {kind}
+        WHEN '{NUMBER}' THEN {cell}
+        WHEN '{DATE_1900}' THEN string(CASE
+            WHEN {day} BETWEEN 61 AND {_LAST_DAY} THEN date_add(DATE '1899-12-30', {day})
+            WHEN {day} BETWEEN 1 AND 59 THEN date_add(DATE '1899-12-31', {day}) END)
+        WHEN '{DATE_1904}' THEN string(CASE
+            WHEN {day} BETWEEN 0 AND {_LAST_DAY} THEN date_add(DATE '1904-01-01', {day}) END)
+        WHEN '{DATE_ISO}' THEN substring_index({cell}, 'T', 1)
+        ELSE nullif(regexp_replace({cell}, r'{PADDING}', ''), '') END"""
+
+
+def _column_text(index: int, column: ColumnSpec) -> str:
     """In an integer column a numeric cell is cut toward zero, whereas text must be an integer."""
-    cell, kind = F.get("cells", index), F.substring("kinds", index + 1, 1)
-    if not isinstance(column.dtype, IntegralType):
-        return cell_text(cell, kind)
-    whole = cell.try_cast("double").try_cast("long").cast("string")
-    return F.coalesce(F.when(kind == xlsx_cells.NUMBER, whole), cell_text(cell, kind))
-
-
-def _day_in_1900_system(serial: Column) -> Column:
-    """Day 1 is 1900-01-01, and day 60 is a 29 February that never was."""
-    return F.when(serial >= 61, _day_after("1899-12-30", serial)).when(
-        (serial >= 1) & (serial < 60), _day_after("1899-12-31", serial)
-    )
-
-
-def _day_after(epoch: str, serial: Column) -> Column:
-    days = F.when(serial.between(0, 3_000_000), serial.cast("int"))
-    return F.date_add(F.lit(epoch), days).cast("string")
+    cell, kind = f"get(cells, {index})", f"substr(kinds, {index + 1}, 1)"
+    text = cell_text(cell, kind)
+    if isinstance(column.dtype, IntegralType):
+        whole = f"string(try_cast(try_cast({cell} AS double) AS bigint))"
+        text = f"coalesce(if({kind} = '{NUMBER}', {whole}, NULL), {text})"
+    return f"{text} AS {column.quoted}"

@@ -11,6 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from nutriweave.functions.convert import ISO_DATE
+
 
 @dataclass(frozen=True)
 class ColumnSpec:
@@ -22,6 +24,7 @@ class ColumnSpec:
         minimum, maximum: The inclusive range of a number.
         default: What a row gets when it is written without this column.
         lenient: Text that does not convert becomes null instead of refusing the row.
+        date_formats: The ways in which a date may be written.
         convert: Turns text into the column's type, in place of the standard conversion.
     """
 
@@ -33,8 +36,14 @@ class ColumnSpec:
     maximum: int | None = None
     default: object = None
     lenient: bool = False
+    date_formats: tuple[str, ...] = (ISO_DATE,)
     convert: Callable[[Column], Column] | None = None
 
+    @property
+    def quoted(self) -> str:
+        """The name as it is written in SQL."""
+        return "`" + self.name.replace("`", "``") + "`"
+
     @property
     def is_text(self) -> bool:
         return isinstance(self.dtype, StringType)

@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 
 def equivalent_sql(query: Callable) -> str | None:
-    """The text of the `.sql` file that lies beside the function and has its name, if any."""
+    """The `.sql` file that lies beside the function and has its name, if there is one.
+
+    In such a file, `${name}` stands for the package's `name.sql` as a subquery.
+    """
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    return _expanded(path) if path.exists() else None
+
+
+def _expanded(path: Path) -> str:
+    def subquery(placeholder: re.Match) -> str:
+        (named,) = Path(__file__).parent.rglob(f"{placeholder[1]}.sql")
+        return f"(\n{_expanded(named)})"
+
+    return re.sub(r"\$\{(\w+)\}", subquery, path.read_text(encoding="utf-8"))
