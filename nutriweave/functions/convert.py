@@ -29,25 +29,32 @@ _VANISHING = rf"{_MANTISSA}[eE]-0*+[0-9]{{5,}}|[+-]?+(?:0++\.?+0*+|\.0++)[eE]{_I
 
 def parse_integer(text: str, dtype: DataType) -> Column:
     """ASCII digits with an optional sign; null if they overflow `dtype`."""
-    return _by_spelling(text, {_INTEGER: f"try_cast({text} AS {dtype.simpleString()})"})
+    return F.expr(_if_spelled(text, _INTEGER, f"try_cast({text} AS {dtype.simpleString()})"))
 
 
 def parse_decimal(text: str, dtype: DataType) -> Column:
     """Digits with an optional sign, point and exponent, rounded half away from zero."""
     name = dtype.simpleString()
-    return _by_spelling(text, {_DECIMAL: f"try_cast({text} AS {name})", _VANISHING: f"0::{name}"})
+    zero = _if_spelled(text, _VANISHING, f"CAST(0 AS {name})")
+    return F.expr(_if_spelled(text, _DECIMAL, f"try_cast({text} AS {name})", otherwise=zero))
 
 
 def parse_date(text: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The real day that the text spells in the first fitting format; a time is dropped."""
 
-    def in_format(date_format: str) -> Column:
-        day = f'try_to_date(trim({text}), "{date_format}")'
+    def in_format(value: str, date_format: str) -> str:
+        day = f'try_to_date(trim({value}), "{date_format}")'
         if date_format == ISO_DATE:
-            day = f"try_cast({text} AS date)"
-        return _by_spelling(text, {_date_pattern(date_format): day})
+            day = f"try_cast({value} AS date)"
+        return _if_spelled(value, _date_pattern(date_format), day)
 
-    return F.coalesce(*map(in_format, formats))
+    usual, *others = formats
+    if not others:
+        return F.expr(in_format(text, usual))
+    # Inlined, the rarer formats would make the generated method too long for the JVM to compile.
+    rare = f"coalesce({', '.join(in_format('value', other) for other in others)})"
+    fallback = f"if({text} <> '', transform(array({text}), value -> {rare})[0], NULL)"
+    return F.expr(f"coalesce({in_format(text, usual)}, {fallback})")
 
 
 def utc_day(timestamp: str) -> Column:
@@ -55,13 +62,8 @@ def utc_day(timestamp: str) -> Column:
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")
 
 
-def _by_spelling(text: str, conversions: dict[str, str]) -> Column:
-    """The conversion for the first pattern that matches the whole text."""
-    cases = [
-        rf"WHEN {text} RLIKE r'\A *+(?:{pattern}) *+\z' THEN {conversion}"
-        for pattern, conversion in conversions.items()
-    ]
-    return F.expr(f"CASE {' '.join(cases)} END")
+def _if_spelled(text: str, pattern: str, then: str, otherwise: str = "NULL") -> str:
+    return rf"if({text} RLIKE r'\A *+(?:{pattern}) *+\z', {then}, {otherwise})"
 
 
 def _date_pattern(date_format: str) -> str:

@@ -83,16 +83,17 @@ def screen(df: DataFrame, spec: TableSpec) -> DataFrame:
     that `df` already gives takes precedence. Missing values must be null, not empty.
     """
     typed = [column for column in spec.columns if column.convert or not column.is_text]
-    given = {column.name: f"_given_{n}" for n, column in enumerate(typed) if not column.lenient}
+    given = {column.quoted: f"_given_{n}" for n, column in enumerate(typed) if not column.lenient}
     cases = ["WHEN reason IS NOT NULL THEN reason"]
     for column in spec.columns:
         rules = broken_rules(column)
-        if column.name in given:
-            rules = {"malformed": f"{given[column.name]} AND {column.quoted} IS NULL"} | rules
+        if column.quoted in given:
+            rules = {"malformed": f"{given[column.quoted]} AND {column.quoted} IS NULL"} | rules
         cases += [f"WHEN {broken} THEN '{column.name}: {rule}'" for rule, broken in rules.items()]
-    flags = [f"{c.quoted} IS NOT NULL AS {given[c.name]}" for c in typed if c.name in given]
+    if "reason" not in df.columns:
+        df = df.withColumn("reason", F.lit(None).cast("string"))
     return (
-        df.selectExpr("*", *flags, *([] if "reason" in df.columns else ["string(NULL) AS reason"]))
+        df.selectExpr("*", *[f"{name} IS NOT NULL AS {flag}" for name, flag in given.items()])
         .withColumns({column.name: _parsed(column) for column in typed})
         .withColumn("reason", F.expr(f"CASE {' '.join(cases)} END"))
         .drop(*given.values())

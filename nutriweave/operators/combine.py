@@ -48,8 +48,11 @@ def without_partner(rows: DataFrame, other: DataFrame, keys: str | Sequence[str]
 
 
 def flag_partner(
-    rows: DataFrame, other: DataFrame, keys: str | Sequence[str], flag: str
+    rows: DataFrame, other: DataFrame, keys: str | Sequence[str], flag: str, unique: bool = False
 ) -> DataFrame:
-    """Add the boolean `flag`: whether the row's keys occur in `other`. No row is multiplied."""
-    known = other.select(keys).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, known, keys).withColumn(flag, F.isnotnull(flag))
+    """Add the boolean `flag`: whether the row's keys occur in `other`. No row is multiplied.
+
+    `unique` promises that the keys are `other`'s primary key, which saves removing repeats.
+    """
+    known = other.select(keys) if unique else other.select(keys).distinct()
+    return lookup(rows, known.withColumn(flag, F.lit(True)), keys).withColumn(flag, F.isnotnull(flag))

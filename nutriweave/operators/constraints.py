@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriweave.operators.combine import as_list, side_by_side, stack
+from nutriweave.runtime import materialize
 from nutriweave.specs import ColumnSpec, ForeignKey, TableSpec
 
 
@@ -55,16 +56,13 @@ def duplicate_keys(df: DataFrame, keys: str | Sequence[str], value: str | None =
     tells copies from contradictions.
     """
     keys = as_list(keys)
-    keyed = df.dropna(subset=keys)
+    row_cnt = F.count("*").alias("row_cnt")
+    repeated = df.dropna(subset=keys).groupBy(keys).agg(row_cnt).where("row_cnt > 1")
     if value is None:
-        return keyed.groupBy(keys).agg(F.count("*").alias("row_cnt")).where("row_cnt > 1")
-    return (
-        keyed.groupBy(*keys, value)
-        .count()
-        .groupBy(keys)
-        .agg(F.sum("count").alias("row_cnt"), F.count(value).alias("distinct_values"))
-        .where("row_cnt > 1")
-    )
+        return repeated
+    # Repeats are few, so only their rows go through the second shuffle that values need.
+    rows = df.join(materialize(repeated), keys, "left_semi")
+    return rows.groupBy(keys).agg(row_cnt, F.count_distinct(value).alias("distinct_values"))
 
 
 def missing_parents(tables: Mapping[str, DataFrame], key: ForeignKey) -> DataFrame:

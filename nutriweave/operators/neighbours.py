@@ -7,7 +7,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,41 +36,46 @@ def nearest_neighbours(
     More probes or larger cells find more of the true neighbours.
     """
     probes = max(probes, k + 1)
-    unit_points = (
+    cell_size = max(cell_size, probes)
+    visits = materialize(
         points.toDF("id", "vector")
         .withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"))
         .selectExpr("id", "transform(vector, x -> x / norm) AS vector")
+        .selectExpr("*", "true AS home", "0L AS cell", "1D AS closeness")
     )
-    visits = materialize(unit_points).selectExpr("*", "true AS home", "0L AS cell", "1D AS closeness")
     for level in count():
-        cells, sizes = materialize_and_measure(
-            visits.groupBy("cell").agg(F.count_if("home").alias("residents"), F.count("*").alias("visitors")),
-            largest=F.max("residents"),
+        occupancy = F.count_if("home").alias("residents"), F.count("*").alias("visitors")
+        cells, found = materialize_and_measure(
+            visits.groupBy("cell").agg(*occupancy),
+            crowded=F.count_if(F.col("residents") > cell_size),
         )
-        if (sizes["largest"] or 0) <= max(cell_size, probes):
+        if not found["crowded"]:
             break
-        crowded = cells.where(cells.residents > max(cell_size, probes))
-        split = _split(visits, crowded, F.ceil(cells.residents * probes / cell_size), probes, level)
+        crowded = cells.where(cells.residents > cell_size).withColumn(
+            "pivots", F.ceil(cells.residents * probes / cell_size)
+        )
+        split = _split(visits, crowded, probes, level)
         if level > 0:
             split = split.unionByName(visits.join(crowded, "cell", "left_anti"))
             closest = [F.desc("home"), F.desc("closeness"), "cell"]
             split = top_per_group(split, "id", closest, probes).drop("place")
         visits = materialize(split)
-    found = _most_similar(visits, visits.where("home"), cells, k + 1, ["id"]).where("id <> other")
-    pairs = found.selectExpr("id", "other AS neighbour", "least(similarity, 1D) AS similarity")
+    pairs = (
+        _most_similar(visits, visits.where("home"), cells, k + 1, ["id"])
+        .where("id <> other")
+        .selectExpr("id", "other AS neighbour", "least(similarity, 1D) AS similarity")
+    )
     return top_per_group(pairs, "id", [F.desc("similarity"), "neighbour"], k)
 
 
-def _split(
-    visits: DataFrame, crowded: DataFrame, pivot_count: Column, probes: int, level: int
-) -> DataFrame:
+def _split(visits: DataFrame, crowded: DataFrame, probes: int, level: int) -> DataFrame:
     """Send the visitors of the crowded cells on to new cells, one around each pivot."""
     draw = F.xxhash64(F.lit(level), "id")
     # Two short extra coordinates spread a mass of equal vectors over all pivots drawn from it.
     angle = F.hash(draw) * (math.pi / 2**31)
     tie_break = F.array(F.cos(angle) * _TIE_BREAK_LENGTH, F.sin(angle) * _TIE_BREAK_LENGTH)
     nudged = visits.withColumn("vector", F.concat("vector", tie_break))
-    residents = nudged.where("home").join(crowded.withColumn("pivots", pivot_count), "cell")
+    residents = nudged.where("home").join(crowded, "cell")
     pivots = top_per_group(residents, "cell", [draw, "id"], _MAX_PIVOTS).where("place <= pivots")
     return _most_similar(nudged, pivots, crowded, probes, ["id", "vector", "home"]).selectExpr(
         "id",
@@ -121,7 +126,7 @@ def _top_products(left: pa.ChunkedArray, right: pa.ChunkedArray, k: int) -> tupl
     """The `k` largest dot products of each left vector: rows, columns, values, and the top one."""
     if len(left) == 0 or len(right) == 0:
         return np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0, bool)
-    a, b = (side.combine_chunks().flatten().to_numpy().reshape(len(side), -1) for side in (left, right))
+    a, b = (s.combine_chunks().flatten().to_numpy().reshape(len(s), -1) for s in (left, right))
     products, k = a @ b.T, min(k, len(b))
     columns = np.argpartition(products, -k, axis=1)[:, -k:]
     values = np.take_along_axis(products, columns, axis=1)

@@ -6,40 +6,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutriweave.functions.numbers import exact_ratio
+from nutriweave.runtime import materialize
 
+# Positions count from 1. With an odd total, the lower and the upper middle are the same.
+_HOLDS_MIDDLE = "last >= (total + 1) div 2 AND last - count < total div 2 + 1"
 
-def exact_median(histogram: DataFrame, key: str, value: str, weight: str) -> DataFrame:
-    """The `median` per key, from one row per key and decimal value with its number of rows.
 
-    Values fall into ordered bands by their square root. Running counts over the bands find the
-    one or two that hold the middle, and running counts inside those find the values. A window
-    therefore sees about the square root of the column's range at most, however many rows the
-    group has. Null values are ignored; a null key is a group.
+def exact_median(df: DataFrame, key: str, value: str) -> DataFrame:
+    """The `median` of a decimal column per key. Null values are ignored; a null key is a group.
+
+    Values fall into ordered bands by their square root. A first scan counts the bands and finds
+    the one or two that hold the middle; a second counts the values inside those. Only counts are
+    shuffled, and a window sees about the square root of the column's range at most.
     """
-    dtype = histogram.schema[value].dataType
+    dtype = df.schema[value].dataType
     units = F.col(value).cast("double") * 10**dtype.scale
-    banded = histogram.dropna(subset=value).select(
-        F.struct(key).alias("group"),
-        (F.signum(units) * F.sqrt(F.abs(units))).cast("long").alias("band"),
-        F.col(value).alias("value"),
-        F.col(weight).alias("weight"),
-    )
-    group = Window.partitionBy("group")
-    # Positions count from 1. With an odd total, the lower and upper middle are the same.
-    holds_middle = F.expr("last >= (total + 1) div 2 AND last - weight < total div 2 + 1")
-    middle_bands = (
-        banded.groupBy("group", "band")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("last", F.sum("weight").over(group.orderBy("band")))
-        .withColumn("total", F.sum("weight").over(group))
-        .where(holds_middle)
-        .selectExpr("group", "band", "total", "last - weight AS skipped")
+    band = (F.signum(units) * F.sqrt(F.abs(units))).cast("long")
+    rows = df.dropna(subset=value).select(key, band, value).toDF("key", "band", "value")
+    group = Window.partitionBy("key")
+    middle_bands = materialize(
+        rows.groupBy("key", "band")
+        .count()
+        .withColumn("last", F.sum("count").over(group.orderBy("band")))
+        .withColumn("total", F.sum("count").over(group))
+        .where(_HOLDS_MIDDLE)
+        .selectExpr("key AS middle_key", "band AS middle_band", "total", "last - count AS skipped")
     )
-    in_band = Window.partitionBy("group", "band").orderBy("value")
+    in_band = Window.partitionBy("key", "band").orderBy("value")
     return (
-        banded.join(middle_bands, ["group", "band"])
-        .withColumn("last", F.col("skipped") + F.sum("weight").over(in_band))
-        .where(holds_middle)
-        .groupBy(F.col("group")[key].alias(key))
+        rows.join(middle_bands, F.expr("key <=> middle_key AND band = middle_band"))
+        .groupBy("key", "band", "total", "skipped", "value")
+        .count()
+        .withColumn("last", F.col("skipped") + F.sum("count").over(in_band))
+        .where(_HOLDS_MIDDLE)
+        .groupBy(F.col("key").alias(key))
         .agg(exact_ratio(F.min("value") + F.max("value"), F.lit(2), dtype).alias("median"))
     )

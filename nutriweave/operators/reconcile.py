@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from nutriweave.errors import require_equal
 from nutriweave.functions.text import loosely
 from nutriweave.operators.combine import (
-    as_list,
     flag_partner,
     side_by_side,
     stack,
@@ -103,17 +102,11 @@ def version_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return compare_versions(old, new, key).where("status <> 'shared'").select(key, "status")
 
 
-def sole_targets(links: DataFrame, key: str, targets: str | Sequence[str]) -> DataFrame:
-    """One row per key of `links`: whether it is `ambiguous`, and otherwise its one target.
-
-    The first of `targets` identifies the target; the others are attributes that come along.
-    """
-    targets = as_list(targets)
-    ambiguous = F.min(targets[0]) != F.max(targets[0])
-    return links.groupBy(key).agg(
-        ambiguous.alias("ambiguous"),
-        *[F.when(~ambiguous, F.min(name)).alias(name) for name in targets],
-    )
+def sole_targets(links: DataFrame, key: str, target: str) -> DataFrame:
+    """One row per key of `links`: whether it is `ambiguous`, and otherwise its one target."""
+    ambiguous = F.min(target) != F.max(target)
+    sole = F.when(~ambiguous, F.min(target))
+    return links.groupBy(key).agg(ambiguous.alias("ambiguous"), sole.alias(target))
 
 
 def with_text_key(df: DataFrame, text: str, method: str) -> DataFrame:

@@ -74,7 +74,7 @@ def _checks(tables: Warehouse, new_facts: DataFrame) -> dict[str, DataFrame]:
     orphans = {
         key.label: missing_parents(tables, key).agg(sum_where("row_cnt")) for key in FOREIGN_KEYS
     }
-    rivals = with_partner(tables[FACT.name], new_facts, "nutrient_id")
+    rivals = views.of_staged_compounds(tables, tables[FACT.name])
     repeated = duplicate_keys(rivals, views.FACT_KEY)
     balance = conservation_check(tables[STAGED.name], new_facts, tables[views.QUARANTINE])
     return orphans | {

@@ -15,6 +15,7 @@ from nutriweave.plans.integration.views import (
     FACT_KEY,
     STAGED_KEY,
     integrated_dictionary,
+    of_staged_compounds,
     ordinary_nutrients,
     pending_facts,
 )
@@ -101,7 +102,8 @@ def integration_postcheck(
     batch = append_batch(warehouse, pending_facts(warehouse))
     facts, new = warehouse[FACT.name], facts_of_batch(warehouse, batch)
     flags = integrated_dictionary(warehouse).select("nutrient_id", "is_flavonoid")
-    per_food = flag_partner(new.groupBy("fdc_id").count(), warehouse[FOOD.name], "fdc_id", "known")
+    foods = warehouse[FOOD.name]
+    per_food = flag_partner(new.groupBy("fdc_id").count(), foods, "fdc_id", "known", unique=True)
     per_nutrient = new.groupBy("nutrient_id").count().join(flags, "nutrient_id", "left")
     audit = side_by_side(
         count_as(facts, "rows_after"),
@@ -140,7 +142,7 @@ def findings_table(spark: SparkSession, findings: dict[str, int]) -> DataFrame:
 
 
 def _unknown(pending: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    return match_coverage(pending, parent, key).select("unmatched_rows")
+    return pending.groupBy(key).count().join(parent, key, "left_anti").agg(sum_where("count"))
 
 
 def _conflicts(tables: Warehouse, stored: DataFrame) -> DataFrame:
@@ -149,11 +151,8 @@ def _conflicts(tables: Warehouse, stored: DataFrame) -> DataFrame:
             F.count("*").alias(f"{side}_rows"), F.max("amount").alias(f"{side}_amount")
         )
 
-    # Few stored facts have a staged compound; dropping the rest spares the shuffle nearly all.
-    compounds = tables[STAGED.name].select(F.col("nutrient_code").alias("nutrient_id"))
-    existing = with_partner(stored, compounds, "nutrient_id")
     return (
-        per_pair(existing, "existing")
+        per_pair(of_staged_compounds(tables, stored), "existing")
         .join(per_pair(pending_facts(tables), "pending"), FACT_KEY)
         .select(*FACT_KEY, "existing_rows", "pending_rows", "existing_amount", "pending_amount")
     )

@@ -14,6 +14,7 @@ from nutriweave.catalog import BRIDGE, COMPOUND, FACT, FOOD, STAGED
 from nutriweave.errors import IntegrityError, require_equal
 from nutriweave.operators.changes import replace_batch
 from nutriweave.operators.combine import flag_partner, lookup
+from nutriweave.operators.constraints import duplicate_keys
 from nutriweave.operators.numbering import largest_id, sequence_ids
 from nutriweave.operators.reconcile import sole_targets
 from nutriweave.plans.integration.views import (
@@ -27,7 +28,7 @@ from nutriweave.plans.integration.views import (
     pending_facts,
     staged_values,
 )
-from nutriweave.runtime import concurrently
+from nutriweave.runtime import concurrently, materialize
 from nutriweave.sources.warehouse import Warehouse
 
 OUTCOMES = "integration_outcomes"
@@ -125,31 +126,33 @@ def integrate_with_reasons(
 
 
 def _outcomes(tables: Warehouse) -> DataFrame:
-    """Decide once per food code and compound, then hand the decision to all rows of the pair."""
-    staged, bridge = staged_values(tables), tables[BRIDGE.name]
-    compounds = tables[COMPOUND.name]
-    codes = flag_partner(
-        sole_targets(bridge, "food_code", "fdc_id"), tables[FOOD.name], "fdc_id", "known_food"
-    )
-    # Only facts of known compounds can decide an outcome, which leaves few of them to shuffle.
-    present = tables[FACT.name].select(FACT_KEY).toDF("fdc_id", "nutrient_code")
-    present = present.join(compounds, "nutrient_code", "left_semi")
-    pairs = lookup(staged.groupBy(STAGED_KEY).count(), codes, "food_code")
-    pairs = flag_partner(pairs, compounds, "nutrient_code", "known_compound")
-    pairs = flag_partner(pairs, present, ["fdc_id", "nutrient_code"], "present")
-    outcome = F.expr(
-        """CASE WHEN food_code IS NULL OR nutrient_code IS NULL THEN 'missing_key'
-                WHEN ambiguous IS NULL THEN 'no_match'
-                WHEN ambiguous THEN 'ambiguous_code'
-                WHEN NOT known_food THEN 'unknown_food'
-                WHEN NOT known_compound THEN 'unknown_compound'
-                WHEN count > 1 THEN 'repeated_pair'
-                WHEN present THEN 'already_present'
-                ELSE 'integrated' END AS outcome"""
+    staged, compounds = staged_values(tables), tables[COMPOUND.name]
+    targets = sole_targets(tables[BRIDGE.name], "food_code", "fdc_id")
+    stored = tables[FACT.name].select(FACT_KEY).toDF("fdc_id", "nutrient_code")
+    # Faults are few, so as tables of their own they are broadcast and cost the values no shuffle.
+    faults = [
+        duplicate_keys(staged, STAGED_KEY),
+        stored.join(compounds, "nutrient_code", "left_semi").groupBy(stored.columns).count(),
+    ]
+    repeated, present = concurrently(partial(materialize, found) for found in faults)
+    codes = flag_partner(targets, tables[FOOD.name], "fdc_id", "known_food", unique=True)
+    return (
+        lookup(flag_partner(staged, compounds, "nutrient_code", "known", unique=True), codes, "food_code")
+        .join(repeated.withColumnRenamed("row_cnt", "repeats"), STAGED_KEY, "left")
+        .join(present.withColumnRenamed("count", "stored_rows"), stored.columns, "left")
+        .selectExpr(
+            *STAGED.names,
+            "fdc_id",
+            """CASE WHEN food_code IS NULL OR nutrient_code IS NULL THEN 'missing_key'
+                    WHEN ambiguous IS NULL THEN 'no_match'
+                    WHEN ambiguous THEN 'ambiguous_code'
+                    WHEN NOT known_food THEN 'unknown_food'
+                    WHEN NOT known THEN 'unknown_compound'
+                    WHEN repeats > 1 THEN 'repeated_pair'
+                    WHEN stored_rows > 0 THEN 'already_present'
+                    ELSE 'integrated' END AS outcome""",
+        )
     )
-    pair = F.struct(STAGED_KEY).alias("pair")
-    decided = lookup(staged.select("*", pair), pairs.select(pair, "fdc_id", outcome), "pair")
-    return decided.drop("pair")
 
 
 def _in_batch(batch: dict) -> Column:

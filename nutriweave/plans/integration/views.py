@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nutriweave.catalog import AMOUNT, BRIDGE, COMPOUND, DICTIONARY, FACT, NUTRIENT, STAGED
 from nutriweave.operators.cleaning import fill_defaults, project_with_defaults
 from nutriweave.operators.reconcile import bridge_join, key_coverage, quarantine_unmatched
-from nutriweave.runtime import collect_bounded
+from nutriweave.runtime import collect_bounded, materialize
 from nutriweave.sources.warehouse import Warehouse
 
 QUARANTINE = "unmatched_flavonoid"
@@ -70,6 +70,12 @@ def integrated_facts(tables: Warehouse) -> DataFrame:
     return stored if INTEGRATED in tables.marks(FACT.name) else stored.union(pending_facts(tables))
 
 
+def of_staged_compounds(tables: Warehouse, facts: DataFrame) -> DataFrame:
+    """The only facts that a staged value can collide with, found without shuffling the others."""
+    compounds = tables[STAGED.name].select(F.col("nutrient_code").alias("nutrient_id")).distinct()
+    return facts.join(materialize(compounds), "nutrient_id", "left_semi")
+
+
 def compounds_as_nutrients(tables: Warehouse) -> DataFrame:
     """The staged compounds as dictionary rows: flagged, in mg by default, a blank class null."""
     mapping = {

@@ -2,133 +2,136 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from nutriweave.functions.convert import parse_date, parse_decimal, parse_integer
-from nutriweave.operators.combine import lookup, stack
+from nutriweave.operators.combine import stack
 from nutriweave.operators.reconcile import sum_where
 from nutriweave.runtime import materialize
 from nutriweave.sources.csv_chunks import csv_chunks
 from nutriweave.sources.csv_files import csv_records, field_value, split_fields
 from nutriweave.sources.landing import Landing, open_landing
-from nutriweave.sources.workbooks import cell_text, workbook_rows
+from nutriweave.sources.workbooks import cell_texts, workbook_rows
 
 _COLUMN = ["table_name", "column_name"]
 
 
-def propose_table_schemas(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
-    """Propose a type, a width, whether it is required and whether it is the key for every column.
+def propose_table_schemas(
+    spark: SparkSession,
+    data_dir: str,
+    misfit_share: float = 0.05,
+    missing_share: float = 0.01,
+    shared_key_share: float = 0.1,
+) -> DataFrame:
+    """Propose a type and width for every delivered column, and whether it is required or the key.
 
     CSV files of one name, or sheets of one name, are one table, and columns are told apart by
-    their header. Deliveries are dirty and repeat each other, so a record that was sent again
-    counts once, and a proposal may be broken by a `tolerance` share of the records; the counts
-    beside it say by how many. Digits with leading zeros, like barcodes, stay text.
+    their header. Digits with leading zeros, like barcodes, stay text.
+
+    Deliveries are dirty, so the given shares of the records may not fit a type, lack a required
+    value or share their key with a different record. The counts show how many do.
     """
     landing = open_landing(spark, data_dir)
-    records = stack([_csv_records(landing), _sheet_records(landing)]).distinct()
-    values = (
-        records.select("table_name", "fields", F.posexplode("names").alias("index", "column_name"))
-        .groupBy(*_COLUMN, F.get("fields", "index").alias("text"))
-        .agg(F.count("*").alias("rows"), F.sum("index").alias("index_sum"))
-    )
-    evidence = _evidence(values)
+    evidence = _evidence(stack([_csv_records(landing), _sheet_records(landing)]))
+    table, filled = Window.partitionBy("table_name"), evidence.filled_cnt
 
-    def fits(count: str) -> Column:
-        return (evidence.filled_cnt > 0) & (evidence[count] >= evidence.filled_cnt * (1 - tolerance))
+    def fits(kind: str) -> Column:
+        return F.when((filled > 0) & (evidence[f"{kind}_cnt"] >= filled * (1 - misfit_share)), kind)
 
-    kind = (
-        F.when(fits("integer_cnt"), "integer")
-        .when(fits("date_cnt"), "date")
-        .when(fits("decimal_cnt"), "decimal")
-        .otherwise("text")
-    )
-    required = evidence.filled_cnt >= evidence.row_cnt * (1 - tolerance)
-    proposals = materialize(
-        evidence.withColumns(
-            {"kind": kind, "required": required, "unique": required & fits("distinct_cnt")}
-        )
-    )
     # Of the columns that could be the key, take an integer one, and of those the leftmost.
-    preference = F.struct(proposals.kind != "integer", "mean_index", "column_name")
-    keys = proposals.where("unique").groupBy("table_name").agg(F.min(preference).alias("key"))
-    return proposals.join(keys, "table_name", "left").selectExpr(
-        *_COLUMN,
-        """CASE kind
-             WHEN 'integer' THEN if(largest < 2147483648, 'int', 'bigint')
-             WHEN 'date' THEN 'date'
-             WHEN 'decimal' THEN printf('decimal(%d,%d)', length(floor(largest)) + scale, scale)
-             ELSE 'string' END AS proposed_type""",
-        "if(kind = 'text', max_length, NULL) AS max_length",
-        "required",
-        "column_name <=> key.column_name AS primary_key",
-        "row_cnt",
-        "row_cnt - filled_cnt AS missing_cnt",
-        "filled_cnt - distinct_cnt AS repeated_cnt",
-        """filled_cnt - CASE kind WHEN 'integer' THEN integer_cnt WHEN 'date' THEN date_cnt
-                        WHEN 'decimal' THEN decimal_cnt ELSE filled_cnt END AS misfit_cnt""",
+    could_be_key = F.col("required") & (evidence.shared_cnt <= filled * shared_key_share)
+    preference = F.struct(F.col("kind") != "integer", "mean_index", "column_name")
+    return (
+        evidence.withColumn("row_cnt", F.max("row_cnt").over(table))
+        .withColumn("kind", F.coalesce(*map(fits, ["integer", "date", "decimal"]), F.lit("text")))
+        .withColumn("required", filled >= F.col("row_cnt") * (1 - missing_share))
+        .withColumn("key", F.min(F.when(could_be_key, preference)).over(table))
+        .selectExpr(
+            *_COLUMN,
+            """CASE kind
+                 WHEN 'integer' THEN if(largest < 2147483648, 'int', 'bigint')
+                 WHEN 'date' THEN 'date'
+                 WHEN 'decimal' THEN printf('decimal(%d,%d)', length(floor(largest)) + scale, scale)
+                 ELSE 'string' END AS proposed_type""",
+            "if(kind = 'text', max_length, NULL) AS max_length",
+            "required",
+            "column_name <=> key.column_name AS primary_key",
+            "row_cnt",
+            "row_cnt - filled_cnt AS missing_cnt",
+            "distinct_cnt",
+            """filled_cnt - CASE kind WHEN 'integer' THEN integer_cnt WHEN 'date' THEN date_cnt
+                            WHEN 'decimal' THEN decimal_cnt ELSE filled_cnt END AS misfit_cnt""",
+        )
     )
 
 
-def _evidence(values: DataFrame) -> DataFrame:
-    """Per column, how many records would fit each type, from its different values."""
-    text = values.text
+def _evidence(records: DataFrame) -> DataFrame:
+    """Per column, how many records would fit each type. Each different value is parsed once."""
     unpadded = "if(text RLIKE '^ *0[0-9]', NULL, text)"
-    parsed = values.withColumns(
-        {
-            "is_integer": F.isnotnull(parse_integer(unpadded, LongType())),
-            "number": F.abs(parse_decimal(unpadded, DecimalType(38, 10))),
-            "is_date": F.isnotnull(parse_date("text")),
-        }
+    values = (
+        records.withColumn("record", F.xxhash64("fields"))
+        .select("*", F.posexplode("names").alias("index", "column_name"))
+        .groupBy(*_COLUMN, F.get("fields", "index").alias("text"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum("index").alias("index_sum"),
+            (F.min("record") != F.max("record")).alias("shared"),
+        )
+        .withColumns(
+            {
+                "is_integer": F.isnotnull(parse_integer(unpadded, LongType())),
+                "number": F.abs(parse_decimal(unpadded, DecimalType(38, 10))),
+                "is_date": F.isnotnull(parse_date("text")),
+            }
+        )
     )
-    places = F.regexp_extract(parsed.number.cast("string"), r"\.([0-9]*[1-9])", 1)
-    return parsed.groupBy(_COLUMN).agg(
+    filled = F.isnotnull("text")
+    places = F.regexp_extract(values.number.cast("string"), r"\.([0-9]*[1-9])", 1)
+    return values.groupBy(_COLUMN).agg(
         F.sum("rows").alias("row_cnt"),
         (F.sum("index_sum") / F.sum("rows")).alias("mean_index"),
-        sum_where("rows", F.isnotnull(text)).alias("filled_cnt"),
-        F.count(text).alias("distinct_cnt"),
-        F.max(F.length(text)).alias("max_length"),
-        sum_where("rows", parsed.is_integer).alias("integer_cnt"),
+        sum_where("rows", filled).alias("filled_cnt"),
+        F.count("text").alias("distinct_cnt"),
+        sum_where("rows", filled & values.shared).alias("shared_cnt"),
+        F.max(F.length("text")).alias("max_length"),
+        sum_where("rows", values.is_integer).alias("integer_cnt"),
         sum_where("rows", F.isnotnull("number")).alias("decimal_cnt"),
-        sum_where("rows", parsed.is_date).alias("date_cnt"),
+        sum_where("rows", values.is_date).alias("date_cnt"),
         F.max("number").alias("largest"),
         F.max(F.length(places)).alias("scale"),
     )
 
 
 def _csv_records(landing: Landing) -> DataFrame:
-    """Records whose field count differs from the header's are left out: their values are shifted."""
-    chunks = csv_chunks(landing, "*.csv").withColumn("names", split_fields("header"))
+    """Records whose field count differs from the header's are left out, as their values shift."""
+    chunks = csv_chunks(landing, "*.csv").withColumns(
+        {
+            "table_name": F.regexp_replace("file_name", r"\.csv\z", ""),
+            "names": split_fields("header"),
+        }
+    )
     return (
         csv_records(chunks)
         .where("position > 0")
         .withColumn("fields", split_fields("record"))
-        .selectExpr(
-            "left(file_name, length(file_name) - length('.csv')) AS table_name",
-            "names",
-            f"transform(fields, field -> {field_value('field')}) AS fields",
-        )
-        .where("size(fields) = size(names)")
+        .selectExpr("table_name", "names", f"transform(fields, f -> {field_value('f')}) AS fields")
+        .withColumn("names", F.expr("if(size(fields) = size(names), names, NULL)"))
     )
 
 
 def _sheet_records(landing: Landing) -> DataFrame:
-    """Sheet headers are spelled freely, so they are lower-cased. Cells without one are left out."""
+    """Sheet headers are spelled freely, so they are put in snake case."""
     rows = materialize(
         workbook_rows(landing)
         .where("size(cells) > 0")
-        .selectExpr(
-            "file_id",
-            "lower(sheet_name) AS table_name",
-            "position",
-            f"transform(cells, (cell, i) -> {cell_text('cell', 'substr(kinds, i + 1, 1)')}) fields",
-        )
+        .withColumns({"table_name": F.lower("sheet_name"), "fields": cell_texts()})
+        .select("file_id", "table_name", "position", "fields")
     )
+    name = r"nvl(regexp_replace(lower(name), r'[^\p{L}\p{N}]+', '_'), 'column_' || (i + 1))"
     headers = rows.where("position = 1").selectExpr(
-        "file_id",
-        "table_name",
-        "transform(fields, (name, i) -> nvl(lower(name), 'column_' || (i + 1))) AS names",
+        "file_id", "table_name", f"transform(fields, (name, i) -> {name}) AS names"
     )
-    data = lookup(rows.where("position > 1"), headers, ["file_id", "table_name"], "inner")
+    data = rows.where("position > 1").join(headers, ["file_id", "table_name"])
     return data.select("table_name", "names", "fields")

@@ -39,19 +39,18 @@ def latest_valid(records: DataFrame, key: str) -> DataFrame:
 def refuse_repeats(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Refuse each valid record whose primary key an earlier valid record has."""
     order = F.struct(*FILE_ORDER)
-    repeated = (
+    repeated = materialize(
         valid(records)
         .groupBy(spec.key)
         .agg(F.min(order).alias("_first"), F.count("*").alias("_copies"))
         .where("_copies > 1")
     )
     is_repeat = F.isnull("reason") & (order != F.col("_first"))
-    return lookup(records, repeated, spec.key).withColumns(
-        {
-            "reason": F.coalesce(F.when(is_repeat, "repeated key"), "reason"),
-            "record": F.coalesce(F.when(is_repeat, F.to_json(F.struct(spec.names))), "record"),
-        }
-    ).select(records.columns)
+    verdict = {
+        "reason": F.coalesce(F.when(is_repeat, "repeated key"), "reason"),
+        "record": F.coalesce(F.when(is_repeat, F.to_json(F.struct(spec.names))), "record"),
+    }
+    return records.join(repeated, spec.key, "left").withColumns(verdict).select(records.columns)
 
 
 def store_records(warehouse: Warehouse, records: DataFrame, spec: TableSpec) -> dict[str, int]:

@@ -63,7 +63,7 @@ def merge_food_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     changes = deciding_changes(feed).withColumnRenamed("change_id", "last_change_id")
     is_delete, loaded = F.col("change_type") == "delete", F.col("loaded")
     merged = upsert(foods, changes, "fdc_id", is_delete).select(*FOOD.names, "last_change_id")
-    effects = flag_partner(changes, foods, "fdc_id", "loaded").agg(
+    effects = flag_partner(changes, foods, "fdc_id", "loaded", unique=True).agg(
         F.count_if(~is_delete & ~loaded).alias("rows_inserted"),
         F.count_if(~is_delete & loaded).alias("rows_updated"),
         F.count_if(is_delete & loaded).alias("rows_deleted"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from nutriweave.catalog import (
 from nutriweave.operators import constraints, profiling
 from nutriweave.operators.combine import stack
 from nutriweave.plans.integration.views import FACT_KEY, STAGED_KEY
+from nutriweave.runtime import concurrently
 from nutriweave.sources.warehouse import Warehouse
 
 OPTIONAL_FACT_COLUMNS = [column.name for column in FACT.columns if not column.required]
@@ -81,17 +83,18 @@ def duplicate_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     `distinct_values` above 1 means that the rows of a key contradict each other.
     """
     tables = Warehouse(spark, data_dir)
-    natural_keys = {
-        FACT.name: (FACT_KEY, "amount"),
-        STAGED.name: (STAGED_KEY, "nutrient_value"),
-        BRIDGE.name: (["food_code"], "fdc_id"),
-    }
-    return stack(
-        constraints.duplicate_keys(tables[name], keys, value)
-        .withColumnsRenamed(dict(zip(keys, ["key_1", "key_2"])))
-        .select(F.lit(name).alias("table_name"), "*")
-        for name, (keys, value) in natural_keys.items()
-    )
+    natural_keys = [
+        (FACT.name, FACT_KEY, "amount"),
+        (STAGED.name, STAGED_KEY, "nutrient_value"),
+        (BRIDGE.name, ["food_code"], "fdc_id"),
+    ]
+
+    def repeats(name: str, keys: list[str], value: str) -> DataFrame:
+        found = constraints.duplicate_keys(tables[name], keys, value)
+        renamed = found.withColumnsRenamed(dict(zip(keys, ["key_1", "key_2"])))
+        return renamed.select(F.lit(name).alias("table_name"), "*")
+
+    return stack(concurrently(partial(repeats, *key) for key in natural_keys))
 
 
 def repeated_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

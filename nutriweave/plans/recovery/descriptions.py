@@ -75,12 +75,12 @@ def description_match_candidates(spark: SparkSession, data_dir: str) -> DataFram
     Case, accents and surrounding spaces are ignored; `identical` says whether that was needed.
     """
     tables = Warehouse(spark, data_dir)
-    codes = with_text_key(_described_unmatched(tables), OLD_TEXT, "normalized")
+    codes = with_text_key(materialize(_described_unmatched(tables)), OLD_TEXT, "normalized")
     foods = with_text_key(tables[FOOD.name], NEW_TEXT, "normalized")
-    pairs = foods.join(codes, "text_key").selectExpr(
-        "food_code", "fdc_id", "data_type", f"{OLD_TEXT} = {NEW_TEXT} AS identical"
+    identical = (F.col(OLD_TEXT) == F.col(NEW_TEXT)).alias("identical")
+    pairs = materialize(
+        foods.join(codes, "text_key").select("food_code", "fdc_id", "data_type", identical)
     )
-    pairs = materialize(pairs)
     candidates = pairs.groupBy("food_code").agg(F.count("*").alias("candidates"))
     return lookup(pairs, candidates, "food_code")
 

@@ -6,52 +6,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import AMOUNT, FACT, FOOD, NUTRIENT
-from nutriweave.functions.numbers import exact_ratio, long_array, percentage
+from nutriweave.functions.numbers import long_array, percentage
 from nutriweave.functions.text import loosely
 from nutriweave.operators.combine import stack
+from nutriweave.operators.profiling import measure_aggregates
 from nutriweave.operators.quantiles import exact_median
 from nutriweave.operators.ranking import top_per_group
 from nutriweave.operators.reconcile import sum_where
 from nutriweave.plans.integration import views
+from nutriweave.runtime import materialize
 from nutriweave.sources.warehouse import Warehouse
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
 def top_foods_per_nutrient(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """List the richest foods for every nutrient and compound, each food by its largest amount."""
+    """List the richest foods for every nutrient and compound, each food by its largest amount.
+
+    A first scan finds an amount that `k` known foods are sure to reach. Only the facts that reach
+    it too are shuffled and ranked, which leaves the result exact.
+    """
     tables = Warehouse(spark, data_dir)
-    foods = tables[FOOD.name].select("fdc_id", "description")
-    amounts = (
-        views.integrated_facts(tables)
-        .dropna()
+    facts, foods = views.integrated_facts(tables).dropna(), tables[FOOD.name]
+    contenders = (
+        facts.join(_amounts_to_reach(facts, foods, k), "nutrient_id", "left")
+        .where("to_reach IS NULL OR amount >= to_reach")
         .groupBy(views.FACT_KEY)
         .agg(F.max("amount").alias("amount"))
-        .join(foods, "fdc_id", "left_semi")
+        .join(foods.select("fdc_id", "description"), "fdc_id")
     )
-    richest = top_per_group(amounts, "nutrient_id", [F.desc("amount"), "fdc_id"], k)
-    return richest.join(foods, "fdc_id").select(
-        "nutrient_id", "place", "fdc_id", "description", "amount"
+    richest = top_per_group(contenders, "nutrient_id", [F.desc("amount"), "fdc_id"], k)
+    return richest.select("nutrient_id", "place", "fdc_id", "description", "amount")
+
+
+def _amounts_to_reach(facts: DataFrame, foods: DataFrame, k: int) -> DataFrame:
+    """The foods are hashed into lots. The lots' leaders differ, so the k-th known one sets a bar."""
+    leaders = (
+        facts.groupBy("nutrient_id", F.pmod(F.hash("fdc_id"), 8 * k))
+        .agg(F.max("amount").alias("to_reach"), F.max_by("fdc_id", "amount").alias("fdc_id"))
+        .join(foods.select("fdc_id"), "fdc_id")
     )
+    ranked = top_per_group(leaders, "nutrient_id", [F.desc("to_reach")], k)
+    return materialize(ranked.where(ranked.place == k).select("nutrient_id", "to_reach"))
 
 
 def amount_summary_by_nutrient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the fact table per nutrient: foods, missing amounts, range, mean and exact median."""
+    """Summarize the facts per nutrient: foods, missing amounts, range, mean and exact median."""
     facts = Warehouse(spark, data_dir)[FACT.name]
-    histogram = facts.groupBy("nutrient_id", "amount").agg(F.count("*").alias("rows"))
-    measured = sum_where("rows", F.isnotnull("amount"))
-    totals = histogram.groupBy("nutrient_id").agg(
-        F.sum("rows").alias("row_cnt"),
-        (F.sum("rows") - measured).alias("null_amounts"),
-        F.min("amount").alias("min_amount"),
-        F.max("amount").alias("max_amount"),
-        exact_ratio(F.expr("sum(amount * rows)"), measured, AMOUNT).alias("avg_amount"),
-    )
-    foods = facts.groupBy("nutrient_id").agg(F.count_distinct("fdc_id").alias("foods"))
-    medians = exact_median(histogram, "nutrient_id", "amount", "rows")
+    per_nutrient = facts.groupBy("nutrient_id")
+    parts = [
+        per_nutrient.agg(F.count("*").alias("row_cnt"), *measure_aggregates("amount", "amount", AMOUNT)),
+        per_nutrient.agg(F.count_distinct("fdc_id").alias("foods")),
+        exact_median(facts, "nutrient_id", "amount"),
+    ]
     figures = ["row_cnt", "foods", "null_amounts", "min_amount", "max_amount", "avg_amount"]
     return (
-        stack([totals, foods, medians])
+        stack(parts)
         .groupBy("nutrient_id")
         .agg(*[F.max(name).alias(name) for name in figures], F.max("median").alias("median_amount"))
     )
@@ -104,19 +114,22 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 def nutrient_coverage_by_food_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of each food type has a measurement of each nutrient, gaps included."""
     tables = Warehouse(spark, data_dir)
-    foods = tables[FOOD.name].select("fdc_id", "data_type")
-    nutrient_ids = long_array(views.dictionary_codes(tables[NUTRIENT.name], "id"))
+    foods, nutrients = tables[FOOD.name].select("fdc_id", "data_type"), tables[NUTRIENT.name]
+    nutrient_ids = long_array(views.dictionary_codes(nutrients, "id"))
     grid = (
         foods.groupBy("data_type")
         .agg(F.count("*").alias("foods"))
         .withColumn("nutrient_id", F.explode(nutrient_ids))
     )
+    # A food's set is no larger than the dictionary, and one shuffle by food serves the join too.
     measured = (
         tables[FACT.name]
         .dropna(subset="amount")
-        .select(views.FACT_KEY)
-        .distinct()
+        .join(nutrients.select(nutrients.id.alias("nutrient_id")), "nutrient_id", "left_semi")
+        .groupBy("fdc_id")
+        .agg(F.collect_set("nutrient_id").alias("nutrient_ids"))
         .join(foods, "fdc_id")
+        .select("data_type", F.explode("nutrient_ids").alias("nutrient_id"))
         .groupBy("data_type", "nutrient_id")
         .agg(F.count("*").alias("measured_foods"))
     )

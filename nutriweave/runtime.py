@@ -29,7 +29,9 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a scratch table and read it back.
 
-    The table outlives any executor, and gives later steps column pruning and a true size.
+    The table outlives any executor, and gives later steps column pruning and a true size. Spark
+    broadcasts a join side by that size, whereas it would first shuffle the other side if it had
+    to wait for an aggregate's.
     """
     folder = scratch_folder(df.sparkSession)
     df.write.parquet(folder)

@@ -21,7 +21,7 @@ _FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
 _BLANK_LINES = r"(?:\r?\n)*+"
 _ENDED_RECORD = rf"(?:(?!\z){_FIELD}(?:,{_FIELD})*+(?:(?:\r?\n)++|\z))"
 # A record of well-formed text, without its line end. Empty lines do not match.
-RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
+RECORD = r'(?![\r\n]|\z)[^"\r\n]*+(?:"[^"]*+"[^"\r\n]*+)*+'
 # In text that starts inside quotes: the rest of that record, or as much of it as there is.
 _REST_OF_RECORD = r'\A[^"]*+"?+(?:[^"\n]++|"[^"]*+"?+)*+\n?+'
 

@@ -7,6 +7,8 @@ without records has one row with a null position that says why.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,9 @@ _FIELD_CONTENT = r',"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+'
 def csv_load_positional(landing: Landing, spec: TableSpec) -> DataFrame:
     """Read the files named `<table>.csv`, skipping the header and binding fields by position."""
     chunks = csv_chunks(landing, f"{spec.name}.csv")
-    bound = chunks.withColumns({"_width": F.lit(len(spec.columns)), "_bound": F.lit(True)})
-    return _typed_records(bound, spec, [str(index) for index in range(len(spec.columns))])
+    records = _split_records(chunks.selectExpr("*", f"{len(spec.columns)} AS _width", "true AS _bound"))
+    values = [field_value(f"get(_fields, {n})", c.is_text) for n, c in enumerate(spec.columns)]
+    return _screened(records, spec, values)
 
 
 def csv_load_by_header(landing: Landing, spec: TableSpec) -> DataFrame:
@@ -42,7 +45,9 @@ def csv_load_by_header(landing: Landing, spec: TableSpec) -> DataFrame:
         .withColumns({"_width": F.array_size("_names"), "_indexes": indexes.cast("array<int>")})
         .withColumn("_bound", F.array_min("_indexes") >= 0)
     )
-    return _typed_records(bound, spec, [f"_indexes[{n}]" for n in range(len(spec.columns))])
+    picked = f"transform(_indexes, index -> {field_value('get(_fields, index)')})"
+    records = _split_records(bound).withColumn("_values", F.expr(picked))
+    return _screened(records, spec, [f"get(_values, {n})" for n in range(len(spec.columns))])
 
 
 def csv_records(chunks: DataFrame) -> DataFrame:
@@ -64,9 +69,10 @@ def split_fields(record: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_CONTENT), 1)
 
 
-def field_value(field: str) -> str:
+def field_value(field: str, is_text: bool = True) -> str:
     """SQL for what a field from `split_fields` stands for. An empty field is null."""
-    return f"""if({field} = '', NULL, replace({field}, '""', '"'))"""
+    unescaped = f"""replace({field}, '""', '"')""" if is_text else field
+    return f"if({field} = '', NULL, {unescaped})"
 
 
 def csv_audit(landing: Landing, name: str = "*.csv") -> DataFrame:
@@ -74,30 +80,33 @@ def csv_audit(landing: Landing, name: str = "*.csv") -> DataFrame:
 
     The counts of records and `line_ending` are null for an unreadable file.
     """
-    text = F.col("text")
-    records = F.regexp_extract_all(text, F.lit(RECORD), 0)
-    data = F.filter(records, lambda _, index: F.col("first_position") + index > 0)
-    unquoted = F.regexp_replace(text, r'"[^"]*+"', "")
 
-    def count_records(condition) -> Column:
-        return F.array_size(F.filter("records", condition))
+    # With each quoted run reduced to one letter, line ends and commas are all structure.
+    def skeleton(text: str) -> Column:
+        return F.regexp_replace(text, r'"[^"]*+"', "q")
+
+    def count_data(records: Column, condition: Callable[[Column], Column]) -> Column:
+        position = F.col("first_position")
+        return F.array_size(F.filter(records, lambda r, n: (position + n > 0) & condition(r)))
 
+    lines, records = F.col("lines"), F.regexp_extract_all("text", F.lit(RECORD), 0)
+    line_feeds, line_ends = occurrences("text", "\n"), occurrences("skeleton", "\n")
+    multiline = count_data(records, lambda record: record.contains("\n"))
     measured = (
         csv_chunks(landing, name)
         .fillna("", "text")
-        .withColumns({"records": data, "unquoted": unquoted, "commas": _separators("header")})
-        .select(
-            *FILE_COLUMNS,
-            "readable",
-            (occurrences(text, "\n") + ((text != "") & ~text.endswith("\n")).cast("int")).alias(
-                "physical_lines"
-            ),
-            has_non_ascii(text).alias("non_ascii"),
-            F.array_size("records").alias("record_cnt"),
-            count_records(lambda record: record.contains("\n")).alias("multiline_records"),
-            count_records(lambda r: _separators(r) != F.col("commas")).alias("ragged_records"),
-            occurrences("unquoted", "\n").alias("line_ends"),
-            occurrences("unquoted", "\r").alias("crlf_ends"),
+        .withColumns({"skeleton": skeleton("text"), "commas": occurrences(skeleton("header"), ",")})
+        .withColumn("lines", F.regexp_extract_all("skeleton", F.lit(r"[^\r\n]++"), 0))
+        .withColumns(
+            {
+                "physical_lines": line_feeds + F.expr(r"int(text <> '' AND NOT endswith(text, '\n'))"),
+                "non_ascii": has_non_ascii("text"),
+                "record_cnt": count_data(lines, F.isnotnull),
+                "multiline_records": F.when(line_feeds > line_ends, multiline).otherwise(0),
+                "ragged_records": count_data(lines, lambda r: occurrences(r, ",") != F.col("commas")),
+                "line_ends": line_ends,
+                "crlf_ends": occurrences("skeleton", "\r"),
+            }
         )
     )
     readable = measured.readable
@@ -120,30 +129,26 @@ def csv_audit(landing: Landing, name: str = "*.csv") -> DataFrame:
     )
 
 
-def _separators(record: Column | str) -> Column:
-    return occurrences(F.regexp_replace(record, r'"[^"]*+"', ""), ",")
-
-
-def _typed_records(bound: DataFrame, spec: TableSpec, indexes: list[str]) -> DataFrame:
+def _split_records(chunks: DataFrame) -> DataFrame:
+    """The data records with their `_fields`, and one row for each file that has none."""
     header_only = rf"first_position = 0 AND text RLIKE r'\A[\r\n]*+{RECORD}[\r\n]*+\z'"
-    values = [
-        f"{field_value(f'get(_fields, {index})')} AS {column.quoted}"
-        for column, index in zip(spec.columns, indexes)
-    ]
-    texts = (
-        csv_records(bound.withColumn("_header_only", F.expr(header_only)))
+    return (
+        csv_records(chunks.withColumn("_header_only", F.expr(header_only)))
         .where("position > 0 OR _header_only OR header IS NULL OR NOT readable")
         .withColumn("_fields", split_fields("record"))
-        .selectExpr(
-            *FILE_COLUMNS,
-            "nullif(position, 0) AS position",
-            *values,
-            f"""CASE WHEN NOT readable THEN '{UNREADABLE}'
-                     WHEN header IS NULL THEN 'empty file'
-                     WHEN NOT _bound THEN 'missing column'
-                     WHEN position = 0 THEN 'header only'
-                     WHEN size(_fields) <> _width THEN 'wrong field count' END AS reason""",
-            "record",
-        )
+    )
+
+
+def _screened(records: DataFrame, spec: TableSpec, values: list[str]) -> DataFrame:
+    texts = records.selectExpr(
+        *FILE_COLUMNS,
+        "nullif(position, 0) AS position",
+        *[f"{value} AS {column.quoted}" for value, column in zip(values, spec.columns)],
+        f"""CASE WHEN NOT readable THEN '{UNREADABLE}'
+                 WHEN header IS NULL THEN 'empty file'
+                 WHEN NOT _bound THEN 'missing column'
+                 WHEN position = 0 THEN 'header only'
+                 WHEN size(_fields) <> _width THEN 'wrong field count' END AS reason""",
+        "record",
     )
     return screen(texts, spec).withColumn("record", F.expr("if(reason IS NULL, NULL, record)"))

@@ -16,7 +16,7 @@ from nutriweave.sources import filesystem
 FILE_COLUMNS = ("file_id", "folder", "file_name", "delivered_at")
 
 FILE_TABLE = f"{SOURCE_FILE.name}.parquet"
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
 BLOCK_LINES = 2_000
 
 

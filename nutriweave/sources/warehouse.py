@@ -38,6 +38,8 @@ FORMAT_OPTIONS = {
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
+        # Most readers cannot split a file with quoted line breaks.
+        "maxRecordsPerFile": 100_000,
     },
 }
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
@@ -15,7 +15,7 @@ from nutriweave.operators.cleaning import drop_blank_rows, screen
 from nutriweave.runtime import portable
 from nutriweave.sources.landing import FILE_COLUMNS, Landing
 from nutriweave.sources.xlsx_cells import DATE_1900, DATE_1904, DATE_ISO, NUMBER, ROW_SCHEMA, unpack
-from nutriweave.specs import ColumnSpec, TableSpec
+from nutriweave.specs import TableSpec
 
 # The day number of 9999-12-31.
 _LAST_DAY = 2_958_465
@@ -48,12 +48,17 @@ def bind_sheet(rows: DataFrame, sheet: str, spec: TableSpec) -> DataFrame:
     if it is valid; a refused row keeps its cells in `record`.
     """
     data = rows.where(F.isnotnull("reason") | ((rows.sheet_name == sheet) & (rows.position > 1)))
-    texts = drop_blank_rows(data, ["cells", "reason"]).selectExpr(
-        *FILE_COLUMNS,
-        "bigint(position) AS position",
-        *[_column_text(index, column) for index, column in enumerate(spec.columns)],
-        "reason",
-        "cells",
+    integers = [n for n, column in enumerate(spec.columns) if isinstance(column.dtype, IntegralType)]
+    texts = (
+        drop_blank_rows(data, ["cells", "reason"])
+        .withColumn("texts", cell_texts(integers))
+        .selectExpr(
+            *FILE_COLUMNS,
+            "bigint(position) AS position",
+            *[f"get(texts, {n}) AS {column.quoted}" for n, column in enumerate(spec.columns)],
+            "reason",
+            "cells",
+        )
     )
     record = F.when(F.isnotnull("reason"), F.to_json("cells"))
     return screen(texts, spec).withColumn("record", record).drop("cells")
@@ -80,28 +85,23 @@ def xlsx_sheet_inventory(landing: Landing) -> DataFrame:
     )
 
 
-def cell_text(cell: str, kind: str) -> str:
-    """SQL for a cell as text: dates as year-month-day, others stripped, and null if then empty.
+def cell_texts(integer_positions: Sequence[int] = ()) -> Column:
+    """A row's cells as text: dates as year-month-day, others stripped, and null if then empty.
 
-    In the 1900 system day 1 is 1900-01-01, and day 60 is a 29 February that never was.
+    Numeric cells at the given positions, counted from 0, are cut toward zero. In the 1900 system
+    day 1 is 1900-01-01, and day 60 is a 29 February that never was.
     """
-    day = f"try_cast(try_cast({cell} AS double) AS int)"
-    return f"""CASE {kind}
-        WHEN '{NUMBER}' THEN {cell}
-        WHEN '{DATE_1900}' THEN string(CASE
-            WHEN {day} BETWEEN 61 AND {_LAST_DAY} THEN date_add(DATE '1899-12-30', {day})
-            WHEN {day} BETWEEN 1 AND 59 THEN date_add(DATE '1899-12-31', {day}) END)
-        WHEN '{DATE_1904}' THEN string(CASE
-            WHEN {day} BETWEEN 0 AND {_LAST_DAY} THEN date_add(DATE '1904-01-01', {day}) END)
-        WHEN '{DATE_ISO}' THEN substring_index({cell}, 'T', 1)
-        ELSE nullif(regexp_replace({cell}, r'{PADDING}', ''), '') END"""
-
-
-def _column_text(index: int, column: ColumnSpec) -> str:
-    """In an integer column a numeric cell is cut toward zero, whereas text must be an integer."""
-    cell, kind = f"get(cells, {index})", f"substr(kinds, {index + 1}, 1)"
-    text = cell_text(cell, kind)
-    if isinstance(column.dtype, IntegralType):
-        whole = f"string(try_cast(try_cast({cell} AS double) AS bigint))"
-        text = f"coalesce(if({kind} = '{NUMBER}', {whole}, NULL), {text})"
-    return f"{text} AS {column.quoted}"
+    whole = "try_cast(try_cast(cell AS double) AS bigint)"
+    is_integer = f"i IN ({', '.join(map(str, integer_positions)) or 'NULL'})"
+    return F.expr(
+        f"""transform(cells, (cell, i) -> CASE substr(kinds, i + 1, 1)
+          WHEN '{NUMBER}' THEN if({is_integer}, nvl(string({whole}), cell), cell)
+          WHEN '{DATE_1900}' THEN string(CASE
+            WHEN {whole} > {_LAST_DAY} THEN NULL
+            WHEN {whole} > 60 THEN DATE '1899-12-30' + int({whole})
+            WHEN {whole} > 0 AND {whole} < 60 THEN DATE '1899-12-31' + int({whole}) END)
+          WHEN '{DATE_1904}' THEN string(
+            if({whole} >= 0 AND {whole} <= {_LAST_DAY}, DATE '1904-01-01' + int({whole}), NULL))
+          WHEN '{DATE_ISO}' THEN substring_index(cell, 'T', 1)
+          ELSE nullif(regexp_replace(cell, r'{PADDING}', ''), '') END)"""
+    )

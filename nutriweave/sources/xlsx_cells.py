@@ -31,8 +31,10 @@ ROW_SCHEMA = pa.schema(
 )
 
 _BATCH_ROWS = 10_000
+_BLOCK_BYTES = 32 * 1024
 # The format's own limit, which also keeps a damaged cell address from exhausting memory.
 _MAX_COLUMNS = 16_384
+_BEFORE_A = ord("A") - 1
 # The number formats that the XLSX standard reserves for dates and times.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _DAMAGE = (
@@ -90,10 +92,10 @@ def _workbook_rows(
     style_kinds = dict.fromkeys(date_styles, DATE_1904 if uses_1904 else DATE_1900)
     strings = []
     if "sharedStrings" in parts:
-        strings = [_rich_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
+        strings = [_rich_text(item) for item in _children(archive, parts["sharedStrings"], "*")]
     for name in paths if sheets is None else sheets:
         number = 0
-        for row in _elements(archive, paths[name], "row"):
+        for row in _children(archive, paths[name], "*/{*}sheetData"):
             number = int(row.get("r", number + 1))
             yield name, number, *_row_cells(row, strings, style_kinds), None
         if number == 0:
@@ -130,13 +132,18 @@ def _row_cells(
     return cells, kinds
 
 
-def _elements(archive: zipfile.ZipFile, path: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one name from a part, freeing each after use."""
+def _children(archive: zipfile.ZipFile, path: str, parent: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of one element of a part, letting go of each after use."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with archive.open(path) as part:
-        for _, element in ElementTree.iterparse(part):
-            if _local(element.tag) == name:
-                yield element
-                element.clear()
+        while block := part.read(_BLOCK_BYTES):
+            parser.feed(block)
+            for element in document.iterfind(parent):
+                yield from element[:-1]
+                del element[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent}/*")
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -169,8 +176,8 @@ def _rich_text(item: ElementTree.Element) -> str:
 
 def _column_number(letters: str) -> int:
     number = 0
-    for letter in letters:
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in letters.encode():
+        number = number * 26 + letter - _BEFORE_A
     if not 1 <= number <= _MAX_COLUMNS:
         raise ValueError(f"no such column: {letters}")
     return number

@@ -92,9 +92,8 @@ def test_medians_are_exact_for_any_spread_of_values(spark):
     }
     groups[None] = [Decimal("-0.0001"), Decimal("-0.0002")]
     values = [(key, value) for key, group in groups.items() for value in [*group, None]]
-    histogram = frame(spark, "key int, x decimal(14,4)", values).groupBy("key", "x").count()
     assert_rows(
-        exact_median(histogram, "key", "x", "count"),
+        exact_median(frame(spark, "key int, x decimal(14,4)", values), "key", "x"),
         [(key, median(xs).quantize(Decimal("0.0001"), ROUND_HALF_UP)) for key, xs in groups.items()],
     )
 
