@@ -7,7 +7,10 @@ import inspect
 import json
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from nutriweave.jobs import all_jobs
+from nutriweave.runtime import clear_scratch
 from nutriweave.session import build_session
 from nutriweave.sources.warehouse import Warehouse
 
@@ -17,12 +20,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
     job, rows, save_to = arguments.pop("job"), arguments.pop("show"), arguments.pop("save_to")
     spark = build_session(arguments.pop("master"))
-    result = job(spark, **arguments)
-    if save_to:
-        result.write.parquet(save_to)
-        result = spark.read.parquet(save_to)
-    order = [name for name in result.columns[:2] if "place" in result.columns[:2]]
-    (result.orderBy(order) if order else result).show(rows, truncate=60)
+    try:
+        result = job(spark, **arguments)
+        if save_to:
+            result.write.parquet(save_to)
+            result = spark.read.parquet(save_to)
+        _in_report_order(result).show(rows, truncate=60)
+    finally:
+        clear_scratch(spark)
     if not arguments.get("out_dir"):
         return 0
     report = Warehouse(spark, arguments["data_dir"], arguments["out_dir"]).report
@@ -30,6 +35,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0 if report.get("published", True) else 1
 
 
+def _in_report_order(result: DataFrame) -> DataFrame:
+    """A ranked report is sorted by `place`, within the columns that come before it."""
+    if "place" not in result.columns:
+        return result
+    return result.orderBy(result.columns[: result.columns.index("place") + 1])
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data_dir", help="a folder of tables, or of delivered files for a load")

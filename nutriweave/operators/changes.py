@@ -25,7 +25,7 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
 def topup_missing(source: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
     """Add the source rows whose key `loaded` lacks; `added` tells them from the untouched rows."""
     missing = source.select(loaded.columns).join(loaded.select(key), key, "left_anti")
-    return stack([loaded.withColumn("added", F.lit(False)), missing.withColumn("added", F.lit(True))])
+    return loaded.withColumn("added", F.lit(False)).union(missing.withColumn("added", F.lit(True)))
 
 
 def extend_dimension(dimension: DataFrame, additions: DataFrame, spec: TableSpec) -> DataFrame:

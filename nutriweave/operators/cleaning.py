@@ -115,8 +115,8 @@ def drop_blank_rows(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 def fill_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Select the declared columns; those that `df` lacks take their default, or null."""
-    present = set(df.columns)
-    return project_with_defaults(df, {c.name: c.quoted for c in spec.columns if c.name in present}, spec)
+    unchanged = {column.name: column.quoted for column in spec.columns if column.name in df.columns}
+    return project_with_defaults(df, unchanged, spec)
 
 
 def project_with_defaults(df: DataFrame, mapping: Mapping[str, str], spec: TableSpec) -> DataFrame:

@@ -55,4 +55,5 @@ def flag_partner(
     `unique` promises that the keys are `other`'s primary key, which saves removing repeats.
     """
     known = other.select(keys) if unique else other.select(keys).distinct()
-    return lookup(rows, known.withColumn(flag, F.lit(True)), keys).withColumn(flag, F.isnotnull(flag))
+    flagged = lookup(rows, known.withColumn(flag, F.lit(True)), keys)
+    return flagged.withColumn(flag, F.isnotnull(flag))

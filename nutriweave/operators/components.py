@@ -47,10 +47,13 @@ def connected_components(
 def _all_point_to_roots(links: DataFrame) -> bool:
     """Taking each parent as its own, a node with two parents shows that merging is unfinished."""
     parents = stack([links, links.selectExpr("parent AS node", "parent")])
-    return parents.groupBy("node").agg(F.expr("min(parent) < max(parent) AS torn")).where("torn").isEmpty()
+    torn = F.min("parent") < F.max("parent")
+    return parents.groupBy("node").agg(torn.alias("torn")).where("torn").isEmpty()
 
 
-def _merge_links(batches: Iterable[pa.RecordBatch], links_in_memory: int) -> Iterator[pa.RecordBatch]:
+def _merge_links(
+    batches: Iterable[pa.RecordBatch], links_in_memory: int
+) -> Iterator[pa.RecordBatch]:
     """Merge a bounded number of links at a time.
 
     Each lot starts with the last link of the one before, so that the parents of a node whose

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nutriweave.functions.conditions import not_null
 from nutriweave.operators.combine import as_list, side_by_side, stack
 from nutriweave.runtime import materialize
 from nutriweave.specs import ColumnSpec, ForeignKey, TableSpec
@@ -57,7 +58,7 @@ def duplicate_keys(df: DataFrame, keys: str | Sequence[str], value: str | None =
     """
     keys = as_list(keys)
     row_cnt = F.count("*").alias("row_cnt")
-    repeated = df.dropna(subset=keys).groupBy(keys).agg(row_cnt).where("row_cnt > 1")
+    repeated = df.where(not_null(*keys)).groupBy(keys).agg(row_cnt).where("row_cnt > 1")
     if value is None:
         return repeated
     # Repeats are few, so only their rows go through the second shuffle that values need.

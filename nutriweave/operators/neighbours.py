@@ -15,7 +15,7 @@ from nutriweave.operators.ranking import top_per_group
 from nutriweave.runtime import materialize, materialize_and_measure, portable
 
 CELL_SIZE = 2_048
-PROBES = 8
+PROBES = 6
 
 _MAX_PIVOTS = 1_000
 _VISITORS_PER_GROUP = 2_048

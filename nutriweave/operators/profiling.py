@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
+from nutriweave.functions.conditions import not_null, sum_where
 from nutriweave.functions.convert import parse_decimal
 from nutriweave.functions.numbers import exact_mean, percentage
 from nutriweave.functions.text import has_non_ascii, is_digits, loosely
 from nutriweave.operators.cleaning import text_columns
 from nutriweave.operators.combine import flag_partner, side_by_side, stack
-from nutriweave.operators.reconcile import sum_where
 
 
 def count_as(df: DataFrame, name: str = "row_cnt") -> DataFrame:
@@ -162,7 +162,7 @@ def grid_completeness(
     is one result row per side and value, even where a side has no data.
     """
     (column_key,) = columns.columns
-    keyed = cells.dropna(subset=row_key)
+    keyed = cells.where(not_null(row_key))
     filled = keyed.groupBy(row_key, column_key).count()
     present = (
         flag_partner(filled, matched_keys, row_key, "matched")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nutriweave.functions.conditions import not_null
 from nutriweave.functions.numbers import exact_ratio
 from nutriweave.runtime import materialize
 
@@ -22,7 +23,7 @@ def exact_median(df: DataFrame, key: str, value: str) -> DataFrame:
     dtype = df.schema[value].dataType
     units = F.col(value).cast("double") * 10**dtype.scale
     band = (F.signum(units) * F.sqrt(F.abs(units))).cast("long")
-    rows = df.dropna(subset=value).select(key, band, value).toDF("key", "band", "value")
+    rows = df.where(not_null(value)).select(key, band, value).toDF("key", "band", "value")
     group = Window.partitionBy("key")
     middle_bands = materialize(
         rows.groupBy("key", "band")

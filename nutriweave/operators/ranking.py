@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nutriweave.operators.combine import as_list, lookup
+from nutriweave.operators.combine import as_list, stack
 from nutriweave.operators.numbering import sequence_ids
+from nutriweave.runtime import materialize
 
 Order = Sequence[Column | str]
 
-GROUP_ROWS_PER_TASK = 200_000
+GROUP_ROWS_PER_TASK = 50_000
 
 
 def top_rows(df: DataFrame, order_by: Order, k: int) -> DataFrame:
@@ -28,8 +29,8 @@ def top_per_group(df: DataFrame, keys: str | Sequence[str], order_by: Order, k:
     costs no more than any other. A larger `k` goes through `rank_within`.
     """
     small = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    ranked = _rank_in_one_task(df, keys, order_by) if k <= small else rank_within(df, keys, order_by)
-    return ranked.where(F.col("place") <= k)
+    rank = _rank_in_one_task if k <= small else rank_within
+    return rank(df, keys, order_by).where(F.col("place") <= k)
 
 
 def first_per_key(df: DataFrame, keys: str | Sequence[str], order_by: Order) -> DataFrame:
@@ -37,6 +38,13 @@ def first_per_key(df: DataFrame, keys: str | Sequence[str], order_by: Order) ->
     return top_per_group(df, keys, order_by, 1).drop("place")
 
 
+def rank_all(df: DataFrame, order_by: Order, rows_per_task: int = GROUP_ROWS_PER_TASK) -> DataFrame:
+    """Rank all rows of a table, in one task only if it has no more than `rows_per_task`."""
+    if df.count() <= rows_per_task:
+        return df.select(F.row_number().over(Window.orderBy(*order_by)).alias("place"), "*")
+    return sequence_ids(df, order_by, "place").withColumn("place", F.col("place").cast("int"))
+
+
 def rank_within(
     df: DataFrame,
     keys: str | Sequence[str],
@@ -45,17 +53,19 @@ def rank_within(
 ) -> DataFrame:
     """Rank all rows within their group.
 
-    A window gives each group to one task, so group sizes are checked first. If any exceeds
-    `rows_per_task`, the table is numbered through a range sort, which cuts across groups, and
-    each group's first number is subtracted.
+    A window gives each group to one task, so group sizes are checked first. The groups with more
+    than `rows_per_task` are instead numbered through a range sort, one after the other.
     """
-    keys = as_list(keys)
-    if df.groupBy(keys).count().where(F.col("count") > rows_per_task).isEmpty():
+    grouped = df.withColumn("_group", F.struct(as_list(keys)))
+    sizes = grouped.groupBy("_group").count().where(F.col("count") > rows_per_task)
+    if sizes.isEmpty():
         return _rank_in_one_task(df, keys, order_by)
-    numbered = sequence_ids(df, [*keys, *order_by], "_number").withColumn("_group", F.struct(keys))
-    starts = numbered.groupBy("_group").agg(F.min("_number").alias("_start"))
-    place = (F.col("_number") - F.col("_start") + 1).cast("int")
-    return lookup(numbered, starts, "_group").select(*df.columns, place.alias("place"))
+    rows_before = F.sum("count").over(Window.orderBy("_group")) - F.col("count")
+    crowded = materialize(sizes.select("_group", rows_before.alias("_before")))
+    large = sequence_ids(grouped.join(crowded, "_group"), ["_before", *order_by], "_number")
+    small = _rank_in_one_task(grouped.join(crowded, "_group", "left_anti"), keys, order_by)
+    ranked = stack([small, large.withColumn("place", F.expr("int(_number - _before)"))])
+    return ranked.select(*df.columns, "place")
 
 
 def _rank_in_one_task(df: DataFrame, keys: str | Sequence[str], order_by: Order) -> DataFrame:

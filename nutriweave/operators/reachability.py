@@ -33,7 +33,8 @@ def reachable_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     from_forks = (
         _follow(shortcuts, until="at_target")
         .groupBy("node")
-        .agg(F.count("*").alias("targets"), F.min("end").alias("target"), F.min("hops").alias("hops"))
+        .agg(F.count("*"), F.min("end"), F.min("hops"))
+        .toDF("node", "targets", "target", "hops")
     )
     direct = chains.where("at_target").selectExpr("node", "1L AS targets", "end AS target", "hops")
     via_fork = lookup(

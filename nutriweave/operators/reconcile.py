@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutriweave.errors import require_equal
+from nutriweave.functions.conditions import not_null, sum_where
 from nutriweave.functions.text import loosely
 from nutriweave.operators.combine import (
     flag_partner,
@@ -49,11 +50,6 @@ def key_coverage(source: DataFrame, target: DataFrame, keys: str | Sequence[str]
     return flag_partner(counts, target, keys, "matched")
 
 
-def sum_where(column: str, condition: Column | bool = True) -> Column:
-    """Aggregate: add up pre-aggregated counts where the condition holds; 0 over no rows."""
-    return F.coalesce(F.sum(F.when(F.lit(condition), F.col(column))), F.lit(0))
-
-
 def match_coverage(source: DataFrame, target: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """A dry run: one row with the number of source rows that have a partner, and that lack one."""
     return key_coverage(source, target, keys).agg(
@@ -84,7 +80,7 @@ def compare_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """
     counts = (
         stack([old.select(key, F.lit(1).alias("_old")), new.select(key, F.lit(1).alias("_new"))])
-        .dropna(subset=key)
+        .where(not_null(key))
         .groupBy(key)
         .agg(F.count("_old").alias("old_rows"), F.count("_new").alias("new_rows"))
     )

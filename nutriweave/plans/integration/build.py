@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import BRIDGE, CORE_TABLES, DICTIONARY, FACT, FOREIGN_KEYS, SHEETS, STAGED
+from nutriweave.functions.conditions import sum_where
 from nutriweave.operators.combine import with_partner
 from nutriweave.operators.constraints import duplicate_keys, missing_parents
 from nutriweave.operators.profiling import count_as
-from nutriweave.operators.reconcile import conservation_check, sum_where
+from nutriweave.operators.reconcile import conservation_check
 from nutriweave.plans.integration import views
 from nutriweave.plans.integration.checks import findings_table, run_checks
 from nutriweave.plans.integration.facts import append_batch, facts_of_batch

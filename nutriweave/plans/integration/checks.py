@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import BRIDGE, COMPOUND, FACT, FOOD, STAGED, STAGED_FOOD
+from nutriweave.functions.conditions import sum_where
 from nutriweave.operators.combine import flag_partner, side_by_side, with_partner
 from nutriweave.operators.constraints import duplicate_keys
 from nutriweave.operators.profiling import count_as, measure_summary
-from nutriweave.operators.reconcile import key_conflicts, key_coverage, match_coverage, sum_where
+from nutriweave.operators.reconcile import key_conflicts, key_coverage, match_coverage
 from nutriweave.plans.integration.facts import append_batch, facts_of_batch, facts_without_batch
 from nutriweave.plans.integration.views import (
     FACT_KEY,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nutriweave.catalog import DICTIONARY
 from nutriweave.errors import require_equal
+from nutriweave.operators.changes import extend_dimension
 from nutriweave.operators.combine import side_by_side
 from nutriweave.operators.profiling import insert_audit, value_distribution
 from nutriweave.operators.reconcile import match_coverage
@@ -33,7 +34,8 @@ def extend_nutrient_dictionary(
         warehouse.publish(extended=False, conflicts=conflicts)
         return before
 
-    warehouse.rewrite(DICTIONARY.name, before.union(compounds.join(before, "id", "left_anti")))
+    still_missing = compounds.join(before.where("is_flavonoid = 1"), "id", "left_anti")
+    warehouse.rewrite(DICTIONARY.name, extend_dimension(before, still_missing, DICTIONARY))
     after, flagged = warehouse[DICTIONARY.name], F.col("is_flavonoid") == 1
     audit = side_by_side(
         insert_audit(before, after, "id", flagged), match_coverage(compounds, after, "id")

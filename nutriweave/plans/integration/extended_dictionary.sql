@@ -1,3 +1,3 @@
 SELECT *, 0::TINYINT AS is_flavonoid, NULL::VARCHAR AS flavonoid_class FROM nutrient
 UNION ALL
-SELECT c.* FROM ${compound_entries} c ANTI JOIN nutrient USING (id)
+SELECT c.* FROM ${compounds_as_nutrients} c ANTI JOIN nutrient USING (id)

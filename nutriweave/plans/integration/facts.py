@@ -56,7 +56,7 @@ def append_batch(warehouse: Warehouse, facts: DataFrame) -> dict:
 
 
 def facts_of_batch(warehouse: Warehouse, batch: dict) -> DataFrame:
-    """The batch's rows in the stored fact table. The id range lets the scan skip all other files."""
+    """The batch's rows in the stored fact table. Their id range lets the scan skip other files."""
     return warehouse[FACT.name].where(_in_batch(batch)).select("id", *MEASUREMENT)
 
 
@@ -136,8 +136,9 @@ def _outcomes(tables: Warehouse) -> DataFrame:
     ]
     repeated, present = concurrently(partial(materialize, found) for found in faults)
     codes = flag_partner(targets, tables[FOOD.name], "fdc_id", "known_food", unique=True)
+    values = flag_partner(staged, compounds, "nutrient_code", "known_compound", unique=True)
     return (
-        lookup(flag_partner(staged, compounds, "nutrient_code", "known", unique=True), codes, "food_code")
+        lookup(values, codes, "food_code")
         .join(repeated.withColumnRenamed("row_cnt", "repeats"), STAGED_KEY, "left")
         .join(present.withColumnRenamed("count", "stored_rows"), stored.columns, "left")
         .selectExpr(
@@ -147,7 +148,7 @@ def _outcomes(tables: Warehouse) -> DataFrame:
                     WHEN ambiguous IS NULL THEN 'no_match'
                     WHEN ambiguous THEN 'ambiguous_code'
                     WHEN NOT known_food THEN 'unknown_food'
-                    WHEN NOT known THEN 'unknown_compound'
+                    WHEN NOT known_compound THEN 'unknown_compound'
                     WHEN repeats > 1 THEN 'repeated_pair'
                     WHEN stored_rows > 0 THEN 'already_present'
                     ELSE 'integrated' END AS outcome""",

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriweave.catalog import BRIDGE, DICTIONARY, FACT, STAGED
-from nutriweave.operators.changes import extend_dimension
+from nutriweave.catalog import BRIDGE, FACT, STAGED
+from nutriweave.operators.cleaning import project_with_defaults
 from nutriweave.operators.numbering import offset_ids, sequence_ids
 from nutriweave.operators.profiling import insert_audit, measure_summary
 from nutriweave.operators.reconcile import conservation_check, key_conflicts, match_coverage
@@ -14,26 +14,6 @@ from nutriweave.plans.integration import views
 from nutriweave.sources.warehouse import Warehouse
 
 
-def compound_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the staged compounds as the dictionary rows that they would become."""
-    return views.compounds_as_nutrients(Warehouse(spark, data_dir))
-
-
-def extended_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the dictionary with every compound added whose code is still free."""
-    tables = Warehouse(spark, data_dir)
-    stored = views.stored_dictionary(tables)
-    free = views.compounds_as_nutrients(tables).join(stored, "id", "left_anti")
-    return extend_dimension(stored, free, DICTIONARY)
-
-
-def dictionary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the dictionary's size and flags before and after the compounds are added."""
-    before = views.stored_dictionary(Warehouse(spark, data_dir))
-    after = extended_dictionary(spark, data_dir)
-    return insert_audit(before, after, "id", F.col("is_flavonoid") == 1)
-
-
 def numbered_staged_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the staged values repeatable ids from 1, in the order of their columns."""
     return sequence_ids(views.staged_values(Warehouse(spark, data_dir)), STAGED.names)
@@ -50,6 +30,21 @@ def numbered_pending_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return offset_ids(views.pending_facts(tables), tables[FACT.name], views.MEASUREMENT)
 
 
+def pending_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the staged values that translate as whole rows of the fact table, still without ids."""
+    pending = views.pending_facts(Warehouse(spark, data_dir))
+    return project_with_defaults(pending, {name: name for name in views.MEASUREMENT}, FACT)
+
+
+def fact_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the fact table's size and its flavonoid rows before and after the insert."""
+    tables = Warehouse(spark, data_dir)
+    before = tables[FACT.name].select("id", *views.MEASUREMENT)
+    after = before.union(offset_ids(views.pending_facts(tables), before, views.MEASUREMENT))
+    flavonoids = views.dictionary_codes(views.flavonoids(tables), "nutrient_id")
+    return insert_audit(before, after, "id", F.col("nutrient_id").isin(flavonoids))
+
+
 def untranslated_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the staged values that would go to quarantine."""
     return views.unmatched_values(Warehouse(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import AMOUNT, BRIDGE, COMPOUND, DICTIONARY, FACT, NUTRIENT, STAGED
+from nutriweave.functions.conditions import not_null
 from nutriweave.operators.cleaning import fill_defaults, project_with_defaults
 from nutriweave.operators.reconcile import bridge_join, key_coverage, quarantine_unmatched
 from nutriweave.runtime import collect_bounded, materialize
@@ -117,7 +118,7 @@ def dictionary_codes(dictionary: DataFrame, column: str) -> list[int]:
 
 def largest_values(tables: Warehouse) -> DataFrame:
     """One `value` per staged food and compound: the largest, so that repeats weigh once."""
-    known = tables[STAGED.name].dropna(subset=[*STAGED_KEY, "nutrient_value"])
+    known = tables[STAGED.name].where(not_null(*STAGED_KEY, "nutrient_value"))
     return known.groupBy(STAGED_KEY).agg(F.max("nutrient_value").alias("value"))
 
 
@@ -125,7 +126,7 @@ def survey_food_amounts(tables: Warehouse) -> DataFrame:
     """One `amount` per survey food and ordinary nutrient: the largest."""
     return (
         tables[FACT.name]
-        .dropna(subset="amount")
+        .where(not_null("amount"))
         .join(ordinary_nutrients(tables), "nutrient_id", "left_semi")
         .join(tables[BRIDGE.name], "fdc_id", "left_semi")
         .groupBy(FACT_KEY)

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import LABEL
-from nutriweave.functions.holdout import holdout_split
 from nutriweave.functions.text import null_if_empty
 from nutriweave.operators.ranking import top_per_group
+from nutriweave.plans.holdout import holdout_split, publish_predictions
 from nutriweave.runtime import collect_bounded, materialize
 from nutriweave.sources.warehouse import Warehouse
 
 CATEGORY = "branded_food_category"
+SUGGESTIONS = "suggested_categories"
 
 # The model goes to every task. It has a weight per category and ingredient of its vocabulary.
 MAX_CATEGORIES = 10_000
@@ -61,12 +62,8 @@ def predict_branded_category(
         )
     )
     suggestions = _with_prediction(labels).select("fdc_id", "split", "actual", "predicted")
-    warehouse.replace("suggested_categories", suggestions)
-    stored = warehouse["suggested_categories"]
-    tested = stored.where("split = 'test'")
-    held_out = tested.selectExpr("count(*)", "avg(int(predicted <=> actual))").first()
-    warehouse.publish(test_rows=held_out[0], test_accuracy=held_out[1])
-    return stored
+    accuracy = "avg(int(predicted <=> actual))"
+    return publish_predictions(warehouse, SUGGESTIONS, suggestions, test_accuracy=accuracy)
 
 
 def _with_prediction(labels: DataFrame) -> DataFrame:

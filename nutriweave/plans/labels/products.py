@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import FACT, FOOD, LABEL, SERVING_SIZE
+from nutriweave.functions.conditions import not_null
 from nutriweave.functions.text import null_if_empty
 from nutriweave.operators.cleaning import coerce_decimal
 from nutriweave.operators.combine import lookup
@@ -29,7 +30,7 @@ def current_label_per_barcode(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         tables[LABEL.name]
         .select(barcode().alias("barcode"), "fdc_id", "brand_owner")
-        .dropna(subset="barcode")
+        .where(not_null("barcode"))
         .join(tables[FOOD.name], "fdc_id", "left")
         .groupBy("barcode")
         .agg(F.count("*").alias("labels"), newest.alias("label"))
@@ -54,7 +55,8 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     links = lookup(identified, firsts, ["issuer", "code"]).select("fdc_id", "first_id")
     members = connected_components(labels.select("fdc_id"), "fdc_id", links)
     sizes = members.groupBy("component").agg(F.count("*").alias("labels"))
-    return lookup(members, sizes, "component").selectExpr("fdc_id", "component AS product_id", "labels")
+    sized = lookup(members, sizes, "component")
+    return sized.selectExpr("fdc_id", "component AS product_id", "labels")
 
 
 def nutrients_per_serving(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def nutrients_per_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     servings = coerce_decimal(labels, ["serving_size"], SERVING_SIZE, on_error="null")
     return (
         tables[FACT.name]
-        .dropna(subset="amount")
+        .where(not_null("amount"))
         .join(servings.where("serving_size > 0"), "fdc_id")
         .selectExpr(
             "id",

@@ -39,8 +39,8 @@ def load_reconciliation(
     landing = open_landing(spark, data_dir)
 
     def verdicts(spec: TableSpec) -> DataFrame:
-        key = F.col(spec.key).alias("key")
-        return materialize(read_records(landing, spec).select("file_id", "file_name", "position", key, "reason"))
+        keyed = read_records(landing, spec).withColumnRenamed(spec.key, "key")
+        return materialize(keyed.select("file_id", "file_name", "position", "key", "reason"))
 
     records = stack(concurrently(partial(verdicts, spec) for spec in CORE_TABLES))
     # A key is loaded from the first file that has a valid record of it.

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
+from nutriweave.functions.conditions import sum_where
 from nutriweave.functions.convert import parse_date, parse_decimal, parse_integer
 from nutriweave.operators.combine import stack
-from nutriweave.operators.reconcile import sum_where
 from nutriweave.runtime import materialize
 from nutriweave.sources.csv_chunks import csv_chunks
 from nutriweave.sources.csv_files import csv_records, field_value, split_fields

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriweave.errors import require_equal
-from nutriweave.operators.combine import lookup
 from nutriweave.operators.ranking import first_per_key
 from nutriweave.runtime import materialize
 from nutriweave.sources.landing import FILE_COLUMNS

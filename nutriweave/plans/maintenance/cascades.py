@@ -32,7 +32,10 @@ def renumber_with_children(warehouse: Warehouse, parent: TableSpec, requests: Da
     `renumbered_<parent>` lists the accepted requests and `refused_renumbering` the others.
     """
     changed, vetted = cascade_update(warehouse, parent, FOREIGN_KEYS, requests)
-    logs = {f"renumbered_{parent.name}": ["old_key", "new_key"], "refused_renumbering": vetted.columns}
+    logs = {
+        f"renumbered_{parent.name}": ["old_key", "new_key"],
+        "refused_renumbering": ["old_key", "new_key", "reason"],
+    }
     (accepted, refused), *_ = concurrently(
         [
             partial(warehouse.split, vetted, F.isnull("reason"), logs),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import FACT, FOOD, NUTRIENT, STAGED
+from nutriweave.errors import require_equal
 from nutriweave.operators.changes import delete_where
 from nutriweave.plans.integration.views import MEASUREMENT
 from nutriweave.sources.warehouse import Warehouse
@@ -56,13 +57,14 @@ def archive_staging(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged = warehouse[STAGED.name].withColumn("start_year", F.year("start_date"))
-    warehouse.publish(rows_archived=warehouse.replace_sections(ARCHIVE, staged, "start_year"))
-    return (
-        warehouse[ARCHIVE]
-        .groupBy("start_year")
-        .agg(
-            F.count("*").alias("row_cnt"),
-            F.count_distinct("food_code").alias("codes"),
-            F.sum(F.col("nutrient_value").cast("decimal(18,4)")).alias("value_sum"),
-        )
+    rows = warehouse.replace_sections(ARCHIVE, staged, "start_year")
+    archive = warehouse[ARCHIVE]
+    staged_years, archived_years = (df.groupBy("start_year").count() for df in (staged, archive))
+    incomplete = staged_years.subtract(archived_years)
+    require_equal("years that were not archived whole", incomplete.count(), 0)
+    warehouse.publish(rows_archived=rows)
+    return archive.groupBy("start_year").agg(
+        F.count("*").alias("row_cnt"),
+        F.count_distinct("food_code").alias("codes"),
+        F.sum(F.col("nutrient_value").cast("decimal(18,4)")).alias("value_sum"),
     )

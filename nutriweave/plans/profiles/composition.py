@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import cycle
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import BRIDGE, COMPOUND, STAGED, STAGED_VALUE, TOTAL_FLAVONOIDS
+from nutriweave.functions.conditions import not_null
 from nutriweave.operators.combine import lookup
 from nutriweave.operators.neighbours import nearest_neighbours
 from nutriweave.plans.integration.views import dictionary_codes
-from nutriweave.runtime import materialize_and_measure
+from nutriweave.runtime import concurrently, materialize_and_measure
 from nutriweave.sources.warehouse import Warehouse
 
 
@@ -41,7 +44,7 @@ def similar_foods_by_flavonoids(spark: SparkSession, data_dir: str, k: int = 5)
 
 
 def cluster_flavonoid_profiles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 6, seed: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 6, starts: int = 6
 ) -> DataFrame:
     """Group the staged foods into `k` flavonoid signatures by k-means, whatever their strength.
 
@@ -50,13 +53,7 @@ def cluster_flavonoid_profiles(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     codes = _single_compounds(warehouse)
-    profiles, size = materialize_and_measure(_profiles(warehouse, codes), foods=F.count("*"))
-    if size["foods"]:
-        points = profiles.withColumn("features", array_to_vector("profile"))
-        means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id")
-        members = means.fit(points).transform(points)
-    else:
-        members = profiles.withColumn("cluster_id", F.lit(0))
+    members = _with_cluster(_profiles(warehouse, codes), k, starts)
     mean = ", ".join(f"avg(profile[{index}])" for index in range(len(codes)))
     clusters = members.groupBy("cluster_id").agg(
         F.count("*").alias("foods"),
@@ -69,6 +66,23 @@ def cluster_flavonoid_profiles(
     )
 
 
+def _with_cluster(profiles: DataFrame, k: int, starts: int) -> DataFrame:
+    """Keep the tightest of several fits, as a single one often ends in a poor local optimum.
+
+    Spread-out first centres tend to waste clusters on outliers, so every other fit draws at random.
+    """
+    profiles, size = materialize_and_measure(profiles, foods=F.count("*"))
+    if size["foods"] == 0:
+        return profiles.limit(0).withColumn("cluster_id", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    learners = [
+        KMeans(k=k, seed=seed, initMode=mode, maxIter=100, tol=1e-3, predictionCol="cluster_id")
+        for seed, mode in zip(range(starts), cycle(["random", "k-means||"]))
+    ]
+    models = concurrently(partial(learner.fit, points) for learner in learners)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+
+
 def _single_compounds(tables: Warehouse) -> list[int]:
     codes = dictionary_codes(tables[COMPOUND.name], "nutrient_code")
     return [code for code in codes if code < TOTAL_FLAVONOIDS]
@@ -78,7 +92,7 @@ def _amounts(values: DataFrame, codes: Sequence[int]) -> DataFrame:
     """Per food code, the largest value of each compound. One row per food reaches the shuffle."""
     largest = ", ".join(f"max(nutrient_value) FILTER (WHERE nutrient_code = {c:d})" for c in codes)
     amounts = F.expr(f"array({largest})").cast(f"array<{STAGED_VALUE.simpleString()}>")
-    return values.dropna(subset="food_code").groupBy("food_code").agg(amounts.alias("amounts"))
+    return values.where(not_null("food_code")).groupBy("food_code").agg(amounts.alias("amounts"))
 
 
 def _profiles(tables: Warehouse, codes: Sequence[int]) -> DataFrame:

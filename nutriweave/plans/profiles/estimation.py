@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import BRIDGE, TOTAL_FLAVONOIDS
-from nutriweave.functions.holdout import holdout_split
 from nutriweave.functions.numbers import long_array
 from nutriweave.operators.combine import lookup
+from nutriweave.plans.holdout import holdout_split, publish_predictions
 from nutriweave.plans.integration import views
 from nutriweave.runtime import materialize_and_measure
 from nutriweave.sources.warehouse import Warehouse
@@ -39,12 +39,12 @@ def estimate_flavonoid_total(
         largest=F.expr("max(double(if(split = 'train', actual, NULL)))"),
     )
     estimates = _with_estimate(foods, trained_on["largest"])
-    warehouse.replace("flavonoid_estimates", estimates.select("fdc_id", "split", "actual", "estimate"))
-    stored = warehouse["flavonoid_estimates"]
-    error = "sqrt(avg(pow(log1p(estimate) - log1p(actual), 2)))"
-    held_out = stored.where("split = 'test'").selectExpr("count(*)", error).first()
-    warehouse.publish(test_rows=held_out[0], test_log_rmse=held_out[1])
-    return stored
+    return publish_predictions(
+        warehouse,
+        "flavonoid_estimates",
+        estimates.select("fdc_id", "split", "actual", "estimate"),
+        test_log_rmse="sqrt(avg(pow(log1p(estimate) - log1p(actual), 2)))",
+    )
 
 
 def _with_estimate(foods: DataFrame, largest_total: float | None) -> DataFrame:
@@ -60,9 +60,8 @@ def _with_estimate(foods: DataFrame, largest_total: float | None) -> DataFrame:
     features = F.expr(
         "concat(array(1D), transform(row, x -> nvl(x, 0)), transform(row, x -> nvl2(x, 1D, 0D)))"
     )
-    rows = foods.withColumn("row", F.transform(nutrients, lambda id_: foods.levels[id_])).withColumns(
-        {"features": array_to_vector(features), "label": F.log1p("actual")}
-    )
+    rows = foods.withColumn("row", F.transform(nutrients, lambda nutrient: foods.levels[nutrient]))
+    rows = rows.withColumns({"features": array_to_vector(features), "label": F.log1p("actual")})
     predicted = LinearRegression(regParam=0.05).fit(rows.where(is_train)).transform(rows)
     estimate = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(largest_total))
     return predicted.withColumn("estimate", estimate)

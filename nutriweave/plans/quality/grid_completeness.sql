@@ -8,7 +8,8 @@ WITH cells AS (
   WHERE food_code IS NOT NULL
 ),
 counted AS (
-  SELECT side, nutrient_code, count(DISTINCT food_code) AS codes_present, count(food_code) AS row_cnt
+  SELECT
+    side, nutrient_code, count(DISTINCT food_code) AS codes_present, count(food_code) AS row_cnt
   FROM (SELECT unnest(['matched', 'unmatched']) AS side, nutrient_code FROM flavdesc)
   LEFT JOIN cells USING (side, nutrient_code)
   GROUP BY ALL

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import BRIDGE, COMPOUND, FACT, FOOD, NUTRIENT, STAGED
+from nutriweave.functions.conditions import not_null
 from nutriweave.operators import profiling
 from nutriweave.operators.ranking import top_per_group
 from nutriweave.plans.integration import views
@@ -39,7 +40,7 @@ def implausible_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(limits.toDF("nutrient_id", "full_weight"), "nutrient_id", "left")
         .where(F.isnotnull(F.coalesce(*problems)))
         .select("id", *views.MEASUREMENT, F.explode(F.array(*problems)).alias("problem"))
-        .dropna(subset="problem")
+        .where(not_null("problem"))
     )
 
 

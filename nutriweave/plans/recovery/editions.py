@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import BRIDGE, STAGED, STAGED_FOOD
+from nutriweave.functions.conditions import sum_where
 from nutriweave.functions.numbers import divide_whole, percentage
 from nutriweave.operators.ranking import top_rows
 from nutriweave.operators.reconcile import (
     compare_versions,
     key_coverage,
-    sum_where,
     version_diff,
     version_overlap,
 )

@@ -29,7 +29,9 @@ def reintegrate_quarantine(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     successors = warehouse[BRIDGE.name].withColumnRenamed("food_code", "new_code")
-    facts, rest = _second_pass(warehouse, successors, "new_code", "recovered_facts", "unrecovered_flavonoid")
+    facts, rest = _second_pass(
+        warehouse, successors, "new_code", "recovered_facts", "unrecovered_flavonoid"
+    )
     recovered = facts.selectExpr(
         "food_code",
         "nutrient_id AS nutrient_code",

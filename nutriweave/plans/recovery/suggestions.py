@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import BRIDGE, SUCCESSOR
-from nutriweave.functions.holdout import holdout_split
 from nutriweave.functions.text import without_accents, words
 from nutriweave.operators.combine import flag_partner, lookup, with_partner
 from nutriweave.operators.ranking import first_per_key
+from nutriweave.plans.holdout import holdout_split, publish_predictions
 from nutriweave.plans.recovery.descriptions import NEW_TEXT, OLD_TEXT, current_foods, retired_foods
 from nutriweave.plans.recovery.editions import food_group
 from nutriweave.runtime import concurrently, materialize, materialize_and_measure
@@ -51,26 +53,23 @@ def learn_code_successors(
     guide = warehouse[SUCCESSOR.name].select("old_code", "new_code").toDF(*_PAIR)
     current_codes = warehouse[BRIDGE.name].select(F.col("food_code").alias("suggested_code"))
     known = with_partner(guide, current_codes, "suggested_code")
-    labelled = flag_partner(_described(retired_foods(warehouse), OLD_TEXT), known, "food_code", "known")
-    retired, current = concurrently(
-        [
-            lambda: materialize(labelled.withColumn("split", holdout_split("food_code", labelled.known))),
-            lambda: materialize(_described(current_foods(warehouse).dropna(), NEW_TEXT)),
-        ]
-    )
+    codes = flag_partner(retired_foods(warehouse), known, "food_code", "known")
+    codes = codes.withColumn("split", holdout_split("food_code", codes.known))
+    sides = [(codes, OLD_TEXT), (current_foods(warehouse).dropna(), NEW_TEXT)]
+    retired, current = concurrently(partial(_as_words, *side) for side in sides)
     scored = _scored(flag_partner(_candidates(retired, current), known, _PAIR, "right"))
     best = first_per_key(scored, "food_code", [F.desc("score"), "suggested_code"])
-    suggestions = retired.select("food_code", "split").join(best, "food_code", "left")
-    warehouse.replace("suggested_successors", suggestions.fillna(False, "right"))
-    stored = warehouse["suggested_successors"]
-    held_out = stored.where("split = 'test'").selectExpr("count(*)", "avg(int(right))").first()
-    warehouse.publish(test_rows=held_out[0], test_accuracy=held_out[1])
-    return stored.drop("right")
+    return publish_predictions(
+        warehouse,
+        "suggested_successors",
+        retired.select("food_code", "split").join(best, "food_code", "left"),
+        test_accuracy="avg(int(right <=> true))",
+    ).drop("right")
 
 
-def _described(foods: DataFrame, text: str) -> DataFrame:
+def _as_words(foods: DataFrame, text: str) -> DataFrame:
     columns = {"words": words(without_accents(text)), "food_group": food_group()}
-    return foods.withColumns(columns).drop(text)
+    return materialize(foods.withColumns(columns).drop(text))
 
 
 def _candidates(retired: DataFrame, current: DataFrame) -> DataFrame:
@@ -82,17 +81,16 @@ def _candidates(retired: DataFrame, current: DataFrame) -> DataFrame:
         .groupBy("clue")
         .agg(plainest.alias("fdc_id"), F.count("*").alias("foods"))
     )
+    clues = retired.where("size(words) > 0").selectExpr("food_code", _CLUES)
+    suggested = current.selectExpr(
+        "fdc_id", "food_code AS suggested_code", "words AS new_words", "food_group AS new_group"
+    )
     return (
-        lookup(retired.where("size(words) > 0").selectExpr("food_code", _CLUES), index, "clue", "inner")
+        lookup(clues, index, "clue", "inner")
         .groupBy("food_code", "fdc_id")
         .agg(F.expr("double(sum(1.0 / foods)) AS evidence"))
         .join(retired, "food_code")
-        .join(
-            current.selectExpr(
-                "fdc_id", "food_code AS suggested_code", "words AS new_words", "food_group AS new_group"
-            ),
-            "fdc_id",
-        )
+        .join(suggested, "fdc_id")
         .selectExpr(*_PAIR, "split", _FEATURES)
     )
 

@@ -1,5 +1,5 @@
 WITH growth (table_name, row_cnt) AS (
-  SELECT 'nutrient', new_rows FROM ${dictionary_growth}
+  SELECT 'nutrient', count(*) FROM ${extended_dictionary} WHERE is_flavonoid = 1
   UNION ALL
   SELECT unnest(['food_nutrient', 'unmatched_flavonoid']), unnest([matched_rows, unmatched_rows])
   FROM ${staged_row_balance}

@@ -15,6 +15,7 @@ from nutriweave.catalog import (
     STAGED_VALUE,
     TOTAL_FLAVONOIDS,
 )
+from nutriweave.functions.conditions import not_null
 from nutriweave.functions.numbers import exact_mean, exact_ratio, percentage
 from nutriweave.functions.text import loosely
 from nutriweave.operators.cleaning import filter_rows
@@ -34,7 +35,7 @@ UNCLASSED = "(Total)"
 def class_stats(facts: DataFrame, flavonoids: DataFrame) -> DataFrame:
     """Count, mean and range of the non-null amounts per flavonoid class, highest mean first."""
     per_compound = (
-        facts.dropna(subset="amount")
+        facts.where(not_null("amount"))
         .join(flavonoids.select("nutrient_id", "flavonoid_class"), "nutrient_id")
         .groupBy("flavonoid_class")
         .agg(*[F.expr(f"{name}(amount) AS {name}") for name in ("count", "sum", "min", "max")])
@@ -152,9 +153,8 @@ def nutrient_flavonoid_correlation(spark: SparkSession, data_dir: str) -> DataFr
     """
     tables = Warehouse(spark, data_dir)
     values = views.largest_values(tables).join(tables[COMPOUND.name], "nutrient_code", "left_semi")
-    compounds = values.groupBy("food_code").agg(
-        F.collect_list(F.struct("nutrient_code", values.value.cast("double").alias("y"))).alias("ys")
-    )
+    entry = F.struct("nutrient_code", values.value.cast("double").alias("y"))
+    compounds = values.groupBy("food_code").agg(F.collect_list(entry).alias("ys"))
     foods = lookup(tables[BRIDGE.name], compounds, "food_code", "inner").select("fdc_id", "ys")
     varies = F.expr("min(x) < max(x) AND min(y) < max(y)")
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import BRIDGE, FACT, FOOD, LABEL, LEGACY, STAGED
+from nutriweave.functions.conditions import not_null
 from nutriweave.functions.text import loosely
 from nutriweave.operators.cleaning import empty_to_null, filter_rows
 from nutriweave.operators.combine import lookup
 from nutriweave.operators.profiling import share_of_total
-from nutriweave.operators.ranking import rank_within, top_per_group
+from nutriweave.operators.ranking import rank_all, rank_within, top_per_group
 from nutriweave.plans.integration import views
 from nutriweave.sources.warehouse import Warehouse
 
@@ -25,7 +26,8 @@ def entity_profile(facts: DataFrame, dictionary: DataFrame) -> DataFrame:
     flagged = facts.join(dictionary.select("nutrient_id", "is_flavonoid"), "nutrient_id")
     order = ["is_flavonoid", F.desc_nulls_last("amount"), "nutrient_id"]
     ranked = rank_within(flagged, "fdc_id", order).drop("is_flavonoid")
-    return ranked.join(dictionary, "nutrient_id").select(*_LISTED, "is_flavonoid", "flavonoid_class")
+    named = ranked.join(dictionary, "nutrient_id")
+    return named.select(*_LISTED, "is_flavonoid", "flavonoid_class")
 
 
 def entity_summary(facts: DataFrame, foods: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -46,7 +48,8 @@ def entity_summary(facts: DataFrame, foods: DataFrame, dictionary: DataFrame) ->
 
 def top_nutrients(facts: DataFrame, nutrients: DataFrame, k: int = 15) -> DataFrame:
     """Each food's `k` largest amounts of the given nutrients, whatever their units."""
-    measured = facts.select(views.MEASUREMENT).dropna().join(nutrients, "nutrient_id", "left_semi")
+    complete = facts.select(views.MEASUREMENT).where(not_null(*views.MEASUREMENT))
+    measured = complete.join(nutrients, "nutrient_id", "left_semi")
     largest = top_per_group(measured, "fdc_id", [F.desc("amount"), "nutrient_id"], k)
     return largest.join(nutrients, "nutrient_id").select(_LISTED)
 
@@ -56,7 +59,7 @@ def flavonoid_listing(facts: DataFrame, flavonoids: DataFrame) -> DataFrame:
     # The dictionary is put in alphabetical order once, so the facts are sorted by plain numbers.
     alphabet = Window.orderBy(loosely("flavonoid_class"), loosely("nutrient_name"), "nutrient_id")
     ordinals = flavonoids.select("nutrient_id", F.row_number().over(alphabet).alias("ordinal"))
-    listed = facts.dropna(subset="fdc_id").join(ordinals, "nutrient_id")
+    listed = facts.where(not_null("fdc_id")).join(ordinals, "nutrient_id")
     ranked = rank_within(listed, "fdc_id", [F.desc_nulls_last("amount"), "ordinal"])
     return ranked.join(flavonoids, "nutrient_id").select(*_LISTED, "flavonoid_class")
 
@@ -76,7 +79,7 @@ def food_profile_lookup(spark: SparkSession, data_dir: str, fdc_id: int = SAMPLE
 def all_food_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ordinary nutrients and flavonoids of every food together."""
     tables = Warehouse(spark, data_dir)
-    facts = views.integrated_facts(tables).dropna(subset="fdc_id")
+    facts = views.integrated_facts(tables).where(not_null("fdc_id"))
     return entity_profile(facts, views.integrated_dictionary(tables))
 
 
@@ -102,8 +105,7 @@ def flavonoid_listing_per_food(spark: SparkSession, data_dir: str) -> DataFrame:
 def food_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the foods divide among the food types, largest first."""
     shares = share_of_total(Warehouse(spark, data_dir)[FOOD.name], "data_type")
-    place = F.row_number().over(Window.orderBy(F.desc("row_cnt"), "data_type"))
-    return shares.select(place.alias("place"), "*")
+    return rank_all(shares, [F.desc("row_cnt"), "data_type"])
 
 
 def food_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import AMOUNT, FACT, FOOD, NUTRIENT
+from nutriweave.functions.conditions import not_null, sum_where
 from nutriweave.functions.numbers import long_array, percentage
 from nutriweave.functions.text import loosely
 from nutriweave.operators.combine import stack
 from nutriweave.operators.profiling import measure_aggregates
 from nutriweave.operators.quantiles import exact_median
 from nutriweave.operators.ranking import top_per_group
-from nutriweave.operators.reconcile import sum_where
 from nutriweave.plans.integration import views
 from nutriweave.runtime import materialize
 from nutriweave.sources.warehouse import Warehouse
@@ -27,7 +27,8 @@ def top_foods_per_nutrient(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     it too are shuffled and ranked, which leaves the result exact.
     """
     tables = Warehouse(spark, data_dir)
-    facts, foods = views.integrated_facts(tables).dropna(), tables[FOOD.name]
+    facts = views.integrated_facts(tables).where(not_null(*views.MEASUREMENT))
+    foods = tables[FOOD.name]
     contenders = (
         facts.join(_amounts_to_reach(facts, foods, k), "nutrient_id", "left")
         .where("to_reach IS NULL OR amount >= to_reach")
@@ -40,7 +41,7 @@ def top_foods_per_nutrient(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 
 
 def _amounts_to_reach(facts: DataFrame, foods: DataFrame, k: int) -> DataFrame:
-    """The foods are hashed into lots. The lots' leaders differ, so the k-th known one sets a bar."""
+    """Foods are hashed into lots. The lots' leaders differ, so the k-th known one sets a bar."""
     leaders = (
         facts.groupBy("nutrient_id", F.pmod(F.hash("fdc_id"), 8 * k))
         .agg(F.max("amount").alias("to_reach"), F.max_by("fdc_id", "amount").alias("fdc_id"))
@@ -54,8 +55,9 @@ def amount_summary_by_nutrient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the facts per nutrient: foods, missing amounts, range, mean and exact median."""
     facts = Warehouse(spark, data_dir)[FACT.name]
     per_nutrient = facts.groupBy("nutrient_id")
+    measures = measure_aggregates("amount", "amount", AMOUNT)
     parts = [
-        per_nutrient.agg(F.count("*").alias("row_cnt"), *measure_aggregates("amount", "amount", AMOUNT)),
+        per_nutrient.agg(F.count("*").alias("row_cnt"), *measures),
         per_nutrient.agg(F.count_distinct("fdc_id").alias("foods")),
         exact_median(facts, "nutrient_id", "amount"),
     ]
@@ -102,7 +104,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     facts = views.integrated_facts(Warehouse(spark, data_dir))
     estimates = F.percentile_approx("amount", list(QUANTILES.values()), accuracy)
     return (
-        facts.dropna(subset=["nutrient_id", "amount"])
+        facts.where(not_null("nutrient_id", "amount"))
         .groupBy("nutrient_id")
         .agg(
             F.count("*").alias("row_cnt"),
@@ -124,7 +126,7 @@ def nutrient_coverage_by_food_type(spark: SparkSession, data_dir: str) -> DataFr
     # A food's set is no larger than the dictionary, and one shuffle by food serves the join too.
     measured = (
         tables[FACT.name]
-        .dropna(subset="amount")
+        .where(not_null("amount"))
         .join(nutrients.select(nutrients.id.alias("nutrient_id")), "nutrient_id", "left_semi")
         .groupBy("fdc_id")
         .agg(F.collect_set("nutrient_id").alias("nutrient_ids"))
@@ -141,7 +143,7 @@ def nutrient_coverage_by_food_type(spark: SparkSession, data_dir: str) -> DataFr
             F.sum("foods").alias("foods"),
             sum_where("measured_foods").alias("measured_foods"),
         )
-        .dropna(subset="foods")
+        .where(not_null("foods"))
         .select("data_type", "nutrient_id", "foods", "measured_foods")
         .withColumn("coverage_pct", percentage("measured_foods", "foods"))
     )

@@ -1,6 +1,7 @@
 SELECT
   nutrient_id,
-  row_number() OVER (PARTITION BY nutrient_id ORDER BY max(f.amount) DESC, fdc_id)::INTEGER AS place,
+  row_number() OVER (PARTITION BY nutrient_id ORDER BY max(f.amount) DESC, fdc_id)::INTEGER
+    AS place,
   fdc_id,
   description,
   max(f.amount) AS amount

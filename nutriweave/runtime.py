@@ -12,18 +12,32 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
+from nutriweave.sources import filesystem
+
 T = TypeVar("T")
 
+_SCRATCH_NAME = f"nutriweave-{uuid.uuid4().hex}"
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path below the session's checkpoint folder, which every executor can reach."""
+    return f"{_own_scratch(spark)}/{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process has made, once no result reads from them."""
+    filesystem.remove(spark, _own_scratch(spark))
+
+
+def _own_scratch(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared is None:
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="nutriweave-"))
-    return f"{context.getCheckpointDir()}/nutriweave-{uuid.uuid4().hex}"
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="nutriweave-"))
+        shared = context.getCheckpointDir()
+    return filesystem.qualify(spark, f"{shared}/{_SCRATCH_NAME}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
 """Cut CSV files into chunks of whole records, so that one file can be parsed by many tasks.
 
 Spark's CSV reader gives a file with quoted line breaks to a single task, repairs broken quoting
-without saying so and has no record numbers. Loads need all three to account for every record, so
-the format is checked here with regular expressions, in the JVM.
+without saying so and has no record numbers. A load that must account for every record cannot use
+it, so the format is checked here with regular expressions, in the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from nutriweave.functions.text import occurrences
 from nutriweave.runtime import materialize
 from nutriweave.sources.landing import FILE_COLUMNS, Landing, concat_in_order
 
 CHUNK_RECORDS = 2_000
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_MARK_BYTES = len(BYTE_ORDER_MARK.encode())
+_BLOCK_KEY = [*FILE_COLUMNS, "block"]
 
 # RFC 4180. All repeats are possessive, so matching takes linear time and constant stack.
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
@@ -31,102 +34,106 @@ def csv_chunks(landing: Landing, name: str) -> DataFrame:
 
     `header` is the file's first record, and `first_position` the number of the chunk's first
     record, the header being 0. A file that is not UTF-8 or breaks the format is not `readable`,
-    and is cut at any line end. The pieces of a file add up to all of it but its byte-order mark.
+    and may be cut at any line end. A file's pieces add up to all of it but the byte-order mark.
     """
     chunks = _cut_whole_files(landing.whole_files(name))
     blocks = landing.line_blocks(name)
-    return chunks if blocks is None else chunks.unionByName(_realign_blocks(blocks))
+    if blocks is None:
+        return chunks
+    return chunks.unionByName(_join_cut_records(_with_positions(_with_quote_state(blocks))))
 
 
 def _cut_whole_files(files: DataFrame) -> DataFrame:
-    content = files.file_bytes.cast("string")
-    unmarked = F.substr("file_bytes", F.lit(len(BYTE_ORDER_MARK.encode()) + 1)).cast("string")
+    marked = files.file_bytes.cast("string")
+    unmarked = F.substr("file_bytes", F.lit(_MARK_BYTES + 1)).cast("string")
+    content = F.when(marked.startswith(BYTE_ORDER_MARK), unmarked).otherwise(marked)
     # Each match starts where the last one ended, so the chunks stop short at the first fault.
     chunk = F.lit(rf"\G(?!\z){_BLANK_LINES}{_ENDED_RECORD}{{0,{CHUNK_RECORDS}}}+")
-    covered = F.octet_length(F.array_join("chunks", "")) == F.octet_length("content")
-    pieces = F.when(F.col("readable"), F.col("chunks")).otherwise(F.array("content"))
+    covered = "octet_length(array_join(chunks, '')) = octet_length(content)"
     return (
-        files.withColumn(
-            "content", F.when(content.startswith(BYTE_ORDER_MARK), unmarked).otherwise(content)
-        )
+        files.withColumn("content", content)
         .withColumn("chunks", F.regexp_extract_all("content", chunk, 0))
-        .withColumn("readable", F.is_valid_utf8("content") & covered)
+        .withColumn("readable", F.expr(f"is_valid_utf8(content) AND {covered}"))
         .withColumn("header", F.regexp_substr(F.get("chunks", 0), F.lit(RECORD)))
-        .select(*FILE_COLUMNS, "readable", "header", F.posexplode_outer(pieces))
-        .withColumn("first_position", F.col("pos").cast("long") * CHUNK_RECORDS)
-        .select(*FILE_COLUMNS, "readable", "header", "first_position", F.col("col").alias("text"))
+        .selectExpr("*", "posexplode_outer(if(readable, chunks, array(content))) AS (number, text)")
+        .withColumn("first_position", F.expr(f"number * {CHUNK_RECORDS}L"))
+        .select(*FILE_COLUMNS, "readable", "header", "first_position", "text")
         .hint("rebalance", "file_id", "first_position")
     )
 
 
-def _realign_blocks(blocks: DataFrame) -> DataFrame:
-    """Turn runs of physical lines into chunks of records.
+def _with_quote_state(blocks: DataFrame) -> DataFrame:
+    """Mark the blocks of lines that start or end inside a quoted field.
 
-    A block starts inside a quoted field exactly if the blocks before it hold an odd number of
-    quotes. Its first lines then move to the chunk in which their record began. The windows that
-    work this out see a few numbers per block and none of the text.
+    That is so exactly where an odd number of quotes has gone before. Here and below, the windows
+    over a file see a few numbers per block and none of its text.
     """
-    file_key, block_key = list(FILE_COLUMNS), [*FILE_COLUMNS, "block"]
-    whole_file = Window.partitionBy(file_key)
-    earlier = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-
-    def before(count: str) -> Column:
-        return F.coalesce(F.sum(count).over(earlier), F.lit(0))
-
-    size = F.octet_length("text")
-    blocks = materialize(blocks.withColumns({"size": size, "quotes": occurrences("text", '"')}))
+    counts = {"size": F.octet_length("text"), "quotes": occurrences("text", '"')}
+    blocks = materialize(blocks.withColumns(counts))
     # Against the file, the blocks lack any byte-order mark and always end in LF.
-    surplus = F.sum("size").over(whole_file) - F.col("file_size")
+    surplus = F.sum("size").over(_whole_file()) - F.col("file_size")
     states = blocks.select(
-        *block_key,
-        (before("quotes") % 2 == 1).alias("starts_inside"),
-        ((before("quotes") + F.col("quotes")) % 2 == 1).alias("ends_inside"),
-        (F.col("block") == F.max("block").over(whole_file)).alias("is_last"),
-        surplus.isin(1, 1 - len(BYTE_ORDER_MARK.encode())).alias("lacks_final_lf"),
-    )
-    shortened = F.expr("string(substr(binary(text), 1, size - 1))")
-    placed = blocks.join(materialize(states), block_key).withColumn(
-        "text", F.when(F.expr("is_last AND lacks_final_lf"), shortened).otherwise(F.col("text"))
+        *_BLOCK_KEY,
+        (_sum_before("quotes") % 2 == 1).alias("starts_inside"),
+        ((_sum_before("quotes") + F.col("quotes")) % 2 == 1).alias("ends_inside"),
+        (F.col("block") == F.max("block").over(_whole_file())).alias("is_last"),
+        surplus.isin(1, 1 - _MARK_BYTES).alias("lacks_final_lf"),
     )
+    as_in_file = "if(is_last AND lacks_final_lf, string(substr(binary(text), 1, size - 1)), text)"
+    return blocks.join(materialize(states), _BLOCK_KEY).withColumn("text", F.expr(as_in_file))
+
 
+def _with_positions(blocks: DataFrame) -> DataFrame:
+    """Check each block's format and count its records, then add up both over its file."""
     # With quotes added where it is cut open, each block of a sound file is sound CSV by itself.
+    # Replacing one record after another by a comma then leaves nothing else.
     closed = F.expr("""concat(if(starts_inside, '"', ''), text, if(ends_inside, '"', ''))""")
-    sound = F.is_valid_utf8("text") & closed.rlike(rf"\A{_BLANK_LINES}{_ENDED_RECORD}*+\z")
-    begun = F.regexp_count(closed, F.lit(RECORD)) - F.col("starts_inside").cast("int")
+    tally = F.regexp_replace(closed, rf"\G{_BLANK_LINES}{_ENDED_RECORD}", ",")
+    sound = F.col("tally").rlike(rf"\A,*+{_BLANK_LINES}\z") & F.is_valid_utf8("text")
     own_chunk = F.when(F.col("begun") > 0, F.col("first_position"))
-    layout = (
-        placed.select(
-            *block_key,
+    positions = (
+        blocks.withColumn("tally", tally)
+        .select(
+            *_BLOCK_KEY,
             (sound & ~F.expr("is_last AND ends_inside")).alias("sound"),
-            begun.alias("begun"),
+            (occurrences("tally", ",") - F.col("starts_inside").cast("int")).alias("begun"),
             F.regexp_substr(closed, F.lit(RECORD)).alias("header"),
         )
-        .withColumn("readable", F.bool_and("sound").over(whole_file))
-        .withColumn("first_position", before("begun"))
-        .withColumn("earlier_chunk", F.max(own_chunk).over(earlier))
-        .withColumn("header", F.min_by("header", own_chunk).over(whole_file))
-    )
-    placed = placed.join(materialize(layout), block_key)
-
-    moved = F.expr("starts_inside AND readable")
-    head = F.when(moved, F.regexp_extract("text", _REST_OF_RECORD, 0))
-    pieces = F.expr(
-        """if(head IS NULL,
-              array(struct(first_position AS chunk, text AS piece)),
-              array(struct(earlier_chunk AS chunk, head AS piece),
-                    struct(first_position AS chunk, substr(text, length(head) + 1) AS piece)))"""
+        .withColumn("readable", F.bool_and("sound").over(_whole_file()))
+        .withColumn("first_position", _sum_before("begun"))
+        .withColumn("earlier_chunk", F.max(own_chunk).over(_earlier_blocks()))
+        .withColumn("header", F.min_by("header", own_chunk).over(_whole_file()))
     )
+    return blocks.join(materialize(positions), _BLOCK_KEY)
+
+
+def _join_cut_records(blocks: DataFrame) -> DataFrame:
+    """Move the first lines of a block that starts inside a record to where that record began."""
+    rest_of_record = F.regexp_extract("text", _REST_OF_RECORD, 0)
+    head = F.when(F.expr("starts_inside AND readable"), rest_of_record)
+    pieces = """inline(if(head IS NULL,
+        array((first_position AS chunk, text AS piece)),
+        array((earlier_chunk AS chunk, head AS piece),
+              (first_position AS chunk, substr(text, length(head) + 1) AS piece))))"""
     # The blocks of an unreadable file stay apart, or a stray quote would glue them into one.
-    apart = F.when(~F.col("readable"), F.col("block")).alias("apart")
+    apart = "if(readable, NULL, block) AS apart"
     return (
-        placed.withColumn("head", head)
-        .select(*block_key, "readable", "header", F.inline(pieces))
-        .groupBy(*file_key, "readable", "header", F.col("chunk").alias("first_position"), apart)
+        blocks.withColumn("head", head)
+        .selectExpr(*_BLOCK_KEY, "readable", "header", apart, pieces)
+        .withColumnRenamed("chunk", "first_position")
+        .groupBy(*FILE_COLUMNS, "readable", "header", "first_position", "apart")
         .agg(concat_in_order("piece", "block").alias("text"))
         .drop("apart")
     )
 
 
-def occurrences(text: Column | str, character: str) -> Column:
-    """How often an ASCII character occurs, also in text that is not valid UTF-8."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+def _whole_file() -> WindowSpec:
+    return Window.partitionBy(*FILE_COLUMNS)
+
+
+def _earlier_blocks() -> WindowSpec:
+    return _whole_file().orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _sum_before(count: str) -> Column:
+    return F.coalesce(F.sum(count).over(_earlier_blocks()), F.lit(0))

@@ -12,9 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nutriweave.functions.text import has_non_ascii
+from nutriweave.functions.text import has_non_ascii, occurrences
 from nutriweave.operators.cleaning import screen
-from nutriweave.sources.csv_chunks import RECORD, csv_chunks, occurrences
+from nutriweave.sources.csv_chunks import RECORD, csv_chunks
 from nutriweave.sources.landing import FILE_COLUMNS, Landing
 from nutriweave.specs import TableSpec
 
@@ -27,7 +27,8 @@ _FIELD_CONTENT = r',"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+'
 def csv_load_positional(landing: Landing, spec: TableSpec) -> DataFrame:
     """Read the files named `<table>.csv`, skipping the header and binding fields by position."""
     chunks = csv_chunks(landing, f"{spec.name}.csv")
-    records = _split_records(chunks.selectExpr("*", f"{len(spec.columns)} AS _width", "true AS _bound"))
+    bound = chunks.selectExpr("*", f"{len(spec.columns)} AS _width", "true AS _bound")
+    records = _split_records(bound)
     values = [field_value(f"get(_fields, {n})", c.is_text) for n, c in enumerate(spec.columns)]
     return _screened(records, spec, values)
 
@@ -89,7 +90,8 @@ def csv_audit(landing: Landing, name: str = "*.csv") -> DataFrame:
         position = F.col("first_position")
         return F.array_size(F.filter(records, lambda r, n: (position + n > 0) & condition(r)))
 
-    lines, records = F.col("lines"), F.regexp_extract_all("text", F.lit(RECORD), 0)
+    lines, commas = F.col("lines"), F.col("commas")
+    records = F.regexp_extract_all("text", F.lit(RECORD), 0)
     line_feeds, line_ends = occurrences("text", "\n"), occurrences("skeleton", "\n")
     multiline = count_data(records, lambda record: record.contains("\n"))
     measured = (
@@ -99,11 +101,11 @@ def csv_audit(landing: Landing, name: str = "*.csv") -> DataFrame:
         .withColumn("lines", F.regexp_extract_all("skeleton", F.lit(r"[^\r\n]++"), 0))
         .withColumns(
             {
-                "physical_lines": line_feeds + F.expr(r"int(text <> '' AND NOT endswith(text, '\n'))"),
+                "physical_lines": line_feeds + F.expr(r"int(text <> '' AND text NOT LIKE '%\n')"),
                 "non_ascii": has_non_ascii("text"),
                 "record_cnt": count_data(lines, F.isnotnull),
                 "multiline_records": F.when(line_feeds > line_ends, multiline).otherwise(0),
-                "ragged_records": count_data(lines, lambda r: occurrences(r, ",") != F.col("commas")),
+                "ragged_records": count_data(lines, lambda line: occurrences(line, ",") != commas),
                 "line_ends": line_ends,
                 "crlf_ends": occurrences("skeleton", "\r"),
             }

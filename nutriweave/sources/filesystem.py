@@ -53,3 +53,8 @@ def create_atomically(spark: SparkSession, path: str, text: str, draft_path: str
     fs.mkdirs(location.getParent())
     if fs.exists(location) or not fs.rename(draft, location):
         raise FileExistsError(f"{path} was written by another job in the meantime")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    fs, location = _open(spark, folder)
+    fs.delete(location, True)

@@ -76,7 +76,8 @@ class LandingFolder:
         self._spark, self._paths, self._block_lines = spark, paths, block_lines
         self._binary = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
         self._name = F.col("_metadata.file_name")
-        self._large = self._name.endswith(".csv") & (F.col("_metadata.file_size") > whole_file_bytes)
+        size = F.col("_metadata.file_size")
+        self._large = self._name.endswith(".csv") & (size > whole_file_bytes)
         self._ids = None
         if numbered:
             listing = self._binary.select("_metadata.file_path")

@@ -168,7 +168,8 @@ class Warehouse:
         earlier = [], self._folders(second) if append_rest else []
         for (name, columns), size, folders in zip(targets.items(), sizes, earlier):
             written = [f"{folder}/target={name}"] if size else []
-            self._drafts[name] = StoredTable(folders + written, df.select(*columns).schema.jsonValue())
+            schema = df.select(*columns).schema.jsonValue()
+            self._drafts[name] = StoredTable(folders + written, schema)
         return sizes
 
     def replace_sections(self, name: str, df: DataFrame, column: str) -> int:

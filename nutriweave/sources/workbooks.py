@@ -48,7 +48,7 @@ def bind_sheet(rows: DataFrame, sheet: str, spec: TableSpec) -> DataFrame:
     if it is valid; a refused row keeps its cells in `record`.
     """
     data = rows.where(F.isnotnull("reason") | ((rows.sheet_name == sheet) & (rows.position > 1)))
-    integers = [n for n, column in enumerate(spec.columns) if isinstance(column.dtype, IntegralType)]
+    integers = [n for n, c in enumerate(spec.columns) if isinstance(c.dtype, IntegralType)]
     texts = (
         drop_blank_rows(data, ["cells", "reason"])
         .withColumn("texts", cell_texts(integers))

@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 
@@ -41,6 +42,7 @@ _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    expat.ExpatError,
     EOFError,
     LookupError,
     OSError,
@@ -79,7 +81,8 @@ def _workbook_rows(
 ) -> Iterator[tuple]:
     archive = zipfile.ZipFile(io.BytesIO(content))
     book_path = _related_parts(archive, "")["officeDocument"]
-    book, parts = ElementTree.fromstring(archive.read(book_path)), _related_parts(archive, book_path)
+    book = ElementTree.fromstring(archive.read(book_path))
+    parts = _related_parts(archive, book_path)
     paths = {
         sheet.attrib["name"]: parts[{_local(key): ref for key, ref in sheet.items()}["id"]]
         for sheet in book.iterfind("{*}sheets/{*}sheet")
@@ -93,7 +96,10 @@ def _workbook_rows(
     strings = []
     if "sharedStrings" in parts:
         strings = [_rich_text(item) for item in _children(archive, parts["sharedStrings"], "*")]
-    for name in paths if sheets is None else sheets:
+    wanted = paths if sheets is None else sheets
+    for name in set(required).difference(wanted):
+        expat.ParserCreate().ParseFile(archive.open(paths[name]))
+    for name in wanted:
         number = 0
         for row in _children(archive, paths[name], "*/{*}sheetData"):
             number = int(row.get("r", number + 1))

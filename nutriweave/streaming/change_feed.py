@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import CHANGE
+from nutriweave.functions.conditions import not_null
 from nutriweave.functions.convert import utc_day
-from nutriweave.plans.maintenance.merges import (
-    APPLICABLE_CHANGE,
-    FOOD_ATTRIBUTES,
-    deciding_changes,
-)
+from nutriweave.plans.maintenance.merges import APPLICABLE_CHANGE, FOOD_ATTRIBUTES, deciding_changes
 from nutriweave.sources.warehouse import Warehouse
 from nutriweave.streaming.runner import (
     FILES_PER_BATCH,
@@ -75,8 +72,9 @@ def stream_daily_changes(
     late = F.expr("unix_micros(received_at) - unix_micros(changed_at) > 24 * 3600 * 1000000L")
     daily = (
         read_stream(warehouse, CHANGE, files_per_batch)
-        .dropna(subset="changed_at")
-        .select("change_id", "change_type", utc_day("changed_at").alias("change_day"), late.alias("late"))
+        .where(not_null("changed_at"))
+        .withColumns({"change_day": utc_day("changed_at"), "late": late})
+        .select("change_id", "change_type", "change_day", "late")
         .distinct()
         .groupBy("change_day", "change_type")
         .agg(F.count("*").alias("change_cnt"), F.count_if("late").alias("late_cnt"))

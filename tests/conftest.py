@@ -1,4 +1,5 @@
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -6,6 +7,7 @@ import pytest
 
 from nutriweave import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.sessions import plan_of
 from tests.support.tables import write_tables
 
 
@@ -43,11 +45,14 @@ def data_dirs(samples, tmp_path_factory) -> dict[str, str]:
 def job_results(request, spark, data_dirs):
     """The result of each selected `(job, data)` test case of a module, as a future.
 
-    Jobs on so few rows mostly wait for planning, so several are run at a time.
+    Jobs on so few rows mostly wait for planning, so several are run at a time. No plan may pair
+    all rows with all others, or call Python row by row.
     """
 
     def run(job, data):
-        return job(spark, data_dirs[data]).toArrow()
+        df = job(spark, data_dirs[data])
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(df))
+        return df.toArrow()
 
     cases = [
         (item.callspec.params["job"], item.callspec.params["data"])

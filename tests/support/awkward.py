@@ -31,6 +31,7 @@ DATE_TEXTS += ["0000-01-01", "2020-001-01", "2020-1-1\n", "\t2020-1-1", "soon",
 SIZE_TEXTS = ["30", " 1.005 ", "-1.005", "0.004", "1e2", ".5", "5.", "+7", "999999.995", "NaN"]
 SIZE_TEXTS += ["999999.994", "1,5", "٣", "1f", "1e", "3\n", " ", "", None]
 BARCODES = ["0012", "12", "1-2", "000", "n/a", "345", "0345 (case)", "9" * 21, "77", "", None]
+LABEL_TEXTS = ["", None, "NA", ' a "b", \\', "c\r\nd", "é" * 11]
 INGREDIENTS = ["SALT, Water; salt.", "Corn  OIL (corn\toil,\r\nÉpice) [water]", " , .", "", None]
 
 
@@ -45,7 +46,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
         return maybe([Decimal(text) for text in NUMBERS])
 
     def label(fdc_id):
-        row = {name: pick(["", None, "NA", ' a "b", \\', "c\r\nd", "é" * 11]) for name in LABEL.names}
+        row = {name: pick(LABEL_TEXTS) for name in LABEL.names}
         return row | {
             "fdc_id": fdc_id,
             "brand_owner": pick(["Acme", " ACME ", "Äcme", "Other", " ", "", None]),

@@ -109,7 +109,7 @@ def write_landing(folder: Path, files: list[tuple[str, bytes]]) -> str:
 
 
 def awkward_deliveries(rng: Random) -> list[tuple]:
-    files = [(f"{spec.name}.csv", _awkward_csv(rng, spec, n)) for n in range(5) for spec in CORE_TABLES]
+    files = [(f"{s.name}.csv", _awkward_csv(rng, s, n)) for n in range(5) for s in CORE_TABLES]
     for spec in CORE_TABLES[::2]:
         sound = _awkward_csv(rng, spec, 0)
         broken = [b"", b"\r\n\n", csv_bytes([spec.names]), sound + b'\n"open', sound + b"\n\xff"]

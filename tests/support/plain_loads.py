@@ -153,7 +153,9 @@ def _typed(texts: list[str], spec) -> tuple | None:
                 return None
         elif column.max_length and len(value) > column.max_length:
             return None
-        elif column.minimum is not None and not column.minimum <= value <= (column.maximum or value):
+        elif column.minimum is not None and value < column.minimum:
+            return None
+        elif column.maximum is not None and value > column.maximum:
             return None
     return tuple(values)
 

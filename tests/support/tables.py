@@ -61,7 +61,7 @@ def assert_rows(table, expected) -> None:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal columns, types and rows. Only doubles, which come last in a row, may differ a little."""
+    """Equal columns, types and rows. Only a double, which ends its row, may differ a little."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     if pa.float64() not in actual.schema.types:

@@ -27,7 +27,8 @@ def random_files(count: int) -> list[tuple[str, bytes]]:
     rng = Random(7)
 
     def field() -> str:
-        return "".join(rng.choices(['"', ",", "\n", "\r\n", "é", "\\", " ", "x"], k=rng.randrange(7)))
+        characters = ['"', ",", "\n", "\r\n", "é", "\\", " ", "x"]
+        return "".join(rng.choices(characters, k=rng.randrange(7)))
 
     def content(number: int) -> bytes:
         rows = [[field() for _ in range(rng.choice([0, 1, 2, 2, 2, 3]))] for _ in range(25)]

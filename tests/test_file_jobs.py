@@ -7,7 +7,7 @@ import pytest
 from nutriweave.catalog import BRIDGE, CORE_TABLES, FACT, FOOD, LABEL, LEGACY, NUTRIENT, SHEETS
 from nutriweave.jobs import all_jobs
 from tests.support import plain_loads as plain
-from tests.support.tables import assert_rows, read_table
+from tests.support.tables import assert_rows, read_table, tuples
 
 EXPECTED_ROWS = {}
 
@@ -88,10 +88,8 @@ def workbook_sheet_inventory(data_dir):
 def load_reconciliation(data_dir):
     for spec in CORE_TABLES:
         records = plain.csv_records(data_dir, spec)
-        total, valid, loaded = (
-            Counter(record.file["file_id"] for record in some)
-            for some in (records, [r for r in records if r.values], plain.first_valid(records).values())
-        )
+        stages = records, [r for r in records if r.values], plain.first_valid(records).values()
+        total, valid, loaded = (Counter(r.file["file_id"] for r in stage) for stage in stages)
         for file in plain.delivered(data_dir, f"/{spec.name}.csv"):
             n = file["file_id"]
             counts = total[n], total[n] - valid[n], valid[n] - loaded[n], loaded[n]
@@ -136,7 +134,7 @@ def build_database_from_files(data_dir):
     tables |= {f"tmp_{spec.name}": plain.staged_rows(data_dir, n) for n, spec in SHEETS.items()}
     bridge, values = tables[BRIDGE.name], tables["tmp_flavval"]
     codes = [row[1] for row in bridge]
-    added = [(None, food[0], value[1]) for value in values for food in bridge if food[1] == value[0]]
+    added = [(None, b[0], value[1]) for value in values for b in bridge if b[1] == value[0]]
     tables[NUTRIENT.name] += tables["tmp_flavdesc"]
     tables[FACT.name] += added
     tables["unmatched_flavonoid"] = [value for value in values if value[0] not in codes]
@@ -173,9 +171,11 @@ PREVIEWS = {
 def test_preview_gives_every_record_its_position_and_verdict(result, job, data, data_dirs):
     spec, records = PREVIEWS[job]
     found = {
-        (row["file_id"], row["position"]): None if row["reason"] else tuple(map(row.get, spec.names))
-        for row in result.to_pylist()
-        if row["position"]
+        (file_id, position): None if reason else tuple(values)
+        for file_id, position, reason, *values in tuples(
+            result.select(["file_id", "position", "reason", *spec.names])
+        )
+        if position
     }
     assert found == {(r.file["file_id"], r.position): r.values for r in records(data_dirs[data])}
 

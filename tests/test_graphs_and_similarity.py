@@ -59,9 +59,11 @@ def test_targets_are_found_through_long_chains_forks_and_cycles(spark):
     for node, successor in links:
         successors[node].add(successor)
     for node in set(successors) - targets:
-        reached = [hit for hit in distances_from(node, successors, targets).items() if hit[0] in targets]
+        distances = distances_from(node, successors, targets)
+        reached = [(target, distances[target]) for target in targets & distances.keys()]
         if reached:
-            expected.append((node, len(reached), *(reached[0] if len(reached) == 1 else [None] * 2)))
+            sole = reached[0] if len(reached) == 1 else (None, None)
+            expected.append((node, len(reached), *sole))
     found = reachable_targets(
         frame(spark, "a long, b long", [*links, *links[:20], (1000, None)]),
         frame(spark, "id long", [(target,) for target in [*targets, 0, None]]),
@@ -91,7 +93,7 @@ def test_no_similar_pair_is_missed_at_any_set_size(spark, threshold):
         if these and (similarity := Fraction(len({*these} & {*those}), len({*these, *those})))
         if similarity >= Fraction(str(threshold))
     ]
-    frames = [frame(spark, "id int, w array<string>", [*side, (-1, None)]) for side in (left, right)]
+    frames = [frame(spark, "id int, w array<string>", [*s, (-1, None)]) for s in (left, right)]
     assert len(expected) > 50
     assert_rows(similar_sets(*frames, threshold), expected)
 

@@ -14,7 +14,7 @@ from nutriweave.operators import changes, constraints, profiling, reconcile
 from nutriweave.operators.combine import lookup
 from nutriweave.operators.numbering import offset_ids, sequence_ids
 from nutriweave.operators.quantiles import exact_median
-from nutriweave.operators.ranking import rank_within, top_per_group
+from nutriweave.operators.ranking import rank_all, rank_within, top_per_group
 from nutriweave.runtime import collect_bounded
 from tests.support.sessions import configured, plan_of
 from tests.support.tables import assert_rows, frame, tuples
@@ -54,15 +54,21 @@ def test_ids_of_an_empty_table_start_at_one(spark):
     assert_rows(offset_ids(new, spark.range(41), ["name"]), [(41, "a"), (42, "b")])
 
 
-def test_oversized_groups_are_ranked_like_small_ones(spark):
+@pytest.mark.parametrize("rows_per_task", [10, 1000])
+def test_oversized_groups_are_ranked_like_small_ones(spark, rows_per_task):
     rows, order = lopsided(spark, 5000), [F.desc("value")]
     with configured(spark, KEEP_PARTITIONS):
-        ranked = rank_within(rows, "key", order, rows_per_task=1000)
-    assert "Window" not in plan_of(ranked)
+        ranked = rank_within(rows, "key", order, rows_per_task)
+    assert len(ranked.inputFiles()) > 4
     place = F.row_number().over(Window.partitionBy("key").orderBy(order))
     assert_rows(ranked, tuples(rows.withColumn("place", place)))
 
 
+@pytest.mark.parametrize("rows_per_task", [2, 3])
+def test_a_whole_table_is_ranked_either_way(spark, rows_per_task):
+    assert_rows(rank_all(spark.range(3), [F.desc("id")], rows_per_task), [(1, 2), (2, 1), (3, 0)])
+
+
 def test_top_k_is_cut_before_the_shuffle(spark):
     plan = plan_of(top_per_group(lopsided(spark, 100), "key", ["value"], 3))
     assert plan.index("Exchange") < plan.index("3, Partial")
@@ -77,7 +83,8 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
     }
     with configured(spark, small_limits):
-        joined = lookup(rows, rows.groupBy("key").count(), "key").selectExpr("max(noise), max(count)".split(", "))
+        sized = lookup(rows, rows.groupBy("key").count(), "key")
+        joined = sized.selectExpr("max(noise)", "max(count)")
         assert joined.collect()[0][1] == 100_000
     assert "skew=true" in plan_of(joined)
 
@@ -94,7 +101,7 @@ def test_medians_are_exact_for_any_spread_of_values(spark):
     values = [(key, value) for key, group in groups.items() for value in [*group, None]]
     assert_rows(
         exact_median(frame(spark, "key int, x decimal(14,4)", values), "key", "x"),
-        [(key, median(xs).quantize(Decimal("0.0001"), ROUND_HALF_UP)) for key, xs in groups.items()],
+        [(k, median(xs).quantize(Decimal("0.0001"), ROUND_HALF_UP)) for k, xs in groups.items()],
     )
 
 

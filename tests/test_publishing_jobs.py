@@ -199,9 +199,9 @@ def test_a_sound_delivery_is_published_and_a_later_faulty_one_is_not(spark, tmp_
     assert_rows(warehouse["report_class_stats"], CLASS_STATS)
     assert_rows(warehouse["report_top_foods"], [(1, 1, "Soy crumble", 6), (2, 2, "Green tea", 6)])
     assert_rows(warehouse["report_food_summary"], [(1, "Soy crumble", 2, 4, 6)])
-    listed = {"report_food_nutrients": [1092, 1003], "report_food_flavonoids": [7000, 7700, 710, 711]}
-    for report, nutrients in listed.items():
-        assert_rows(warehouse[report].select("place", "nutrient_id"), enumerate(nutrients, 1))
+    for report, ids in {"nutrients": [1092, 1003], "flavonoids": [7000, 7700, 710, 711]}.items():
+        listed = warehouse[f"report_food_{report}"].select("place", "nutrient_id")
+        assert_rows(listed, enumerate(ids, 1))
     assert_rows(warehouse["flavval_csv"], TABLES["flavval"])
 
     faulty = as_files(with_rows(sr_legacy_food=[(99, 1)], food_nutrient=[(12, 1, 710, 1)]))

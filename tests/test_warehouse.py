@@ -6,6 +6,7 @@ import pytest
 
 from nutriweave import Warehouse
 from nutriweave.catalog import DICTIONARY
+from tests.support.small_release import DAY
 from tests.support.tables import assert_rows, frame, write_tables
 
 
@@ -75,7 +76,7 @@ def test_only_the_sections_of_a_run_are_replaced(spark, opened):
 
 def test_csv_copies_quote_everything_and_trim_nothing(spark, opened):
     warehouse = opened()
-    row = spark.sql(r"""SELECT 1 AS a, ' "x",\\\r\n' AS b, string(NULL) AS c, DATE '2020-1-2' AS d""")
+    row = frame(spark, "a int, b string, c string, d date", [(1, ' "x",\\\r\n', None, DAY)])
     warehouse.replace("copy", row, "csv")
     (file,) = Path(warehouse.stored("copy").folders[0].removeprefix("file:")).glob("*.csv")
-    assert file.read_bytes() == b'"a","b","c","d"\n"1"," ""x"",\\\r\n","","2020-01-02"\n'
+    assert file.read_bytes() == b'"a","b","c","d"\n"1"," ""x"",\\\r\n","","2021-01-01"\n'
