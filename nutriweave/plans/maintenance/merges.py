@@ -60,7 +60,7 @@ def merge_food_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     foods, feed = warehouse[FOOD.name].select(FOOD.names), warehouse[CHANGE.name]
-    changes = deciding_changes(feed).withColumnRenamed("change_id", "last_change_id")
+    changes = materialize(deciding_changes(feed)).withColumnRenamed("change_id", "last_change_id")
     is_delete, loaded = F.col("change_type") == "delete", F.col("loaded")
     merged = upsert(foods, changes, "fdc_id", is_delete).select(*FOOD.names, "last_change_id")
     effects = flag_partner(changes, foods, "fdc_id", "loaded", unique=True).agg(

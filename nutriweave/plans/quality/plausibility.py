@@ -13,6 +13,7 @@ from nutriweave.operators import profiling
 from nutriweave.operators.ranking import top_per_group
 from nutriweave.plans.integration import views
 from nutriweave.plans.reports.foods import facts_per_food
+from nutriweave.runtime import materialize
 from nutriweave.sources.warehouse import Warehouse
 
 # The weight of the 100 g that amounts refer to, in each unit of mass.
@@ -75,5 +76,7 @@ def spot_check_sample(
     """
     tables = Warehouse(spark, data_dir)
     foods = tables[FOOD.name].select("fdc_id", "data_type", "description")
-    drawn = top_per_group(foods, "data_type", [F.xxhash64(F.lit(seed), "fdc_id"), "fdc_id"], size)
-    return drawn.drop("place").join(facts_per_food(tables), "fdc_id", "left").fillna(0, "fact_rows")
+    lottery = [F.xxhash64(F.lit(seed), "fdc_id"), "fdc_id"]
+    drawn = materialize(top_per_group(foods, "data_type", lottery, size).drop("place"))
+    counts = facts_per_food(tables[FACT.name].join(drawn, "fdc_id", "left_semi"))
+    return drawn.join(counts, "fdc_id", "left").fillna(0, "fact_rows")

@@ -54,9 +54,9 @@ def class_stats(facts: DataFrame, flavonoids: DataFrame) -> DataFrame:
 
 def top_foods(facts: DataFrame, foods: DataFrame, nutrient_id: int, k: int = 5) -> DataFrame:
     """The `k` largest facts of one nutrient, with their food's description; orphans drop out."""
-    described = filter_rows(facts, nutrient_id=nutrient_id).join(foods, "fdc_id")
-    listed = described.select("fdc_id", "description", "amount")
-    return top_rows(listed, [F.desc_nulls_last("amount"), "fdc_id"], k)
+    known = filter_rows(facts, nutrient_id=nutrient_id).join(foods, "fdc_id", "left_semi")
+    richest = top_rows(known, [F.desc_nulls_last("amount"), "fdc_id"], k)
+    return richest.join(foods, "fdc_id").select("place", "fdc_id", "description", "amount")
 
 
 def match_rate_of(tables: Warehouse) -> DataFrame:

@@ -64,9 +64,9 @@ def flavonoid_listing(facts: DataFrame, flavonoids: DataFrame) -> DataFrame:
     return ranked.join(flavonoids, "nutrient_id").select(*_LISTED, "flavonoid_class")
 
 
-def facts_per_food(tables: Warehouse) -> DataFrame:
-    """The number of stored facts of each `fdc_id`, as `fact_rows`."""
-    return tables[FACT.name].groupBy("fdc_id").agg(F.count("*").alias("fact_rows"))
+def facts_per_food(facts: DataFrame) -> DataFrame:
+    """The number of facts of each `fdc_id`, as `fact_rows`."""
+    return facts.groupBy("fdc_id").agg(F.count("*").alias("fact_rows"))
 
 
 def food_profile_lookup(spark: SparkSession, data_dir: str, fdc_id: int = SAMPLE_FOOD) -> DataFrame:
@@ -118,7 +118,7 @@ def food_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         lookup(warehouse[BRIDGE.name], staged, "food_code"),
         warehouse[LEGACY.name],
         empty_to_null(warehouse[LABEL.name], label_columns),
-        facts_per_food(warehouse),
+        facts_per_food(warehouse[FACT.name]),
     ):
         catalog = catalog.join(details, "fdc_id", "left")
     counts = ["fact_rows", "flavonoid_rows"]

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, which is far slower than not fusing the operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A build compiles several hundred classes; keeping them spares later jobs the warm-up.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every change id, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

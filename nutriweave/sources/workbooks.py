@@ -1,4 +1,4 @@
-"""Read delivered XLSX workbooks against table specs. The work is spread by workbook."""
+"""Read delivered XLSX workbooks against table specs."""
 
 from __future__ import annotations
 
@@ -14,7 +14,16 @@ from nutriweave.functions.text import PADDING
 from nutriweave.operators.cleaning import drop_blank_rows, screen
 from nutriweave.runtime import portable
 from nutriweave.sources.landing import FILE_COLUMNS, Landing
-from nutriweave.sources.xlsx_cells import DATE_1900, DATE_1904, DATE_ISO, NUMBER, ROW_SCHEMA, unpack
+from nutriweave.sources.xlsx_cells import (
+    DATE_1900,
+    DATE_1904,
+    DATE_ISO,
+    NUMBER,
+    PIECE_SCHEMA,
+    ROW_SCHEMA,
+    cut_sheets,
+    read_cells,
+)
 from nutriweave.specs import TableSpec
 
 # The day number of 9999-12-31.
@@ -30,10 +39,13 @@ def workbook_rows(
     `required` sheet, gives one row with the `reason` instead.
     """
     files = landing.whole_files("*.xlsx").select(*FILE_COLUMNS, "file_bytes")
-    fields = [*files.drop("file_bytes").schema, *from_arrow_schema(ROW_SCHEMA)]
-    needed = [*(sheets or ()), *required]
-    read = partial(portable(unpack), sheets=sheets, required=needed)
-    return files.hint("rebalance", "file_id").mapInArrow(read, StructType(fields))
+    origin = list(files.drop("file_bytes").schema)
+    cut = partial(portable(cut_sheets), sheets=sheets, required=required)
+    return (
+        files.mapInArrow(cut, StructType([*origin, *from_arrow_schema(PIECE_SCHEMA)]))
+        .hint("rebalance", "file_id", "sheet_name", "rows_before")
+        .mapInArrow(portable(read_cells), StructType([*origin, *from_arrow_schema(ROW_SCHEMA)]))
+    )
 
 
 def xlsx_ingest(landing: Landing, sheet: str, spec: TableSpec) -> DataFrame:
@@ -47,7 +59,7 @@ def bind_sheet(rows: DataFrame, sheet: str, spec: TableSpec) -> DataFrame:
     As with CSV files, each row has its file, `position`, typed columns and a `reason` that is null
     if it is valid; a refused row keeps its cells in `record`.
     """
-    data = rows.where(F.isnotnull("reason") | ((rows.sheet_name == sheet) & (rows.position > 1)))
+    data = rows.where(F.isnull("sheet_name") | ((rows.sheet_name == sheet) & (rows.position > 1)))
     integers = [n for n, c in enumerate(spec.columns) if isinstance(c.dtype, IntegralType)]
     texts = (
         drop_blank_rows(data, ["cells", "reason"])

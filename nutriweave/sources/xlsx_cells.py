@@ -1,18 +1,20 @@
-"""Unpack XLSX workbooks into rows of raw cells, inside Spark tasks.
+"""The two `mapInArrow` steps that unpack XLSX workbooks, for which Spark has no reader.
 
-Spark has no reader for this format. This is the only per-cell Python in a load: values leave it
-exactly as stored, and all cleaning and conversion is done by Spark afterwards.
+`cut_sheets` opens a workbook and cuts its sheets into pieces, which Spark spreads over tasks.
+`read_cells` lists the cells of a piece exactly as stored; Spark does all conversion afterwards.
 """
 
 from __future__ import annotations
 
 import io
+import json
 import posixpath
 import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from string import ascii_uppercase
+from typing import IO
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -21,6 +23,16 @@ import pyarrow as pa
 # A cell's kind. A date cell holds a day number in the 1900 or the 1904 system, or ISO text.
 TEXT, NUMBER, DATE_1900, DATE_1904, DATE_ISO = "t", "n", "d", "m", "i"
 
+PIECE_SCHEMA = pa.schema(
+    {
+        "sheet_name": pa.string(),
+        "rows_before": pa.int32(),
+        "xml": pa.binary(),
+        "strings_json": pa.string(),
+        "style_kinds": pa.string(),
+        "reason": pa.string(),
+    }
+)
 ROW_SCHEMA = pa.schema(
     {
         "sheet_name": pa.string(),
@@ -31,85 +43,113 @@ ROW_SCHEMA = pa.schema(
     }
 )
 
-_BATCH_ROWS = 10_000
-_BLOCK_BYTES = 32 * 1024
-# The format's own limit, which also keeps a damaged cell address from exhausting memory.
-_MAX_COLUMNS = 16_384
-_BEFORE_A = ord("A") - 1
+_PIECE_BYTES = 256 * 1024
+_FIRST_COLUMNS = {letter: number for number, letter in enumerate(ascii_uppercase, 1)}
+_SHEET_OPENING = re.compile(rb".*?<((?:\w+:)?worksheet)\b.*?<((?:\w+:)?sheetData)>", re.DOTALL)
+_ROW_TAG = re.compile(rb"""<(?:\w+:)?row\b(?:[^>]*?\sr=["']([0-9]+))?""")
 # The number formats that the XLSX standard reserves for dates and times.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    expat.ExpatError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
+_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+_CONTENT_ERRORS = (ElementTree.ParseError, expat.ExpatError, LookupError, ValueError)
 
 
-def unpack(
+def cut_sheets(
     batches: Iterable[pa.RecordBatch], sheets: Sequence[str] | None, required: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """For `mapInArrow`: replace `file_bytes` by the rows of the wanted sheets, or of all.
-
-    A workbook's rows are held back until all of it has been read, so a damaged one gives only a
-    row with the `reason`. The format bounds a sheet at about a million rows.
-    """
+    """Replace `file_bytes` by pieces of the wanted sheets, or of all, or by why there are none."""
     for batch in batches:
-        carried = batch.drop_columns("file_bytes")
+        origins = batch.drop_columns("file_bytes")
         for index, content in enumerate(batch["file_bytes"]):
-            try:
-                parts = list(_in_batches(_workbook_rows(content.as_py(), sheets, required)))
-            except _DAMAGE:
-                parts = list(_in_batches(iter([(None, None, None, None, "unreadable file")])))
-            for part in parts:
-                origin = [pa.repeat(column[index], len(part[0])) for column in carried.columns]
-                yield pa.record_batch(origin + part, names=carried.schema.names + ROW_SCHEMA.names)
+            for piece in _workbook_pieces(content.as_py(), sheets, required):
+                row = pa.RecordBatch.from_pylist([piece], PIECE_SCHEMA)
+                yield _with_origin(row, origins, index)
+
 
+def read_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each piece by its rows."""
+    for batch in batches:
+        origins, pieces = batch.drop_columns(PIECE_SCHEMA.names), batch.select(PIECE_SCHEMA.names)
+        for index, piece in enumerate(pieces.to_struct_array()):
+            columns = [list(column) for column in zip(*_piece_rows(**piece.as_py()))]
+            yield _with_origin(pa.record_batch(columns, schema=ROW_SCHEMA), origins, index)
 
-def _in_batches(rows: Iterator[tuple]) -> Iterator[list[pa.Array]]:
-    while batch := list(islice(rows, _BATCH_ROWS)):
-        yield [pa.array(values, dtype) for values, dtype in zip(zip(*batch), ROW_SCHEMA.types)]
 
+def _with_origin(rows: pa.RecordBatch, origins: pa.RecordBatch, index: int) -> pa.RecordBatch:
+    repeated = [pa.repeat(column[index], rows.num_rows) for column in origins.columns]
+    return pa.record_batch(repeated + rows.columns, names=origins.schema.names + rows.schema.names)
 
-def _workbook_rows(
+
+def _workbook_pieces(
     content: bytes, sheets: Sequence[str] | None, required: Sequence[str]
-) -> Iterator[tuple]:
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    book_path = _related_parts(archive, "")["officeDocument"]
-    book = ElementTree.fromstring(archive.read(book_path))
-    parts = _related_parts(archive, book_path)
-    paths = {
-        sheet.attrib["name"]: parts[{_local(key): ref for key, ref in sheet.items()}["id"]]
-        for sheet in book.iterfind("{*}sheets/{*}sheet")
-    }
-    if missing := [name for name in required if name not in paths]:
-        yield None, None, None, None, f"missing sheet {missing[0]}"
-        return
-    uses_1904 = any(e.get("date1904") in ("1", "true") for e in book.iterfind("{*}workbookPr"))
-    date_styles = _date_styles(archive.read(parts["styles"])) if "styles" in parts else []
-    style_kinds = dict.fromkeys(date_styles, DATE_1904 if uses_1904 else DATE_1900)
-    strings = []
-    if "sharedStrings" in parts:
-        strings = [_rich_text(item) for item in _children(archive, parts["sharedStrings"], "*")]
-    wanted = paths if sheets is None else sheets
-    for name in set(required).difference(wanted):
-        expat.ParserCreate().ParseFile(archive.open(paths[name]))
-    for name in wanted:
-        number = 0
-        for row in _children(archive, paths[name], "*/{*}sheetData"):
+) -> Iterable[dict]:
+    """The sheets are checked before any is cut, so that a damaged workbook gives no rows."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        book_path = _related_parts(archive, "")["officeDocument"]
+        book = ElementTree.fromstring(archive.read(book_path))
+        parts = _related_parts(archive, book_path)
+        paths = {
+            sheet.attrib["name"]: parts[{_local(key): ref for key, ref in sheet.items()}["id"]]
+            for sheet in book.iterfind("{*}sheets/{*}sheet")
+        }
+        wanted = list(paths) if sheets is None else sheets
+        for name in dict.fromkeys([*wanted, *required]):
+            if name not in paths:
+                return [{"reason": f"missing sheet {name}"}]
+            expat.ParserCreate(namespace_separator=" ").ParseFile(archive.open(paths[name]))
+        strings = json.dumps(_shared_strings(archive, parts.get("sharedStrings")))
+        style_kinds = _style_kinds(archive, parts.get("styles"), book)
+    except (*_ZIP_ERRORS, *_CONTENT_ERRORS):
+        return [{"reason": "unreadable file"}]
+    # Every piece carries the shared strings, so it should be a good deal larger than they are.
+    size = max(_PIECE_BYTES, 4 * len(strings))
+    return (
+        dict(zip(PIECE_SCHEMA.names, (name, rows_before, xml, strings, style_kinds)))
+        for name in wanted
+        for rows_before, xml in _cut_before_rows(archive.open(paths[name]), size)
+    )
+
+
+def _cut_before_rows(sheet: IO[bytes], size: int) -> Iterator[tuple[int, bytes]]:
+    """Whole documents of about `size` bytes, each with the number of the row before its first."""
+    text, rows_before = bytearray(sheet.read(size)), 0
+    opening = _SHEET_OPENING.match(bytes(text))
+    while more := sheet.read(size):
+        # Inside a comment or CDATA, what looks like a row's start is none.
+        cut = opening and b"<!" not in text + more and _ROW_TAG.search(more)
+        text += more[: cut.start()] if cut else more
+        if cut:
+            yield rows_before, b"%b</%b></%b>" % (text, opening[2], opening[1])
+            rows_before = int(cut[1]) - 1 if cut[1] else _last_row_number(text, rows_before)
+            text = bytearray(opening[0] + more[cut.start() :])
+    yield rows_before, bytes(text)
+
+
+def _last_row_number(xml: bytes, number: int) -> int:
+    """A row need not state its number, and then follows the one before."""
+    for stated in _ROW_TAG.findall(xml):
+        number = int(stated or number + 1)
+    return number
+
+
+def _piece_rows(
+    sheet_name: str, rows_before: int, xml: bytes, strings_json: str, style_kinds: str, reason: str
+) -> list[tuple]:
+    if reason:
+        return [(None, None, None, None, reason)]
+    kinds_by_style = {str(index): kind for index, kind in enumerate(style_kinds)}
+    rows, number, strings = [], rows_before, json.loads(strings_json)
+    for row in ElementTree.fromstring(xml).iterfind("{*}sheetData/*"):
+        try:
             number = int(row.get("r", number + 1))
-            yield name, number, *_row_cells(row, strings, style_kinds), None
-        if number == 0:
-            yield name, 1, [], "", None
+            rows.append((sheet_name, number, *_row_cells(row, strings, kinds_by_style), None))
+        except _CONTENT_ERRORS:
+            rows.append((sheet_name, number, [], "", "damaged row"))
+    return rows or [(sheet_name, 1, [], "", None)]
 
 
 def _row_cells(
-    row: ElementTree.Element, strings: list[str], style_kinds: dict[str, str]
+    row: ElementTree.Element, strings: list[str], kinds_by_style: dict[str, str]
 ) -> tuple[list[str | None], str]:
     """A row's values up to its last filled cell, and one letter per cell for its kind."""
     namespace = row.tag.removesuffix("row")
@@ -117,10 +157,11 @@ def _row_cells(
     cells, kinds, column = [], "", 0
     for cell in row:
         address, stored_as, value = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
-        column = _column_number(address.rstrip("0123456789")) if address else column + 1
+        letters = address and address.rstrip("0123456789")
+        column = (_FIRST_COLUMNS.get(letters) or _column_number(letters)) if letters else column + 1
         kind = TEXT
         if stored_as == "n":
-            kind = style_kinds.get(cell.get("s", "0"), NUMBER)
+            kind = kinds_by_style.get(cell.get("s", "0"), NUMBER)
         elif stored_as == "s":
             value = value and strings[int(value)]
         elif stored_as == "inlineStr":
@@ -138,20 +179,6 @@ def _row_cells(
     return cells, kinds
 
 
-def _children(archive: zipfile.ZipFile, path: str, parent: str) -> Iterator[ElementTree.Element]:
-    """Stream the children of one element of a part, letting go of each after use."""
-    builder = ElementTree.TreeBuilder()
-    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
-    with archive.open(path) as part:
-        while block := part.read(_BLOCK_BYTES):
-            parser.feed(block)
-            for element in document.iterfind(parent):
-                yield from element[:-1]
-                del element[:-1]
-    parser.close()
-    yield from document.iterfind(f"{parent}/*")
-
-
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The paths that a part refers to, both by relationship id and by type."""
     folder, name = posixpath.split(part)
@@ -162,15 +189,23 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _date_styles(styles_xml: bytes) -> list[str]:
-    """The indexes of the cell styles that show a number as a date."""
-    styles = ElementTree.fromstring(styles_xml)
-    is_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
+def _shared_strings(archive: zipfile.ZipFile, path: str | None) -> list[str]:
+    return [_rich_text(item) for item in ElementTree.fromstring(archive.read(path))] if path else []
+
+
+def _style_kinds(archive: zipfile.ZipFile, path: str | None, book: ElementTree.Element) -> str:
+    """For each cell style, the kind of a number that has it."""
+    if path is None:
+        return ""
+    uses_1904 = any(e.get("date1904") in ("1", "true") for e in book.iterfind("{*}workbookPr"))
+    date, styles = DATE_1904 if uses_1904 else DATE_1900, ElementTree.fromstring(archive.read(path))
+    kinds = dict.fromkeys(_DATE_FORMAT_IDS, date)
     for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
         symbols = re.sub(r'"[^"]*"|\[[^\]]*\]|[\\_*].', "", custom.attrib["formatCode"])
-        is_date[int(custom.attrib["numFmtId"])] = bool(re.search("[dmyhs]", symbols, re.IGNORECASE))
+        shows_date = re.search("[dmyhs]", symbols, re.IGNORECASE)
+        kinds[int(custom.attrib["numFmtId"])] = date if shows_date else NUMBER
     formats = [int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf")]
-    return [str(index) for index, format_id in enumerate(formats) if is_date.get(format_id)]
+    return "".join(kinds.get(format_id, NUMBER) for format_id in formats)
 
 
 def _rich_text(item: ElementTree.Element) -> str:
@@ -181,12 +216,9 @@ def _rich_text(item: ElementTree.Element) -> str:
 
 
 def _column_number(letters: str) -> int:
-    number = 0
-    for letter in letters.encode():
-        number = number * 26 + letter - _BEFORE_A
-    if not 1 <= number <= _MAX_COLUMNS:
+    if len(letters) > 3:
         raise ValueError(f"no such column: {letters}")
-    return number
+    return sum(_FIRST_COLUMNS[letter] * 26**power for power, letter in enumerate(letters[::-1]))
 
 
 def _local(tag: str) -> str:

@@ -1,8 +1,8 @@
 """Structured Streaming forms of the loads, the integration and the change feed.
 
-Each job processes the files that have arrived since its last run, stops, and returns its stored
-output, so it can be scheduled as often as needed. Its progress is kept in `out_dir`; run it with
-the same one to resume, without losing or doubling rows. `files_per_batch` bounds a batch.
+Each job processes the files that have arrived since its last run and returns its stored output, or
+with an `interval` keeps running. Its progress is kept in `out_dir`; run it with the same one to
+resume, without losing or doubling rows.
 
 No job sets a watermark, because rows may arrive any time late and must still count.
 """

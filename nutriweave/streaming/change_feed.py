@@ -10,12 +10,7 @@ from nutriweave.functions.conditions import not_null
 from nutriweave.functions.convert import utc_day
 from nutriweave.plans.maintenance.merges import APPLICABLE_CHANGE, FOOD_ATTRIBUTES, deciding_changes
 from nutriweave.sources.warehouse import Warehouse
-from nutriweave.streaming.runner import (
-    FILES_PER_BATCH,
-    publish_batches,
-    read_stream,
-    refresh_report,
-)
+from nutriweave.streaming.runner import FILES_PER_BATCH, StreamRunner
 
 FOOD_STATE = "food_state"
 BATCHES_PER_COMPACTION = 16
@@ -26,6 +21,7 @@ def stream_food_upserts(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
     batches_per_compaction: int = BATCHES_PER_COMPACTION,
 ) -> DataFrame:
     """Keep the latest state of every changed food, deleted ones included.
@@ -35,8 +31,9 @@ def stream_food_upserts(
     kept, so that an older change that arrives late cannot revive a food.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
+    runner = StreamRunner(warehouse, files_per_batch, interval)
     changes = (
-        read_stream(warehouse, CHANGE, files_per_batch)
+        runner.read(CHANGE)
         .where(APPLICABLE_CHANGE)
         .drop("new_fdc_id", "received_at")
     )
@@ -48,7 +45,7 @@ def stream_food_upserts(
         return {"foods_in_state": warehouse.rewrite(FOOD_STATE, compacted)}
 
     warehouse.declare(FOOD_STATE, changes.schema)
-    publish_batches(warehouse, changes, FOOD_STATE, write)
+    runner.publish_batches(changes, FOOD_STATE, write)
     deleted = F.col("change_type") == "delete"
     return deciding_changes(warehouse[FOOD_STATE]).select(
         "fdc_id",
@@ -63,15 +60,17 @@ def stream_daily_changes(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Count the changes per UTC day and type, and those that arrived over 24 hours late.
 
     A repeated change counts once, and a late one corrects the day on which it was made.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
+    runner = StreamRunner(warehouse, files_per_batch, interval)
     late = F.expr("unix_micros(received_at) - unix_micros(changed_at) > 24 * 3600 * 1000000L")
     daily = (
-        read_stream(warehouse, CHANGE, files_per_batch)
+        runner.read(CHANGE)
         .where(not_null("changed_at"))
         .withColumns({"change_day": utc_day("changed_at"), "late": late})
         .select("change_id", "change_type", "change_day", "late")
@@ -79,4 +78,4 @@ def stream_daily_changes(
         .groupBy("change_day", "change_type")
         .agg(F.count("*").alias("change_cnt"), F.count_if("late").alias("late_cnt"))
     )
-    return refresh_report(warehouse, daily, "daily_changes")
+    return runner.refresh_report(daily, "daily_changes")

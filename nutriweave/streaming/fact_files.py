@@ -17,7 +17,7 @@ from nutriweave.plans.loading.store import refusals_of, refused, valid
 from nutriweave.runtime import collect_bounded, concurrently, materialize_and_measure
 from nutriweave.sources.landing import Landing, LandingFolder, LandingTable, holds_file_table
 from nutriweave.sources.warehouse import Warehouse
-from nutriweave.streaming.runner import FILES_PER_BATCH, publish_batches, read_stream
+from nutriweave.streaming.runner import FILES_PER_BATCH, StreamRunner
 
 FACT_VERSIONS = "fact_versions"
 VERSION = ["id", *MEASUREMENT]
@@ -30,6 +30,7 @@ def stream_fact_files(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each version of a fact once, however much later its file is sent again.
 
@@ -37,7 +38,8 @@ def stream_fact_files(
     checked only against the stored versions in its own range of ids.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    arrivals, as_landing = _arrivals(warehouse, files_per_batch)
+    runner = StreamRunner(warehouse, files_per_batch, interval)
+    arrivals, as_landing = _arrivals(runner)
 
     def write(batch: DataFrame) -> dict[str, int]:
         records, ids = materialize_and_measure(
@@ -54,28 +56,26 @@ def stream_fact_files(
         return {"rows_added": added, "rows_refused": refusals}
 
     warehouse.declare(FACT_VERSIONS, StructType([FACT.schema[name] for name in VERSION]))
-    publish_batches(warehouse, arrivals, FACT_VERSIONS, write)
+    runner.publish_batches(arrivals, FACT_VERSIONS, write)
     return warehouse[FACT_VERSIONS]
 
 
-def _arrivals(
-    warehouse: Warehouse, files_per_batch: int
-) -> tuple[DataFrame, Callable[[DataFrame], Landing]]:
+def _arrivals(runner: StreamRunner) -> tuple[DataFrame, Callable[[DataFrame], Landing]]:
     """The stream of new files, and how to open one batch of it."""
-    spark = warehouse.spark
-    if holds_file_table(spark, warehouse.data_dir):
-        return read_stream(warehouse, SOURCE_FILE, files_per_batch), LandingTable
+    spark, folder = runner.warehouse.spark, runner.warehouse.data_dir
+    if holds_file_table(spark, folder):
+        return runner.read(SOURCE_FILE), LandingTable
 
     def open_paths(batch: DataFrame) -> Landing:
-        rows = collect_bounded(batch, files_per_batch, "files in one batch")
+        rows = collect_bounded(batch, runner.files_per_batch, "files in one batch")
         return LandingFolder(spark, [unquote(row.file_path) for row in rows], numbered=False)
 
     files = spark.readStream.load(
-        warehouse.data_dir,
+        folder,
         format="binaryFile",
         schema=_BINARY_FILE,
         recursiveFileLookup=True,
         pathGlobFilter=f"{FACT.name}.csv",
-        maxFilesPerTrigger=files_per_batch,
+        **runner.source_options,
     )
     return files.select("_metadata.file_path"), open_paths

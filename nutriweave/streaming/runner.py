@@ -3,58 +3,77 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from nutriweave.errors import IntegrityError
 from nutriweave.sources.warehouse import Warehouse
 from nutriweave.specs import TableSpec
 
 FILES_PER_BATCH = 1_000
 
 
-def read_stream(warehouse: Warehouse, spec: TableSpec, files_per_batch: int) -> DataFrame:
-    """The rows of `<table>.parquet` in the data folder, file by file as they arrive."""
-    reader = warehouse.spark.readStream.schema(spec.schema)
-    # A file source wants a folder or a pattern. As a pattern, the name also fits a single file.
-    pattern = f"{warehouse.data_dir}/{{{spec.name}.parquet}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+@dataclass(frozen=True)
+class StreamRunner:
+    """Runs a stream into a warehouse, which also keeps its checkpoint.
 
-
-def publish_batches(
-    warehouse: Warehouse, stream: DataFrame, table: str, write: Callable[[DataFrame], dict]
-) -> None:
-    """Have `write` store each batch in the warehouse, and publish it with the figures returned.
-
-    The batch's number is published with `table`. If the job stops between that and Spark's own
-    commit, the batch comes again and is skipped.
+    Attributes:
+        files_per_batch: The most input files that one batch takes.
+        interval: How often to look for new files, such as `"5 minutes"`, until stopped. Without
+            one, the stream ends when it has caught up.
     """
 
-    def once(batch: DataFrame, number: int) -> None:
-        if number > warehouse.marks(table).get("batch", -1):
-            figures = write(batch)
-            warehouse.mark(table, batch=number)
-            warehouse.publish(batch=number, **figures)
-
-    _drain(warehouse, stream, table, "append", once)
-
-
-def refresh_report(warehouse: Warehouse, aggregate: DataFrame, table: str) -> DataFrame:
-    """Replace `table` by the state of a streaming aggregate after each batch, and return it."""
-    warehouse.declare(table, aggregate.schema)
-
-    def refresh(state: DataFrame, number: int) -> None:
-        warehouse.publish_table(table, state.hint("rebalance"), batch=number)
-
-    _drain(warehouse, aggregate, table, "complete", refresh)
-    return warehouse[table]
-
-
-def _drain(
-    warehouse: Warehouse,
-    stream: DataFrame,
-    name: str,
-    mode: str,
-    handle: Callable[[DataFrame, int], None],
-) -> None:
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{warehouse.out_dir}/_streams/{name}").awaitTermination()
+    warehouse: Warehouse
+    files_per_batch: int = FILES_PER_BATCH
+    interval: str | None = None
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The rows of `<table>.parquet` in the data folder, file by file as they arrive."""
+        reader = self.warehouse.spark.readStream.schema(spec.schema)
+        # A file source wants a folder or a pattern. As a pattern, the name also fits a single file.
+        pattern = f"{self.warehouse.data_dir}/{{{spec.name}.parquet}}"
+        return reader.options(**self.source_options).parquet(pattern)
+
+    @property
+    def source_options(self) -> dict[str, object]:
+        """By default Spark skips a file that is a week older than the newest it has seen."""
+        return {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+
+    def publish_batches(
+        self, stream: DataFrame, table: str, write: Callable[[DataFrame], dict]
+    ) -> None:
+        """Have `write` store each batch in the warehouse, and publish it with the figures returned.
+
+        The batch's number is published with `table`. If the job stops between that and Spark's own
+        commit, the batch comes again and is skipped.
+        """
+
+        def once(batch: DataFrame, number: int) -> None:
+            published = self.warehouse.marks(table).get("batch", -1)
+            if number < published:
+                raise IntegrityError(f"{table} is ahead of its stream, whose checkpoint was lost")
+            if number > published:
+                figures = write(batch)
+                self.warehouse.mark(table, batch=number)
+                self.warehouse.publish(batch=number, **figures)
+
+        self._run(stream, table, "append", once)
+
+    def refresh_report(self, aggregate: DataFrame, table: str) -> DataFrame:
+        """Replace `table` by the state of a streaming aggregate after each batch, and return it."""
+
+        def refresh(state: DataFrame, number: int) -> None:
+            self.warehouse.publish_table(table, state.hint("rebalance"), batch=number)
+
+        self.warehouse.declare(table, aggregate.schema)
+        self._run(aggregate, table, "complete", refresh)
+        return self.warehouse[table]
+
+    def _run(
+        self, stream: DataFrame, name: str, mode: str, handle: Callable[[DataFrame, int], None]
+    ) -> None:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        query = writer.start(checkpointLocation=f"{self.warehouse.out_dir}/_streams/{name}")
+        query.awaitTermination()

@@ -14,12 +14,7 @@ from nutriweave.operators.reconcile import bridge_join, quarantine_unmatched
 from nutriweave.plans.integration.views import STAGED_KEY, UNMATCH_REASON
 from nutriweave.runtime import concurrently
 from nutriweave.sources.warehouse import Warehouse
-from nutriweave.streaming.runner import (
-    FILES_PER_BATCH,
-    publish_batches,
-    read_stream,
-    refresh_report,
-)
+from nutriweave.streaming.runner import FILES_PER_BATCH, StreamRunner
 
 OUTPUTS = {"fact": "streamed_flavonoid_facts", "quarantine": "streamed_quarantine"}
 
@@ -29,10 +24,12 @@ def stream_integrate_values(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Send each arriving value to the fact output or to quarantine, and return both by `route`."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    values, bridge = read_stream(warehouse, STAGED, files_per_batch), warehouse[BRIDGE.name]
+    runner = StreamRunner(warehouse, files_per_batch, interval)
+    values, bridge = runner.read(STAGED), warehouse[BRIDGE.name]
 
     def routed(rows: DataFrame) -> dict[str, DataFrame]:
         return {
@@ -47,7 +44,7 @@ def stream_integrate_values(
 
     for table, rows in routed(values).items():
         warehouse.declare(table, rows.schema)
-    publish_batches(warehouse, values, OUTPUTS["fact"], write)
+    runner.publish_batches(values, OUTPUTS["fact"], write)
     return stack(
         warehouse[table].withColumn("route", F.lit(route)) for route, table in OUTPUTS.items()
     ).select("route", "fdc_id", *STAGED_KEY, "nutrient_value", "unmatch_reason")
@@ -58,10 +55,12 @@ def stream_match_rate(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the match rate of every compound up to date. The state is two counts per compound."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    values = read_stream(warehouse, STAGED, files_per_batch)
+    runner = StreamRunner(warehouse, files_per_batch, interval)
+    values = runner.read(STAGED)
     rates = (
         flag_partner(values, warehouse[BRIDGE.name], "food_code", "matched")
         .groupBy("nutrient_code")
@@ -69,4 +68,4 @@ def stream_match_rate(
         .withColumn("unmatched_rows", F.expr("staged_rows - matched_rows"))
         .withColumn("matched_pct", percentage("matched_rows", "staged_rows"))
     )
-    return refresh_report(warehouse, rates, "match_rate_by_compound")
+    return runner.refresh_report(rates, "match_rate_by_compound")

@@ -1,5 +1,8 @@
 """Streams give the batch answer however their input is cut, ordered and interrupted."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pyarrow.parquet as pq
@@ -61,7 +64,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(
     assert_same_table(result.toArrow(), run_sql(data_dirs["awkward"], equivalent_sql(job)))
 
 
-def test_files_that_land_again_add_only_their_revisions(spark, tmp_path, out_dir):
+def test_files_add_only_their_revisions_however_old_they_are(spark, tmp_path, out_dir):
     def file(*facts):
         return "food_nutrient.csv", csv_bytes([FACT.names, *[[*f, *[None] * 9] for f in facts]])
 
@@ -70,7 +73,23 @@ def test_files_that_land_again_add_only_their_revisions(spark, tmp_path, out_dir
     write_landing(landing / "monday", [first, ("food.csv", b"not,read\n")])
     assert stream_fact_files(spark, str(landing), out_dir).count() == 2
     write_landing(landing / "tuesday", [first, file((1, 5, 1003, "2.50"), (1, 5, 1003, "3"))])
+    for path in (landing / "tuesday").rglob("*.csv"):
+        os.utime(path, (1e9, 1e9))
     versions = stream_fact_files(spark, str(landing), out_dir)
     assert_rows(versions, [(1, 5, 1003, 2.5), (1, 5, 1003, 3), (2, 5, 1004, None)])
     refusals = Warehouse(spark, out_dir)["refused_fact_versions"]
     assert_rows(refusals.select("position", "reason"), [(3, "amount: malformed")] * 2)
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, data_dirs, out_dir):
+    data_dir = data_dirs["awkward"]
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_food_upserts, spark, data_dir, out_dir, interval="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        assert not running.done()
+        query.stop()
+    expected = run_sql(data_dir, equivalent_sql(stream_food_upserts))
+    assert_same_table(running.result().toArrow(), expected)

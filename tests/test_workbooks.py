@@ -1,15 +1,20 @@
 """The workbook reader. The damaged workbooks in here are made up for the tests."""
 
+import io
+import re
+import zipfile
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from nutriweave.catalog import STAGED, STAGED_FOOD
 from nutriweave.sources.landing import LandingFolder
 from nutriweave.sources.workbooks import xlsx_ingest
 from tests.support.deliveries import RawCell, write_landing, xlsx_bytes
-from tests.support.tables import assert_rows
+from tests.support.sessions import configured
+from tests.support.tables import assert_rows, tuples
 
 
 def ingest(spark, tmp_path, spec, *books):
@@ -64,3 +69,38 @@ def test_a_damaged_workbook_gives_none_of_its_rows(spark, tmp_path):
         ingest(spark, tmp_path, STAGED, *books).select("file_id", "reason"),
         [(1, "unreadable file"), (2, "unreadable file"), (3, "missing sheet DATA"), (4, None)],
     )
+
+
+def test_a_long_sheet_is_read_in_pieces_by_several_tasks(spark, tmp_path):
+    rows = [["header"], *[[n, None, None, f"Food {n}"] if n % 7 else [] for n in range(2, 20_000)]]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        read = ingest(spark, tmp_path, STAGED_FOOD, xlsx_bytes({"DATA": rows}))
+        found = tuples(read.select("position", "main_food_description", F.spark_partition_id()))
+    assert sorted(row[:2] for row in found) == [(row[0], row[3]) for row in rows[1:] if row]
+    assert len({row[2] for row in found}) > 1
+
+
+@pytest.mark.parametrize(
+    "restyle",
+    [
+        lambda xml: re.sub(rb' r="\w+"', b"", xml),
+        lambda xml: re.sub(rb"<(/?)", rb"<\1x:", xml).replace(b"xmlns=", b"xmlns:x="),
+        lambda xml: xml.replace(b"</row>", b'</row><!-- <row r="1"> -->'),
+    ],
+    ids=["no addresses", "prefixed tags", "comments"],
+)
+def test_other_ways_to_write_a_sheet_read_the_same(spark, tmp_path, restyle):
+    numbers = range(2, 12_000)
+    book = xlsx_bytes({"DATA": [["header"], *[[n, 710] for n in numbers]]})
+    restyled = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(restyled, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, restyle(old.read(name)) if "worksheets" in name else old.read(name))
+    read = ingest(spark, tmp_path, STAGED, restyled.getvalue())
+    assert_rows(read.select("position", *STAGED.names[:2]), [(n, n, 710) for n in numbers])
+
+
+def test_a_cell_that_points_nowhere_refuses_its_row(spark, tmp_path):
+    rows = [["header"], [1, RawCell('t="s"', "<v>99</v>")], [2, 710]]
+    read = ingest(spark, tmp_path, STAGED, xlsx_bytes({"DATA": rows}))
+    assert_rows(read.select("position", "reason"), [(2, "damaged row"), (3, None)])
