@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from nutriweave.operators.combine import flag_partner, lookup, stack, without_partner
 from nutriweave.runtime import materialize, materialize_and_measure
 
+_MOST_GROWTH = 2
+
 
 def reachable_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     """Follow the two-column `links` to the one-column `targets`, and never onward from those.
@@ -59,14 +61,19 @@ def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
 def _follow(paths: DataFrame, until: str) -> DataFrame:
     """Extend the paths until the SQL condition holds, and return the shortest of those that do.
 
-    Joining the paths with themselves doubles their length in each pass. Once a pass finishes no
-    new or shorter path, the open ones only circle.
+    Joining the paths with themselves doubles their length in each pass. In a densely branching
+    graph that would approach all pairs of nodes, so once the open paths multiply they are left as
+    they are and only put in front of the finished ones. When a pass finishes no new or shorter
+    path, the open ones only circle.
     """
-    finished = None
+    finished, open_limit, doubling = None, None, True
     while True:
-        longer = stack([paths.where(until), _extend(paths.where(f"NOT ({until})"), paths)])
+        done, unfinished = paths.where(until), paths.where(f"NOT ({until})")
+        kept, onward = (done, paths) if doubling else (paths, done)
         paths, progress = materialize_and_measure(
-            longer.groupBy("node", "end", "at_target", "at_fork").agg(F.min("hops").alias("hops")),
+            stack([kept, _extend(unfinished, onward)])
+            .groupBy("node", "end", "at_target", "at_fork")
+            .agg(F.min("hops").alias("hops")),
             open=F.expr(f"count_if(NOT ({until}))"),
             paths=F.expr(f"count_if({until})"),
             hops=F.expr(f"sum(if({until}, hops, 0))"),
@@ -74,3 +81,5 @@ def _follow(paths: DataFrame, until: str) -> DataFrame:
         if progress["open"] == 0 or finished == (progress["paths"], progress["hops"]):
             return paths.where(until)
         finished = progress["paths"], progress["hops"]
+        open_limit = open_limit or _MOST_GROWTH * progress["open"]
+        doubling = progress["open"] <= open_limit

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import FACT, FOOD, LABEL, SERVING_SIZE
 from nutriweave.functions.conditions import not_null
-from nutriweave.functions.text import null_if_empty
 from nutriweave.operators.cleaning import coerce_decimal
 from nutriweave.operators.combine import lookup
 from nutriweave.operators.components import connected_components
@@ -17,10 +16,9 @@ from nutriweave.sources.warehouse import Warehouse
 # The spellings of gram and millilitre on labels. A millilitre counts as a gram.
 METRIC_SERVING_UNITS = ("g", "grm", "ml", "mlt")
 
-
-def barcode() -> Column:
-    """The digits of `gtin_upc` without leading zeros; null if there are none."""
-    return null_if_empty(F.ltrim(F.regexp_replace("gtin_upc", "[^0-9]++", ""), F.lit("0")))
+# A barcode is the digits of `gtin_upc` without leading zeros.
+HAS_BARCODE = "gtin_upc RLIKE '[1-9]'"
+BARCODE = "trim(LEADING '0' FROM regexp_replace(gtin_upc, '[^0-9]++', ''))"
 
 
 def current_label_per_barcode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +27,8 @@ def current_label_per_barcode(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = F.max(F.struct("publication_date", "fdc_id", "brand_owner"))
     return (
         tables[LABEL.name]
-        .select(barcode().alias("barcode"), "fdc_id", "brand_owner")
-        .where(not_null("barcode"))
+        .where(HAS_BARCODE)
+        .selectExpr(f"{BARCODE} AS barcode", "fdc_id", "brand_owner")
         .join(tables[FOOD.name], "fdc_id", "left")
         .groupBy("barcode")
         .agg(F.count("*").alias("labels"), newest.alias("label"))
@@ -45,12 +43,11 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     gives as many links as it has labels. `product_id` is the product's smallest `fdc_id`.
     """
     labels = Warehouse(spark, data_dir)[LABEL.name]
-    owner, article = (F.lower(F.trim(name)) for name in ("brand_owner", "material_code"))
-    identifiers = F.array(
-        F.struct(F.lit("").alias("issuer"), barcode().alias("code")),
-        F.struct(null_if_empty(owner).alias("issuer"), null_if_empty(article).alias("code")),
+    by_barcode = labels.where(HAS_BARCODE).selectExpr("fdc_id", "''", BARCODE)
+    by_article = labels.where("trim(brand_owner) <> '' AND trim(material_code) <> ''").selectExpr(
+        "fdc_id", "lower(trim(brand_owner))", "lower(trim(material_code))"
     )
-    identified = labels.select("fdc_id", F.inline(identifiers)).dropna()
+    identified = by_barcode.union(by_article).toDF("fdc_id", "issuer", "code")
     firsts = identified.groupBy("issuer", "code").agg(F.min("fdc_id").alias("first_id"))
     links = lookup(identified, firsts, ["issuer", "code"]).select("fdc_id", "first_id")
     members = connected_components(labels.select("fdc_id"), "fdc_id", links)

@@ -56,7 +56,8 @@ def top_foods(facts: DataFrame, foods: DataFrame, nutrient_id: int, k: int = 5)
     """The `k` largest facts of one nutrient, with their food's description; orphans drop out."""
     known = filter_rows(facts, nutrient_id=nutrient_id).join(foods, "fdc_id", "left_semi")
     richest = top_rows(known, [F.desc_nulls_last("amount"), "fdc_id"], k)
-    return richest.join(foods, "fdc_id").select("place", "fdc_id", "description", "amount")
+    described = richest.join(foods, "fdc_id").select("place", "fdc_id", "description", "amount")
+    return described.orderBy("place").limit(k)
 
 
 def match_rate_of(tables: Warehouse) -> DataFrame:

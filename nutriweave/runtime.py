@@ -19,9 +19,9 @@ T = TypeVar("T")
 _SCRATCH_NAME = f"nutriweave-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new path below the session's checkpoint folder, which every executor can reach."""
-    return f"{_own_scratch(spark)}/{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, name: str | None = None) -> str:
+    """A path below the session's checkpoint folder, which every executor can reach."""
+    return f"{_own_scratch(spark)}/{name or uuid.uuid4().hex}"
 
 
 def clear_scratch(spark: SparkSession) -> None:

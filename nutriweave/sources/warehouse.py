@@ -7,11 +7,12 @@ latest release, so a job that stops early leaves the published tables as they we
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ class Warehouse:
         self.spark = spark
         self.data_dir = filesystem.qualify(spark, data_dir)
         self._out_dir = out_dir and filesystem.qualify(spark, out_dir)
+        self._scratch_name = uuid.uuid4().hex
         source = self._latest_release(self.data_dir)
         release = self._latest_release(self._out_dir) if out_dir else {}
         self._given = _stored_tables(source, "inherited") | _stored_tables(source, "tables")
@@ -78,9 +80,7 @@ class Warehouse:
 
     @property
     def out_dir(self) -> str:
-        if not self._out_dir:
-            self._out_dir = scratch_folder(self.spark)
-        return self._out_dir
+        return self._out_dir or scratch_folder(self.spark, self._scratch_name)
 
     def __contains__(self, name: str) -> bool:
         return self._find(name) is not None
@@ -98,6 +98,7 @@ class Warehouse:
         return self._opened[version]
 
     def stored(self, name: str) -> StoredTable:
+        """Where the current version of a table lies."""
         table = self._find(name)
         if table is None:
             raise KeyError(f"no table {name} in {self.data_dir}")
@@ -111,7 +112,7 @@ class Warehouse:
     def mark(self, name: str, **marks: object) -> None:
         """Record with a table what it now holds, so that a restart does not add it again."""
         table = self.stored(name)
-        self._drafts[name] = replace(table, marks=table.marks | marks)
+        self._drafts[name] = dataclasses.replace(table, marks=table.marks | marks)
 
     def declare(self, name: str, schema: StructType) -> None:
         """Start an empty table, unless there is one of that name."""
@@ -145,7 +146,7 @@ class Warehouse:
             for column in StructType.fromJson(table.schema)
         )
         folder, counts = self._write(name, fill_defaults(df, TableSpec(name, columns)))
-        self._drafts[name] = replace(table, folders=[*table.folders, folder])
+        self._drafts[name] = dataclasses.replace(table, folders=[*table.folders, folder])
         return counts["rows"]
 
     def split(
@@ -224,6 +225,7 @@ class Warehouse:
         return self.stored(name).folders if name in self else []
 
     def _find(self, name: str) -> StoredTable | None:
+        """Own writes come first, then `out_dir`, `data_dir`, and the inputs of earlier jobs."""
         table = self._drafts.get(name) or self._published.get(name) or self._given.get(name)
         path = f"{self.data_dir}/{name}.parquet"
         if table is None and name in INPUT_TABLES and filesystem.exists(self.spark, path):

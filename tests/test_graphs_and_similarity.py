@@ -50,9 +50,11 @@ def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
     assert_rows(found, [(node, min(distances_from(node, adjacent))) for node in nodes])
 
 
-def test_targets_are_found_through_long_chains_forks_and_cycles(spark):
+@pytest.mark.parametrize("random_links", [220, 450], ids=["sparse", "dense"])
+def test_targets_are_found_through_long_chains_forks_and_cycles(spark, random_links):
     rng = Random(11)
-    links = [(rng.randrange(150), rng.randrange(150)) for _ in range(220)]
+    links = [(rng.randrange(150), rng.randrange(150)) for _ in range(random_links)]
+    links += [(node, node + step) for node in range(3000, 3040) for step in (1, 2)] + [(3040, 9)]
     links += [(node, node + 1) for node in range(1000, 1100)] + [(1100, 0), (1050, 1080)]
     links += [(2000, 2001), (2001, 2002), (2002, 2000), (2003, 2000), (2004, 2004)]
     targets, successors, expected = set(range(0, 150, 9)), defaultdict(set), []
