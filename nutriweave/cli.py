@@ -5,10 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from nutriweave.errors import IntegrityError, MissingTableError
 from nutriweave.jobs import all_jobs
 from nutriweave.runtime import clear_scratch
 from nutriweave.session import build_session
@@ -16,7 +18,7 @@ from nutriweave.sources.warehouse import Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a job, show its first rows and print its figures. Returns 1 if a gate held it back."""
+    """Run a job, show its first rows and print its figures. Returns 1 if a check held it back."""
     arguments = vars(_parser().parse_args(argv))
     job, rows, save_to = arguments.pop("job"), arguments.pop("show"), arguments.pop("save_to")
     spark = build_session(arguments.pop("master"))
@@ -26,6 +28,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             result.write.parquet(save_to)
             result = spark.read.parquet(save_to)
         _in_report_order(result).show(rows, truncate=60)
+    except (IntegrityError, MissingTableError) as error:
+        print(f"nutriweave: {error}", file=sys.stderr)
+        return 1
     finally:
         clear_scratch(spark)
     if not arguments.get("out_dir"):
@@ -35,6 +40,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0 if report.get("published", True) else 1
 
 
+def number_or_json(text: str) -> object:
+    """The value of an option that is not text. The parser shows this name in its errors."""
+    return json.loads(text)
+
+
 def _in_report_order(result: DataFrame) -> DataFrame:
     """A ranked report is sorted by `place`, within the columns that come before it."""
     if "place" not in result.columns:
@@ -60,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
             is_text = parameter.annotation.startswith("str")
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=str if is_text else json.loads,
+                type=str if is_text else number_or_json,
                 default=parameter.default,
                 help=f"{'text' if is_text else 'a number or JSON'}; by default %(default)s",
             )

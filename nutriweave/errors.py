@@ -1,6 +1,10 @@
 """Errors that stop a job before it publishes."""
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that its folders do not have."""
+
+
 class IntegrityError(RuntimeError):
     """A check that guards a write has failed."""
 

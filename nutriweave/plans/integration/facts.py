@@ -75,8 +75,9 @@ def integrate_flavonoid_facts(
     the largest in use, in order of food, nutrient and amount. A restart appends nothing twice.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
+    was_stored = stored_batch(warehouse) is not None
     batch = append_batch(warehouse, pending_facts(warehouse))
-    warehouse.publish(rows_inserted=batch["rows"])
+    warehouse.publish(rows_inserted=0 if was_stored else batch["rows"], rows_in_batch=batch["rows"])
     return facts_of_batch(warehouse, batch)
 
 

@@ -19,6 +19,7 @@ from nutriweave.operators.numbering import sequence_ids
 from nutriweave.plans.loading.store import (
     FILE_ORDER,
     load_report,
+    read_once,
     refusals_of,
     refused,
     store_records,
@@ -88,7 +89,7 @@ def filled_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store_numbered(
     warehouse: Warehouse, records: DataFrame, table: str, columns: Sequence[str]
 ) -> dict[str, int]:
-    records = materialize(records)
+    records = read_once(warehouse, records, table)
 
     def store_valid() -> int:
         numbered = sequence_ids(valid(records).select(*FILE_ORDER, *columns), FILE_ORDER)

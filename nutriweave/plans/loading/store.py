@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriweave.errors import require_equal
+from nutriweave.errors import IntegrityError, require_equal
 from nutriweave.operators.ranking import first_per_key
-from nutriweave.runtime import materialize
+from nutriweave.runtime import materialize, materialize_and_measure
 from nutriweave.sources.landing import FILE_COLUMNS
 from nutriweave.sources.warehouse import Warehouse
 from nutriweave.specs import TableSpec
@@ -52,6 +52,14 @@ def refuse_repeats(records: DataFrame, spec: TableSpec) -> DataFrame:
     return records.join(repeated, spec.key, "left").withColumns(verdict).select(records.columns)
 
 
+def read_once(warehouse: Warehouse, records: DataFrame, table: str) -> DataFrame:
+    """Parse the files into a scratch table, and fail if they would empty a published table."""
+    records, found = materialize_and_measure(records, valid=F.count_if(F.isnull("reason")))
+    if found["valid"] == 0 and warehouse.has_published(table) and not warehouse[table].isEmpty():
+        raise IntegrityError(f"{warehouse.data_dir} delivers nothing to replace {table} with")
+    return records
+
+
 def store_records(warehouse: Warehouse, records: DataFrame, spec: TableSpec) -> dict[str, int]:
     """Replace a table by the first valid record of each key, and its refusals by the others.
 
@@ -62,8 +70,9 @@ def store_records(warehouse: Warehouse, records: DataFrame, spec: TableSpec) ->
         for column in spec.columns
         if column.name not in records.columns
     }
+    records = read_once(warehouse, records, spec.name).withColumns(defaults)
     written, refusals = warehouse.split(
-        refuse_repeats(materialize(records).withColumns(defaults), spec),
+        refuse_repeats(records, spec),
         F.isnull("reason"),
         {spec.name: spec.names, refusals_of(spec.name): REFUSAL_COLUMNS},
     )

@@ -34,7 +34,8 @@ def csv_chunks(landing: Landing, name: str) -> DataFrame:
 
     `header` is the file's first record, and `first_position` the number of the chunk's first
     record, the header being 0. A file that is not UTF-8 or breaks the format is not `readable`,
-    and may be cut at any line end. A file's pieces add up to all of it but the byte-order mark.
+    and may be cut at any line end. A file's pieces add up to all of it but the byte-order mark,
+    and a file without bytes has a null text.
     """
     chunks = _cut_whole_files(landing.whole_files(name))
     blocks = landing.line_blocks(name)
@@ -50,12 +51,14 @@ def _cut_whole_files(files: DataFrame) -> DataFrame:
     # Each match starts where the last one ended, so the chunks stop short at the first fault.
     chunk = F.lit(rf"\G(?!\z){_BLANK_LINES}{_ENDED_RECORD}{{0,{CHUNK_RECORDS}}}+")
     covered = "octet_length(array_join(chunks, '')) = octet_length(content)"
+    pieces = """CASE WHEN readable AND content <> '' THEN chunks
+                     WHEN octet_length(file_bytes) > 0 THEN array(content) END"""
     return (
         files.withColumn("content", content)
         .withColumn("chunks", F.regexp_extract_all("content", chunk, 0))
         .withColumn("readable", F.expr(f"is_valid_utf8(content) AND {covered}"))
         .withColumn("header", F.regexp_substr(F.get("chunks", 0), F.lit(RECORD)))
-        .selectExpr("*", "posexplode_outer(if(readable, chunks, array(content))) AS (number, text)")
+        .selectExpr("*", f"posexplode_outer({pieces}) AS (number, text)")
         .withColumn("first_position", F.expr(f"number * {CHUNK_RECORDS}L"))
         .select(*FILE_COLUMNS, "readable", "header", "first_position", "text")
         .hint("rebalance", "file_id", "first_position")
@@ -120,6 +123,7 @@ def _join_cut_records(blocks: DataFrame) -> DataFrame:
     return (
         blocks.withColumn("head", head)
         .selectExpr(*_BLOCK_KEY, "readable", "header", apart, pieces)
+        .where("piece <> ''")
         .withColumnRenamed("chunk", "first_position")
         .groupBy(*FILE_COLUMNS, "readable", "header", "first_position", "apart")
         .agg(concat_in_order("piece", "block").alias("text"))

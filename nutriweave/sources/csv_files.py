@@ -96,12 +96,13 @@ def csv_audit(landing: Landing, name: str = "*.csv") -> DataFrame:
     multiline = count_data(records, lambda record: record.contains("\n"))
     measured = (
         csv_chunks(landing, name)
+        .withColumn("unended", F.expr(r"int(text IS NOT NULL AND text NOT LIKE '%\n')"))
         .fillna("", "text")
         .withColumns({"skeleton": skeleton("text"), "commas": occurrences(skeleton("header"), ",")})
         .withColumn("lines", F.regexp_extract_all("skeleton", F.lit(r"[^\r\n]++"), 0))
         .withColumns(
             {
-                "physical_lines": line_feeds + F.expr(r"int(text <> '' AND text NOT LIKE '%\n')"),
+                "physical_lines": line_feeds + F.col("unended"),
                 "non_ascii": has_non_ascii("text"),
                 "record_cnt": count_data(lines, F.isnotnull),
                 "multiline_records": F.when(line_feeds > line_ends, multiline).otherwise(0),

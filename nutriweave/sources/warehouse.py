@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nutriweave.catalog import INPUT_TABLES
+from nutriweave.errors import MissingTableError
 from nutriweave.operators.cleaning import fill_defaults
 from nutriweave.runtime import scratch_folder
 from nutriweave.sources import filesystem
@@ -101,9 +102,13 @@ class Warehouse:
         """Where the current version of a table lies."""
         table = self._find(name)
         if table is None:
-            raise KeyError(f"no table {name} in {self.data_dir}")
+            raise MissingTableError(f"no table {name} in {self.data_dir}")
         return table
 
+    def has_published(self, name: str) -> bool:
+        """Whether a job has published the table in `out_dir`, as opposed to its being given."""
+        return name in self._published
+
     def marks(self, name: str) -> dict:
         """What `mark` has recorded about a table; nothing if there is no such table."""
         table = self._find(name)

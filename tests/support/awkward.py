@@ -32,6 +32,7 @@ SIZE_TEXTS = ["30", " 1.005 ", "-1.005", "0.004", "1e2", ".5", "5.", "+7", "9999
 SIZE_TEXTS += ["999999.994", "1,5", "٣", "1f", "1e", "3\n", " ", "", None]
 BARCODES = ["0012", "12", "1-2", "000", "n/a", "345", "0345 (case)", "9" * 21, "77", "", None]
 LABEL_TEXTS = ["", None, "NA", ' a "b", \\', "c\r\nd", "é" * 11]
+LABEL_TEXTS += ["\r", "#x", '\\"', '""', "a\0b", '\0"', "\u2028\uffff\x85", "null"]
 INGREDIENTS = ["SALT, Water; salt.", "Corn  OIL (corn\toil,\r\nÉpice) [water]", " , .", "", None]
 
 

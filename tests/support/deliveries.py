@@ -112,7 +112,8 @@ def awkward_deliveries(rng: Random) -> list[tuple]:
     files = [(f"{s.name}.csv", _awkward_csv(rng, s, n)) for n in range(5) for s in CORE_TABLES]
     for spec in CORE_TABLES[::2]:
         sound = _awkward_csv(rng, spec, 0)
-        broken = [b"", b"\r\n\n", csv_bytes([spec.names]), sound + b'\n"open', sound + b"\n\xff"]
+        broken = [b"", b"\xef\xbb\xbf", b"\r\n\n", csv_bytes([spec.names])]
+        broken += [sound + b'\n"open', sound + b"\n\xff"]
         files += [(f"{spec.name}.csv", content) for content in broken]
     books = [{name: _awkward_sheet(rng, spec) for name, spec in SHEETS.items()} for _ in range(4)]
     workbooks = [
@@ -128,6 +129,7 @@ def _awkward_csv(rng: Random, spec, style: int) -> bytes:
     def value(column):
         if column.is_text:
             sound, odd = ["a", "NA", " b, ", '"c"\\', "d\r\né"], ["", "x" * 300, "🌿" * 40, "\n\n"]
+            sound += ["\0", "\r", "\u2028\x85"]
         elif isinstance(column.dtype, DateType):
             sound, odd = ["2020-2-29", " 2021-01-05 "], ["", "2021-2-29", "2021", "3/4/2020"]
         elif isinstance(column.dtype, DecimalType):

@@ -27,3 +27,8 @@ def test_a_failed_gate_shows_in_the_exit_status(spark, tmp_path, out_dir, capsys
     data_dir = write_tables(tmp_path / "data", **with_rows(flavval=[(SOY, 710)]))
     assert main(["integration_gate", data_dir, "--out-dir", out_dir]) == 1
     assert '"repeated_staged_pairs": 1' in capsys.readouterr().out
+
+
+def test_a_missing_table_is_named_without_a_traceback(spark, tmp_path, capsys):
+    assert main(["food_type_shares", str(tmp_path)]) == 1
+    assert "no table food" in capsys.readouterr().err

@@ -137,6 +137,14 @@ def test_a_job_that_stops_before_publishing_leaves_the_old_table(
     assert_rows(flavonoid_class_stats(spark, out_dir), CLASS_STATS)
 
 
+def test_a_load_without_its_files_leaves_the_published_table(spark, data_dir, tmp_path, out_dir):
+    csv_tables.load_food_csv(spark, data_dir, out_dir)
+    wrong_folder = write_landing(tmp_path / "other", [("notes.txt", b"nothing to load")])
+    with pytest.raises(IntegrityError, match="nothing to replace food"):
+        csv_tables.load_food_csv(spark, wrong_folder, out_dir)
+    assert published(spark, out_dir)["food"].count() == 6
+
+
 def test_a_new_staging_must_replace_the_old_batch(spark, data_dir, out_dir):
     facts.integrate_flavonoid_facts(spark, data_dir, out_dir)
     warehouse = published(spark, out_dir)
