@@ -44,7 +44,7 @@ def recovery_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
     `normalized` ignores leading spaces too.
     """
     tables = Warehouse(spark, data_dir)
-    codes, foods = _described_unmatched(tables), current_foods(tables)
+    codes, foods = _described_unmatched(tables), materialize(current_foods(tables))
     for method in TEXT_KEYS:
         codes = flag_text_match(codes, OLD_TEXT, foods, NEW_TEXT, method)
     recovered = [F.count_if(method).alias(method) for method in TEXT_KEYS]

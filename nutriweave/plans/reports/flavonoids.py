@@ -15,12 +15,11 @@ from nutriweave.catalog import (
     STAGED_VALUE,
     TOTAL_FLAVONOIDS,
 )
-from nutriweave.functions.conditions import not_null
+from nutriweave.functions.conditions import not_null, sum_where
 from nutriweave.functions.numbers import exact_mean, exact_ratio, percentage
 from nutriweave.functions.text import loosely
 from nutriweave.operators.cleaning import filter_rows
 from nutriweave.operators.combine import lookup, side_by_side
-from nutriweave.operators.profiling import count_as
 from nutriweave.operators.ranking import top_per_group, top_rows
 from nutriweave.operators.reconcile import match_coverage
 from nutriweave.plans.integration import views
@@ -36,9 +35,9 @@ def class_stats(facts: DataFrame, flavonoids: DataFrame) -> DataFrame:
     """Count, mean and range of the non-null amounts per flavonoid class, highest mean first."""
     per_compound = (
         facts.where(not_null("amount"))
-        .join(flavonoids.select("nutrient_id", "flavonoid_class"), "nutrient_id")
-        .groupBy("flavonoid_class")
+        .groupBy("nutrient_id")
         .agg(*[F.expr(f"{name}(amount) AS {name}") for name in ("count", "sum", "min", "max")])
+        .join(flavonoids, "nutrient_id")
     )
     per_class = per_compound.groupBy(loosely("flavonoid_class").alias("class_key")).agg(
         F.coalesce(F.min("flavonoid_class"), F.lit(UNCLASSED)).alias("flavonoid_class"),
@@ -62,12 +61,13 @@ def top_foods(facts: DataFrame, foods: DataFrame, nutrient_id: int, k: int = 5)
 
 def match_rate_of(tables: Warehouse) -> DataFrame:
     """One row with the staged, matched and unmatched counts and both percentages."""
-    matched = views.integrated_facts(tables).join(views.flavonoids(tables), "nutrient_id", "semi")
+    per_nutrient = views.integrated_facts(tables).groupBy("nutrient_id").count()
+    matched = per_nutrient.join(views.flavonoids(tables), "nutrient_id").agg(sum_where("count"))
     staged = match_coverage(tables[STAGED.name], tables[BRIDGE.name], "food_code").selectExpr(
         "matched_rows + unmatched_rows AS total_flavval", "unmatched_rows AS unmatched"
     )
     percent = DecimalType(18, 2)
-    return side_by_side(staged, count_as(matched, "matched_in_food_nutrient")).select(
+    return side_by_side(staged, matched.toDF("matched_in_food_nutrient")).select(
         "total_flavval",
         "matched_in_food_nutrient",
         "unmatched",

@@ -15,6 +15,8 @@ from nutriweave.streaming.runner import FILES_PER_BATCH, StreamRunner
 FOOD_STATE = "food_state"
 BATCHES_PER_COMPACTION = 16
 
+_REPORT_KEY = ["change_day", "change_type"]
+
 
 def stream_food_upserts(
     spark: SparkSession,
@@ -69,13 +71,23 @@ def stream_daily_changes(
     warehouse = Warehouse(spark, data_dir, out_dir)
     runner = StreamRunner(warehouse, files_per_batch, interval)
     late = F.expr("unix_micros(received_at) - unix_micros(changed_at) > 24 * 3600 * 1000000L")
-    daily = (
+    # Unlike `dropDuplicates`, an aggregate merges a change's copies before they are shuffled.
+    # It emits the changes of each batch, of which those seen in no earlier one are new.
+    new_changes = (
         runner.read(CHANGE)
         .where(not_null("changed_at"))
         .withColumns({"change_day": utc_day("changed_at"), "late": late})
-        .select("change_id", "change_type", "change_day", "late")
-        .distinct()
-        .groupBy("change_day", "change_type")
-        .agg(F.count("*").alias("change_cnt"), F.count_if("late").alias("late_cnt"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("change_id", *_REPORT_KEY, "late")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
-    return runner.refresh_report(daily, "daily_changes")
+
+    def as_counts(changes: DataFrame) -> DataFrame:
+        return changes.selectExpr(*_REPORT_KEY, "1 AS change_cnt", "int(late) AS late_cnt")
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("change_cnt", "late_cnt")]
+        return counts.groupBy(_REPORT_KEY).agg(*sums)
+
+    return runner.keep_totals(new_changes, "daily_changes", as_counts, add_up)

@@ -46,7 +46,7 @@ def stream_fact_files(
             read_records(as_landing(batch), FACT), low=F.min("id"), high=F.max("id")
         )
         seen = warehouse[FACT_VERSIONS].where(F.col("id").between(ids["low"], ids["high"]))
-        unseen = valid(records).select(VERSION).subtract(seen)
+        unseen = valid(records).select(VERSION).distinct().subtract(seen)
         added, refusals = concurrently(
             [
                 partial(warehouse.append, FACT_VERSIONS, unseen),

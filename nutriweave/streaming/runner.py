@@ -8,11 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from nutriweave.errors import IntegrityError
+from nutriweave.operators.combine import stack
 from nutriweave.sources.warehouse import Warehouse
 from nutriweave.specs import TableSpec
 
 FILES_PER_BATCH = 1_000
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -46,34 +49,34 @@ class StreamRunner:
         """Have `write` store each batch in the warehouse, and publish it with the figures returned.
 
         The batch's number is published with `table`. If the job stops between that and Spark's own
-        commit, the batch comes again and is skipped.
+        commit, the batch comes again, and is then only run through to restore the stream's state.
         """
+        warehouse = self.warehouse
 
         def once(batch: DataFrame, number: int) -> None:
-            published = self.warehouse.marks(table).get("batch", -1)
+            published = warehouse.marks(table).get("batch", -1)
             if number < published:
                 raise IntegrityError(f"{table} is ahead of its stream, whose checkpoint was lost")
-            if number > published:
+            if number == published:
+                batch.write.format("noop").mode("append").save()
+            else:
                 figures = write(batch)
-                self.warehouse.mark(table, batch=number)
-                self.warehouse.publish(batch=number, **figures)
+                warehouse.mark(table, batch=number)
+                warehouse.publish(batch=number, **figures)
 
-        self._run(stream, table, "append", once)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(once).trigger(**trigger)
+        writer.start(checkpointLocation=f"{warehouse.out_dir}/_streams/{table}").awaitTermination()
 
-    def refresh_report(self, aggregate: DataFrame, table: str) -> DataFrame:
-        """Replace `table` by the state of a streaming aggregate after each batch, and return it."""
+    def keep_totals(
+        self, stream: DataFrame, table: str, as_counts: Transform, add_up: Transform
+    ) -> DataFrame:
+        """Add each batch's counts to the report in `table`, and return that."""
 
-        def refresh(state: DataFrame, number: int) -> None:
-            self.warehouse.publish_table(table, state.hint("rebalance"), batch=number)
+        def write(batch: DataFrame) -> dict[str, int]:
+            report = add_up(stack([as_counts(batch), self.warehouse[table]]))
+            return {"rows_in_report": self.warehouse.replace(table, report)}
 
-        self.warehouse.declare(table, aggregate.schema)
-        self._run(aggregate, table, "complete", refresh)
+        self.warehouse.declare(table, add_up(as_counts(stream)).schema)
+        self.publish_batches(stream, table, write)
         return self.warehouse[table]
-
-    def _run(
-        self, stream: DataFrame, name: str, mode: str, handle: Callable[[DataFrame, int], None]
-    ) -> None:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        query = writer.start(checkpointLocation=f"{self.warehouse.out_dir}/_streams/{name}")
-        query.awaitTermination()

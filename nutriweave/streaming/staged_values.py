@@ -57,15 +57,24 @@ def stream_match_rate(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the match rate of every compound up to date. The state is two counts per compound."""
+    """Keep the match rate of every compound up to date, in `match_rate_by_compound`.
+
+    The stored report is the only state. A stateful aggregate would switch off adaptive execution,
+    and the join with the bridge could then not split a hot food code.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
     runner = StreamRunner(warehouse, files_per_batch, interval)
-    values = runner.read(STAGED)
-    rates = (
-        flag_partner(values, warehouse[BRIDGE.name], "food_code", "matched")
-        .groupBy("nutrient_code")
-        .agg(F.count("*").alias("staged_rows"), F.count_if("matched").alias("matched_rows"))
-        .withColumn("unmatched_rows", F.expr("staged_rows - matched_rows"))
-        .withColumn("matched_pct", percentage("matched_rows", "staged_rows"))
-    )
-    return runner.refresh_report(rates, "match_rate_by_compound")
+
+    def as_counts(values: DataFrame) -> DataFrame:
+        rows = flag_partner(values, warehouse[BRIDGE.name], "food_code", "matched")
+        return rows.selectExpr("nutrient_code", "1 AS staged_rows", "int(matched) AS matched_rows")
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return (
+            counts.groupBy("nutrient_code")
+            .agg(*[F.sum(name).alias(name) for name in ("staged_rows", "matched_rows")])
+            .withColumn("unmatched_rows", F.expr("staged_rows - matched_rows"))
+            .withColumn("matched_pct", percentage("matched_rows", "staged_rows"))
+        )
+
+    return runner.keep_totals(runner.read(STAGED), "match_rate_by_compound", as_counts, add_up)
