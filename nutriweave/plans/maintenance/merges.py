@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import CHANGE, FACT, FOOD
-from nutriweave.operators.changes import delete_where, topup_missing, upsert
+from nutriweave.operators.changes import delete_where, extend_dimension, topup_missing, upsert
 from nutriweave.operators.cleaning import empty_to_null
 from nutriweave.operators.combine import flag_partner
 from nutriweave.operators.ranking import first_per_key
@@ -76,6 +76,14 @@ def merge_food_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     return warehouse[FOOD.name]
 
 
+def foods_with_newcomers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the food table with only the feed's new foods added, and no loaded food changed."""
+    tables = Warehouse(spark, data_dir)
+    foods = tables[FOOD.name]
+    upserts = deciding_changes(tables[CHANGE.name]).where("change_type = 'upsert'")
+    return extend_dimension(foods, materialize(upserts.join(foods, "fdc_id", "left_anti")), FOOD)
+
+
 def merge_delivered_facts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,8 @@
 The readers return one row per record, with its file, its `position` in it, the typed columns and
 a `reason` that is null if the record is valid. A refused record keeps its text in `record`. A file
 without records has one row with a null position that says why.
+
+A table's files are those named `<table>.csv`, unless the reader is given another `name`.
 """
 
 from __future__ import annotations
@@ -24,24 +26,24 @@ UNREADABLE = "unreadable file"
 _FIELD_CONTENT = r',"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+'
 
 
-def csv_load_positional(landing: Landing, spec: TableSpec) -> DataFrame:
-    """Read the files named `<table>.csv`, skipping the header and binding fields by position."""
-    chunks = csv_chunks(landing, f"{spec.name}.csv")
+def csv_load_positional(landing: Landing, spec: TableSpec, name: str | None = None) -> DataFrame:
+    """Read the table's files, skipping the header and binding fields by position."""
+    chunks = csv_chunks(landing, name or f"{spec.name}.csv")
     bound = chunks.selectExpr("*", f"{len(spec.columns)} AS _width", "true AS _bound")
     records = _split_records(bound)
     values = [field_value(f"get(_fields, {n})", c.is_text) for n, c in enumerate(spec.columns)]
     return _screened(records, spec, values)
 
 
-def csv_load_by_header(landing: Landing, spec: TableSpec) -> DataFrame:
-    """Read the files named `<table>.csv`, binding fields by their exact header names.
+def csv_load_by_header(landing: Landing, spec: TableSpec, name: str | None = None) -> DataFrame:
+    """Read the table's files, binding fields by their exact header names.
 
     Columns may come in any order and extra ones are dropped. If one is missing, all records of
     that file are refused.
     """
-    indexes = F.transform(F.lit(spec.names), lambda name: F.array_position("_names", name) - 1)
+    indexes = F.transform(F.lit(spec.names), lambda column: F.array_position("_names", column) - 1)
     bound = (
-        csv_chunks(landing, f"{spec.name}.csv")
+        csv_chunks(landing, name or f"{spec.name}.csv")
         .withColumn("_names", split_fields("header"))
         .withColumns({"_width": F.array_size("_names"), "_indexes": indexes.cast("array<int>")})
         .withColumn("_bound", F.array_min("_indexes") >= 0)

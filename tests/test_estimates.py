@@ -18,7 +18,8 @@ from nutriweave.plans.profiles.estimation import estimate_flavonoid_total
 from nutriweave.plans.quality.plausibility import spot_check_sample
 from nutriweave.plans.recovery.suggestions import learn_code_successors
 from nutriweave.plans.reports.nutrients import approx_amount_quantiles, approx_key_cardinalities
-from tests.support.tables import read_table, run_sql, tuples, write_tables
+from tests.support.deliveries import csv_bytes, write_landing
+from tests.support.tables import assert_rows, read_table, run_sql, tuples, write_tables
 
 on_all_data = pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 
@@ -230,3 +231,36 @@ def test_schema_proposal_finds_types_and_keys(result, job, data):
         assert types["food_nutrient", "nutrient_id"] == "int"
         assert proposals["food", "data_type"]["required"]
         assert not proposals["food_nutrient", "footnote"]["required"]
+
+
+def test_schema_proposal_for_a_file_that_was_sent_twice(spark, tmp_path):
+    rows = [
+        ["kind", "code", "barcode", "weight", "day", "note"],
+        ["a", 1, "007", "1.50", "2020-1-2", None],
+        ["a", 2**40, "008", "-123.125", "3/4/2020", 'say "é"'],
+        ["too", "short"],
+    ]
+    landing = write_landing(tmp_path, [("parts.csv", csv_bytes(rows))] * 2)
+    proposals = propose_table_schemas(spark, landing).where("table_name = 'parts' AND row_cnt = 4")
+    assert_rows(
+        proposals.select("column_name", "proposed_type", "max_length", "required", "primary_key"),
+        [
+            ("kind", "string", 1, True, False),
+            ("code", "bigint", None, True, True),
+            ("barcode", "string", 3, True, False),
+            ("weight", "decimal(6,3)", None, True, False),
+            ("day", "date", None, True, False),
+            ("note", "string", 7, False, False),
+        ],
+    )
+
+
+def test_held_out_categories_do_not_reach_the_model(spark, tmp_path):
+    def label(fdc_id, ingredients, category):
+        return {"fdc_id": fdc_id, "ingredients": ingredients, "branded_food_category": category}
+
+    labels = [label(1, "Tea, water", "Drinks"), label(2, "Flour (wheat)", "Bakes")]
+    labels += [label(5 * n, "TEA", "Bakes") for n in range(1, 9)] + [label(3, "WHEAT.", "")]
+    predicted = predict_branded_category(spark, write_tables(tmp_path, branded_food=labels))
+    expected = [(2, "Bakes"), (3, "Bakes"), *[(n, "Drinks") for n in (1, *range(5, 45, 5))]]
+    assert_rows(predicted.select("fdc_id", "predicted"), expected)
