@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from nutriweave.operators.combine import flag_partner, lookup, stack, with_partn
 from nutriweave.operators.numbering import sequence_ids
 from nutriweave.operators.reconcile import key_conflicts
 from nutriweave.runtime import materialize
-from nutriweave.specs import ForeignKey, TableSpec
+from nutriweave.specs import ForeignKey, TableSpec, Tables
 
 
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
@@ -77,7 +77,7 @@ def key_columns(parent: TableSpec, foreign_keys: Sequence[ForeignKey]) -> dict[s
 
 
 def cascade_delete(
-    tables: Mapping[str, DataFrame],
+    tables: Tables,
     parent: TableSpec,
     foreign_keys: Sequence[ForeignKey],
     keys: DataFrame,
@@ -96,7 +96,7 @@ def cascade_delete(
 
 
 def cascade_update(
-    tables: Mapping[str, DataFrame],
+    tables: Tables,
     parent: TableSpec,
     foreign_keys: Sequence[ForeignKey],
     requests: DataFrame,

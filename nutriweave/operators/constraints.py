@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nutriweave.functions.conditions import not_null
 from nutriweave.operators.combine import as_list, side_by_side, stack
 from nutriweave.runtime import materialize
-from nutriweave.specs import ColumnSpec, ForeignKey, TableSpec
+from nutriweave.specs import ColumnSpec, ForeignKey, TableSpec, Tables
 
 
 def broken_rules(column: ColumnSpec) -> dict[str, str]:
@@ -66,7 +66,7 @@ def duplicate_keys(df: DataFrame, keys: str | Sequence[str], value: str | None =
     return rows.groupBy(keys).agg(row_cnt, F.count_distinct(value).alias("distinct_values"))
 
 
-def missing_parents(tables: Mapping[str, DataFrame], key: ForeignKey) -> DataFrame:
+def missing_parents(tables: Tables, key: ForeignKey) -> DataFrame:
     """Each `missing_key` that child rows refer to, null included, with its `row_cnt`.
 
     Children are counted per key first, so the join sees each key once however hot it is.
@@ -80,7 +80,7 @@ def missing_parents(tables: Mapping[str, DataFrame], key: ForeignKey) -> DataFra
     )
 
 
-def orphan_keys(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+def orphan_keys(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     """`missing_parents` of several relations, labelled by child table and column."""
     return stack(
         missing_parents(tables, key).select(
@@ -90,7 +90,7 @@ def orphan_keys(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignK
     )
 
 
-def fk_orphans(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+def fk_orphans(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     """One row with a column per relation: the number of child rows that have no parent."""
     orphans = F.coalesce(F.sum("row_cnt"), F.lit(0))
     return side_by_side(

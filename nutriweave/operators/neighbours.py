@@ -77,6 +77,8 @@ def _split(visits: DataFrame, crowded: DataFrame, probes: int, level: int) -> Da
     nudged = visits.withColumn("vector", F.concat("vector", tie_break))
     residents = nudged.where("home").join(crowded, "cell")
     pivots = top_per_group(residents, "cell", [draw, "id"], _MAX_PIVOTS).where("place <= pivots")
+    # A cell's pivots leave the ranking in one task, which must not make all their copies alone.
+    pivots = pivots.repartition(visits.sparkSession.sparkContext.defaultParallelism, "id")
     return _most_similar(nudged, pivots, crowded, probes, ["id", "vector", "home"]).selectExpr(
         "id",
         "slice(vector, 1, size(vector) - 2) AS vector",

@@ -14,6 +14,7 @@ from nutriweave.functions.numbers import exact_mean, percentage
 from nutriweave.functions.text import has_non_ascii, is_digits, loosely
 from nutriweave.operators.cleaning import text_columns
 from nutriweave.operators.combine import flag_partner, side_by_side, stack
+from nutriweave.specs import Tables
 
 
 def count_as(df: DataFrame, name: str = "row_cnt") -> DataFrame:
@@ -29,9 +30,7 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def row_count_check(
-    tables: Mapping[str, DataFrame], expected: Mapping[str, Column | int]
-) -> DataFrame:
+def row_count_check(tables: Tables, expected: Mapping[str, Column | int]) -> DataFrame:
     """Compare the size of each table in `expected` with the number or scalar subquery given."""
     counts = stack(
         table_counts({name: tables[name]}).withColumn("expected_cnt", F.lit(count).cast("long"))

@@ -31,14 +31,14 @@ def purge_invalid_facts(
         .when(F.isnull("known_nutrient"), "unknown nutrient")
         .when(facts.amount < 0, "negative amount")
     )
-    judged = (
+    graded = (
         facts.join(nutrients, "nutrient_id", "left")
         .join(foods, "fdc_id", "left")
         .select(*facts.columns, reason.alias("reason"))
     )
     marks = warehouse.marks(FACT.name)
-    outputs = {FACT.name: facts.columns, PURGED: judged.columns}
-    kept, deleted = warehouse.split(judged, F.isnull("reason"), outputs, append_rest=True)
+    outputs = {FACT.name: facts.columns, PURGED: graded.columns}
+    kept, deleted = warehouse.split(graded, F.isnull("reason"), outputs, append_rest=True)
     warehouse.mark(FACT.name, **marks)
     warehouse.publish(rows_kept=kept, rows_deleted=deleted)
     return warehouse[FACT.name].select("id", *MEASUREMENT)

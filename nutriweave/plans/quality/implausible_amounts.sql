@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH graded AS (
   SELECT
     f.id,
     fdc_id,
@@ -16,4 +16,4 @@ WITH judged AS (
   FROM food_nutrient f
   LEFT JOIN nutrient ON nutrient.id = nutrient_id
 )
-SELECT * FROM judged WHERE problem IS NOT NULL
+SELECT * FROM graded WHERE problem IS NOT NULL

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH graded AS (
   SELECT food_code, NOT EXISTS (FROM survey_fndds_food b WHERE b.food_code = v.food_code) AS missed
   FROM flavval v
 )
@@ -9,5 +9,5 @@ SELECT
   count(DISTINCT food_code) AS codes,
   count(DISTINCT food_code) FILTER (missed) AS unmatched_codes,
   (unmatched_rows * 100000 // staged_rows * 0.001)::DECIMAL(5, 2) AS unmatched_pct
-FROM judged
+FROM graded
 GROUP BY food_group

@@ -108,7 +108,7 @@ def _second_pass(
         )
     )
     unmatched = views.unmatched_values(warehouse)
-    judged = (
+    graded = (
         lookup(unmatched, targets, "food_code")
         .fillna("no_successor", "outcome")
         .withColumn("nutrient_id", F.col("nutrient_code"))
@@ -118,7 +118,7 @@ def _second_pass(
         facts_table: ["food_code", via, *views.MEASUREMENT],
         rest_table: [*STAGED.names, "unmatch_reason", "outcome"],
     }
-    split = partial(warehouse.split, judged, judged.outcome == "recovered", outputs)
+    split = partial(warehouse.split, graded, graded.outcome == "recovered", outputs)
     (recovered, remaining), expected = concurrently([split, unmatched.count])
     require_equal("recovered and remaining rows", recovered + remaining, expected)
     warehouse.publish(rows_recovered=recovered, rows_remaining=remaining)

@@ -165,6 +165,7 @@ class Warehouse:
 
         `targets` names both tables and their columns. Rows for which `keep` is true go to the
         first, all others to the second, which with `append_rest` also keeps its earlier rows.
+        The files hold all columns of `df`, so those that a table does not show remain as lineage.
         """
         first, second = targets
         routed = df.withColumn("target", F.when(keep, first).otherwise(second))
@@ -180,11 +181,11 @@ class Warehouse:
 
     def replace_sections(self, name: str, df: DataFrame, column: str) -> int:
         """Store one folder per value of `column`, replacing only the sections that `df` holds."""
-        sectioned = df.withColumn("section", F.col(column))
-        folder, counts = self._write(name, sectioned, partition_by="section")
+        by = f"by_{column}"
+        folder, counts = self._write(name, df.withColumn(by, F.col(column)), partition_by=by)
         sections = {path.rsplit("/", 1)[1]: path for path in self._folders(name)}
         for section in filesystem.list_names(self.spark, folder):
-            if section.startswith("section="):
+            if section.startswith(f"{by}="):
                 sections[section] = f"{folder}/{section}"
         self._drafts[name] = StoredTable(list(sections.values()), df.schema.jsonValue())
         return counts["rows"]

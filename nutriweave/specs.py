@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import Protocol
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from nutriweave.functions.convert import ISO_DATE
@@ -87,3 +88,9 @@ class ForeignKey:
     column: str
     parent: str
     parent_column: str
+
+
+class Tables(Protocol):
+    """Anything that gives tables by name, such as a dict of DataFrames or a warehouse."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...

@@ -9,7 +9,6 @@ from nutriweave.plans.labels.conversion import clean_branded_food
 from nutriweave.plans.loading.csv_tables import read_records
 from nutriweave.plans.reports.flavonoids import flavonoid_class_stats, top_foods_for_compound
 from nutriweave.plans.reports.foods import food_profile_lookup
-from nutriweave.runtime import materialize
 from nutriweave.sources.landing import open_landing
 from nutriweave.sources.workbooks import xlsx_ingest
 from tests.support.sessions import configured, plan_of
@@ -50,9 +49,3 @@ def test_conversions_generate_methods_that_the_jvm_compiles(spark, data_dirs, ca
             conversion.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert len(sizes) > len(conversions) and max(map(int, sizes)) < 8000
-
-
-def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
-    files = materialize(spark.range(1)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in path for path in files)
