@@ -37,7 +37,7 @@ OUTCOMES = "integration_outcomes"
 def stored_batch(warehouse: Warehouse) -> dict | None:
     """The record of the staged batch if the fact table already holds it: `after_id` and `rows`."""
     batch = warehouse.marks(FACT.name).get(INTEGRATED)
-    if batch and batch["staged"] != warehouse.stored(STAGED.name).folders:
+    if batch and batch["staged"] != warehouse.fingerprint(STAGED.name):
         raise IntegrityError("the facts hold an earlier staging; replace it with rerun_integration")
     return batch
 
@@ -162,6 +162,6 @@ def _in_batch(batch: dict) -> Column:
 
 
 def _record_batch(warehouse: Warehouse, after_id: int, rows: int) -> dict:
-    batch = {"staged": warehouse.stored(STAGED.name).folders, "after_id": after_id, "rows": rows}
+    batch = {"staged": warehouse.fingerprint(STAGED.name), "after_id": after_id, "rows": rows}
     warehouse.mark(FACT.name, **{INTEGRATED: batch})
     return batch

@@ -67,7 +67,7 @@ def cascade_renumber_foods(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     # A renumbering frees ids, so a second pass over one feed could accept what the first refused.
-    feed = warehouse.stored(CHANGE.name).folders
+    feed = warehouse.fingerprint(CHANGE.name)
     if warehouse.marks(FOOD.name).get("renumbered_from") != feed:
         requests = (
             warehouse[CHANGE.name]

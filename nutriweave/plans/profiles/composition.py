@@ -80,7 +80,9 @@ def _with_cluster(profiles: DataFrame, k: int, starts: int) -> DataFrame:
         for seed, mode in zip(range(starts), cycle(["random", "k-means||"]))
     ]
     models = concurrently(partial(learner.fit, points) for learner in learners)
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    # Fits that found the same clusters differ in the last digits only; the first of them wins.
+    best = min(models, key=lambda model: round(model.summary.trainingCost / size["foods"], 9))
+    return best.transform(points)
 
 
 def _single_compounds(tables: Warehouse) -> list[int]:

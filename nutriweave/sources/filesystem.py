@@ -32,6 +32,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def signature(spark: SparkSession, path: str) -> str:
+    """The path with its number of files and bytes, and for a single file also its age."""
+    fs, location = _open(spark, path)
+    status, content = fs.getFileStatus(location), fs.getContentSummary(location)
+    # Object stores make up the times of folders.
+    modified = status.getModificationTime() if status.isFile() else 0
+    return f"{path} {content.getFileCount()} {content.getLength()} {modified}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, location = _open(spark, path)
     stream = fs.open(location)

@@ -109,6 +109,10 @@ class Warehouse:
         """Whether a job has published the table in `out_dir`, as opposed to its being given."""
         return name in self._published
 
+    def fingerprint(self, name: str) -> list[str]:
+        """Changes when the table does, also when files are added to a given folder."""
+        return [filesystem.signature(self.spark, path) for path in self.stored(name).folders]
+
     def marks(self, name: str) -> dict:
         """What `mark` has recorded about a table; nothing if there is no such table."""
         table = self._find(name)

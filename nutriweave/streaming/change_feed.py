@@ -34,11 +34,7 @@ def stream_food_upserts(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     runner = StreamRunner(warehouse, files_per_batch, interval)
-    changes = (
-        runner.read(CHANGE)
-        .where(APPLICABLE_CHANGE)
-        .drop("new_fdc_id", "received_at")
-    )
+    changes = runner.read(CHANGE).where(APPLICABLE_CHANGE).drop("new_fdc_id", "received_at")
 
     def write(batch: DataFrame) -> dict[str, int]:
         if len(warehouse.stored(FOOD_STATE).folders) < batches_per_compaction:

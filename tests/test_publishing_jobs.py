@@ -155,6 +155,20 @@ def test_a_new_staging_must_replace_the_old_batch(spark, data_dir, out_dir):
     assert published(spark, out_dir).report == {"rows_removed": 8, "rows_added": 4}
 
 
+def test_input_that_changed_in_place_is_not_taken_for_a_restart(spark, tmp_path, out_dir):
+    feed = [change(1, 4, "renumber", 400)]
+    data_dir = write_tables(tmp_path / "data", **with_rows(food_changes=feed))
+    facts.integrate_flavonoid_facts(spark, data_dir, out_dir)
+    cascades.cascade_renumber_foods(spark, data_dir, out_dir)
+    grown = with_rows(food_changes=[*feed, change(2, 5, "renumber", 500)], flavval=[(WAFFLE, 710)])
+    write_tables(tmp_path / "data", **grown)
+    cascades.cascade_renumber_foods(spark, data_dir, out_dir)
+    foods = published(spark, out_dir)["food"].select("fdc_id")
+    assert_rows(foods, [(1,), (2,), (3,), (400,), (500,)])
+    with pytest.raises(IntegrityError, match="rerun_integration"):
+        facts.integrate_flavonoid_facts(spark, data_dir, out_dir)
+
+
 def test_a_failed_gate_publishes_its_findings_and_no_facts(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path / "data", **with_rows(flavval=[(SOY, 710)]))
     gate = checks.integration_gate(spark, data_dir, out_dir)
