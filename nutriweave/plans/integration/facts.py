@@ -49,8 +49,14 @@ def append_batch(warehouse: Warehouse, facts: DataFrame) -> dict:
     """
     if batch := stored_batch(warehouse):
         return batch
-    expected, after_id = concurrently([facts.count, partial(largest_id, warehouse[FACT.name])])
-    inserted = warehouse.append(FACT.name, sequence_ids(facts, MEASUREMENT, after=after_id), FACT)
+    expected, after_id, numbered = concurrently(
+        [
+            facts.count,
+            partial(largest_id, warehouse[FACT.name]),
+            partial(sequence_ids, facts, MEASUREMENT),
+        ]
+    )
+    inserted = warehouse.append(FACT.name, numbered.withColumn("id", numbered.id + after_id), FACT)
     require_equal("inserted facts", inserted, expected)
     return _record_batch(warehouse, after_id, inserted)
 
