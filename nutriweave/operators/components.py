@@ -74,13 +74,19 @@ def _link_to_smallest(lot: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Replace the links by one from each node to the smallest that they connect it to."""
     ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(lot).columns])
     ids, indexes = np.unique(ends, return_inverse=True)
-    left, right = np.split(indexes, 2)
-    root = np.arange(len(ids))
+    parents = ids[smallest_connected(len(ids), *np.split(indexes, 2))]
+    linked = ids != parents
+    return pa.record_batch({"node": ids[linked], "parent": parents[linked]})
+
+
+@portable
+def smallest_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node from 0 to `nodes - 1`, the smallest one that the links connect it to."""
+    root = np.arange(nodes)
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, above := root[root]):
             root = above
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
-    linked = ids != ids[root]
-    return pa.record_batch({"node": ids[linked], "parent": ids[root][linked]})
+    return root
