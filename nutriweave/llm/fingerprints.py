@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutriweave.llm.batches import code_points, run_starts, scramble, text_function
+from nutriweave.llm.frames import let
 
 _ENTRY_BYTES = 4
 _POSITION = np.uint64(0xFFFFFFFF)
@@ -84,10 +85,11 @@ def add_fingerprints(
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of entries in which two fingerprints agree, from 0 to 1; null if either is null."""
-    width = F.lit(_ENTRY_BYTES)
 
-    def count_equal(equal: Column, start: Column) -> Column:
-        return equal + (F.substr(one, start, width) == F.substr(other, start, width)).cast("int")
+    def entries(fingerprint: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(fingerprint), F.lit(_ENTRY_BYTES))
+        return F.transform(starts, lambda start: F.substr(fingerprint, start, F.lit(_ENTRY_BYTES)))
 
-    starts = F.sequence(F.lit(1), F.length(one), width)
-    return F.aggregate(starts, F.lit(0), count_equal) * width / F.length(one)
+    equal = F.zip_with(let(one, entries), let(other, entries), lambda left, right: left == right)
+    agreeing = F.aggregate(equal, F.lit(0), lambda count, is_equal: count + is_equal.cast("int"))
+    return agreeing * _ENTRY_BYTES / F.length(one)
