@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
 
 def text_function(
-    kernel: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+    kernel: Callable[[pa.Array], pa.Array], returns: DataType | str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that applies `kernel` to slices of texts, in which null is empty."""
 
@@ -37,6 +39,12 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array
         start += rows
 
 
+def as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather a stream of result rows into small batches."""
+    while lot := list(islice(rows, 1024)):
+        yield pa.record_batch([list(column) for column in zip(*lot)], schema=schema)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of the consecutive rows starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

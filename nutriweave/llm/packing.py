@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from nutriweave.llm.batches import slices
+from nutriweave.llm.batches import as_batches, slices
 from nutriweave.llm.token_ids import WordEncoder
 
 _ID_BYTES = 4
 _SLICE_BYTES = 3 << 20
 _MAX_OPEN_WINDOWS = 8192
-_PIECES_PER_BATCH = 1024
 _NUMBERS = ("doc_id", "doc_number", "doc_tokens", "start", "length", "sequence_id", "offset")
 _SCHEMA = pa.schema([*[(name, pa.int64()) for name in _NUMBERS], ("ids", pa.binary())])
 
@@ -71,9 +70,7 @@ def pack_documents(
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = fill_windows(_tokenize(batches, definition, end_id), length, max_padding)
-        rows = _piece_rows(windows, first_id=TaskContext.get().partitionId() << 33)
-        while lot := list(islice(rows, _PIECES_PER_BATCH)):
-            yield pa.record_batch(list(map(list, zip(*lot))), schema=_SCHEMA)
+        return as_batches(_piece_rows(windows, TaskContext.get().partitionId() << 33), _SCHEMA)
 
     return (
         docs.select(F.col("doc_id").cast("long"), "text")

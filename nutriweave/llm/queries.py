@@ -11,11 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.llm import corpus
+from nutriweave.llm.embeddings import group_similar_vectors
+from nutriweave.llm.language import fit_languages, identify_languages
+from nutriweave.llm.minhash import BitMinHash
 from nutriweave.llm.mixing import mix_sources
+from nutriweave.llm.near_duplicates import group_near_duplicates
 from nutriweave.llm.packing import pack_documents
 from nutriweave.llm.secret_scan import KNOWN_FORMS, scan_secrets
 from nutriweave.llm.sharding import assign_shards
 from nutriweave.llm.token_counts import count_tokens
+from nutriweave.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
@@ -53,6 +58,18 @@ def packed_pieces(
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's toxicity, learned from the labels that are not held out."""
+    docs = corpus.read(spark, data_dir, "documents")
+    model = fit_toxicity(docs, corpus.read(spark, data_dir, "labels").where(~corpus.is_held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        corpus.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, with its source's size and target."""
     docs = corpus.read(spark, data_dir, "documents")
@@ -61,6 +78,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those whose three-word shingles agree to 85%."""
+    docs = corpus.read(spark, data_dir, "documents")
+    return group_near_duplicates(docs, BitMinHash(shingle_words=3, threshold=0.85))
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.95 or more, whatever their labels."""
+    return group_similar_vectors(corpus.read(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from the documents that are not held out."""
+    docs = corpus.read(spark, data_dir, "documents")
+    return identify_languages(docs, fit_languages(docs.where(~corpus.is_held_out()))).select(
+        "doc_id", corpus.is_held_out().alias("held_out"), "lang_pred", "score"
+    )
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, limit: int = 4096, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -57,6 +58,25 @@ def by_id(df, key="doc_id") -> dict:
     return found
 
 
+def is_held_out(doc_id: int) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+
+def plain_components(nodes, links) -> dict:
+    """The smallest node that the links connect each node to."""
+    parent = {node: node for node in nodes}
+
+    def root(node):
+        while parent[node] != node:
+            node = parent[node]
+        return node
+
+    for ends in links:
+        smaller, larger = sorted(map(root, ends))
+        parent[larger] = smaller
+    return {node: root(node) for node in parent}
+
+
 def random_words(rng: random.Random, count: int, letters="abcdefghijklmnop") -> list[str]:
     return ["".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(count)]
 
