@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import json
-from functools import reduce
-from itertools import chain
+import os
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from nutriweave.llm.batches import as_binary, as_ragged, offsets_of, slices
+from nutriweave.llm.batches import as_binary, as_ragged, offsets_of
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 32 << 20
+_WORDS_PER_STRING = 256
 _MARKS = "\n!,.:;?"
 
 
@@ -25,6 +27,8 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and each further thread would hold memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -53,15 +57,31 @@ class WordEncoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *map(self._ask_tokenizer, slices(new))])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         return self._ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words strung together, which is far faster, and part the ids by their bytes."""
+        data, offsets = as_ragged(words, np.uint8)
+        starts_string = ~_word_cuts(data)[offsets]
+        starts_string[::_WORDS_PER_STRING] = True
+        strings = as_binary(data, offsets[starts_string]).view(pa.string())
+        ids, _ = as_ragged(self._ask_tokenizer(strings), np.uint32)
+        return as_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
     def _ask_tokenizer(self, texts: pa.Array) -> pa.Array:
-        strings = texts.to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), "<u4")
-        return as_binary(flat, offsets_of(list(map(len, ids))))
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = (np.array(encode([text])[0].ids, "<u4") for text in texts.to_pylist())
+        return pa.array([own.tobytes() for own in ids], pa.binary())
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each id stands for. A byte-level token has one character for each."""
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        lengths = np.array([len(token or "") for token in tokens])
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            lengths[number] = len(token.content.encode())
+        return lengths
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
@@ -70,6 +90,8 @@ class WordEncoder:
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
         return False
+    if None in map(tokenizer.token_to_id, ByteLevel.alphabet()):
+        return False
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
     usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     return usual.items() <= splitter.items() and not any(
