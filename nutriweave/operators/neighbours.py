@@ -1,9 +1,9 @@
-"""Approximate nearest neighbours by cosine, with bounded work per point and per task."""
+"""Nearest neighbours by cosine, within a proven allowance and with bounded work per task."""
 
 from __future__ import annotations
 
-import math
-from itertools import count
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,126 +11,147 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nutriweave.operators.combine import lookup, stack
 from nutriweave.operators.ranking import top_per_group
 from nutriweave.runtime import materialize, materialize_and_measure, portable
 
+ALLOWANCE = 0.02
 CELL_SIZE = 2_048
-PROBES = 6
 
 _MAX_PIVOTS = 1_000
 _VISITORS_PER_GROUP = 2_048
-# Too short to matter between different vectors, yet enough to tell equal ones apart.
-_TIE_BREAK_LENGTH = 1e-3
+# Too little to matter between different pivots, yet enough to choose among equal ones.
+_TIE_BREAK = 1e-9
+
+# Given visitors, hosts and their cosines, which pairs to keep, as rows and columns.
+Choice = Callable[[pa.Table, pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, cell_size: int = CELL_SIZE, probes: int = PROBES
+    points: DataFrame, k: int, allowance: float = ALLOWANCE, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """For each point, `k` others as `neighbour`, with their true cosine `similarity` and `place`.
 
-    `points` has two columns: a unique integer id and a non-zero array of doubles.
+    `points` has two columns: a unique integer id and a non-zero array of doubles. At every place,
+    the similarity is at most `allowance` below that of an exhaustive search, at any size.
 
-    Every point lives in one cell and visits the `probes` cells closest to it. A cell with more
-    than `cell_size` residents is split around randomly drawn pivots, level by level, so dense
-    regions get more cells. Points are then compared with the residents of the cells they visit.
-    More probes or larger cells find more of the true neighbours.
+    A cell with more than `cell_size` points is split around randomly drawn pivots, level by level.
+    Each point first searches its own cell. That tells how near another must be to beat its
+    results by more than the allowance, and it then visits every cell within that reach.
     """
-    probes = max(probes, k + 1)
-    cell_size = max(cell_size, probes)
-    visits = materialize(
+    homes, levels = _divide(
         points.toDF("id", "vector")
         .withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"))
-        .selectExpr("id", "transform(vector, x -> x / norm) AS vector")
-        .selectExpr("*", "true AS home", "0L AS cell", "1D AS closeness")
+        .selectExpr("id", "transform(vector, x -> x / norm) AS vector", "0L AS cell"),
+        cell_size,
     )
-    for level in count():
-        occupancy = F.count_if("home").alias("residents"), F.count("*").alias("visitors")
-        cells, found = materialize_and_measure(
-            visits.groupBy("cell").agg(*occupancy),
-            crowded=F.count_if(F.col("residents") > cell_size),
-        )
-        if not found["crowded"]:
-            break
-        crowded = cells.where(cells.residents > cell_size).withColumn(
-            "pivots", F.ceil(cells.residents * probes / cell_size)
-        )
-        split = _split(visits, crowded, probes, level)
-        if level > 0:
-            split = split.unionByName(visits.join(crowded, "cell", "left_anti"))
-            closest = [F.desc("home"), F.desc("closeness"), "cell"]
-            split = top_per_group(split, "id", closest, probes).drop("place")
-        visits = materialize(split)
-    pairs = (
-        _most_similar(visits, visits.where("home"), cells, k + 1, ["id"])
-        .where("id <> other")
-        .selectExpr("id", "other AS neighbour", "least(similarity, 1D) AS similarity")
-    )
-    return top_per_group(pairs, "id", [F.desc("similarity"), "neighbour"], k)
-
-
-def _split(visits: DataFrame, crowded: DataFrame, probes: int, level: int) -> DataFrame:
-    """Send the visitors of the crowded cells on to new cells, one around each pivot."""
-    draw = F.xxhash64(F.lit(level), "id")
-    # Two short extra coordinates spread a mass of equal vectors over all pivots drawn from it.
-    angle = F.hash(draw) * (math.pi / 2**31)
-    tie_break = F.array(F.cos(angle) * _TIE_BREAK_LENGTH, F.sin(angle) * _TIE_BREAK_LENGTH)
-    nudged = visits.withColumn("vector", F.concat("vector", tie_break))
-    residents = nudged.where("home").join(crowded, "cell")
-    pivots = top_per_group(residents, "cell", [draw, "id"], _MAX_PIVOTS).where("place <= pivots")
-    # A cell's pivots leave the ranking in one task, which must not make all their copies alone.
-    pivots = pivots.repartition(visits.sparkSession.sparkContext.defaultParallelism, "id")
-    return _most_similar(nudged, pivots, crowded, probes, ["id", "vector", "home"]).selectExpr(
-        "id",
-        "slice(vector, 1, size(vector) - 2) AS vector",
-        "home AND best AS home",
-        f"xxhash64({level}, other) AS cell",
-        "similarity AS closeness",
+
+    def search(visitors: DataFrame) -> DataFrame:
+        found = _meet(visitors, homes, partial(_most_similar, k=k + 1), ["id"]).where("id <> other")
+        return found.selectExpr("id", "other AS neighbour", "least(similarity, 1D) AS similarity")
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return top_per_group(pairs, "id", [F.desc("similarity"), "neighbour"], k)
+
+    if not levels:
+        return best(search(homes))
+    nearby = materialize(best(search(homes)))
+    to_beat = F.coalesce(F.col("similarity") + allowance, F.lit(-1.0))
+    travellers = (
+        homes.join(nearby.where(nearby.place == k), "id", "left")
+        .where(to_beat < 1)
+        .withColumn("reach", F.sqrt(2 - 2 * to_beat))
+        .selectExpr("id", "vector", "reach", "cell AS home", "0L AS cell")
     )
+    for pivots in levels:
+        travellers = materialize(_descend(travellers, pivots, _within_reach))
+    return best(stack([nearby.drop("place"), search(travellers.where("cell <> home"))]))
 
 
-def _most_similar(
-    visitors: DataFrame, members: DataFrame, cells: DataFrame, k: int, carried: list[str]
-) -> DataFrame:
-    """For each visitor of the given cells, the `k` most similar members of that cell as `other`.
+def _divide(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The points in their final cells, and for each level the pivots of the cells split there."""
+    homes, levels = materialize(points), []
+    while True:
+        crowded, found = materialize_and_measure(
+            homes.groupBy("cell").count().where(F.col("count") > cell_size), cells=F.count("*")
+        )
+        if not found["cells"]:
+            return homes, levels
+        draw = F.xxhash64(F.lit(len(levels)), "id")
+        drawn = top_per_group(homes.join(crowded, "cell"), "cell", [draw, "id"], _MAX_PIVOTS)
+        pivots = drawn.where(F.col("place") <= F.ceil(3 * F.col("count") / cell_size))
+        # A pivot's id is that of the new cell around it.
+        levels.append(materialize(pivots.select(draw.alias("id"), "vector", "cell")))
+        homes = materialize(_descend(homes, levels[-1], _nearest))
+
+
+def _descend(visitors: DataFrame, pivots: DataFrame, choose: Choice) -> DataFrame:
+    """Send the visitors of the cells that have pivots on to the chosen cells around those."""
+    moved = _meet(visitors, pivots, choose, visitors.drop("cell").columns)
+    settled = visitors.join(pivots, "cell", "left_anti")
+    return settled.unionByName(moved.withColumnRenamed("other", "cell").drop("similarity"))
+
 
-    A cell's visitors are divided into bounded groups, each of which gets a copy of the members.
+def _meet(visitors: DataFrame, hosts: DataFrame, choose: Choice, carried: list[str]) -> DataFrame:
+    """The chosen pairs of a visitor and a host of the same cell, the latter as `other`.
+
+    A cell's visitors are divided into bounded groups, each of which gets a copy of the hosts.
     """
-    groups = cells.select("cell", F.ceil(cells.visitors / _VISITORS_PER_GROUP).alias("groups"))
-    visiting = visitors.join(groups, "cell").selectExpr(
-        "cell", "pmod(xxhash64(id), groups) AS part", "id", "vector", "home"
-    )
-    hosting = members.join(groups, "cell").selectExpr(
+    groups = F.ceil(F.count("*") / _VISITORS_PER_GROUP).alias("groups")
+    cells = materialize(visitors.groupBy("cell").agg(groups).join(hosts, "cell", "left_semi"))
+    visiting = visitors.join(cells, "cell").withColumn("part", F.pmod(F.xxhash64("id"), "groups"))
+    # A cell's hosts may lie in one task, which must not make all their copies alone.
+    spread = hosts.repartition(hosts.sparkSession.sparkContext.defaultParallelism, "id")
+    hosting = lookup(spread, cells, "cell", "inner").selectExpr(
         "cell AS host_cell",
         "explode(sequence(0, groups - 1)) AS host_part",
         "id AS other",
         "vector AS other_vector",
     )
     schema = StructType(list(visiting.select(carried).schema))
-    schema.add("other", "long").add("similarity", "double").add("best", "boolean")
+    schema.add("other", "long").add("similarity", "double")
 
     @portable
     def compare(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         hosts = hosts.sort_by("other")
-        rows, columns, similarity, best = _top_products(guests["vector"], hosts["other_vector"], k)
+        rows = columns = np.empty(0, int)
+        cosines = np.empty((0, 0))
+        if len(guests):
+            cosines = _matrix(guests["vector"]) @ _matrix(hosts["other_vector"]).T
+            rows, columns = choose(guests, hosts, cosines)
         return (
             guests.select(carried)
             .take(rows)
             .append_column("other", hosts["other"].take(columns).cast(pa.int64()))
-            .append_column("similarity", pa.array(similarity, pa.float64()))
-            .append_column("best", pa.array(best, pa.bool_()))
+            .append_column("similarity", pa.array(cosines[rows, columns]))
         )
 
     grouped = visiting.groupBy("cell", "part").cogroup(hosting.groupBy("host_cell", "host_part"))
     return grouped.applyInArrow(compare, schema)
 
 
-def _top_products(left: pa.ChunkedArray, right: pa.ChunkedArray, k: int) -> tuple[np.ndarray, ...]:
-    """The `k` largest dot products of each left vector: rows, columns, values, and the top one."""
-    if len(left) == 0 or len(right) == 0:
-        return np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0, bool)
-    a, b = (s.combine_chunks().flatten().to_numpy().reshape(len(s), -1) for s in (left, right))
-    products, k = a @ b.T, min(k, len(b))
-    columns = np.argpartition(products, -k, axis=1)[:, -k:]
-    values = np.take_along_axis(products, columns, axis=1)
-    best = np.arange(k) == values.argmax(axis=1, keepdims=True)
-    return np.repeat(np.arange(len(a)), k), columns.ravel(), values.ravel(), best.ravel()
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _most_similar(guests: pa.Table, hosts: pa.Table, cosines: np.ndarray, k: int) -> tuple:
+    k = min(k, len(hosts))
+    return np.repeat(np.arange(len(guests)), k), np.argpartition(cosines, -k)[:, -k:].ravel()
+
+
+def _nearest(guests: pa.Table, pivots: pa.Table, cosines: np.ndarray) -> tuple:
+    """Each guest's nearest pivot. A mass of equal vectors is spread over the pivots among them."""
+    pairs = np.add.outer(guests["id"].to_numpy(), pivots["other"].to_numpy())
+    noise = (pairs * (pivots["other"].to_numpy() | 1)).view(np.uint64) / 2.0**64
+    return np.arange(len(guests)), (cosines + _TIE_BREAK * noise).argmax(axis=1)
+
+
+def _within_reach(guests: pa.Table, pivots: pa.Table, cosines: np.ndarray) -> tuple:
+    """The pivots whose cell may have a point within a guest's `reach`.
+
+    A cell lies wholly beyond the plane halfway between its pivot and the guest's nearest one.
+    """
+    vectors = _matrix(pivots["other_vector"])
+    apart = np.sqrt(np.maximum(2 - 2 * vectors @ vectors.T, 0) + _TIE_BREAK)[cosines.argmax(axis=1)]
+    lead = cosines.max(axis=1, keepdims=True) - cosines
+    return (lead <= guests["reach"].to_numpy()[:, None] * apart + 2 * _TIE_BREAK).nonzero()

@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import LABEL
 from nutriweave.functions.text import null_if_empty
-from nutriweave.operators.ranking import top_per_group
+from nutriweave.operators.combine import with_partner
+from nutriweave.operators.ranking import first_per_key, top_per_group
 from nutriweave.plans.holdout import holdout_split, publish_predictions
-from nutriweave.runtime import collect_bounded, materialize
+from nutriweave.runtime import concurrently, materialize
 from nutriweave.sources.warehouse import Warehouse
 
 CATEGORY = "branded_food_category"
 SUGGESTIONS = "suggested_categories"
 
-# The model goes to every task. It has a weight per category and ingredient of its vocabulary.
-MAX_CATEGORIES = 10_000
-MAX_WEIGHTS = 4_000_000
+SMOOTHING = 0.1
+_SCORE_UNITS = 1_000_000
 
 
 def ingredient_names(text: str = "ingredients") -> Column:
@@ -57,8 +56,7 @@ def predict_branded_category(
             "fdc_id",
             holdout_split("fdc_id", F.isnotnull(actual)).alias("split"),
             actual.alias("actual"),
-            # Every list gets an empty item, so that there is a vocabulary even if all are missing.
-            F.array_append(F.coalesce(ingredient_names(), F.array()), "").alias("items"),
+            ingredient_names().alias("items"),
         )
     )
     suggestions = _with_prediction(labels).select("fdc_id", "split", "actual", "predicted")
@@ -67,16 +65,35 @@ def predict_branded_category(
 
 
 def _with_prediction(labels: DataFrame) -> DataFrame:
-    train = labels.where("split = 'train'")
-    rows = collect_bounded(train.select("actual").distinct(), MAX_CATEGORIES, "categories")
-    categories = sorted(row.actual for row in rows)
-    if len(categories) < 2:
-        return labels.withColumn("predicted", F.lit(next(iter(categories), None)).cast("string"))
-    vocabulary = MAX_WEIGHTS // len(categories)
-    indexer = StringIndexerModel.from_labels(categories, "actual", "label")
-    stages = [
-        CountVectorizer(inputCol="items", outputCol="features", vocabSize=vocabulary),
-        NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=categories),
+    """The model is a table of counts, so it may have any number of ingredients and categories.
+
+    A label is scored for the categories in which one of its ingredients was seen. If there is no
+    such category, it gets the largest.
+    """
+    train = labels.where("split = 'train'").withColumnRenamed("actual", "predicted")
+    ingredient = F.explode("items").alias("ingredient")
+    mentions = F.zeroifnull(F.sum(F.array_size("items"))).alias("mentions")
+    tables = [
+        train.select("predicted", ingredient).groupBy("predicted", "ingredient").count(),
+        train.groupBy("predicted").agg(F.count("*").alias("labels"), mentions),
     ]
-    return Pipeline(stages=stages).fit(indexer.transform(train)).transform(labels)
+    counts, categories = concurrently(partial(materialize, table) for table in tables)
+    largest = categories.agg(F.min_by("predicted", F.struct(-categories.labels, "predicted")))
+    vocabulary = counts.select("ingredient").distinct()
+
+    named = with_partner(labels.select("fdc_id", ingredient), vocabulary, "ingredient")
+    lists = named.groupBy("fdc_id").agg(F.collect_list("ingredient").alias("items"))
+    unseen = F.log(SMOOTHING / (F.col("mentions") + SMOOTHING * vocabulary.count()))
+    # Whole numbers add up alike in any order, so equal lists get equal scores.
+    gain = (F.log1p(F.col("count") / SMOOTHING) * _SCORE_UNITS).cast("long").alias("gain")
+    score = F.log("labels") + F.col("known") * unseen + F.col("gain") / _SCORE_UNITS
+    scored = (
+        lists.select("fdc_id", F.array_size("items").alias("known"), ingredient)
+        .join(counts.select("ingredient", "predicted", gain), "ingredient")
+        .groupBy("fdc_id", "known", "predicted")
+        .agg(F.sum("gain").alias("gain"))
+        .join(categories, "predicted")
+    )
+    best = first_per_key(scored, "fdc_id", [score.desc(), "predicted"])
+    predicted = labels.join(best.select("fdc_id", "predicted"), "fdc_id", "left")
+    return predicted.withColumn("predicted", F.coalesce("predicted", largest.scalar()))

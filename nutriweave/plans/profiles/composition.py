@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nutriweave.catalog import BRIDGE, COMPOUND, STAGED, STAGED_VALUE, TOTAL_FLAVONOIDS
 from nutriweave.functions.conditions import not_null
 from nutriweave.operators.combine import lookup
-from nutriweave.operators.neighbours import nearest_neighbours
+from nutriweave.operators.neighbours import ALLOWANCE, CELL_SIZE, nearest_neighbours
 from nutriweave.plans.integration.views import dictionary_codes
 from nutriweave.runtime import concurrently, materialize_and_measure
 from nutriweave.sources.warehouse import Warehouse
@@ -32,13 +32,21 @@ def food_flavonoid_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("fdc_id", "food_code", "amounts", measured.alias("measured"))
 
 
-def similar_foods_by_flavonoids(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def similar_foods_by_flavonoids(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 5,
+    allowance: float = ALLOWANCE,
+    cell_size: int = CELL_SIZE,
+) -> DataFrame:
     """Find for every staged food the others with the most similar mix of single compounds.
 
-    The search is approximate, and each `similarity` is the true cosine of the two profiles.
+    Each `similarity` is the true cosine of the two profiles, and at most `allowance` below what an
+    exhaustive search has at that place. `cell_size` bounds the profiles that one task searches.
     """
     tables = Warehouse(spark, data_dir)
-    return nearest_neighbours(_profiles(tables, _single_compounds(tables)), k).selectExpr(
+    profiles = _profiles(tables, _single_compounds(tables))
+    return nearest_neighbours(profiles, k, allowance, cell_size).selectExpr(
         "id AS food_code", "place", "neighbour AS neighbour_code", "similarity"
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nutriweave.catalog import BRIDGE, SUCCESSOR
 from nutriweave.functions.text import without_accents, words
-from nutriweave.operators.combine import flag_partner, lookup, with_partner
+from nutriweave.operators.combine import flag_partner, lookup, stack, with_partner
 from nutriweave.operators.ranking import first_per_key
 from nutriweave.plans.holdout import holdout_split, publish_predictions
 from nutriweave.plans.recovery.descriptions import NEW_TEXT, OLD_TEXT, current_foods, retired_foods
@@ -22,12 +23,20 @@ from nutriweave.sources.warehouse import Warehouse
 _PAIR = ["food_code", "suggested_code"]
 
 # Descriptions lead with the kind of food and then narrow it down, as in "Waffle, plain, frozen".
-_CLUES = """explode(array_distinct(concat(
-    array(xxhash64('all words', sort_array(words))),
+# With each clue goes the position of the `next` word, by which it can be made more specific.
+_CLUES = """inline(concat(
+    array(struct(xxhash64('all words', sort_array(words)) AS clue, size(words) AS next)),
     flatten(transform(words, (word, i) -> array(
-        xxhash64('kind', words[0], word),
-        xxhash64('kind in group', food_group, words[0], word),
-        xxhash64('phrase in group', food_group, word, get(words, i + 1)))))))) AS clue"""
+        struct(xxhash64('kind', words[0], word) AS clue, i + 1 AS next),
+        struct(xxhash64('kind in group', food_group, words[0], word) AS clue, i + 1 AS next),
+        struct(xxhash64('phrase', food_group, word, get(words, i + 1)) AS clue, i + 2 AS next)
+    )))))"""
+
+# Where no word is left, the whole description takes its place, which no other food shares.
+_REFINED = "if(next < size(words), xxhash64(clue, words[next]), xxhash64(clue, food_group, words))"
+
+# A clue that more foods than this have is made more specific.
+SELECTIVE = 20
 
 _FEATURES = """array(
     size(array_intersect(words, new_words)) / size(words),
@@ -44,9 +53,11 @@ def learn_code_successors(
 ) -> DataFrame:
     """Suggest a current code for every retired one, from descriptions and food groups alone.
 
-    Each clue in a description points to the plainest current food that has it too, so the work is
-    linear in the number of words. A logistic model, fitted on the training codes, scores the foods
-    pointed to. The suggestions are stored as `suggested_successors` for review and never applied;
+    Each clue in a description points to all current foods that have it too, and a clue that is too
+    common for that is lengthened word by word until it is selective. A logistic model, fitted on
+    the training codes, scores the foods pointed to.
+
+    The suggestions are stored as `suggested_successors` for review and never applied;
     the release reports the share that is right among the held-out codes.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
@@ -73,20 +84,18 @@ def _as_words(foods: DataFrame, text: str) -> DataFrame:
 
 
 def _candidates(retired: DataFrame, current: DataFrame) -> DataFrame:
-    """The foods that each retired code's clues point to. A rare clue is stronger `evidence`."""
-    plainest = F.min(F.struct("length", "fdc_id")).fdc_id
-    index = (
+    """The foods that each retired code's clues point to. A rare clue is stronger `evidence`.
+
+    Foods with the same words and group would score alike, so their smallest code stands for all.
+    """
+    foods = materialize(
         current.where("size(words) > 0")
-        .selectExpr("fdc_id", "size(words) AS length", _CLUES)
-        .groupBy("clue")
-        .agg(plainest.alias("fdc_id"), F.count("*").alias("foods"))
-    )
-    clues = retired.where("size(words) > 0").selectExpr("food_code", _CLUES)
-    suggested = current.selectExpr(
-        "fdc_id", "food_code AS suggested_code", "words AS new_words", "food_group AS new_group"
+        .groupBy("words", "food_group")
+        .agg(F.min("fdc_id").alias("fdc_id"), F.min("food_code").alias("suggested_code"))
     )
+    suggested = foods.withColumnsRenamed({"words": "new_words", "food_group": "new_group"})
     return (
-        lookup(clues, index, "clue", "inner")
+        stack(_follow_clues(retired.where("size(words) > 0"), foods))
         .groupBy("food_code", "fdc_id")
         .agg(F.expr("double(sum(1.0 / foods)) AS evidence"))
         .join(retired, "food_code")
@@ -95,6 +104,36 @@ def _candidates(retired: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def _follow_clues(retired: DataFrame, foods: DataFrame) -> Iterator[DataFrame]:
+    """Pairs of a retired code and a food that share a clue, with the number of `foods` that do.
+
+    A common clue points to the plainest of its foods, and is then followed again with one more
+    word. So the pairs grow with the number of words, however many foods are alike.
+    """
+    sides = stack([retired, foods]).select("food_code", "fdc_id", "words", "food_group")
+    clues = sides.selectExpr("*", _CLUES)
+    plainest = F.min(F.when(F.isnotnull("fdc_id"), F.struct(F.size("words"), "fdc_id"))).fdc_id
+    is_common = F.col("foods") > SELECTIVE
+    while True:
+        index = (
+            clues.groupBy("clue")
+            .agg(F.count("fdc_id").alias("foods"), plainest.alias("plainest"), F.count("food_code"))
+            .toDF("clue", "foods", "plainest", "codes")
+        )
+        shared, found = materialize_and_measure(
+            lookup(clues, index.where("foods > 0 AND codes > 0"), "clue", "inner"),
+            common=F.count_if(is_common),
+        )
+        targets = shared.where(~is_common | (shared.fdc_id == shared.plainest))
+        codes = shared.select("clue", "food_code").dropna()
+        yield codes.join(targets.select("clue", "fdc_id", "foods").dropna(), "clue")
+        if not found["common"]:
+            return
+        clues = shared.where(is_common).selectExpr(
+            *sides.columns, f"{_REFINED} AS clue", "next + 1 AS next"
+        )
+
+
 def _scored(candidates: DataFrame) -> DataFrame:
     """Without both right and wrong examples to learn from, all features weigh the same."""
     candidates, examples = materialize_and_measure(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nutriweave.catalog import AMOUNT, FACT, FOOD, NUTRIENT
 from nutriweave.functions.conditions import not_null, sum_where
-from nutriweave.functions.numbers import long_array, percentage
+from nutriweave.functions.numbers import percentage
 from nutriweave.functions.text import loosely
 from nutriweave.operators.combine import stack
 from nutriweave.operators.profiling import measure_aggregates
@@ -19,6 +19,8 @@ from nutriweave.sources.warehouse import Warehouse
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
+_GRID_PARTS = 64
+
 
 def top_foods_per_nutrient(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """List the richest foods for every nutrient and compound, each food by its largest amount.
@@ -117,11 +119,13 @@ def nutrient_coverage_by_food_type(spark: SparkSession, data_dir: str) -> DataFr
     """Show what share of each food type has a measurement of each nutrient, gaps included."""
     tables = Warehouse(spark, data_dir)
     foods, nutrients = tables[FOOD.name].select("fdc_id", "data_type"), tables[NUTRIENT.name]
-    nutrient_ids = long_array(views.dictionary_codes(nutrients, "id"))
+    # The report has a row for every type and nutrient. Each type meets the dictionary in parts.
+    parts = nutrients.selectExpr("id AS nutrient_id", f"pmod(hash(id), {_GRID_PARTS}) AS part")
     grid = (
         foods.groupBy("data_type")
         .agg(F.count("*").alias("foods"))
-        .withColumn("nutrient_id", F.explode(nutrient_ids))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_GRID_PARTS - 1))))
+        .join(parts, "part")
     )
     # A food's set is no larger than the dictionary, and one shuffle by food serves the join too.
     measured = (

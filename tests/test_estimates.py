@@ -264,3 +264,42 @@ def test_held_out_categories_do_not_reach_the_model(spark, tmp_path):
     predicted = predict_branded_category(spark, write_tables(tmp_path, branded_food=labels))
     expected = [(2, "Bakes"), (3, "Bakes"), *[(n, "Drinks") for n in (1, *range(5, 45, 5))]]
     assert_rows(predicted.select("fdc_id", "predicted"), expected)
+
+
+def test_any_number_of_categories_and_ingredients_is_learned(spark, tmp_path, out_dir):
+    labels = [
+        {
+            "fdc_id": 5 * category + copy,
+            "ingredients": f"salt {category % 500}, spice {category} {(category + copy) % 3}",
+            "branded_food_category": f"Category {category}",
+        }
+        for category in range(10_001)
+        for copy in range(5)
+    ]
+    predict_branded_category(spark, write_tables(tmp_path / "data", branded_food=labels), out_dir)
+    assert Warehouse(spark, out_dir, out_dir).report == {"test_rows": 10_001, "test_accuracy": 1}
+
+
+@pytest.mark.parametrize("plainer_foods", [1, 60])
+def test_a_successor_that_is_never_the_plainest_food_is_found(spark, tmp_path, plainer_foods):
+    parts = ["bean", "bean, black", "black, dried", "dried"]
+    texts = [f"Soup, w{number}, {part}" for part in parts for number in range(plainer_foods)]
+    texts += ["Soup, bean", "Soup, bean, black, dried, salted"]
+    data_dir = write_tables(
+        tmp_path,
+        food=[(number, "survey_fndds_food", text) for number, text in enumerate(texts)],
+        survey_fndds_food=[(number, 41000000 + number) for number in range(len(texts))],
+        mainfooddesc=[(41999999, None, None, "Soup, bean, black, dried")],
+    )
+    (suggestion,) = learn_code_successors(spark, data_dir).collect()
+    assert texts[suggestion.suggested_code - 41000000] == texts[-1]
+
+
+def test_the_neighbour_job_keeps_its_allowance_across_cells(spark, samples):
+    data_dir = str(samples / "sf0.1")
+    found, exact = (
+        {row[:2]: row[3] for row in tuples(similar_foods_by_flavonoids(spark, data_dir, **options))}
+        for options in ({}, {"cell_size": 10_000})
+    )
+    assert found.keys() == exact.keys() and len(found) > 5 * 2048
+    assert all(-1e-12 <= exact[place] - found[place] <= 0.02 for place in exact)

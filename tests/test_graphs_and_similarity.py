@@ -115,4 +115,4 @@ def test_neighbours_stay_close_over_several_levels_and_a_mass_of_copies(spark):
     assert len(set(zip(ids, neighbours))) == len(ids)
     assert similarity.tolist() == pytest.approx(cosines[ids, neighbours].tolist(), abs=1e-12)
     shortfall = np.sort(cosines)[:, -5:] - np.sort(similarity.astype(float).reshape(-1, 5))
-    assert (shortfall.max(axis=1) <= 0.02).mean() >= 0.97
+    assert shortfall.max() <= 0.02
