@@ -47,6 +47,9 @@ _PIECE_BYTES = 256 * 1024
 _FIRST_COLUMNS = {letter: number for number, letter in enumerate(ascii_uppercase, 1)}
 _SHEET_OPENING = re.compile(rb".*?<((?:\w+:)?worksheet)\b.*?<((?:\w+:)?sheetData)>", re.DOTALL)
 _ROW_TAG = re.compile(rb"""<(?:\w+:)?row\b(?:[^>]*?\sr=["']([0-9]+))?""")
+# Comments, CDATA sections and processing instructions, also one that the text ends in.
+_NO_MARKUP = re.compile(rb"<!--.*?(?:-->|\Z)|<!\[.*?(?:]]>|\Z)|<\?.*?(?:\?>|\Z)", re.DOTALL)
+_WHOLE_VALUE = re.compile(rb">\s*+(?:<!\[CDATA\[)?([0-9]{1,10}+)(?![.0-9])")
 # The number formats that the XLSX standard reserves for dates and times.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
@@ -97,32 +100,37 @@ def _workbook_pieces(
             if name not in paths:
                 return [{"reason": f"missing sheet {name}"}]
             expat.ParserCreate(namespace_separator=" ").ParseFile(archive.open(paths[name]))
-        strings = json.dumps(_shared_strings(archive, parts.get("sharedStrings")))
+        strings = _shared_strings(archive, parts.get("sharedStrings"))
         style_kinds = _style_kinds(archive, parts.get("styles"), book)
     except (*_ZIP_ERRORS, *_CONTENT_ERRORS):
         return [{"reason": "unreadable file"}]
-    # Every piece carries the shared strings, so it should be a good deal larger than they are.
-    size = max(_PIECE_BYTES, 4 * len(strings))
     return (
-        dict(zip(PIECE_SCHEMA.names, (name, rows_before, xml, strings, style_kinds)))
+        dict(zip(PIECE_SCHEMA.names, (name, before, xml, _strings_for(xml, strings), style_kinds)))
         for name in wanted
-        for rows_before, xml in _cut_before_rows(archive.open(paths[name]), size)
+        for before, xml in _cut_before_rows(archive.open(paths[name]), _PIECE_BYTES)
     )
 
 
+def _strings_for(xml: bytes, strings: list[str]) -> str:
+    """As JSON, the shared strings whose number occurs as a value in a piece."""
+    numbers = map(int, set(_WHOLE_VALUE.findall(xml))) if strings else ()
+    return json.dumps(sorted((n, strings[n]) for n in numbers if n < len(strings)))
+
+
 def _cut_before_rows(sheet: IO[bytes], size: int) -> Iterator[tuple[int, bytes]]:
     """Whole documents of about `size` bytes, each with the number of the row before its first."""
-    text, rows_before = bytearray(sheet.read(size)), 0
-    opening = _SHEET_OPENING.match(bytes(text))
-    while more := sheet.read(size):
-        # Inside a comment or CDATA, what looks like a row's start is none.
-        cut = opening and b"<!" not in text + more and _ROW_TAG.search(more)
-        text += more[: cut.start()] if cut else more
-        if cut:
-            yield rows_before, b"%b</%b></%b>" % (text, opening[2], opening[1])
-            rows_before = int(cut[1]) - 1 if cut[1] else _last_row_number(text, rows_before)
-            text = bytearray(opening[0] + more[cut.start() :])
-    yield rows_before, bytes(text)
+    text, rows_before, opening = sheet.read(size), 0, None
+    # Reading as much as is held keeps the work linear where there is no row to cut at.
+    while more := sheet.read(max(size, len(text) - size)):
+        held, text = len(text), text + more
+        markup = _NO_MARKUP.sub(lambda skipped: b" " * len(skipped[0]), text)
+        opening = opening or _SHEET_OPENING.match(markup)
+        first = opening and _ROW_TAG.search(markup, opening.end())
+        if cut := first and _ROW_TAG.search(markup, max(held, first.end()), markup.rfind(b">")):
+            yield rows_before, b"%b</%b></%b>" % (text[: cut.start()], opening[2], opening[1])
+            rows_before = _last_row_number(markup[: cut.start()], rows_before)
+            text = text[: opening.end()] + text[cut.start() :]
+    yield rows_before, text
 
 
 def _last_row_number(xml: bytes, number: int) -> int:
@@ -138,7 +146,7 @@ def _piece_rows(
     if reason:
         return [(None, None, None, None, reason)]
     kinds_by_style = {str(index): kind for index, kind in enumerate(style_kinds)}
-    rows, number, strings = [], rows_before, json.loads(strings_json)
+    rows, number, strings = [], rows_before, dict(json.loads(strings_json))
     for row in ElementTree.fromstring(xml).iterfind("{*}sheetData/*"):
         try:
             number = int(row.get("r", number + 1))
@@ -149,7 +157,7 @@ def _piece_rows(
 
 
 def _row_cells(
-    row: ElementTree.Element, strings: list[str], kinds_by_style: dict[str, str]
+    row: ElementTree.Element, strings: dict[int, str], kinds_by_style: dict[str, str]
 ) -> tuple[list[str | None], str]:
     """A row's values up to its last filled cell, and one letter per cell for its kind."""
     namespace = row.tag.removesuffix("row")

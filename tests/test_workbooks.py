@@ -6,12 +6,14 @@ import zipfile
 from datetime import date
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import STAGED, STAGED_FOOD
 from nutriweave.sources.landing import LandingFolder
 from nutriweave.sources.workbooks import xlsx_ingest
+from nutriweave.sources.xlsx_cells import cut_sheets
 from tests.support.deliveries import RawCell, write_landing, xlsx_bytes
 from tests.support.sessions import configured
 from tests.support.tables import assert_rows, tuples
@@ -22,6 +24,11 @@ def ingest(spark, tmp_path, spec, *books):
     return xlsx_ingest(landing, "DATA", spec)
 
 
+def pieces_of(book: bytes) -> list[dict]:
+    batches = cut_sheets([pa.record_batch({"file_bytes": [book]})], sheets=None, required=())
+    return pa.Table.from_batches(batches).to_pylist()
+
+
 @pytest.mark.parametrize("shared, uses_1904", [(True, False), (False, True)])
 def test_cells_convert_by_their_kind(spark, tmp_path, shared, uses_1904):
     day = date(2018, 1, 5)
@@ -86,8 +93,9 @@ def test_a_long_sheet_is_read_in_pieces_by_several_tasks(spark, tmp_path):
         lambda xml: re.sub(rb' r="\w+"', b"", xml),
         lambda xml: re.sub(rb"<(/?)", rb"<\1x:", xml).replace(b"xmlns=", b"xmlns:x="),
         lambda xml: xml.replace(b"</row>", b'</row><!-- <row r="1"> -->'),
+        lambda xml: xml.replace(b"<v>710", b"<f><![CDATA[<row>]]></f><v>710"),
     ],
-    ids=["no addresses", "prefixed tags", "comments"],
+    ids=["no addresses", "prefixed tags", "comments", "cdata"],
 )
 def test_other_ways_to_write_a_sheet_read_the_same(spark, tmp_path, restyle):
     numbers = range(2, 12_000)
@@ -96,10 +104,17 @@ def test_other_ways_to_write_a_sheet_read_the_same(spark, tmp_path, restyle):
     with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(restyled, "w") as new:
         for name in old.namelist():
             new.writestr(name, restyle(old.read(name)) if "worksheets" in name else old.read(name))
+    assert len(pieces_of(restyled.getvalue())) > 1
     read = ingest(spark, tmp_path, STAGED, restyled.getvalue())
     assert_rows(read.select("position", *STAGED.names[:2]), [(n, n, 710) for n in numbers])
 
 
+def test_a_piece_carries_only_the_shared_strings_that_it_may_need():
+    pieces = pieces_of(xlsx_bytes({"DATA": [[f"Food {n}"] for n in range(40_000)]}))
+    assert len(pieces) > 5
+    assert sum(piece["strings_json"].count("Food") for piece in pieces) == 40_000
+
+
 def test_a_cell_that_points_nowhere_refuses_its_row(spark, tmp_path):
     rows = [["header"], [1, RawCell('t="s"', "<v>99</v>")], [2, 710]]
     read = ingest(spark, tmp_path, STAGED, xlsx_bytes({"DATA": rows}))
