@@ -6,6 +6,8 @@ from an older edition of the code list. `survey_fndds_food` is the bridge betwee
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql.types import (
     BinaryType,
     ByteType,
@@ -98,6 +100,7 @@ FACT = TableSpec(
         ColumnSpec("percent_daily_value", DecimalType(6, 2)),
     ),
     key="id",
+    sorted_by=("fdc_id", "nutrient_id", "id"),
 )
 
 BRIDGE = TableSpec(
@@ -175,6 +178,12 @@ STAGED = TableSpec(
     ),
 )
 
+UNMATCHED = TableSpec(
+    "unmatched_flavonoid",
+    (ColumnSpec("id", LongType(), required=True), *STAGED.columns, _text("unmatch_reason", 100)),
+    key="id",
+)
+
 SUCCESSOR = TableSpec(
     "code_successors",
     (
@@ -201,6 +210,19 @@ CHANGE = TableSpec(
     ),
 )
 
+NUTRIENT_CHANGE = TableSpec(
+    "nutrient_changes",
+    (
+        ColumnSpec("change_id", LongType()),
+        ColumnSpec("nutrient_id", LongType()),
+        _text("change_type"),
+        ColumnSpec("new_nutrient_id", LongType()),
+        *NUTRIENT.columns[1:],
+        ColumnSpec("changed_at", TimestampType()),
+        ColumnSpec("received_at", TimestampType()),
+    ),
+)
+
 SOURCE_FILE = TableSpec(
     "source_files",
     (
@@ -218,12 +240,23 @@ CORE_TABLES = (FOOD, NUTRIENT, BRIDGE, LEGACY, LABEL, FACT)
 BOUND_BY_POSITION = (FOOD, FACT)
 SHEETS = {"FLAVDESC": COMPOUND, "MAINFOODDESC": STAGED_FOOD, "FLAVVAL": STAGED}
 
+# The publisher's own header names, and the columns that they stand for.
+PUBLISHER_HEADERS = {"name": "nutrient_name", "rank": "rank_val", "NDB_number": "ndb_number"}
+
 # The `data_type` of a food names the table that holds its details.
 DETAIL_TABLES = (LABEL.name, BRIDGE.name, LEGACY.name)
 
-# The tables as a load without checks leaves them, and the feeds that arrive later.
+# The tables as a load without checks leaves them, and the ten of a finished release.
 LOADED_TABLES = (FOOD, NUTRIENT, FACT, BRIDGE, LEGACY, RAW_LABEL, COMPOUND, STAGED_FOOD, STAGED)
-INPUT_TABLES = {spec.name: spec for spec in (*LOADED_TABLES, SUCCESSOR, CHANGE, SOURCE_FILE)}
+RELEASE_TABLES = (FOOD, DICTIONARY, BRIDGE, LEGACY, LABEL, FACT, *SHEETS.values(), UNMATCHED)
+
+# What arrives later: feeds, files, and under a prefix the tables that the next release rewrote.
+NEXT_RELEASE = "next_"
+_LATER_TABLES = (
+    *(SUCCESSOR, CHANGE, NUTRIENT_CHANGE, SOURCE_FILE),
+    *(replace(spec, name=NEXT_RELEASE + spec.name) for spec in (FACT, STAGED, UNMATCHED)),
+)
+INPUT_TABLES = {spec.name: spec for spec in (*LOADED_TABLES, *_LATER_TABLES)}
 
 FOREIGN_KEYS = (
     ForeignKey("orphan_survey_fndds", BRIDGE.name, "fdc_id", FOOD.name, "fdc_id"),
@@ -237,3 +270,8 @@ STAGING_KEYS = (
     ForeignKey("orphan_compound", STAGED.name, "nutrient_code", COMPOUND.name, "nutrient_code"),
     ForeignKey("orphan_food_code", STAGED.name, "food_code", STAGED_FOOD.name, "food_code"),
 )
+
+
+def stored_spec(delivered: TableSpec) -> TableSpec:
+    """The form in which a delivered table is stored."""
+    return DICTIONARY if delivered is NUTRIENT else delivered

@@ -26,6 +26,15 @@ def loosely(text: Column | str) -> Column:
     return F.collate(F.rtrim(text), LOOSE_COLLATION)
 
 
+def by_letters(text: Column | str) -> Column:
+    """A key to join by that ignores case, accents and trailing spaces, and nothing else.
+
+    The collation alone would also equate variants of spaces, punctuation and digits.
+    """
+    other_characters = F.regexp_replace(F.rtrim(text), r"[\p{L}\p{M}]++", "a")
+    return F.struct(loosely(text).alias("letters"), other_characters.alias("others"))
+
+
 def has_non_ascii(text: Column | str) -> Column:
     """Whether any byte is above 127, also in text that is not valid UTF-8."""
     return (F.octet_length(text) != F.length(text)) | ~F.is_valid_utf8(text)

@@ -119,6 +119,12 @@ def fill_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
     return project_with_defaults(df, unchanged, spec)
 
 
+def with_missing_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the declared columns that `df` lacks, with their default or null, and keep the others."""
+    missing = [column for column in spec.columns if column.name not in df.columns]
+    return df.withColumns({c.name: F.lit(c.default).cast(c.dtype) for c in missing})
+
+
 def project_with_defaults(df: DataFrame, mapping: Mapping[str, str], spec: TableSpec) -> DataFrame:
     """Reshape rows for another table. `mapping` gives target columns as SQL over `df`."""
     defaults = {

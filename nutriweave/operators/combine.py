@@ -30,11 +30,18 @@ def lookup(
     """Join `rows` to a table that was aggregated by `keys`, so that a hot key can be split.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate hands its own partitioning to the join, which rules that out. `greatest(key, key)`
-    leaves the values alone but hides that partitioning, and costs nothing in a broadcast join.
+    aggregate hands its own partitioning to the join, which rules that out.
     """
-    keys = as_list(keys)
-    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    return rows.join(forget_partitioning(summary, keys), as_list(keys), how)
+
+
+def forget_partitioning(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """Keep the next step from relying on how `df` is partitioned by `keys`.
+
+    By default Spark does not split a hot key in a join whose partitioning another step shares.
+    `greatest(key, key)` hides it but leaves the values alone, and is free beside a broadcast join.
+    """
+    return df.withColumns({key: F.greatest(key, key) for key in as_list(keys)})
 
 
 def with_partner(rows: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:

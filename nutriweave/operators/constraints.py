@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriweave.functions.conditions import not_null
-from nutriweave.operators.combine import as_list, side_by_side, stack
+from nutriweave.operators.combine import as_list, forget_partitioning, side_by_side, stack
 from nutriweave.runtime import materialize
 from nutriweave.specs import ColumnSpec, ForeignKey, TableSpec, Tables
 
@@ -62,7 +62,7 @@ def duplicate_keys(df: DataFrame, keys: str | Sequence[str], value: str | None =
     if value is None:
         return repeated
     # Repeats are few, so only their rows go through the second shuffle that values need.
-    rows = df.join(materialize(repeated), keys, "left_semi")
+    rows = forget_partitioning(df.join(materialize(repeated), keys, "left_semi"), keys)
     return rows.groupBy(keys).agg(row_cnt, F.count_distinct(value).alias("distinct_values"))
 
 

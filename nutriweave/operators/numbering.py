@@ -22,13 +22,13 @@ def sequence_ids(
 
     The rows are range-sorted once into a scratch table, and each partition's ids start where the
     counts of the earlier ones end. Tied rows are ordered by the partition that they came from,
-    which spreads even a huge group of equal rows over many tasks.
+    which spreads even a huge group of equal rows over many tasks. With an empty `order_by` the
+    rows are numbered where they lie, without a shuffle.
     """
-    ordered = materialize(
-        df.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order_by, "_origin")
-        .select(F.monotonically_increasing_id().alias("_slot"), *df.columns)
-    )
+    rows = df
+    if order_by:
+        rows = df.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin")
+    ordered = materialize(rows.select(F.monotonically_increasing_id().alias("_slot"), *df.columns))
     partition = F.shiftright("_slot", _INDEX_BITS).cast("int")
     sizes = dict(collect_bounded(ordered.groupBy(partition).count(), _MAX_PARTITIONS, "partitions"))
     shifts, next_id = [], after + 1

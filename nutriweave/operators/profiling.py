@@ -137,19 +137,27 @@ def text_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def insert_audit(before: DataFrame, after: DataFrame, key: str, flag: Column) -> DataFrame:
-    """One row that compares a table before and after an insert of flagged rows."""
+def insert_audit(
+    before: DataFrame, after: DataFrame, key: str, flag: Column, is_new: Column
+) -> DataFrame:
+    """One row that compares a table before and after an insert of flagged rows.
+
+    `is_new` marks the inserted rows of `after`, by their id range for instance. Each side is
+    scanned once, and nothing but its totals is shuffled.
+    """
 
-    def sizes(df: DataFrame, when: str) -> DataFrame:
-        return df.agg(F.count("*").alias(f"rows_{when}"), F.count_if(flag).alias(f"flagged_{when}"))
+    def sizes(when: str) -> list[Column]:
+        return [F.count("*").alias(f"rows_{when}"), F.count_if(flag).alias(f"flagged_{when}")]
 
-    new_rows = after.join(before.select(key), key, "left_anti").agg(
-        F.count("*").alias("new_rows"),
-        F.min(key).alias("first_id"),
-        F.max(key).alias("last_id"),
-        (F.count_if(flag) == F.count("*")).alias("all_new_flagged"),
+    new_key = F.when(is_new, F.col(key))
+    grown = after.agg(
+        *sizes("after"),
+        F.count_if(is_new).alias("new_rows"),
+        F.min(new_key).alias("first_id"),
+        F.max(new_key).alias("last_id"),
+        (F.count_if(is_new & flag) == F.count_if(is_new)).alias("all_new_flagged"),
     )
-    return side_by_side(sizes(before, "before"), sizes(after, "after"), new_rows)
+    return side_by_side(before.agg(*sizes("before")), grown)
 
 
 def grid_completeness(

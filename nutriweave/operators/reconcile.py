@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nutriweave.errors import require_equal
 from nutriweave.functions.conditions import not_null, sum_where
-from nutriweave.functions.text import loosely
+from nutriweave.functions.text import by_letters
 from nutriweave.operators.combine import (
     flag_partner,
     side_by_side,
@@ -22,8 +22,8 @@ from nutriweave.operators.constraints import duplicate_keys
 # How two descriptions are compared, from strictest to loosest.
 TEXT_KEYS: dict[str, Callable[[str], Column]] = {
     "binary": F.col,
-    "exact": loosely,
-    "normalized": lambda name: loosely(F.ltrim(name)),
+    "exact": by_letters,
+    "normalized": lambda name: by_letters(F.ltrim(name)),
 }
 
 

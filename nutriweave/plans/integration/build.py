@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,14 @@ from nutriweave.operators.constraints import duplicate_keys, missing_parents
 from nutriweave.operators.profiling import count_as
 from nutriweave.operators.reconcile import conservation_check
 from nutriweave.plans.integration import views
+from nutriweave.plans.integration.batch import append_batch, facts_of_batch, store_quarantine
 from nutriweave.plans.integration.checks import findings_table, run_checks
-from nutriweave.plans.integration.facts import append_batch, facts_of_batch
-from nutriweave.plans.integration.quarantine import store_quarantine
 from nutriweave.plans.loading.csv_tables import load_tables
 from nutriweave.plans.loading.staging import stage_sheets
 from nutriweave.plans.reports.closing import DATABASE_TABLES, write_closing_reports
-from nutriweave.plans.reports.flavonoids import SAMPLE_COMPOUND
+from nutriweave.plans.reports.flavonoids import SAMPLE_COMPOUND, nutrient_totals
 from nutriweave.plans.reports.foods import SAMPLE_FOOD
-from nutriweave.runtime import concurrently
+from nutriweave.runtime import concurrently, materialize
 from nutriweave.sources.landing import open_landing
 from nutriweave.sources.warehouse import Warehouse
 
@@ -33,6 +33,8 @@ def build_database_from_files(
     out_dir: str | None = None,
     nutrient_id: int = SAMPLE_COMPOUND,
     fdc_id: int = SAMPLE_FOOD,
+    headers: Mapping[str, str] | None = None,
+    require_rows: bool = False,
 ) -> DataFrame:
     """Build all ten tables from the landing folder, and publish them if every check passes.
 
@@ -40,11 +42,14 @@ def build_database_from_files(
     `build_checks` are always published; after a failed check the tables and closing reports are
     available as `withheld_<name>` for inspection, and those of the last good build stay in place.
     Every run starts from the files, so a stopped one is simply run again.
+
+    `headers` maps header names to the columns that they stand for where those are absent. With
+    `require_rows`, a table for which nothing valid was delivered fails a check too.
     """
     warehouse, landing = Warehouse(spark, data_dir, out_dir), open_landing(spark, data_dir)
     loaded, staged = concurrently(
         [
-            partial(load_tables, warehouse, landing, CORE_TABLES),
+            partial(load_tables, warehouse, landing, CORE_TABLES, headers),
             partial(stage_sheets, warehouse, landing, list(SHEETS)),
         ]
     )
@@ -56,12 +61,16 @@ def build_database_from_files(
             partial(warehouse.replace, DICTIONARY.name, dictionary),
         ]
     )
+    totals = materialize(nutrient_totals(warehouse[FACT.name]))
     findings, reports = concurrently(
         [
-            lambda: run_checks(_checks(warehouse, facts_of_batch(warehouse, batch))),
-            partial(write_closing_reports, warehouse, nutrient_id, fdc_id),
+            lambda: run_checks(_checks(warehouse, facts_of_batch(warehouse, batch), totals)),
+            partial(write_closing_reports, warehouse, totals, nutrient_id, fdc_id),
         ]
     )
+    if require_rows:
+        loads = (loaded | staged).values()
+        findings["empty_tables"] = sum(not load["rows_written"] for load in loads)
     warehouse.replace("build_checks", findings_table(spark, findings))
     sizes, passed = warehouse["report_table_counts"], not any(findings.values())
     if not passed:
@@ -70,11 +79,14 @@ def build_database_from_files(
     return sizes.withColumn("published", F.lit(passed))
 
 
-def _checks(tables: Warehouse, new_facts: DataFrame) -> dict[str, DataFrame]:
+def _checks(tables: Warehouse, new_facts: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
     """Counts that must all be 0."""
     orphans = {
         key.label: missing_parents(tables, key).agg(sum_where("row_cnt")) for key in FOREIGN_KEYS
     }
+    nutrients = tables[DICTIONARY.name].selectExpr("id AS nutrient_id")
+    unknown = totals.join(nutrients, "nutrient_id", "left_anti")
+    orphans["orphan_fn_nutrient"] = unknown.agg(sum_where("row_cnt"))
     rivals = views.of_staged_compounds(tables, tables[FACT.name])
     repeated = duplicate_keys(rivals, views.FACT_KEY)
     balance = conservation_check(tables[STAGED.name], new_facts, tables[views.QUARANTINE])

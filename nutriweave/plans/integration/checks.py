@@ -11,7 +11,12 @@ from nutriweave.operators.combine import flag_partner, side_by_side, with_partne
 from nutriweave.operators.constraints import duplicate_keys
 from nutriweave.operators.profiling import count_as, measure_summary
 from nutriweave.operators.reconcile import key_conflicts, key_coverage, match_coverage
-from nutriweave.plans.integration.facts import append_batch, facts_of_batch, facts_without_batch
+from nutriweave.plans.integration.batch import (
+    append_batch,
+    facts_of_batch,
+    facts_without_batch,
+    refresh_quarantine,
+)
 from nutriweave.plans.integration.views import (
     FACT_KEY,
     STAGED_KEY,
@@ -85,6 +90,7 @@ def integration_gate(spark: SparkSession, data_dir: str, out_dir: str | None = N
     passed = not any(findings[name] for name in BLOCKING_CHECKS)
     if passed:
         append_batch(warehouse, pending)
+        refresh_quarantine(warehouse)
     result = findings_table(spark, findings).withColumns(
         {"blocking": F.col("check_name").isin(*BLOCKING_CHECKS), "published": F.lit(passed)}
     )
@@ -97,10 +103,12 @@ def integration_postcheck(
     """Audit the stored fact table after the insert, which is made first if it is still due.
 
     One row: the table's growth, and the id range, amounts, orphans, flags and repeats of the new
-    facts. It is stored as `integration_audit`.
+    facts. It is stored as `integration_audit`. `rows_before` was counted before the insert and all
+    else is read now, and the report gives the facts that were lost since as `rows_missing`.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     batch = append_batch(warehouse, pending_facts(warehouse))
+    refresh_quarantine(warehouse)
     facts, new = warehouse[FACT.name], facts_of_batch(warehouse, batch)
     flags = integrated_dictionary(warehouse).select("nutrient_id", "is_flavonoid")
     foods = warehouse[FOOD.name]
@@ -108,7 +116,7 @@ def integration_postcheck(
     per_nutrient = new.groupBy("nutrient_id").count().join(flags, "nutrient_id", "left")
     audit = side_by_side(
         count_as(facts, "rows_after"),
-        new.selectExpr("count(*) AS new_rows", "min(id) AS first_id", "max(id) AS last_id"),
+        new.selectExpr("min(id) AS first_id", "max(id) AS last_id"),
         measure_summary(new, "amount", "amount"),
         per_food.agg(
             F.count("fdc_id").alias("foods"),
@@ -121,12 +129,15 @@ def integration_postcheck(
         ),
         count_as(duplicate_keys(new, FACT_KEY), "repeated_pairs"),
     ).selectExpr(
-        "rows_after - new_rows AS rows_before",
+        f"{batch['rows_before']}L AS rows_before",
         *("rows_after", "first_id", "last_id", "foods", "compounds"),
         *("null_amounts", "min_amount", "max_amount", "avg_amount"),
         *("orphan_food", "orphan_nutrient", "flagged_rows", "repeated_pairs"),
     )
-    return warehouse.publish_table("integration_audit", audit)
+    warehouse.replace("integration_audit", audit)
+    rows_after = warehouse["integration_audit"].first().rows_after
+    warehouse.publish(rows_missing=batch["rows_before"] + batch["rows"] - rows_after, **batch)
+    return warehouse["integration_audit"]
 
 
 def run_checks(checks: dict[str, DataFrame]) -> dict[str, int]:

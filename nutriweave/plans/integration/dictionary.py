@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from nutriweave.catalog import DICTIONARY
 from nutriweave.errors import require_equal
-from nutriweave.operators.changes import extend_dimension
-from nutriweave.operators.combine import side_by_side
+from nutriweave.operators.combine import stack
 from nutriweave.operators.profiling import insert_audit, value_distribution
-from nutriweave.operators.reconcile import match_coverage
 from nutriweave.plans.integration.views import compounds_as_nutrients, stored_dictionary
 from nutriweave.runtime import concurrently
 from nutriweave.sources.warehouse import Warehouse
@@ -29,24 +27,28 @@ def extend_nutrient_dictionary(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     before, compounds = stored_dictionary(warehouse), compounds_as_nutrients(warehouse)
-    conflicts = warehouse.replace("dictionary_conflicts", _conflicts(compounds, before))
+    flagged, is_new = F.col("is_flavonoid") == 1, F.isnotnull("is_new")
+    added = compounds.join(before.where(flagged), "id", "left_anti")
+    after = stack([before, added.withColumn("is_new", F.lit(True))])
+    conflicts, figures = concurrently(
+        [
+            partial(warehouse.replace, "dictionary_conflicts", _conflicts(compounds, before)),
+            insert_audit(before, after, "id", flagged, is_new).first,
+        ]
+    )
     if conflicts:
         warehouse.publish(extended=False, conflicts=conflicts)
         return before
 
-    still_missing = compounds.join(before.where("is_flavonoid = 1"), "id", "left_anti")
-    warehouse.rewrite(DICTIONARY.name, extend_dimension(before, still_missing, DICTIONARY))
-    after, flagged = warehouse[DICTIONARY.name], F.col("is_flavonoid") == 1
-    audit = side_by_side(
-        insert_audit(before, after, "id", flagged), match_coverage(compounds, after, "id")
-    )
+    def write_and_confirm() -> None:
+        warehouse.rewrite(DICTIONARY.name, after.drop("is_new"))
+        missing = compounds.join(warehouse[DICTIONARY.name], "id", "left_anti")
+        require_equal("compounds missing from the dictionary", missing.count(), 0)
+
     classes = value_distribution(after.where(flagged), "flavonoid_class")
-    figures, _ = concurrently(
-        [audit.first, partial(warehouse.replace, "compounds_per_class", classes)]
-    )
-    require_equal("compounds missing from the dictionary", figures.unmatched_rows, 0)
+    concurrently([write_and_confirm, partial(warehouse.replace, "compounds_per_class", classes)])
     warehouse.publish(extended=True, conflicts=0, **figures.asDict())
-    return after
+    return warehouse[DICTIONARY.name]
 
 
 def _conflicts(compounds: DataFrame, dictionary: DataFrame) -> DataFrame:

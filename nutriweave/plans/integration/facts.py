@@ -7,26 +7,32 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from nutriweave.catalog import BRIDGE, COMPOUND, FACT, FOOD, STAGED
 from nutriweave.errors import IntegrityError, require_equal
 from nutriweave.operators.changes import replace_batch
 from nutriweave.operators.combine import flag_partner, lookup
 from nutriweave.operators.constraints import duplicate_keys
-from nutriweave.operators.numbering import largest_id, sequence_ids
 from nutriweave.operators.reconcile import sole_targets
+from nutriweave.plans.integration.batch import (
+    append_batch,
+    facts_of_batch,
+    record_batch,
+    refresh_quarantine,
+    store_quarantine,
+)
 from nutriweave.plans.integration.views import (
     FACT_KEY,
-    INTEGRATED,
     MEASUREMENT,
-    QUARANTINE,
     STAGED_KEY,
     as_facts,
     flavonoids,
+    is_current,
+    mark_current,
     pending_facts,
     staged_values,
+    stored_batch,
 )
 from nutriweave.runtime import concurrently, materialize
 from nutriweave.sources.warehouse import Warehouse
@@ -34,44 +40,6 @@ from nutriweave.sources.warehouse import Warehouse
 OUTCOMES = "integration_outcomes"
 
 
-def stored_batch(warehouse: Warehouse) -> dict | None:
-    """The record of the staged batch if the fact table already holds it: `after_id` and `rows`."""
-    batch = warehouse.marks(FACT.name).get(INTEGRATED)
-    if batch and batch["staged"] != warehouse.fingerprint(STAGED.name):
-        raise IntegrityError("the facts hold an earlier staging; replace it with rerun_integration")
-    return batch
-
-
-def append_batch(warehouse: Warehouse, facts: DataFrame) -> dict:
-    """Append the staged batch under gap-free ids unless that was done before; returns its record.
-
-    A dry run is counted first, and the append fails if it inserts another number of rows.
-    """
-    if batch := stored_batch(warehouse):
-        return batch
-    expected, after_id, numbered = concurrently(
-        [
-            facts.count,
-            partial(largest_id, warehouse[FACT.name]),
-            partial(sequence_ids, facts, MEASUREMENT),
-        ]
-    )
-    inserted = warehouse.append(FACT.name, numbered.withColumn("id", numbered.id + after_id), FACT)
-    require_equal("inserted facts", inserted, expected)
-    return _record_batch(warehouse, after_id, inserted)
-
-
-def facts_of_batch(warehouse: Warehouse, batch: dict) -> DataFrame:
-    """The batch's rows in the stored fact table. Their id range lets the scan skip other files."""
-    return warehouse[FACT.name].where(_in_batch(batch)).select("id", *MEASUREMENT)
-
-
-def facts_without_batch(warehouse: Warehouse) -> DataFrame:
-    """The fact table as the staged batch finds it, also if that has been inserted since."""
-    batch, facts = stored_batch(warehouse), warehouse[FACT.name]
-    return facts.where(~_in_batch(batch)) if batch else facts
-
-
 def integrate_flavonoid_facts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -79,10 +47,12 @@ def integrate_flavonoid_facts(
 
     Nothing is screened here; `integration_gate` and `integrate_with_reasons` do that. Ids follow
     the largest in use, in order of food, nutrient and amount. A restart appends nothing twice.
+    If the staging or the bridge has changed since, the job fails; use `rerun_integration` then.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     was_stored = stored_batch(warehouse) is not None
     batch = append_batch(warehouse, pending_facts(warehouse))
+    refresh_quarantine(warehouse)
     warehouse.publish(rows_inserted=0 if was_stored else batch["rows"], rows_in_batch=batch["rows"])
     return facts_of_batch(warehouse, batch)
 
@@ -92,12 +62,14 @@ def rerun_integration(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Only values of known flavonoids are inserted, so that a later rerun finds them all again.
     Returns the whole fact table, which is the same, ids included, however often this runs.
+    A stored quarantine is brought up to date in the same release.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     facts, owned = warehouse[FACT.name], flavonoids(warehouse).select("nutrient_id")
     replaced = replace_batch(facts, pending_facts(warehouse), owned, MEASUREMENT)
     added = warehouse.rewrite(FACT.name, replaced.table) - replaced.rows_kept
-    _record_batch(warehouse, replaced.after_id, added)
+    record_batch(warehouse, replaced.rows_kept, replaced.after_id, added)
+    refresh_quarantine(warehouse)
     warehouse.publish(rows_removed=replaced.rows_removed, rows_added=added)
     return warehouse[FACT.name].select("id", *MEASUREMENT)
 
@@ -115,19 +87,20 @@ def integrate_with_reasons(
     if stored_batch(warehouse) is None:
         staged = staged_values(warehouse)
         warehouse.replace(OUTCOMES, _outcomes(warehouse))
+        mark_current(warehouse, OUTCOMES)
         outcomes = warehouse[OUTCOMES]
         safe = outcomes.outcome == "integrated"
         others = outcomes.where(~safe).drop("fdc_id").withColumnRenamed("outcome", "unmatch_reason")
         batch, quarantined, staged_rows = concurrently(
             [
                 lambda: append_batch(warehouse, as_facts(outcomes.where(safe))),
-                lambda: warehouse.replace(QUARANTINE, sequence_ids(others, STAGED.names)),
+                lambda: store_quarantine(warehouse, others),
                 staged.count,
             ]
         )
         require_equal("integrated and quarantined rows", batch["rows"] + quarantined, staged_rows)
         warehouse.publish(rows_integrated=batch["rows"], rows_quarantined=quarantined)
-    elif OUTCOMES not in warehouse:
+    elif not is_current(warehouse, OUTCOMES):
         raise IntegrityError("the staged values were already integrated without screening")
     return warehouse[OUTCOMES].select(*STAGED_KEY, "nutrient_value", "fdc_id", "outcome")
 
@@ -161,13 +134,3 @@ def _outcomes(tables: Warehouse) -> DataFrame:
                     ELSE 'integrated' END AS outcome""",
         )
     )
-
-
-def _in_batch(batch: dict) -> Column:
-    return F.col("id").between(batch["after_id"] + 1, batch["after_id"] + batch["rows"])
-
-
-def _record_batch(warehouse: Warehouse, after_id: int, rows: int) -> dict:
-    batch = {"staged": warehouse.fingerprint(STAGED.name), "after_id": after_id, "rows": rows}
-    warehouse.mark(FACT.name, **{INTEGRATED: batch})
-    return batch

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriweave.catalog import BRIDGE, FACT, STAGED
+from nutriweave.catalog import BRIDGE, DICTIONARY, FACT, STAGED
+from nutriweave.errors import IntegrityError
+from nutriweave.operators.changes import extend_dimension
 from nutriweave.operators.cleaning import project_with_defaults
-from nutriweave.operators.numbering import offset_ids, sequence_ids
+from nutriweave.operators.combine import flag_partner
+from nutriweave.operators.numbering import largest_id, offset_ids, sequence_ids
 from nutriweave.operators.profiling import insert_audit, measure_summary
 from nutriweave.operators.reconcile import conservation_check, key_conflicts, match_coverage
 from nutriweave.plans.integration import views
+from nutriweave.plans.integration.batch import facts_without_batch
 from nutriweave.sources.warehouse import Warehouse
 
 
@@ -19,6 +23,21 @@ def numbered_staged_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_ids(views.staged_values(Warehouse(spark, data_dir)), STAGED.names)
 
 
+def compound_dictionary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the staged compounds as dictionary rows: flagged, in mg by default, no blank class."""
+    return views.compounds_as_nutrients(Warehouse(spark, data_dir))
+
+
+def dictionary_with_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the dictionary with all staged compounds added, or with none if any id is in use."""
+    tables = Warehouse(spark, data_dir)
+    dictionary = views.stored_dictionary(tables)
+    try:
+        return extend_dimension(dictionary, views.compounds_as_nutrients(tables), DICTIONARY)
+    except IntegrityError:
+        return dictionary
+
+
 def translated_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the facts that the bridge makes of the staged values."""
     return views.pending_facts(Warehouse(spark, data_dir))
@@ -39,10 +58,11 @@ def pending_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the fact table's size and its flavonoid rows before and after the insert."""
     tables = Warehouse(spark, data_dir)
-    before = tables[FACT.name].select("id", *views.MEASUREMENT)
-    after = before.union(offset_ids(views.pending_facts(tables), before, views.MEASUREMENT))
-    flavonoids = views.dictionary_codes(views.flavonoids(tables), "nutrient_id")
-    return insert_audit(before, after, "id", F.col("nutrient_id").isin(flavonoids))
+    before = facts_without_batch(tables).select("id", *views.MEASUREMENT)
+    last_id, flavonoids = largest_id(before), views.flavonoids(tables)
+    after = before.union(sequence_ids(views.pending_facts(tables), order_by=[], after=last_id))
+    sides = [flag_partner(side, flavonoids, "nutrient_id", "flagged") for side in (before, after)]
+    return insert_audit(*sides, "id", F.col("flagged"), is_new=F.col("id") > last_id)
 
 
 def untranslated_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +79,8 @@ def staged_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_conflict_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the pending facts whose food and nutrient the fact table already has."""
     tables = Warehouse(spark, data_dir)
-    return key_conflicts(views.pending_facts(tables), tables[FACT.name], views.FACT_KEY)
+    rivals = views.of_staged_compounds(tables, tables[FACT.name])
+    return key_conflicts(views.pending_facts(tables), rivals, views.FACT_KEY)
 
 
 def pending_amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:

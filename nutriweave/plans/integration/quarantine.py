@@ -8,29 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nutriweave.catalog import STAGED
 from nutriweave.operators.combine import side_by_side
-from nutriweave.operators.numbering import sequence_ids
 from nutriweave.operators.profiling import distinct_counts, measure_summary
 from nutriweave.operators.reconcile import conservation_check
+from nutriweave.plans.integration.batch import facts_of_batch, store_quarantine
 from nutriweave.plans.integration.views import (
     QUARANTINE,
     STAGED_KEY,
+    is_current,
     pending_facts,
-    unmatched_values,
+    stored_batch,
 )
 from nutriweave.runtime import concurrently
 from nutriweave.sources.warehouse import Warehouse
 
-
-def store_quarantine(warehouse: Warehouse) -> int:
-    """Replace the audit table by the unmatched values, numbered from 1; returns their number."""
-    return warehouse.replace(QUARANTINE, sequence_ids(unmatched_values(warehouse), STAGED.names))
+MATCHED = "matched_flavonoid"
 
 
 def quarantine_unmatched_values(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep every staged value whose food code is null or not in the bridge, with the reason."""
+    """Keep every staged value whose food code is null or not in the bridge, with the reason.
+
+    Fails if the stored facts come from another staging or bridge, as values could then be in
+    neither table.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
+    stored_batch(warehouse)
     warehouse.publish(rows_inserted=store_quarantine(warehouse))
     return warehouse[QUARANTINE]
 
@@ -38,17 +41,23 @@ def quarantine_unmatched_values(
 def quarantine_postcheck(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write both sides of the split, prove from the files that they add up, and describe one.
+    """Prove from the stored rows that both sides of the split add up, and describe the quarantine.
 
-    `delta` is positive when repeated bridge codes multiplied rows. The columns after `conserved`
-    summarize the quarantine.
+    Both sides are counted as earlier jobs left them, the matched one in the fact table. A side that
+    is not stored yet is written first, the matched one as `matched_flavonoid`. `delta` is negative
+    when rows were lost, and positive when repeated bridge codes multiplied them.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    store_matched = partial(warehouse.replace, "matched_flavonoid", pending_facts(warehouse))
-    concurrently([store_matched, partial(store_quarantine, warehouse)])
+    batch, due = stored_batch(warehouse), []
+    if not batch:
+        due.append(partial(warehouse.replace, MATCHED, pending_facts(warehouse)))
+    if not is_current(warehouse, QUARANTINE):
+        due.append(partial(store_quarantine, warehouse))
+    concurrently(due)
+    matched = facts_of_batch(warehouse, batch) if batch else warehouse[MATCHED]
     quarantine = warehouse[QUARANTINE]
     result = side_by_side(
-        conservation_check(warehouse[STAGED.name], warehouse["matched_flavonoid"], quarantine),
+        conservation_check(warehouse[STAGED.name], matched, quarantine),
         distinct_counts(quarantine, STAGED_KEY).toDF("codes", "compounds"),
         measure_summary(quarantine, "nutrient_value", "value"),
     )

@@ -8,14 +8,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriweave.catalog import AMOUNT, BRIDGE, COMPOUND, DICTIONARY, FACT, NUTRIENT, STAGED
+from nutriweave.catalog import (
+    AMOUNT,
+    BRIDGE,
+    COMPOUND,
+    DICTIONARY,
+    FACT,
+    NUTRIENT,
+    STAGED,
+    UNMATCHED,
+)
+from nutriweave.errors import IntegrityError
 from nutriweave.functions.conditions import not_null
 from nutriweave.operators.cleaning import fill_defaults, project_with_defaults
+from nutriweave.operators.combine import forget_partitioning
 from nutriweave.operators.reconcile import bridge_join, key_coverage, quarantine_unmatched
 from nutriweave.runtime import collect_bounded, materialize
 from nutriweave.sources.warehouse import Warehouse
 
-QUARANTINE = "unmatched_flavonoid"
+QUARANTINE = UNMATCHED.name
 # The audit table's wording for a code that the current edition lacks.
 UNMATCH_REASON = "No matching food_code in survey_fndds_food (version mismatch)"
 DEFAULT_UNIT = "mg"
@@ -29,6 +40,34 @@ STAGED_KEY = ["food_code", "nutrient_code"]
 INTEGRATED = "integrated"
 
 
+def mark_current(tables: Warehouse, name: str) -> None:
+    """Record that a table holds its side of the batch that the staging and the bridge now make."""
+    tables.mark(name, made_from=_batch_inputs(tables))
+
+
+def is_current(tables: Warehouse, name: str) -> bool:
+    """Whether a table is so marked, and neither the staging nor the bridge has changed since."""
+    made_from = tables.marks(name).get("made_from")
+    return made_from is not None and made_from == _batch_inputs(tables)
+
+
+def _batch_inputs(tables: Warehouse) -> dict[str, list[str]]:
+    return {spec.name: tables.fingerprint(spec.name) for spec in (STAGED, BRIDGE)}
+
+
+def stored_batch(tables: Warehouse) -> dict | None:
+    """The record of the batch if the fact table holds it: `rows_before`, `after_id` and `rows`.
+
+    Writers and reports alike come through here, so all of them refuse a batch that is out of date.
+    """
+    batch = tables.marks(FACT.name).get(INTEGRATED)
+    if batch and not is_current(tables, FACT.name):
+        raise IntegrityError(
+            "the facts were integrated from another staging or bridge; run rerun_integration"
+        )
+    return batch
+
+
 def staged_values(tables: Warehouse) -> DataFrame:
     return tables[STAGED.name].select(STAGED.names)
 
@@ -55,8 +94,8 @@ def unmatched_values(tables: Warehouse) -> DataFrame:
 
 
 def quarantine(tables: Warehouse) -> DataFrame:
-    """The stored audit table, or the rows that it would hold."""
-    return tables[QUARANTINE] if QUARANTINE in tables else unmatched_values(tables)
+    """The stored audit table if it is up to date, or the rows that it would hold."""
+    return tables[QUARANTINE] if is_current(tables, QUARANTINE) else unmatched_values(tables)
 
 
 def unmatched_codes(tables: Warehouse) -> DataFrame:
@@ -68,7 +107,7 @@ def unmatched_codes(tables: Warehouse) -> DataFrame:
 def integrated_facts(tables: Warehouse) -> DataFrame:
     """The food, nutrient and amount of all facts, the staged batch included."""
     stored = tables[FACT.name].select(MEASUREMENT)
-    return stored if INTEGRATED in tables.marks(FACT.name) else stored.union(pending_facts(tables))
+    return stored if stored_batch(tables) else stored.union(pending_facts(tables))
 
 
 def of_staged_compounds(tables: Warehouse, facts: DataFrame) -> DataFrame:
@@ -105,6 +144,19 @@ def flavonoids(tables: Warehouse) -> DataFrame:
     return integrated_dictionary(tables).where("is_flavonoid = 1")
 
 
+def flavonoid_facts(tables: Warehouse) -> DataFrame:
+    """The integrated facts of flavonoids.
+
+    Their ids are pushed into the scan, which then skips the files of ordinary facts. Only if they
+    are too many for that does a join pick them out.
+    """
+    facts, ids = integrated_facts(tables), flavonoids(tables).select("nutrient_id")
+    listed = ids.limit(MAX_DICTIONARY_ENTRIES + 1).collect()
+    if len(listed) > MAX_DICTIONARY_ENTRIES:
+        return facts.join(ids, "nutrient_id", "left_semi").select(MEASUREMENT)
+    return facts.where(facts.nutrient_id.isin([code for (code,) in listed]))
+
+
 def ordinary_nutrients(tables: Warehouse) -> DataFrame:
     ordinary = stored_dictionary(tables).where("is_flavonoid = 0")
     return ordinary.withColumnRenamed("id", "nutrient_id")
@@ -124,11 +176,11 @@ def largest_values(tables: Warehouse) -> DataFrame:
 
 def survey_food_amounts(tables: Warehouse) -> DataFrame:
     """One `amount` per survey food and ordinary nutrient: the largest."""
-    return (
+    measured = (
         tables[FACT.name]
         .where(not_null("amount"))
         .join(ordinary_nutrients(tables), "nutrient_id", "left_semi")
         .join(tables[BRIDGE.name], "fdc_id", "left_semi")
-        .groupBy(FACT_KEY)
-        .agg(F.max("amount").alias("amount"))
     )
+    per_pair = forget_partitioning(measured, FACT_KEY).groupBy(FACT_KEY)
+    return per_pair.agg(F.max("amount").alias("amount"))

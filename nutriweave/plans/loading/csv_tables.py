@@ -3,11 +3,15 @@
 `data_dir` is the landing folder. Unreadable files, and records with a wrong field count, a
 malformed value or a broken limit, go to `refused_<table>` with the reason. Of the valid records
 that share a key, the first by file and position is loaded and the others are refused.
+
+`headers` maps header names to the columns that they stand for where those are absent. With
+`strict` any refusal fails the load, and with `require_rows` a table that would be empty does. The
+tables then stay as they were, but the refusals are published.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +21,6 @@ from nutriweave.catalog import (
     BOUND_BY_POSITION,
     BRIDGE,
     CORE_TABLES,
-    DICTIONARY,
     FACT,
     FOOD,
     LABEL,
@@ -25,59 +28,90 @@ from nutriweave.catalog import (
     NUTRIENT,
 )
 from nutriweave.operators.combine import stack
-from nutriweave.plans.loading.store import store_records
-from nutriweave.runtime import concurrently
+from nutriweave.plans.loading.store import publish_load, store_records
+from nutriweave.runtime import concurrently, materialize
 from nutriweave.sources.csv_files import csv_load_by_header, csv_load_positional
 from nutriweave.sources.landing import Landing, open_landing
 from nutriweave.sources.warehouse import Warehouse
 from nutriweave.specs import TableSpec
 
 
-def read_records(landing: Landing, spec: TableSpec) -> DataFrame:
+def read_records(
+    landing: Landing, spec: TableSpec, headers: Mapping[str, str] | None = None
+) -> DataFrame:
     """Every delivered record of a core table, typed, with the reason if it is not valid."""
-    reader = csv_load_positional if spec in BOUND_BY_POSITION else csv_load_by_header
-    return reader(landing, spec)
+    if spec in BOUND_BY_POSITION:
+        return csv_load_positional(landing, spec)
+    return csv_load_by_header(landing, spec, headers=headers)
 
 
-def load_tables(warehouse: Warehouse, landing: Landing, specs: Sequence[TableSpec]) -> dict:
+def load_tables(
+    warehouse: Warehouse,
+    landing: Landing,
+    specs: Sequence[TableSpec],
+    headers: Mapping[str, str] | None = None,
+) -> dict:
     """Write the given core tables without publishing them, and return the figures of each."""
 
     def load(spec: TableSpec) -> dict[str, int]:
-        stored_as = DICTIONARY if spec is NUTRIENT else spec
-        return store_records(warehouse, read_records(landing, spec), stored_as)
+        return store_records(warehouse, materialize(read_records(landing, spec, headers)), spec)
 
     figures = concurrently(partial(load, spec) for spec in specs)
     return {spec.name: report for spec, report in zip(specs, figures)}
 
 
-def load_food_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_food_csv(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    require_rows: bool = False,
+) -> DataFrame:
     """Load the food master by position, losing no record to quoted commas or line breaks."""
-    return _load(spark, data_dir, out_dir, [FOOD])[FOOD.name]
+    return _load(Warehouse(spark, data_dir, out_dir), [FOOD], strict, require_rows)[FOOD.name]
 
 
 def load_food_nutrient_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    require_rows: bool = False,
 ) -> DataFrame:
-    """Load the fact table by position into exact decimals. An empty amount is null, not zero."""
-    return _load(spark, data_dir, out_dir, [FACT])[FACT.name]
+    """Load the fact table by position into exact decimals, sorted by food and nutrient.
+
+    An empty amount is null, not zero.
+    """
+    return _load(Warehouse(spark, data_dir, out_dir), [FACT], strict, require_rows)[FACT.name]
 
 
 def load_branded_food_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    headers: Mapping[str, str] | None = None,
+    strict: bool = False,
+    require_rows: bool = False,
 ) -> DataFrame:
     """Load product labels by header name. Dates and serving sizes that are unusable become null."""
-    return _load(spark, data_dir, out_dir, [LABEL])[LABEL.name]
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    return _load(warehouse, [LABEL], strict, require_rows, headers)[LABEL.name]
 
 
 def load_small_tables_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    headers: Mapping[str, str] | None = None,
+    strict: bool = False,
+    require_rows: bool = False,
 ) -> DataFrame:
     """Load the nutrient dictionary and both code mappings by header name.
 
     Returns the rows of all three, each with its `table_name` and its key as `row_key`.
     """
     specs = [NUTRIENT, BRIDGE, LEGACY]
-    warehouse = _load(spark, data_dir, out_dir, specs)
+    warehouse = _load(Warehouse(spark, data_dir, out_dir), specs, strict, require_rows, headers)
     return stack(
         warehouse[spec.name]
         .select(F.lit(spec.name).alias("table_name"), *spec.names)
@@ -86,9 +120,17 @@ def load_small_tables_csv(
     )
 
 
-def load_core_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_core_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    headers: Mapping[str, str] | None = None,
+    strict: bool = False,
+    require_rows: bool = False,
+) -> DataFrame:
     """Load all six core tables in one release, and return the rows written and refused for each."""
-    report = _load(spark, data_dir, out_dir, CORE_TABLES).report
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    report = _load(warehouse, CORE_TABLES, strict, require_rows, headers).report
     return spark.createDataFrame(
         [{"table_name": name, **figures} for name, figures in report.items()],
         "table_name string, rows_written bigint, rows_in_table bigint, rows_refused bigint",
@@ -106,8 +148,12 @@ def delivered_bridge_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(
-    spark: SparkSession, data_dir: str, out_dir: str | None, specs: Sequence[TableSpec]
+    warehouse: Warehouse,
+    specs: Sequence[TableSpec],
+    strict: bool,
+    require_rows: bool,
+    headers: Mapping[str, str] | None = None,
 ) -> Warehouse:
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    warehouse.publish(**load_tables(warehouse, open_landing(spark, data_dir), specs))
+    landing = open_landing(warehouse.spark, warehouse.data_dir)
+    publish_load(warehouse, load_tables(warehouse, landing, specs, headers), strict, require_rows)
     return warehouse

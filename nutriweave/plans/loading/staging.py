@@ -2,6 +2,9 @@
 
 `data_dir` is the landing folder. A workbook that is unreadable or lacks one of the three sheets is
 refused whole. Each table also gets a fully quoted CSV copy, named `<table>_csv`.
+
+With `strict` any refusal fails the job, and with `require_rows` a table that would be empty does.
+The tables then stay as they were, but the refusals are published.
 """
 
 from __future__ import annotations
@@ -15,16 +18,7 @@ from pyspark.sql import functions as F
 from nutriweave.catalog import SHEETS, STAGED
 from nutriweave.operators.cleaning import drop_blank_rows
 from nutriweave.operators.combine import stack
-from nutriweave.operators.numbering import sequence_ids
-from nutriweave.plans.loading.store import (
-    FILE_ORDER,
-    load_report,
-    read_once,
-    refusals_of,
-    refused,
-    store_records,
-    valid,
-)
+from nutriweave.plans.loading.store import publish_load, store_records
 from nutriweave.runtime import concurrently, materialize
 from nutriweave.sources.landing import Landing, open_landing
 from nutriweave.sources.warehouse import Warehouse
@@ -34,16 +28,16 @@ from nutriweave.sources.workbooks import bind_sheet, workbook_rows, xlsx_ingest
 def stage_sheets(warehouse: Warehouse, landing: Landing, sheets: Sequence[str]) -> dict:
     """Write the tables of the given sheets without publishing them, and return their figures."""
     rows = workbook_rows(landing, sheets, required=list(SHEETS))
+    # The workbooks are unpacked once: into the typed records of a single sheet, or else into cells.
     if len(sheets) > 1:
         rows = materialize(rows)
 
     def stage(sheet: str) -> dict[str, int]:
         spec = SHEETS[sheet]
         records = bind_sheet(rows, sheet, spec)
-        if spec.key:
-            figures = store_records(warehouse, records, spec)
-        else:
-            figures = _store_numbered(warehouse, records, spec.name, spec.names)
+        if len(sheets) == 1:
+            records = materialize(records)
+        figures = store_records(warehouse, records, spec)
         warehouse.replace(f"{spec.name}_csv", warehouse[spec.name].select(spec.names), "csv")
         return figures
 
@@ -52,21 +46,32 @@ def stage_sheets(warehouse: Warehouse, landing: Landing, sheets: Sequence[str])
 
 
 def stage_workbook_values(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    require_rows: bool = False,
 ) -> DataFrame:
     """Stage the measurements, repeats included, numbered from 1 by workbook and sheet row."""
-    return _stage(spark, data_dir, out_dir, ["FLAVVAL"])[STAGED.name]
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    _stage(warehouse, ["FLAVVAL"], strict, require_rows)
+    return warehouse[STAGED.name]
 
 
 def stage_workbook_dictionaries(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    require_rows: bool = False,
 ) -> DataFrame:
     """Stage the compound and food dictionaries, keeping the first valid row of each code.
 
     Returns the rows of both, each with its `sheet_name`, `code` and `description`.
     """
     descriptions = {"FLAVDESC": "flavonoid_description", "MAINFOODDESC": "main_food_description"}
-    warehouse = _stage(spark, data_dir, out_dir, list(descriptions))
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    _stage(warehouse, list(descriptions), strict, require_rows)
     return stack(
         warehouse[SHEETS[sheet].name]
         .select(F.lit(sheet).alias("sheet_name"), "*")
@@ -86,22 +91,6 @@ def filled_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("file_id", "sheet_name", "position", "cells")
 
 
-def _store_numbered(
-    warehouse: Warehouse, records: DataFrame, table: str, columns: Sequence[str]
-) -> dict[str, int]:
-    records = read_once(warehouse, records, table)
-
-    def store_valid() -> int:
-        numbered = sequence_ids(valid(records).select(*FILE_ORDER, *columns), FILE_ORDER)
-        return warehouse.replace(table, numbered.drop(*FILE_ORDER))
-
-    store_refused = partial(warehouse.replace, refusals_of(table), refused(records))
-    return load_report(warehouse, table, *concurrently([store_valid, store_refused]))
-
-
-def _stage(
-    spark: SparkSession, data_dir: str, out_dir: str | None, sheets: Sequence[str]
-) -> Warehouse:
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    warehouse.publish(**stage_sheets(warehouse, open_landing(spark, data_dir), sheets))
-    return warehouse
+def _stage(warehouse: Warehouse, sheets: Sequence[str], strict: bool, require_rows: bool) -> None:
+    landing = open_landing(warehouse.spark, warehouse.data_dir)
+    publish_load(warehouse, stage_sheets(warehouse, landing, sheets), strict, require_rows)

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nutriweave.catalog import FACT, FOOD, LABEL, stored_spec
 from nutriweave.errors import IntegrityError, require_equal
+from nutriweave.operators.cleaning import with_missing_columns
+from nutriweave.operators.combine import lookup
+from nutriweave.operators.numbering import sequence_ids
 from nutriweave.operators.ranking import first_per_key
-from nutriweave.runtime import materialize, materialize_and_measure
+from nutriweave.runtime import concurrently, materialize
+from nutriweave.sources.csv_files import HEADER_ONLY
 from nutriweave.sources.landing import FILE_COLUMNS
 from nutriweave.sources.warehouse import Warehouse
 from nutriweave.specs import TableSpec
 
 REFUSAL_COLUMNS = (*FILE_COLUMNS, "position", "reason", "record")
 FILE_ORDER = ("file_id", "position")
+REPEATED_KEY = "repeated key"
+BULKY_TABLES = (FOOD, LABEL, FACT)
 
 
 def valid(records: DataFrame) -> DataFrame:
@@ -36,47 +46,74 @@ def latest_valid(records: DataFrame, key: str) -> DataFrame:
 
 
 def refuse_repeats(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Refuse each valid record whose primary key an earlier valid record has."""
+    """Refuse each valid record whose primary key an earlier valid record has.
+
+    Records that are refused already, which may all have a null key, go around the join.
+    """
     order = F.struct(*FILE_ORDER)
-    repeated = materialize(
+    repeated = (
         valid(records)
         .groupBy(spec.key)
         .agg(F.min(order).alias("_first"), F.count("*").alias("_copies"))
         .where("_copies > 1")
     )
-    is_repeat = F.isnull("reason") & (order != F.col("_first"))
+    if spec in BULKY_TABLES:
+        # Once stored, the few repeated keys are broadcast by their size, which spares a shuffle.
+        repeated = materialize(repeated)
+    is_repeat = order != F.col("_first")
     verdict = {
-        "reason": F.coalesce(F.when(is_repeat, "repeated key"), "reason"),
-        "record": F.coalesce(F.when(is_repeat, F.to_json(F.struct(spec.names))), "record"),
+        "reason": F.when(is_repeat, REPEATED_KEY),
+        "record": F.when(is_repeat, F.to_json(F.struct(spec.names))),
     }
-    return records.join(repeated, spec.key, "left").withColumns(verdict).select(records.columns)
+    judged = lookup(valid(records), repeated, spec.key).withColumns(verdict)
+    return judged.select(records.columns).union(records.where(F.isnotnull("reason")))
 
 
-def read_once(warehouse: Warehouse, records: DataFrame, table: str) -> DataFrame:
-    """Parse the files into a scratch table, and fail if they would empty a published table."""
-    records, found = materialize_and_measure(records, valid=F.count_if(F.isnull("reason")))
-    if found["valid"] == 0 and warehouse.has_published(table) and not warehouse[table].isEmpty():
-        raise IntegrityError(f"{warehouse.data_dir} delivers nothing to replace {table} with")
-    return records
+def store_records(warehouse: Warehouse, records: DataFrame, spec: TableSpec) -> dict[str, int]:
+    """Replace a table by its valid records, and its refusals by the others; returns the figures.
 
+    `records` is read several times, so it should come from a stored table. Of the records that
+    share a primary key the first is kept. A table without one is numbered by file and position.
+    """
+    spec, refusals = stored_spec(spec), refusals_of(spec.name)
+    records = with_missing_columns(records, spec)
 
-def store_records(warehouse: Warehouse, records: DataFrame, spec: TableSpec) -> dict[str, int]:
-    """Replace a table by the first valid record of each key, and its refusals by the others.
+    def store_numbered() -> int:
+        numbered = sequence_ids(valid(records).select(*FILE_ORDER, *spec.names), FILE_ORDER)
+        return warehouse.replace(spec.name, numbered.drop(*FILE_ORDER))
 
-    Declared columns that the files do not have take their default. Returns the load's figures.
+    if spec.key:
+        targets = {spec.name: spec.names, refusals: REFUSAL_COLUMNS}
+        judged = refuse_repeats(records, spec)
+        sizes = warehouse.split(judged, F.isnull("reason"), targets, sorted_by=spec.sorted_by)
+    else:
+        store_refused = partial(warehouse.replace, refusals, refused(records))
+        sizes = concurrently([store_numbered, store_refused])
+    return load_report(warehouse, spec.name, *sizes)
+
+
+def publish_load(
+    warehouse: Warehouse, loads: Mapping[str, dict], strict: bool, require_rows: bool
+) -> None:
+    """Publish the loaded tables, or fail and publish only what was refused, and why.
+
+    With `strict` any refused file or record fails the load, and with `require_rows` an empty table.
     """
-    defaults = {
-        column.name: F.lit(column.default).cast(column.dtype)
-        for column in spec.columns
-        if column.name not in records.columns
-    }
-    records = read_once(warehouse, records, spec.name).withColumns(defaults)
-    written, refusals = warehouse.split(
-        refuse_repeats(records, spec),
-        F.isnull("reason"),
-        {spec.name: spec.names, refusals_of(spec.name): REFUSAL_COLUMNS},
-    )
-    return load_report(warehouse, spec.name, written, refusals)
+
+    def has_faults(table: str) -> bool:
+        return not warehouse[refusals_of(table)].where(F.col("reason") != HEADER_ONLY).isEmpty()
+
+    problems = [f"see {refusals_of(table)}" for table in loads if strict and has_faults(table)]
+    problems += [
+        f"nothing to replace {table} with"
+        for table, figures in loads.items()
+        if require_rows and not figures["rows_written"]
+    ]
+    if problems:
+        warehouse.withhold(sorted(warehouse.unpublished - set(map(refusals_of, loads))))
+        warehouse.publish(published=False, **loads)
+        raise IntegrityError(f"the load from {warehouse.data_dir} failed: {'; '.join(problems)}")
+    warehouse.publish(**loads)
 
 
 def load_report(warehouse: Warehouse, table: str, written: int, refusals: int) -> dict[str, int]:

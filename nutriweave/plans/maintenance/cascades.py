@@ -7,13 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriweave.catalog import CHANGE, FOOD, FOREIGN_KEYS, INPUT_TABLES
+from nutriweave.catalog import CHANGE, FOOD, FOREIGN_KEYS, INPUT_TABLES, NUTRIENT, NUTRIENT_CHANGE
 from nutriweave.operators.changes import cascade_delete, cascade_update, key_columns
 from nutriweave.operators.combine import stack
-from nutriweave.runtime import concurrently
+from nutriweave.plans.integration.batch import changing_bridge_with_facts
+from nutriweave.runtime import concurrently, materialize
 from nutriweave.sources.warehouse import Warehouse
 from nutriweave.specs import TableSpec
 
+DECIDED = "decided_renumberings"
+
 
 def delete_with_children(warehouse: Warehouse, parent: TableSpec, keys: DataFrame) -> None:
     """Delete foods or nutrients by key, and publish all changed tables together."""
@@ -22,26 +25,26 @@ def delete_with_children(warehouse: Warehouse, parent: TableSpec, keys: DataFram
     def rewrite(name: str) -> int:
         return warehouse[name].count() - warehouse.rewrite(name, changed[name])
 
-    deleted = concurrently(partial(rewrite, name) for name in changed)
+    with changing_bridge_with_facts(warehouse):
+        deleted = concurrently(partial(rewrite, name) for name in changed)
     warehouse.publish(rows_deleted=dict(zip(changed, deleted)))
 
 
 def renumber_with_children(warehouse: Warehouse, parent: TableSpec, requests: DataFrame) -> None:
     """Give foods or nutrients a `new_key` for their `old_key`, and publish all tables together.
 
-    `renumbered_<parent>` lists the accepted requests and `refused_renumbering` the others.
+    `renumbered_<parent>` lists the requests accepted now, and the others are added to
+    `refused_renumbering`.
     """
     changed, vetted = cascade_update(warehouse, parent, FOREIGN_KEYS, requests)
     logs = {
         f"renumbered_{parent.name}": ["old_key", "new_key"],
         "refused_renumbering": ["old_key", "new_key", "reason"],
     }
-    (accepted, refused), *_ = concurrently(
-        [
-            partial(warehouse.split, vetted, F.isnull("reason"), logs),
-            *[partial(warehouse.rewrite, name, table) for name, table in changed.items()],
-        ]
-    )
+    log = partial(warehouse.split, vetted, F.isnull("reason"), logs, append_rest=True)
+    rewrites = [partial(warehouse.rewrite, name, table) for name, table in changed.items()]
+    with changing_bridge_with_facts(warehouse):
+        (accepted, refused), *_ = concurrently([log, *rewrites])
     warehouse.publish(requests_accepted=accepted, requests_refused=refused)
 
 
@@ -58,25 +61,42 @@ def cascade_delete_foods(
     return stack(_row_keys(warehouse, name) for name in key_columns(FOOD, FOREIGN_KEYS))
 
 
+def cascade_delete_nutrients(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Delete the nutrients that their change feed withdraws, together with their facts.
+
+    Returns the `table_name`, `row_key` and `nutrient_id` of every remaining row of both tables.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    feed = warehouse[NUTRIENT_CHANGE.name]
+    withdrawn = feed.where("change_type = 'delete'").select("nutrient_id")
+    delete_with_children(warehouse, NUTRIENT, withdrawn)
+    return stack(
+        warehouse[name].select(F.lit(name), "id", key).toDF("table_name", "row_key", "nutrient_id")
+        for name, key in key_columns(NUTRIENT, FOREIGN_KEYS).items()
+    )
+
+
 def cascade_renumber_foods(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Apply each food's latest renumbering from the change feed to all tables, refusing collisions.
 
     Returns every row of the five tables, by its `row_key` before the change and `fdc_id` after it.
+    Each request is decided once: a renumbering frees ids, so deciding it again when the feed has
+    grown could accept what was refused, and give a food the former id of another.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    # A renumbering frees ids, so a second pass over one feed could accept what the first refused.
-    feed = warehouse.fingerprint(CHANGE.name)
-    if warehouse.marks(FOOD.name).get("renumbered_from") != feed:
-        requests = (
-            warehouse[CHANGE.name]
-            .where("change_type = 'renumber' AND new_fdc_id IS NOT NULL")
-            .groupBy(F.col("fdc_id").alias("old_key"))
-            .agg(F.max_by("new_fdc_id", "change_id").alias("new_key"))
-        )
-        warehouse.mark(FOOD.name, renumbered_from=feed)
-        renumber_with_children(warehouse, FOOD, requests)
+    asked = warehouse[CHANGE.name].where("change_type = 'renumber' AND new_fdc_id IS NOT NULL")
+    has_run = DECIDED in warehouse
+    if has_run:
+        asked = asked.join(warehouse[DECIDED], "change_id", "left_anti")
+    asked = materialize(asked.select("change_id", "fdc_id", "new_fdc_id").distinct())
+    if not (has_run and asked.isEmpty()):
+        warehouse.append(DECIDED, asked)
+        latest = asked.groupBy("fdc_id").agg(F.max_by("new_fdc_id", "change_id"))
+        renumber_with_children(warehouse, FOOD, latest.toDF("old_key", "new_key"))
     former = warehouse[f"renumbered_{FOOD.name}"].toDF("former_id", "fdc_id")
 
     def by_former_key(name: str) -> DataFrame:

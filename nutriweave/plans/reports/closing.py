@@ -5,8 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nutriweave.catalog import CORE_TABLES, FACT, FOOD, NUTRIENT, SHEETS
+from nutriweave.functions.conditions import sum_where
 from nutriweave.operators.cleaning import filter_rows
 from nutriweave.operators.profiling import table_counts
 from nutriweave.plans.integration import views
@@ -14,6 +16,7 @@ from nutriweave.plans.reports.flavonoids import (
     SAMPLE_COMPOUND,
     class_stats,
     match_rate_of,
+    nutrient_totals,
     top_foods,
 )
 from nutriweave.plans.reports.foods import (
@@ -22,7 +25,7 @@ from nutriweave.plans.reports.foods import (
     flavonoid_listing,
     top_nutrients,
 )
-from nutriweave.runtime import concurrently
+from nutriweave.runtime import concurrently, materialize
 from nutriweave.sources.warehouse import Warehouse
 
 # The ten tables of a finished database, with the names under which reports show them.
@@ -46,21 +49,27 @@ def final_verification(
     and, in three parts, the profile of one food. Each is a table named `report_<name>`.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    warehouse.publish(reports=write_closing_reports(warehouse, nutrient_id, fdc_id))
+    totals = materialize(nutrient_totals(views.integrated_facts(warehouse)))
+    warehouse.publish(reports=write_closing_reports(warehouse, totals, nutrient_id, fdc_id))
     return warehouse["report_table_counts"]
 
 
-def write_closing_reports(warehouse: Warehouse, nutrient_id: int, fdc_id: int) -> list[str]:
-    """Write the closing reports without publishing them, and return their table names."""
+def write_closing_reports(
+    warehouse: Warehouse, totals: DataFrame, nutrient_id: int, fdc_id: int
+) -> list[str]:
+    """Write the closing reports without publishing them, and return their table names.
+
+    Beyond the `nutrient_totals` given, they read only the facts of one food and of one compound.
+    """
     facts, foods = views.integrated_facts(warehouse), warehouse[FOOD.name]
     dictionary = views.integrated_dictionary(warehouse)
     flavonoids, ordinary = (filter_rows(dictionary, is_flavonoid=flag) for flag in (1, 0))
-    one_food = filter_rows(facts, fdc_id=fdc_id)
+    one_food = materialize(filter_rows(facts, fdc_id=fdc_id))
     reports = {
-        "report_table_counts": partial(_database_sizes, warehouse, facts, dictionary),
-        "report_match_rate": partial(match_rate_of, warehouse),
+        "report_table_counts": partial(_database_sizes, warehouse, totals, dictionary),
+        "report_match_rate": partial(match_rate_of, warehouse, totals),
         "report_top_foods": partial(top_foods, facts, foods, nutrient_id),
-        "report_class_stats": partial(class_stats, facts, flavonoids),
+        "report_class_stats": partial(class_stats, totals, flavonoids),
         "report_food_summary": partial(entity_summary, one_food, foods, dictionary),
         "report_food_nutrients": partial(top_nutrients, one_food, ordinary),
         "report_food_flavonoids": partial(flavonoid_listing, one_food, flavonoids),
@@ -73,15 +82,11 @@ def write_closing_reports(warehouse: Warehouse, nutrient_id: int, fdc_id: int) -
     return list(reports)
 
 
-def _database_sizes(tables: Warehouse, facts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    integrated = {
-        FACT.name: facts,
-        NUTRIENT.name: dictionary,
-        views.QUARANTINE: views.quarantine(tables),
+def _database_sizes(tables: Warehouse, totals: DataFrame, dictionary: DataFrame) -> DataFrame:
+    integrated = {NUTRIENT.name: dictionary, views.QUARANTINE: views.quarantine(tables)}
+    counted = {
+        label: integrated[name] if name in integrated else tables[name]
+        for name, label in DATABASE_TABLES.items()
+        if name != FACT.name
     }
-    return table_counts(
-        {
-            label: integrated[name] if name in integrated else tables[name]
-            for name, label in DATABASE_TABLES.items()
-        }
-    )
+    return table_counts(counted).union(totals.agg(F.lit(FACT.name), sum_where("row_cnt")))

@@ -31,14 +31,15 @@ SAMPLE_COMPOUND = 710
 UNCLASSED = "(Total)"
 
 
-def class_stats(facts: DataFrame, flavonoids: DataFrame) -> DataFrame:
-    """Count, mean and range of the non-null amounts per flavonoid class, highest mean first."""
-    per_compound = (
-        facts.where(not_null("amount"))
-        .groupBy("nutrient_id")
-        .agg(*[F.expr(f"{name}(amount) AS {name}") for name in ("count", "sum", "min", "max")])
-        .join(flavonoids, "nutrient_id")
-    )
+def nutrient_totals(facts: DataFrame) -> DataFrame:
+    """Per nutrient its `row_cnt`, and the `count`, `sum`, `min` and `max` of its amounts."""
+    of_amounts = [F.expr(f"{name}(amount) AS {name}") for name in ("count", "sum", "min", "max")]
+    return facts.groupBy("nutrient_id").agg(F.count("*").alias("row_cnt"), *of_amounts)
+
+
+def class_stats(totals: DataFrame, flavonoids: DataFrame) -> DataFrame:
+    """From `nutrient_totals`: count, mean and range per flavonoid class, highest mean first."""
+    per_compound = totals.where("count > 0").join(flavonoids, "nutrient_id")
     per_class = per_compound.groupBy(loosely("flavonoid_class").alias("class_key")).agg(
         F.coalesce(F.min("flavonoid_class"), F.lit(UNCLASSED)).alias("flavonoid_class"),
         F.sum("count").alias("row_cnt"),
@@ -59,10 +60,9 @@ def top_foods(facts: DataFrame, foods: DataFrame, nutrient_id: int, k: int = 5)
     return described.orderBy("place").limit(k)
 
 
-def match_rate_of(tables: Warehouse) -> DataFrame:
-    """One row with the staged, matched and unmatched counts and both percentages."""
-    per_nutrient = views.integrated_facts(tables).groupBy("nutrient_id").count()
-    matched = per_nutrient.join(views.flavonoids(tables), "nutrient_id").agg(sum_where("count"))
+def match_rate_of(tables: Warehouse, totals: DataFrame) -> DataFrame:
+    """From `nutrient_totals`: the staged, matched and unmatched counts and both percentages."""
+    matched = totals.join(views.flavonoids(tables), "nutrient_id").agg(sum_where("row_cnt"))
     staged = match_coverage(tables[STAGED.name], tables[BRIDGE.name], "food_code").selectExpr(
         "matched_rows + unmatched_rows AS total_flavval", "unmatched_rows AS unmatched"
     )
@@ -83,7 +83,8 @@ def flavonoid_class_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     trailing spaces are one class.
     """
     tables = Warehouse(spark, data_dir)
-    return class_stats(views.integrated_facts(tables), views.flavonoids(tables))
+    measured = views.flavonoid_facts(tables).where(not_null("amount"))
+    return class_stats(nutrient_totals(measured), views.flavonoids(tables))
 
 
 def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,8 @@ def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     Facts of earlier runs and repeated bridge codes count as matched, so on dirty data the two
     shares need not add up to 100.
     """
-    return match_rate_of(Warehouse(spark, data_dir))
+    tables = Warehouse(spark, data_dir)
+    return match_rate_of(tables, nutrient_totals(views.flavonoid_facts(tables)))
 
 
 def top_foods_for_compound(
@@ -106,7 +108,7 @@ def top_foods_for_compound(
 def measured_flavonoid_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the integrated facts that belong to a flavonoid and have an amount."""
     tables = Warehouse(spark, data_dir)
-    facts = views.integrated_facts(tables).join(views.integrated_dictionary(tables), "nutrient_id")
+    facts = views.flavonoid_facts(tables).join(views.integrated_dictionary(tables), "nutrient_id")
     measured = filter_rows(facts, F.isnotnull("amount"), is_flavonoid=1)
     return measured.select(*views.MEASUREMENT, "flavonoid_class")
 

@@ -9,7 +9,7 @@ A table's files are those named `<table>.csv`, unless the reader is given anothe
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from nutriweave.sources.landing import FILE_COLUMNS, Landing
 from nutriweave.specs import TableSpec
 
 UNREADABLE = "unreadable file"
+MISSING_COLUMN = "missing column"
+HEADER_ONLY = "header only"
 
 # One field of a well-formed record, after its comma. The group leaves out enclosing quotes.
 _FIELD_CONTENT = r',"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+'
@@ -35,13 +37,25 @@ def csv_load_positional(landing: Landing, spec: TableSpec, name: str | None = No
     return _screened(records, spec, values)
 
 
-def csv_load_by_header(landing: Landing, spec: TableSpec, name: str | None = None) -> DataFrame:
+def csv_load_by_header(
+    landing: Landing,
+    spec: TableSpec,
+    name: str | None = None,
+    headers: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Read the table's files, binding fields by their exact header names.
 
     Columns may come in any order and extra ones are dropped. If one is missing, all records of
-    that file are refused.
+    that file are refused. `headers` maps other header names to the columns that they stand for in
+    a file that lacks those.
     """
-    indexes = F.transform(F.lit(spec.names), lambda column: F.array_position("_names", column) - 1)
+
+    def index_of(column: Column) -> Column:
+        names = [F.when(column == meant, header) for header, meant in (headers or {}).items()]
+        positions = [F.array_position("_names", header) for header in (column, *names)]
+        return F.coalesce(*[F.when(found > 0, found - 1) for found in positions], F.lit(-1))
+
+    indexes = F.transform(F.lit(spec.names), index_of)
     bound = (
         csv_chunks(landing, name or f"{spec.name}.csv")
         .withColumn("_names", split_fields("header"))
@@ -151,8 +165,8 @@ def _screened(records: DataFrame, spec: TableSpec, values: list[str]) -> DataFra
         *[f"{value} AS {column.quoted}" for value, column in zip(values, spec.columns)],
         f"""CASE WHEN NOT readable THEN '{UNREADABLE}'
                  WHEN header IS NULL THEN 'empty file'
-                 WHEN NOT _bound THEN 'missing column'
-                 WHEN position = 0 THEN 'header only'
+                 WHEN NOT _bound THEN '{MISSING_COLUMN}'
+                 WHEN position = 0 THEN '{HEADER_ONLY}'
                  WHEN size(_fields) <> _width THEN 'wrong field count' END AS reason""",
         "record",
     )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import SOURCE_FILE
 from nutriweave.functions.numbers import divide_whole
+from nutriweave.operators.combine import stack
 from nutriweave.operators.numbering import sequence_ids
 from nutriweave.sources import filesystem
 
@@ -59,10 +61,11 @@ class LandingTable:
 
 
 class LandingFolder:
-    """The files below `paths`, except hidden and zero-length ones, which Spark does not list.
+    """The files below `paths`, except hidden ones.
 
-    `delivered_at` is the modification time. Files are numbered in the order of their paths; where
-    no order is needed, `numbered=False` saves that step and takes a hash of the path as the id.
+    `delivered_at` is the modification time, and null for a file without bytes. Files are numbered
+    in the order of their paths; where no order is needed, `numbered=False` saves that step and
+    takes a hash of the path as the id.
     """
 
     def __init__(
@@ -78,14 +81,20 @@ class LandingFolder:
         self._name = F.col("_metadata.file_name")
         size = F.col("_metadata.file_size")
         self._large = self._name.endswith(".csv") & (size > whole_file_bytes)
-        self._ids = None
-        if numbered:
-            listing = self._binary.select("_metadata.file_path")
-            self._ids = sequence_ids(listing, ["file_path"], "file_id")
+        # Spark lists the files without bytes, but no scan gives a row for them.
+        listed = pa.table({"path": pa.array(self._binary.inputFiles(), pa.string())})
+        listing = spark.createDataFrame(listed).select(_file_path("path"))
+        scanned = self._binary.select(_file_path())
+        self._empty = listing.subtract(scanned) if scanned.count() < len(listed) else None
+        self._ids = sequence_ids(listing, ["file_path"], "file_id") if numbered else None
 
     def whole_files(self, name: str) -> DataFrame:
         files = self._binary.where(_is_named(self._name, name) & ~self._large)
-        return self._identified(files.select(*self._origin(), files.content.alias("file_bytes")))
+        files = self._identified(files.select(*self._origin(), files.content.alias("file_bytes")))
+        if self._empty is None:
+            return files
+        empty = self._identified(self._empty).where(_is_named(F.col("file_name"), name))
+        return stack([files, empty.withColumn("file_bytes", F.lit(b""))])
 
     def line_blocks(self, name: str) -> DataFrame | None:
         wanted = _is_named(self._name, name) & self._large
@@ -110,7 +119,7 @@ class LandingFolder:
     @staticmethod
     def _origin() -> list[Column]:
         modified = F.col("_metadata.file_modification_time")
-        return [F.col("_metadata.file_path"), modified.alias("delivered_at")]
+        return [_file_path(), modified.alias("delivered_at")]
 
     def _identified(self, rows: DataFrame) -> DataFrame:
         if self._ids is None:
@@ -126,5 +135,10 @@ def concat_in_order(text: str, order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "")
 
 
+def _file_path(path: str = "_metadata.file_path") -> Column:
+    """A file's URI in one spelling, whether or not an empty host was written out."""
+    return F.regexp_replace(path, r"\A([^/]*:)///", "$1/").alias("file_path")
+
+
 def _is_named(file_name: Column, name: str) -> Column:
     return file_name.endswith(name[1:]) if name.startswith("*") else file_name == name

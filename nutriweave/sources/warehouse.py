@@ -18,15 +18,19 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nutriweave.catalog import INPUT_TABLES
+from nutriweave.catalog import INPUT_TABLES, NEXT_RELEASE, UNMATCHED
 from nutriweave.errors import MissingTableError
 from nutriweave.operators.cleaning import fill_defaults
 from nutriweave.runtime import scratch_folder
 from nutriweave.sources import filesystem
-from nutriweave.specs import ColumnSpec, TableSpec
+from nutriweave.specs import TableSpec
 
 log = logging.getLogger(__name__)
 
+# The tables that may be given as `<name>.parquet`. Those of another release are not inherited.
+_GIVEN = INPUT_TABLES | {UNMATCHED.name: UNMATCHED}
+_INHERITED = {name for name in _GIVEN if not name.startswith(NEXT_RELEASE)}
+
 FORMAT_OPTIONS = {
     "parquet": {},
     # A header, every field quoted, quotes doubled, null as "" and nothing trimmed.
@@ -105,9 +109,10 @@ class Warehouse:
             raise MissingTableError(f"no table {name} in {self.data_dir}")
         return table
 
-    def has_published(self, name: str) -> bool:
-        """Whether a job has published the table in `out_dir`, as opposed to its being given."""
-        return name in self._published
+    @property
+    def unpublished(self) -> set[str]:
+        """The tables that were written since the last release."""
+        return set(self._drafts)
 
     def fingerprint(self, name: str) -> list[str]:
         """Changes when the table does, also when files are added to a given folder."""
@@ -149,21 +154,25 @@ class Warehouse:
         table = self._find(name)
         if table is None:
             return self.replace(name, fill_defaults(df, spec) if spec else df)
-        defaults = {column.name: column.default for column in spec.columns} if spec else {}
-        columns = tuple(
-            ColumnSpec(column.name, column.dataType, default=defaults.get(column.name))
-            for column in StructType.fromJson(table.schema)
-        )
-        folder, counts = self._write(name, fill_defaults(df, TableSpec(name, columns)))
+        stored_as = (spec or TableSpec(name, ())).shaped_like(StructType.fromJson(table.schema))
+        folder, counts = self._write(name, fill_defaults(df, stored_as))
         self._drafts[name] = dataclasses.replace(table, folders=[*table.folders, folder])
         return counts["rows"]
 
+    def merge_latest(self, name: str, count: int) -> None:
+        """Put the rows of the table's last `count` appends into one folder."""
+        table = self.stored(name)
+        latest = self.spark.read.schema(self[name].schema).parquet(*table.folders[-count:])
+        folder, _ = self._write(name, latest)
+        self._drafts[name] = dataclasses.replace(table, folders=[*table.folders[:-count], folder])
+
     def split(
         self,
         df: DataFrame,
         keep: Column,
         targets: Mapping[str, Sequence[str]],
         append_rest: bool = False,
+        sorted_by: Sequence[str] = (),
     ) -> tuple[int, int]:
         """Replace two tables in one pass, and return the number of rows written to each.
 
@@ -173,6 +182,8 @@ class Warehouse:
         """
         first, second = targets
         routed = df.withColumn("target", F.when(keep, first).otherwise(second))
+        if sorted_by:
+            routed = routed.orderBy("target", *sorted_by)
         kept = F.count_if(F.col("target") == first)
         folder, counts = self._write(first, routed, partition_by="target", kept=kept)
         sizes = counts["kept"], counts["rows"] - counts["kept"]
@@ -202,7 +213,7 @@ class Warehouse:
     def publish(self, **report: object) -> None:
         """Make all writes since the last release visible, together with the job's figures."""
         tables = self._published | self._drafts
-        others = (INPUT_TABLES.keys() | self._given.keys() | self._inherited.keys()) - tables.keys()
+        others = (_INHERITED | self._given.keys() | self._inherited.keys()) - tables.keys()
         inherited = {name: self._find(name) for name in sorted(others)}
         number = self._number + 1
         release = {
@@ -238,8 +249,8 @@ class Warehouse:
         """Own writes come first, then `out_dir`, `data_dir`, and the inputs of earlier jobs."""
         table = self._drafts.get(name) or self._published.get(name) or self._given.get(name)
         path = f"{self.data_dir}/{name}.parquet"
-        if table is None and name in INPUT_TABLES and filesystem.exists(self.spark, path):
-            table = self._given[name] = StoredTable([path], INPUT_TABLES[name].schema.jsonValue())
+        if table is None and name in _GIVEN and filesystem.exists(self.spark, path):
+            table = self._given[name] = StoredTable([path], _GIVEN[name].schema.jsonValue())
         return table or self._inherited.get(name)
 
     def _write(

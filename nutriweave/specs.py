@@ -52,11 +52,15 @@ class ColumnSpec:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns in order and its primary key, if it has one."""
+    """A table's name, its columns in order and its primary key, if it has one.
+
+    A load sorts the table's files by `sorted_by`, so that a lookup by those columns skips most.
+    """
 
     name: str
     columns: tuple[ColumnSpec, ...]
     key: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -70,6 +74,12 @@ class TableSpec:
         """The same table with more columns at the end."""
         return replace(self, columns=(*self.columns, *columns))
 
+    def shaped_like(self, schema: StructType) -> TableSpec:
+        """The same table with the columns and types of `schema`, and its own defaults."""
+        defaults = {column.name: column.default for column in self.columns}
+        columns = (ColumnSpec(f.name, f.dataType, default=defaults.get(f.name)) for f in schema)
+        return replace(self, columns=tuple(columns))
+
     def with_text(self, *names: str) -> TableSpec:
         """The same table with the named columns still unconverted."""
         columns = tuple(

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from nutriweave.catalog import CHANGE
 from nutriweave.functions.conditions import not_null
 from nutriweave.functions.convert import utc_day
-from nutriweave.plans.maintenance.merges import APPLICABLE_CHANGE, FOOD_ATTRIBUTES, deciding_changes
+from nutriweave.operators.ranking import first_per_key
+from nutriweave.plans.maintenance.merges import APPLICABLE_CHANGE, FOOD_ATTRIBUTES
 from nutriweave.sources.warehouse import Warehouse
-from nutriweave.streaming.runner import FILES_PER_BATCH, StreamRunner
+from nutriweave.streaming.runner import FILES_PER_BATCH, StreamRunner, bucket_of, in_buckets_of
 
 FOOD_STATE = "food_state"
-BATCHES_PER_COMPACTION = 16
 
 _REPORT_KEY = ["change_day", "change_type"]
 
@@ -24,34 +24,36 @@ def stream_food_upserts(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
-    batches_per_compaction: int = BATCHES_PER_COMPACTION,
 ) -> DataFrame:
     """Keep the latest state of every changed food, deleted ones included.
 
-    A batch adds its deciding changes to `food_state` at a cost that depends on its own size only,
-    and reading picks each food's newest. Now and then the table is compacted to those. Deletes are
-    kept, so that an older change that arrives late cannot revive a food.
+    `food_state` has one row per food after every batch. It is stored in buckets of ids, and a batch
+    rewrites only those that it touches. A deleted food keeps its row and the time of its change, so
+    that an older change that arrives late cannot revive it.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     runner = StreamRunner(warehouse, files_per_batch, interval)
-    changes = runner.read(CHANGE).where(APPLICABLE_CHANGE).drop("new_fdc_id", "received_at")
-
-    def write(batch: DataFrame) -> dict[str, int]:
-        if len(warehouse.stored(FOOD_STATE).folders) < batches_per_compaction:
-            return {"foods_changed": warehouse.append(FOOD_STATE, deciding_changes(batch))}
-        compacted = deciding_changes(batch.unionByName(warehouse[FOOD_STATE]))
-        return {"foods_in_state": warehouse.rewrite(FOOD_STATE, compacted)}
-
-    warehouse.declare(FOOD_STATE, changes.schema)
-    runner.publish_batches(changes, FOOD_STATE, write)
     deleted = F.col("change_type") == "delete"
-    return deciding_changes(warehouse[FOOD_STATE]).select(
+    changes = runner.read(CHANGE).where(APPLICABLE_CHANGE)
+    states = changes.select(
         "fdc_id",
         *[F.when(~deleted, F.col(name)).alias(name) for name in FOOD_ATTRIBUTES],
         deleted.alias("deleted"),
         F.col("change_id").alias("last_change_id"),
+        "changed_at",
+        bucket_of("fdc_id").alias("bucket"),
     )
 
+    def write(batch: DataFrame) -> dict[str, int]:
+        rivals = batch.unionByName(in_buckets_of(batch, warehouse[FOOD_STATE]))
+        newest_first = [F.desc_nulls_last("changed_at"), F.desc("last_change_id")]
+        newest = first_per_key(rivals, "fdc_id", newest_first).hint("rebalance", "bucket")
+        return {"rows_rewritten": warehouse.replace_sections(FOOD_STATE, newest, "bucket")}
+
+    warehouse.declare(FOOD_STATE, states.schema)
+    runner.publish_batches(states, FOOD_STATE, write)
+    return warehouse[FOOD_STATE].drop("changed_at", "bucket")
+
 
 def stream_daily_changes(
     spark: SparkSession,

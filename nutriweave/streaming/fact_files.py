@@ -7,17 +7,16 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nutriweave.catalog import FACT, SOURCE_FILE
 from nutriweave.plans.integration.views import MEASUREMENT
 from nutriweave.plans.loading.csv_tables import read_records
 from nutriweave.plans.loading.store import refusals_of, refused, valid
-from nutriweave.runtime import collect_bounded, concurrently, materialize_and_measure
+from nutriweave.runtime import collect_bounded, concurrently, materialize
 from nutriweave.sources.landing import Landing, LandingFolder, LandingTable, holds_file_table
 from nutriweave.sources.warehouse import Warehouse
-from nutriweave.streaming.runner import FILES_PER_BATCH, StreamRunner
+from nutriweave.streaming.runner import FILES_PER_BATCH, StreamRunner, bucket_of, in_buckets_of
 
 FACT_VERSIONS = "fact_versions"
 VERSION = ["id", *MEASUREMENT]
@@ -34,30 +33,31 @@ def stream_fact_files(
 ) -> DataFrame:
     """Keep each version of a fact once, however much later its file is sent again.
 
-    The stored table is the memory of what was seen, so the stream holds no state. A batch is
-    checked only against the stored versions in its own range of ids.
+    The stored table is the memory of what was seen, so the stream holds no state. A batch reads
+    only the buckets of ids that it touches, and compares only the versions of its own ids.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     runner = StreamRunner(warehouse, files_per_batch, interval)
     arrivals, as_landing = _arrivals(runner)
 
     def write(batch: DataFrame) -> dict[str, int]:
-        records, ids = materialize_and_measure(
-            read_records(as_landing(batch), FACT), low=F.min("id"), high=F.max("id")
-        )
-        seen = warehouse[FACT_VERSIONS].where(F.col("id").between(ids["low"], ids["high"]))
-        unseen = valid(records).select(VERSION).distinct().subtract(seen)
+        records = materialize(read_records(as_landing(batch), FACT))
+        arrived = valid(records).select(*VERSION, bucket_of("id").alias("bucket"))
+        nearby = in_buckets_of(arrived, warehouse[FACT_VERSIONS])
+        seen = nearby.join(arrived.select("id"), "id", "left_semi")
+        unseen = arrived.distinct().subtract(seen).orderBy("bucket", "id")
         added, refusals = concurrently(
             [
-                partial(warehouse.append, FACT_VERSIONS, unseen),
-                partial(warehouse.append, refusals_of(FACT_VERSIONS), refused(records)),
+                partial(runner.append, FACT_VERSIONS, unseen),
+                partial(runner.append, refusals_of(FACT_VERSIONS), refused(records)),
             ]
         )
         return {"rows_added": added, "rows_refused": refusals}
 
-    warehouse.declare(FACT_VERSIONS, StructType([FACT.schema[name] for name in VERSION]))
+    schema = StructType([FACT.schema[name] for name in VERSION]).add("bucket", "integer")
+    warehouse.declare(FACT_VERSIONS, schema)
     runner.publish_batches(arrivals, FACT_VERSIONS, write)
-    return warehouse[FACT_VERSIONS]
+    return warehouse[FACT_VERSIONS].select(VERSION)
 
 
 def _arrivals(runner: StreamRunner) -> tuple[DataFrame, Callable[[DataFrame], Landing]]:

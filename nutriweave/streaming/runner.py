@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from nutriweave.errors import IntegrityError
+from nutriweave.functions.numbers import divide_whole
 from nutriweave.operators.combine import stack
 from nutriweave.sources.warehouse import Warehouse
 from nutriweave.specs import TableSpec
 
 FILES_PER_BATCH = 1_000
+FOLDERS_PER_MERGE = 16
+BUCKETS = 4_096
+KEYS_PER_RUN = 100_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -30,13 +37,18 @@ class StreamRunner:
     warehouse: Warehouse
     files_per_batch: int = FILES_PER_BATCH
     interval: str | None = None
+    _followed: list[str] = field(default_factory=list, init=False)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The rows of `<table>.parquet` in the data folder, file by file as they arrive."""
+        """The rows of a given or published table, file by file as they arrive in its folders.
+
+        Folders that later jobs append are picked up when the stream is started again.
+        """
+        folders = self.warehouse.stored(spec.name).folders
+        self._followed.extend(folders)
         reader = self.warehouse.spark.readStream.schema(spec.schema)
-        # A file source wants a folder or a pattern. As a pattern, the name also fits a single file.
-        pattern = f"{self.warehouse.data_dir}/{{{spec.name}.parquet}}"
-        return reader.options(**self.source_options).parquet(pattern)
+        nowhere = f"{self.warehouse.out_dir}/_streams/_empty"
+        return reader.options(**self.source_options).parquet(_any_of(folders or [nowhere]))
 
     @property
     def source_options(self) -> dict[str, object]:
@@ -52,6 +64,8 @@ class StreamRunner:
         commit, the batch comes again, and is then only run through to restore the stream's state.
         """
         warehouse = self.warehouse
+        if not set(warehouse.marks(table).get("followed", [])) <= set(self._followed):
+            raise IntegrityError(f"the input of {table} was replaced; use a new out_dir")
 
         def once(batch: DataFrame, number: int) -> None:
             published = warehouse.marks(table).get("batch", -1)
@@ -61,13 +75,27 @@ class StreamRunner:
                 batch.write.format("noop").mode("append").save()
             else:
                 figures = write(batch)
-                warehouse.mark(table, batch=number)
+                warehouse.mark(table, batch=number, followed=self._followed)
                 warehouse.publish(batch=number, **figures)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(once).trigger(**trigger)
         writer.start(checkpointLocation=f"{warehouse.out_dir}/_streams/{table}").awaitTermination()
 
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Add a batch's rows to a table, and return their number.
+
+        Folders are merged as the digits of a counter carry, so the table's folders and the times
+        that a row is rewritten both grow only with the logarithm of the number of batches.
+        """
+        added = self.warehouse.append(table, rows)
+        appends = self.warehouse.marks(table).get("appends", 0) + 1
+        self.warehouse.mark(table, appends=appends)
+        while appends % FOLDERS_PER_MERGE == 0:
+            self.warehouse.merge_latest(table, FOLDERS_PER_MERGE)
+            appends //= FOLDERS_PER_MERGE
+        return added
+
     def keep_totals(
         self, stream: DataFrame, table: str, as_counts: Transform, add_up: Transform
     ) -> DataFrame:
@@ -80,3 +108,21 @@ class StreamRunner:
         self.warehouse.declare(table, add_up(as_counts(stream)).schema)
         self.publish_batches(stream, table, write)
         return self.warehouse[table]
+
+
+def bucket_of(key: str) -> Column:
+    """Runs of consecutive keys share a bucket, so a batch of recent keys touches only a few."""
+    return F.pmod(divide_whole(F.col(key), KEYS_PER_RUN), F.lit(BUCKETS)).cast("int")
+
+
+def in_buckets_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows of each `bucket` that the batch has. The scan skips the others."""
+    touched = [row.bucket for row in batch.select("bucket").distinct().collect()]
+    return stored.where(F.col("bucket").isin(touched))
+
+
+def _any_of(paths: list[str]) -> str:
+    """A pattern for the paths. A file source takes one folder or pattern, and no single file."""
+    escaped = [re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path) for path in paths]
+    parent = os.path.commonprefix(escaped).rpartition("/")[0]
+    return f"{parent}/{{{','.join(path[len(parent) + 1 :] for path in escaped)}}}"

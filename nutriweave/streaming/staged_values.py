@@ -39,7 +39,7 @@ def stream_integrate_values(
 
     def write(batch: DataFrame) -> dict[str, int]:
         outputs = routed(batch)
-        counts = concurrently(partial(warehouse.append, *output) for output in outputs.items())
+        counts = concurrently(partial(runner.append, *output) for output in outputs.items())
         return dict(zip(outputs, counts))
 
     for table, rows in routed(values).items():

@@ -73,7 +73,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     bridged = [*some([food for food in FOODS if food != 2707451], 24), 2707451]
     changes = [change(change_id) for change_id in range(70)]
     measured = [*NUTRIENTS, *NUTRIENTS, 710, 7700, 4]
-    return {
+    tables = {
         "food": [
             (fdc_id, pick(TYPES), pick(NAMES), maybe(["12", " -4 ", "2.5", "Teas", ""]), pick(DAYS))
             for fdc_id in some(FOODS, 36)
@@ -105,3 +105,15 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "food_changes": changes + some(changes, 10),
         "source_files": awkward_deliveries(rng),
     }
+    facts, values = some(tables["food_nutrient"], 550), some(tables["flavval"], 300)
+    kinds = ["delete", "DELETE", "delete ", "upsert", None]
+    return tables | {
+        "nutrient_changes": [(n, maybe(measured), pick(kinds)) for n in range(20)],
+        "next_food_nutrient": [
+            *facts[:450],
+            *[(*old[:3], number(), *old[4:], None, None, maybe(["", " "])) for old in facts[450:]],
+            *[(7 * n + 1, pick(bridged), maybe(COMPOUNDS), number()) for n in range(300)],
+        ],
+        "next_flavval": [*values[:280], *values[:9], *[(*v[:4], number()) for v in values[280:]]],
+        "next_unmatched_flavonoid": [(n, *value) for n, value in enumerate(some(values, 200))],
+    }

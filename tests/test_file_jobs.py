@@ -150,6 +150,48 @@ def build_database_from_files(data_dir):
     return [(name, len(rows), published) for name, rows in tables.items()]
 
 
+@expected_of_job
+def update_database_from_files(data_dir):
+    loaded = {spec: stored(data_dir, spec) for spec in CORE_TABLES}
+    latest = {spec: plain.last_delivered(plain.csv_records(data_dir, spec)) for spec in CORE_TABLES}
+    known = {spec: loaded[spec].keys() | latest[spec].keys() for spec in CORE_TABLES}
+    for spec in CORE_TABLES:
+        yield from ((spec.name, key, "kept", None) for key in known[spec] - latest[spec].keys())
+        for key, record in latest[spec].items():
+            row = dict(zip(spec.names, record.values))
+            parents = {"fdc_id": FOOD, "nutrient_id": NUTRIENT}
+            orphan = any(row[name] not in known[parents[name]] for name in parents.keys() & row)
+            action = "held_back" if orphan else "replaced" if key in loaded[spec] else "inserted"
+            yield spec.name, key, action, record.file["file_id"]
+
+
+@expected_of_job
+def load_files_strict(data_dir):
+    names, faults, loaded = {}, {}, Counter()
+    for spec in (*CORE_TABLES, None):
+        for file in plain.delivered(data_dir, f"/{spec.name}.csv" if spec else ".xlsx"):
+            names[file["file_id"]] = file["file_name"]
+            if spec:
+                parts = (plain.csv_rows(file["file_bytes"]) or [[]])[0]
+                needed = [] if spec in (FOOD, FACT) else spec.names
+            else:
+                parts, needed = plain.workbook(file["file_bytes"]), SHEETS
+            if not parts or not set(needed) <= set(parts):
+                faults[file["file_id"]] = "bad_file", None, None
+    tables = [(None, spec, plain.csv_records(data_dir, spec)) for spec in CORE_TABLES]
+    tables += [(name, spec, plain.sheet_records(data_dir, name)) for name, spec in SHEETS.items()]
+    for sheet, _, records in tables:
+        for record in records:
+            if not record.values:
+                faults.setdefault(record.file["file_id"], ("bad_record", sheet, record.position))
+    for _, spec, records in tables:
+        sound = [record for record in records if record.file["file_id"] not in faults]
+        kept = plain.first_valid(sound).values() if spec.key else sound
+        loaded.update(record.file["file_id"] for record in kept)
+    for file_id, name in names.items():
+        yield file_id, name, *faults.get(file_id, ("loaded", None, None)), loaded[file_id]
+
+
 @pytest.mark.parametrize("job", EXPECTED_ROWS)
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_job_returns_what_plain_python_does(result, job, data, data_dirs):

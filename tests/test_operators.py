@@ -127,7 +127,8 @@ def test_a_repeated_primary_key_is_a_violation(spark):
 
 
 def test_an_audit_notices_new_rows_without_the_flag(spark):
-    audit = profiling.insert_audit(spark.range(3), spark.range(6), "id", F.col("id") > 3)
+    key = F.col("id")
+    audit = profiling.insert_audit(spark.range(3), spark.range(6), "id", key > 3, is_new=key > 2)
     assert_rows(audit, [(3, 0, 6, 2, 3, 3, 5, False)])
 
 

@@ -2,12 +2,20 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from nutriweave import Warehouse
 from nutriweave.catalog import CORE_TABLES, SHEETS
+from nutriweave.operators.constraints import duplicate_keys
+from nutriweave.plans.integration import previews, views
 from nutriweave.plans.labels.conversion import clean_branded_food
-from nutriweave.plans.loading.csv_tables import read_records
-from nutriweave.plans.reports.flavonoids import flavonoid_class_stats, top_foods_for_compound
+from nutriweave.plans.loading.csv_tables import load_food_nutrient_csv, read_records
+from nutriweave.plans.reports.flavonoids import (
+    flavonoid_class_stats,
+    match_rate,
+    top_foods_for_compound,
+)
 from nutriweave.plans.reports.foods import food_profile_lookup
 from nutriweave.sources.landing import open_landing
 from nutriweave.sources.workbooks import xlsx_ingest
@@ -24,6 +32,8 @@ def fact_scans(df) -> list[str]:
     "report, pushed, columns",
     [
         (flavonoid_class_stats, "IsNotNull(amount)", ["nutrient_id", "amount"]),
+        (flavonoid_class_stats, "In(nutrient_id, [", ["nutrient_id", "amount"]),
+        (match_rate, "In(nutrient_id, [", ["nutrient_id"]),
         (top_foods_for_compound, "EqualTo(nutrient_id,710)", ["fdc_id", "nutrient_id", "amount"]),
         (food_profile_lookup, "EqualTo(fdc_id,2707451)", ["fdc_id", "nutrient_id", "amount"]),
     ],
@@ -49,3 +59,53 @@ def test_conversions_generate_methods_that_the_jvm_compiles(spark, data_dirs, ca
             conversion.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert len(sizes) > len(conversions) and max(map(int, sizes)) < 8000
+
+
+def test_loaded_facts_are_sorted_by_food_and_nutrient(spark, data_dirs, out_dir):
+    files = sorted(load_food_nutrient_csv(spark, data_dirs["sample"], out_dir).inputFiles())
+    rows = [row for path in files for row in pq.read_table(path).to_pylist()]
+    keys = [(row["fdc_id"], row["nutrient_id"]) for row in rows]
+    assert keys and keys == sorted(keys)
+
+
+def steps_from_fact_scans_to_exchanges(df) -> list[str]:
+    """For each scan of the facts, the operators between it and the first exchange above it."""
+    with configured(df.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+        lines = plan_of(df).splitlines()
+    ancestors, found = {}, []
+    for line in lines:
+        depth = re.search(r"\w", line).start()
+        ancestors = {level: step for level, step in ancestors.items() if level < depth}
+        if "FileScan" in line and "/food_nutrient.parquet" in line:
+            found.append("\n".join(ancestors.values()).rpartition("Exchange")[2])
+        ancestors[depth] = line
+    return found
+
+
+@pytest.mark.parametrize(
+    "preview, reduction",
+    [(previews.pending_conflict_count, "LeftSemi"), (previews.fact_table_growth, "partial_count")],
+)
+def test_facts_are_reduced_before_any_exchange(spark, data_dirs, preview, reduction):
+    paths = steps_from_fact_scans_to_exchanges(preview(spark, data_dirs["sample"]))
+    assert 1 <= len(paths) <= 2 and all(reduction in steps for steps in paths)
+
+
+def test_a_hot_food_is_split_without_special_settings(spark, data_dirs):
+    warehouse = Warehouse(spark, data_dirs["sample"])
+    facts = spark.range(60_000, numPartitions=6).selectExpr(
+        "if(id % 2 = 0, 1, id % 999) AS fdc_id", "1001L AS nutrient_id", "hash(id) AS amount"
+    )
+    warehouse.replace("food_nutrient", facts.repartition(6))
+    warehouse.replace("survey_fndds_food", spark.range(999).toDF("fdc_id"))
+    scaled_down = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with configured(spark, scaled_down):
+        repeats = duplicate_keys(facts, views.FACT_KEY, "amount")
+        for report in (views.survey_food_amounts(warehouse), repeats):
+            report.collect()
+            assert "skew=true" in plan_of(report)

@@ -10,8 +10,8 @@ from nutriweave.catalog import NUTRIENT
 from nutriweave.errors import IntegrityError
 from nutriweave.plans.integration import checks, dictionary, facts, quarantine
 from nutriweave.plans.integration.build import build_database_from_files
-from nutriweave.plans.loading import csv_tables, exports
-from nutriweave.plans.maintenance import cascades, housekeeping, merges
+from nutriweave.plans.loading import csv_tables, exports, strict
+from nutriweave.plans.maintenance import cascades, housekeeping, merges, update
 from nutriweave.plans.quality.integrity import verify_core_load
 from nutriweave.plans.recovery import successors
 from nutriweave.plans.reports.flavonoids import flavonoid_class_stats, match_rate
@@ -47,6 +47,7 @@ def data_dir(tmp_path_factory) -> str:
         **TABLES,
         source_files=file_rows(as_files(delivery)),
         food_changes=feed,
+        nutrient_changes=[(1, 1003, "delete"), (2, 1092, "DELETE"), (3, 5, "delete")],
         code_successors=[(OLD_WAFFLE, WAFFLE, 9001)],
     )
 
@@ -61,6 +62,18 @@ OUTCOMES = {
         {"food": {"rows_written": 6, "rows_in_table": 6, "rows_refused": 2}},
         {"food": 6, "refused_food": 2},
     ),
+    strict.load_files_strict: (
+        {"files_refused": 2},
+        {"refused_files": 2, "food": 0, "food_nutrient": 0, "nutrient": 2, "flavval": 12},
+    ),
+    update.update_database_from_files: (
+        {},
+        {"food": 6, "food_nutrient": 4, "refused_food": 1, "refused_food_nutrient": 1},
+    ),
+    cascades.cascade_delete_nutrients: (
+        {"rows_deleted": {"nutrient": 1, "food_nutrient": 2}},
+        {"nutrient": 1, "food_nutrient": 1},
+    ),
     dictionary.extend_nutrient_dictionary: (
         {"rows_before": 2, "flagged_before": 0, "rows_after": 6, "flagged_after": 4},
         {"nutrient": 6, "compounds_per_class": 2, "dictionary_conflicts": 0},
@@ -104,7 +117,7 @@ def two_runs(spark, data_dir, tmp_path_factory) -> dict:
 
     def run(job):
         out_dir = str(root / job.__name__)
-        rows = sorted(tuples(job(spark, data_dir, out_dir).drop("added")), key=repr)
+        rows = sorted(tuples(job(spark, data_dir, out_dir).drop("added", "action")), key=repr)
         warehouse = published(spark, out_dir)
         return rows, warehouse.report, {name: warehouse[name].count() for name in OUTCOMES[job][1]}
 
@@ -137,11 +150,11 @@ def test_a_job_that_stops_before_publishing_leaves_the_old_table(
     assert_rows(flavonoid_class_stats(spark, out_dir), CLASS_STATS)
 
 
-def test_a_load_without_its_files_leaves_the_published_table(spark, data_dir, tmp_path, out_dir):
+def test_a_load_that_requires_rows_leaves_the_published_table(spark, data_dir, tmp_path, out_dir):
     csv_tables.load_food_csv(spark, data_dir, out_dir)
     wrong_folder = write_landing(tmp_path / "other", [("notes.txt", b"nothing to load")])
     with pytest.raises(IntegrityError, match="nothing to replace food"):
-        csv_tables.load_food_csv(spark, wrong_folder, out_dir)
+        csv_tables.load_food_csv(spark, wrong_folder, out_dir, require_rows=True)
     assert published(spark, out_dir)["food"].count() == 6
 
 

@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from nutriweave import Warehouse
 from nutriweave.catalog import FACT
+from nutriweave.errors import IntegrityError, MissingTableError
 from nutriweave.sql_equivalents import equivalent_sql
+from nutriweave.streaming import runner
 from nutriweave.streaming.change_feed import stream_daily_changes, stream_food_upserts
 from nutriweave.streaming.fact_files import stream_fact_files
 from nutriweave.streaming.staged_values import stream_integrate_values, stream_match_rate
@@ -32,17 +34,18 @@ def stop_after_next_release(patch):
 
 
 @pytest.mark.parametrize(
-    "job, table, options",
+    "job, table",
     [
-        (stream_integrate_values, "flavval", {}),
-        (stream_match_rate, "flavval", {}),
-        (stream_food_upserts, "food_changes", {"batches_per_compaction": 2}),
-        (stream_daily_changes, "food_changes", {}),
+        (stream_integrate_values, "flavval"),
+        (stream_match_rate, "flavval"),
+        (stream_food_upserts, "food_changes"),
+        (stream_daily_changes, "food_changes"),
     ],
 )
 def test_a_stream_resumes_without_losing_or_doubling_rows(
-    spark, data_dirs, tmp_path, out_dir, monkeypatch, job, table, options
+    spark, data_dirs, tmp_path, out_dir, monkeypatch, job, table
 ):
+    monkeypatch.setattr(runner, "FOLDERS_PER_MERGE", 2)
     rows = read_table(data_dirs["awkward"], table)
     Random(4).shuffle(rows)
     arrivals = tmp_path / f"{table}.parquet"
@@ -53,7 +56,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(
     def run_after_delivering(*parts):
         for part in parts:
             pq.write_table(as_table(table, rows[part::4]), arrivals / f"{part}.parquet")
-        return job(spark, str(tmp_path), out_dir, files_per_batch=1, **options)
+        return job(spark, str(tmp_path), out_dir, files_per_batch=1)
 
     with configured(spark, {"spark.sql.shuffle.partitions": 2}):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -93,3 +96,39 @@ def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, data_dirs, ou
         query.stop()
     expected = run_sql(data_dir, equivalent_sql(stream_food_upserts))
     assert_same_table(running.result().toArrow(), expected)
+
+
+def test_a_stream_follows_a_published_table_until_that_is_replaced(
+    spark, data_dirs, tmp_path, out_dir
+):
+    warehouse = Warehouse(spark, data_dirs["awkward"], str(tmp_path / "built, once"))
+    values, built = warehouse["flavval"], warehouse.out_dir
+    warehouse.publish_table("flavval", values.where("food_code <=> 7"))
+    stream_match_rate(spark, built, out_dir)
+    warehouse.publish(rows_added=warehouse.append("flavval", values.where("NOT food_code <=> 7")))
+    expected = run_sql(data_dirs["awkward"], equivalent_sql(stream_match_rate))
+    assert_same_table(stream_match_rate(spark, built, out_dir).toArrow(), expected)
+    warehouse.publish_table("flavval", values)
+    with pytest.raises(IntegrityError, match="was replaced"):
+        stream_match_rate(spark, built, out_dir)
+
+
+def test_a_stream_without_its_table_fails(spark, tmp_path):
+    with pytest.raises(MissingTableError):
+        stream_food_upserts(spark, str(tmp_path))
+
+
+def test_the_stored_state_has_one_row_per_food_and_shares_idle_buckets(spark, tmp_path, out_dir):
+    def state_after(name, changes):
+        pq.write_table(as_table("food_changes", changes), feed / f"{name}.parquet")
+        stream_food_upserts(spark, str(tmp_path), out_dir)
+        warehouse = Warehouse(spark, out_dir)
+        state = warehouse["food_state"].select("fdc_id", "deleted", "last_change_id")
+        return state, set(warehouse.stored("food_state").folders)
+
+    feed = tmp_path / "food_changes.parquet"
+    feed.mkdir()
+    _, before = state_after("a", [(2, 1, "upsert"), (5, 2, "delete"), (3, 900_000, "upsert")])
+    state, after = state_after("b", [(6, 1, "delete"), (4, 2, "upsert")])
+    assert_rows(state, [(1, True, 6), (2, True, 5), (900_000, False, 3)])
+    assert len(before) == len(after) == 2 and len(before & after) == 1
