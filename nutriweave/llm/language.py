@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -113,13 +114,15 @@ class LanguageModel:
 def fit_languages(
     labelled: DataFrame,
     texts_per_language: int = 1000,
+    max_texts: int = 20_000,
     families: Sequence[Sequence[str]] = FAMILIES,
 ) -> LanguageModel:
     """Learn the languages of `lang` from at most `texts_per_language` different texts of each.
 
-    A sampled text is used whole, and again as a few short excerpts, so that short texts get clear
-    margins too. Each machine is trained in a task of its own. Rows without a language or without
-    a letter are ignored; if none is left, the model knows no language.
+    Many languages share `max_texts` evenly, which bounds the task that trains each machine. A
+    sampled text is used whole, and again as a few short excerpts, so that short texts get clear
+    margins too. Rows without a language or without a letter are ignored; if none is left, the model
+    knows no language.
     """
     usable = labelled.select("lang", "text").where(
         (F.col("lang") != UNDETERMINED) & _has_letter(F.col("text"))
@@ -138,7 +141,7 @@ def fit_languages(
         for language in languages
     ]
     trained = (
-        _examples(usable, texts, texts_per_language)
+        _examples(usable, texts, min(texts_per_language, ceil(max_texts / len(texts))))
         .join(F.broadcast(usable.sparkSession.createDataFrame(pa.Table.from_pylist(sides))), "lang")
         .groupBy("machine")
         .applyInArrow(_train_machine, "machine long, weights binary")
