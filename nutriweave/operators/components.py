@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriweave.operators.combine import lookup, stack
-from nutriweave.runtime import materialize, portable
+from nutriweave.runtime import discard, materialize, portable
 
 LINKS_IN_MEMORY = 2_000_000
 
@@ -34,8 +34,12 @@ def connected_components(
         # Sorted input makes a retried task give the very same output.
         return df.sortWithinPartitions("node", "parent").mapInArrow(merge, df.schema)
 
+    earlier = None
     while True:
         links = materialize(merged(merged(links).repartition("node")))
+        if earlier is not None:
+            discard(earlier)
+        earlier = links
         smallest = links.groupBy("node").agg(F.min("parent"))
         if _all_point_to_roots(links):
             labelled = lookup(nodes, smallest.toDF(key, "component"), key)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from nutriweave.operators.combine import lookup, stack
 from nutriweave.operators.ranking import top_per_group
-from nutriweave.runtime import materialize, materialize_and_measure, portable
+from nutriweave.runtime import discard, materialize, materialize_and_measure, portable
 
 ALLOWANCE = 0.02
 CELL_SIZE = 2_048
@@ -82,7 +82,8 @@ def _divide(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFram
         pivots = drawn.where(F.col("place") <= F.ceil(3 * F.col("count") / cell_size))
         # A pivot's id is that of the new cell around it.
         levels.append(materialize(pivots.select(draw.alias("id"), "vector", "cell")))
-        homes = materialize(_descend(homes, levels[-1], _nearest))
+        earlier, homes = homes, materialize(_descend(homes, levels[-1], _nearest))
+        discard(earlier)
 
 
 def _descend(visitors: DataFrame, pivots: DataFrame, choose: Choice) -> DataFrame:

@@ -56,11 +56,9 @@ def _amounts_to_reach(facts: DataFrame, foods: DataFrame, k: int) -> DataFrame:
 def amount_summary_by_nutrient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the facts per nutrient: foods, missing amounts, range, mean and exact median."""
     facts = Warehouse(spark, data_dir)[FACT.name]
-    per_nutrient = facts.groupBy("nutrient_id")
-    measures = measure_aggregates("amount", "amount", AMOUNT)
+    counts = F.count("*").alias("row_cnt"), F.count_distinct("fdc_id").alias("foods")
     parts = [
-        per_nutrient.agg(F.count("*").alias("row_cnt"), *measures),
-        per_nutrient.agg(F.count_distinct("fdc_id").alias("foods")),
+        facts.groupBy("nutrient_id").agg(*counts, *measure_aggregates("amount", "amount", AMOUNT)),
         exact_median(facts, "nutrient_id", "amount"),
     ]
     figures = ["row_cnt", "foods", "null_amounts", "min_amount", "max_amount", "avg_amount"]

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -17,6 +18,7 @@ from nutriweave.sources import filesystem
 T = TypeVar("T")
 
 _SCRATCH_NAME = f"nutriweave-{uuid.uuid4().hex}"
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, name: str | None = None) -> str:
@@ -49,7 +51,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(df.sparkSession)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _FOLDERS[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table that `materialize` returned, once nothing reads it any more."""
+    filesystem.remove(table.sparkSession, _FOLDERS.pop(table))
 
 
 def materialize_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:

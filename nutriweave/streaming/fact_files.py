@@ -13,7 +13,7 @@ from nutriweave.catalog import FACT, SOURCE_FILE
 from nutriweave.plans.integration.views import MEASUREMENT
 from nutriweave.plans.loading.csv_tables import read_records
 from nutriweave.plans.loading.store import refusals_of, refused, valid
-from nutriweave.runtime import collect_bounded, concurrently, materialize
+from nutriweave.runtime import collect_bounded, concurrently, discard, materialize
 from nutriweave.sources.landing import Landing, LandingFolder, LandingTable, holds_file_table
 from nutriweave.sources.warehouse import Warehouse
 from nutriweave.streaming.runner import FILES_PER_BATCH, StreamRunner, bucket_of, in_buckets_of
@@ -52,6 +52,7 @@ def stream_fact_files(
                 partial(runner.append, refusals_of(FACT_VERSIONS), refused(records)),
             ]
         )
+        discard(records)
         return {"rows_added": added, "rows_refused": refusals}
 
     schema = StructType([FACT.schema[name] for name in VERSION]).add("bucket", "integer")

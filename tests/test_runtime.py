@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from nutriweave.runtime import clear_scratch, concurrently, materialize
+from nutriweave.runtime import clear_scratch, concurrently, discard, materialize
 
 
 def local_path(uri: str) -> Path:
@@ -21,6 +21,16 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_only_they_are_cleared(s
     assert someone_elses.count() == 3
 
 
+def test_only_a_scratch_table_can_be_discarded(spark):
+    gone, kept = materialize(spark.range(1)), materialize(spark.range(2))
+    files = [local_path(uri) for uri in gone.inputFiles()]
+    discard(gone)
+    assert not any(path.exists() for path in files)
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(*kept.inputFiles()))
+    assert kept.count() == 2
+
+
 def test_concurrent_jobs_keep_their_order_and_their_errors(spark):
     assert concurrently(spark.range(n).count for n in (3, 1, 2)) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
