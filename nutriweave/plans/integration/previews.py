@@ -14,7 +14,7 @@ from nutriweave.operators.numbering import largest_id, offset_ids, sequence_ids
 from nutriweave.operators.profiling import insert_audit, measure_summary
 from nutriweave.operators.reconcile import conservation_check, key_conflicts, match_coverage
 from nutriweave.plans.integration import views
-from nutriweave.plans.integration.batch import facts_without_batch
+from nutriweave.plans.integration.batch import facts_of_batch, facts_without_batch
 from nutriweave.sources.warehouse import Warehouse
 
 
@@ -89,7 +89,11 @@ def pending_amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the pending facts and the unmatched values add up to the staged values."""
+    """Check that the batch's facts and the unmatched values add up to the staged values.
+
+    A side that has been stored is counted as it is stored.
+    """
     tables = Warehouse(spark, data_dir)
-    matched, unmatched = views.pending_facts(tables), views.unmatched_values(tables)
-    return conservation_check(tables[STAGED.name], matched, unmatched)
+    batch = views.stored_batch(tables)
+    matched = facts_of_batch(tables, batch) if batch else views.pending_facts(tables)
+    return conservation_check(tables[STAGED.name], matched, views.quarantine(tables))

@@ -35,7 +35,8 @@ def update_database_from_files(
     Returns every loaded or validly delivered key with its `action`: `kept` without a record,
     `held_back` if the record would be an orphan, else `replaced` or `inserted`. Held-back records
     join the refused ones in `refused_<table>`. Nothing is published unless each stored table has
-    grown by exactly its inserts, and a second run leaves the same tables.
+    grown by exactly its inserts, and a second run leaves the same tables. A table without any
+    record to apply keeps its files. Follow a change of the bridge with `rerun_integration`.
 
     `headers` maps header names to the columns that they stand for where those are absent.
     """
@@ -67,13 +68,10 @@ def _update(warehouse: Warehouse, records: DataFrame, spec: TableSpec) -> tuple[
     )
     rows = fill_defaults(valid(delivered), stored_spec(spec).shaped_like(before.schema))
     refusals = stack([refused(records), refused(delivered)])
-    figures["rows_before"], figures["rows_refused"], _ = concurrently(
-        [
-            before.count,
-            partial(warehouse.replace, refusals_of(spec.name), refusals),
-            partial(warehouse.rewrite, spec.name, upsert(before, rows, spec.key)),
-        ]
-    )
+    steps = [before.count, partial(warehouse.replace, refusals_of(spec.name), refusals)]
+    if figures["rows_inserted"] or figures["rows_replaced"]:
+        steps.append(partial(warehouse.rewrite, spec.name, upsert(before, rows, spec.key)))
+    figures["rows_before"], figures["rows_refused"], *_ = concurrently(steps)
     figures["rows_after"] = warehouse[spec.name].count()
     expected = figures["rows_before"] + figures["rows_inserted"]
     require_equal(f"rows in {spec.name}", figures["rows_after"], expected)

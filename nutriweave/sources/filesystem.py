@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -32,6 +32,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """Like `df.inputFiles()`, but fetched in one call instead of one for each file."""
+    return _java(df.sparkSession, "java.lang.String").join("\n", df._jdf.inputFiles()).split()
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """The path with its number of files and bytes, and for a single file also its age."""
     fs, location = _open(spark, path)

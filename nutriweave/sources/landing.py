@@ -82,7 +82,7 @@ class LandingFolder:
         size = F.col("_metadata.file_size")
         self._large = self._name.endswith(".csv") & (size > whole_file_bytes)
         # Spark lists the files without bytes, but no scan gives a row for them.
-        listed = pa.table({"path": pa.array(self._binary.inputFiles(), pa.string())})
+        listed = pa.table({"path": pa.array(filesystem.input_files(self._binary), pa.string())})
         listing = spark.createDataFrame(listed).select(_file_path("path"))
         scanned = self._binary.select(_file_path())
         self._empty = listing.subtract(scanned) if scanned.count() < len(listed) else None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nutriweave import Warehouse
 from nutriweave.catalog import BRIDGE, FOOD, PUBLISHER_HEADERS
 from nutriweave.errors import IntegrityError
-from nutriweave.plans.integration import checks, facts, quarantine
+from nutriweave.plans.integration import checks, facts, previews, quarantine
 from nutriweave.plans.integration.build import build_database_from_files
 from nutriweave.plans.loading import csv_tables, inspection, staging
 from nutriweave.plans.loading.strict import load_files_strict
@@ -87,6 +87,7 @@ def test_the_checks_expose_a_damaged_fact_table(spark, data_dir, tmp_path, out_d
     assert Warehouse(spark, data_dir, out_dir).report["rows_missing"] == 2
     balance = quarantine.quarantine_postcheck(spark, data_dir, out_dir).first()
     assert balance[:5] == (12, 7, 4, -1, False)
+    assert_rows(previews.staged_row_balance(spark, out_dir), [balance[:5]])
     assert_rows(audit_stored_release(spark, out_dir), [("fact", 1, 710, 6, 1, 0, "missing")])
 
 
