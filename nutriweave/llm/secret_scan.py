@@ -51,7 +51,7 @@ ALLOW_LIST = (
     r"(?i:abcdefghij|0123456789|example|placeholder)",
 )
 
-_NO_SPANS = "CAST(array() AS array<struct<start: int, kind: int, end: int>>)"
+_NO_SPANS = "CAST(array() AS array<struct<start: int, kind: int, end: int, secret_start: int>>)"
 
 
 def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
@@ -59,9 +59,9 @@ def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
 
     Positions count code points from 0 and the end is exclusive. The spans are ordered by start,
     then as `KINDS` lists them, and spans of different kinds may overlap. The span of an assignment
-    is its value. A span of the kind `entropy` is a key-like string in which some window looks
-    random for its character class, unless a pattern of `allow_list` is found in the string. The
-    allow-list never hides one of the `KNOWN_FORMS`.
+    begins with the name, and `secret_start` says where its value does. A span of the kind `entropy`
+    is a key-like string in which some window looks random for its character class, unless a pattern
+    of `allow_list` is found in the string. The allow-list never hides one of the `KNOWN_FORMS`.
 
     Each row is scanned on its own and in full, however long, so repeated rows and nulls in other
     columns do not matter. A null or empty text has no spans, and an empty table stays empty.
@@ -73,17 +73,19 @@ def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
 def redact_secrets(
     docs: DataFrame, marker: str = "[REDACTED]", allow_list: Sequence[str] = ALLOW_LIST
 ) -> DataFrame:
-    """Replace every span that `scan_secrets` finds in `text` by `marker`.
+    """Replace every secret that `scan_secrets` finds in `text` by `marker`; names stay.
 
-    Spans that overlap or touch get one marker. All rows and all other columns stay as they are,
+    Secrets that overlap or touch get one marker. All rows and all other columns stay as they are,
     and so does a text without secrets, be it null or empty.
     """
     text = F.col("text")
 
+    def secret_part(span: Column) -> Column:
+        return F.struct(span["secret_start"].alias("start"), span["end"].alias("end"))
+
     def redacted(spans: Column) -> Column:
-        return F.when(F.size(spans) == 0, text).otherwise(
-            F.array_join(_text_around(text, spans), marker)
-        )
+        pieces = _text_around(text, F.sort_array(F.transform(spans, secret_part)))
+        return F.when(F.size(spans) == 0, text).otherwise(F.array_join(pieces, marker))
 
     return docs.withColumn("text", let(secret_spans(text, allow_list), redacted))
 
@@ -107,8 +109,7 @@ def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
         F.sort_array(F.concat(*found)),
         lambda span: F.struct(
             F.get(F.lit(list(KINDS)), span["kind"]).alias("kind"),
-            span["start"].alias("start"),
-            span["end"].alias("end"),
+            *[span[name].alias(name) for name in ("start", "end", "secret_start")],
         ),
     )
 
@@ -169,21 +170,27 @@ def _looks_random(candidate: Column) -> Column:
 
 
 def _locate(text: Column, kind: str, pattern: str, keep: Callable[[Column], Column]) -> Column:
-    """The spans of the pattern's group, in those of its leftmost matches that `keep` accepts.
+    """The spans of those leftmost matches of the pattern whose group `keep` accepts.
 
     Spark tells what matched but not where. A text with matches is therefore cut behind each of
     them, and the running length of the pieces gives their ends.
     """
 
-    def span(value: Column, end: Column) -> Column:
-        start, order = end - F.length(value), F.lit(KINDS.index(kind))
-        fields = F.struct(start.alias("start"), order.alias("kind"), end.alias("end"))
-        return F.when(keep(value), fields)
+    def span(found: Column, end: Column) -> Column:
+        fields = F.struct(
+            (end - F.length(found["match"])).alias("start"),
+            F.lit(KINDS.index(kind)).alias("kind"),
+            end.alias("end"),
+            (end - F.length(found["value"])).alias("secret_start"),
+        )
+        return F.when(keep(found["value"]), fields)
 
     def spans(values: Column) -> Column:
+        matches = F.regexp_extract_all(text, F.lit(pattern), 0)
+        found = F.arrays_zip(matches.alias("match"), values.alias("value"))
         pieces = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?){pattern}"), 0)
         ends = _running(F.transform(pieces, lambda piece: F.length(piece)), operator.add)
-        located = F.filter(F.zip_with(values, ends, span), lambda kept: kept.isNotNull())
+        located = F.filter(F.zip_with(found, ends, span), lambda kept: kept.isNotNull())
         return F.when(F.size(values) > 0, located).otherwise(F.expr(_NO_SPANS))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 1), spans)
