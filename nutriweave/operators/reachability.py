@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriweave.operators.combine import flag_partner, lookup, stack, without_partner
-from nutriweave.runtime import materialize, materialize_and_measure
+from nutriweave.runtime import discard, materialize, materialize_and_measure
 
 _MOST_GROWTH = 2
 
@@ -66,7 +66,7 @@ def _follow(paths: DataFrame, until: str) -> DataFrame:
     they are and only put in front of the finished ones. When a pass finishes no new or shorter
     path, the open ones only circle.
     """
-    finished, open_limit, doubling = None, None, True
+    finished, open_limit, doubling, earlier = None, None, True, None
     while True:
         done, unfinished = paths.where(until), paths.where(f"NOT ({until})")
         kept, onward = (done, paths) if doubling else (paths, done)
@@ -78,6 +78,9 @@ def _follow(paths: DataFrame, until: str) -> DataFrame:
             paths=F.expr(f"count_if({until})"),
             hops=F.expr(f"sum(if({until}, hops, 0))"),
         )
+        if earlier is not None:
+            discard(earlier)
+        earlier = paths
         if progress["open"] == 0 or finished == (progress["paths"], progress["hops"]):
             return paths.where(until)
         finished = progress["paths"], progress["hops"]

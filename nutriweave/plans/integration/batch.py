@@ -29,10 +29,11 @@ from nutriweave.runtime import concurrently
 from nutriweave.sources.warehouse import Warehouse
 
 
-def append_batch(warehouse: Warehouse, facts: DataFrame) -> dict:
+def append_batch(warehouse: Warehouse, facts: DataFrame, screened: bool = False) -> dict:
     """Append the staged batch under gap-free ids unless that was done before; returns its record.
 
-    A dry run is counted first, and the append fails if it inserts another number of rows.
+    A dry run is counted first, and the append fails if it inserts another number of rows. A
+    `screened` batch leaves out more values than those that the bridge lacks.
     """
     if batch := stored_batch(warehouse):
         return batch
@@ -46,11 +47,13 @@ def append_batch(warehouse: Warehouse, facts: DataFrame) -> dict:
     )
     inserted = warehouse.append(FACT.name, numbered.withColumn("id", numbered.id + after_id), FACT)
     require_equal("inserted facts", inserted, expected)
-    return record_batch(warehouse, rows_before, after_id, inserted)
+    return record_batch(warehouse, rows_before, after_id, inserted, screened)
 
 
-def record_batch(warehouse: Warehouse, rows_before: int, after_id: int, rows: int) -> dict:
-    batch = {"rows_before": rows_before, "after_id": after_id, "rows": rows}
+def record_batch(
+    warehouse: Warehouse, rows_before: int, after_id: int, rows: int, screened: bool = False
+) -> dict:
+    batch = {"rows_before": rows_before, "after_id": after_id, "rows": rows, "screened": screened}
     warehouse.mark(FACT.name, **{INTEGRATED: batch})
     mark_current(warehouse, FACT.name)
     return batch
@@ -86,10 +89,13 @@ def refresh_quarantine(warehouse: Warehouse) -> None:
 
 @contextmanager
 def changing_bridge_with_facts(warehouse: Warehouse) -> Iterator[None]:
-    """For a change that treats the bridge and the facts alike, and so keeps a batch valid."""
+    """For a change that treats the bridge and the facts alike, and so keeps a batch valid.
+
+    A screened batch is not kept valid, as its screening may now come out differently.
+    """
     was_current = is_current(warehouse, FACT.name)
     yield
-    if was_current:
+    if was_current and not warehouse.marks(FACT.name)[INTEGRATED]["screened"]:
         mark_current(warehouse, FACT.name)
         refresh_quarantine(warehouse)
 

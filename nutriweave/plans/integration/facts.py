@@ -25,11 +25,10 @@ from nutriweave.plans.integration.batch import (
 from nutriweave.plans.integration.views import (
     FACT_KEY,
     MEASUREMENT,
+    QUARANTINE,
     STAGED_KEY,
     as_facts,
     flavonoids,
-    is_current,
-    mark_current,
     pending_facts,
     staged_values,
     stored_batch,
@@ -69,7 +68,8 @@ def rerun_integration(spark: SparkSession, data_dir: str, out_dir: str | None =
     replaced = replace_batch(facts, pending_facts(warehouse), owned, MEASUREMENT)
     added = warehouse.rewrite(FACT.name, replaced.table) - replaced.rows_kept
     record_batch(warehouse, replaced.rows_kept, replaced.after_id, added)
-    refresh_quarantine(warehouse)
+    if QUARANTINE in warehouse:
+        store_quarantine(warehouse)
     warehouse.publish(rows_removed=replaced.rows_removed, rows_added=added)
     return warehouse[FACT.name].select("id", *MEASUREMENT)
 
@@ -84,23 +84,22 @@ def integrate_with_reasons(
     `already_present` that applies. Facts and quarantine are published together.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    if stored_batch(warehouse) is None:
+    if (batch := stored_batch(warehouse)) is None:
         staged = staged_values(warehouse)
         warehouse.replace(OUTCOMES, _outcomes(warehouse))
-        mark_current(warehouse, OUTCOMES)
         outcomes = warehouse[OUTCOMES]
         safe = outcomes.outcome == "integrated"
         others = outcomes.where(~safe).drop("fdc_id").withColumnRenamed("outcome", "unmatch_reason")
         batch, quarantined, staged_rows = concurrently(
             [
-                lambda: append_batch(warehouse, as_facts(outcomes.where(safe))),
+                lambda: append_batch(warehouse, as_facts(outcomes.where(safe)), screened=True),
                 lambda: store_quarantine(warehouse, others),
                 staged.count,
             ]
         )
         require_equal("integrated and quarantined rows", batch["rows"] + quarantined, staged_rows)
         warehouse.publish(rows_integrated=batch["rows"], rows_quarantined=quarantined)
-    elif not is_current(warehouse, OUTCOMES):
+    elif not batch["screened"]:
         raise IntegrityError("the staged values were already integrated without screening")
     return warehouse[OUTCOMES].select(*STAGED_KEY, "nutrient_value", "fdc_id", "outcome")
 

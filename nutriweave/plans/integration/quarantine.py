@@ -29,12 +29,13 @@ def quarantine_unmatched_values(
 ) -> DataFrame:
     """Keep every staged value whose food code is null or not in the bridge, with the reason.
 
-    Fails if the stored facts come from another staging or bridge, as values could then be in
-    neither table.
+    An audit table that is up to date stays as it is. The job fails if the stored facts come from
+    another staging or bridge, as values could then be in neither table.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     stored_batch(warehouse)
-    warehouse.publish(rows_inserted=store_quarantine(warehouse))
+    inserted = 0 if is_current(warehouse, QUARANTINE) else store_quarantine(warehouse)
+    warehouse.publish(rows_inserted=inserted)
     return warehouse[QUARANTINE]
 
 

@@ -72,6 +72,16 @@ def test_integration_renews_a_quarantine_from_before_the_bridge_changed(spark, d
     assert Warehouse(spark, out_dir)["unmatched_flavonoid"].count() == 0
 
 
+def test_screened_values_stay_in_quarantine_until_the_batch_is_replaced(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "data", **with_rows(flavval=[(SOY, 710)]))
+    facts.integrate_with_reasons(spark, data_dir, out_dir)
+    assert quarantine.quarantine_unmatched_values(spark, data_dir, out_dir).count() == 6
+    facts.rerun_integration(spark, data_dir, out_dir)
+    assert_rows(previews.staged_row_balance(spark, out_dir), [(13, 9, 4, 0, True)])
+    with pytest.raises(IntegrityError, match="without screening"):
+        facts.integrate_with_reasons(spark, data_dir, out_dir)
+
+
 def test_the_checks_expose_a_damaged_fact_table(spark, data_dir, tmp_path, out_dir):
     facts.integrate_flavonoid_facts(spark, data_dir, out_dir)
     quarantine.quarantine_unmatched_values(spark, data_dir, out_dir)
