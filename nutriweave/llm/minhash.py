@@ -80,6 +80,10 @@ class BitMinHash:
             sets.append(own[:0] if is_blank else own[run_starts(own)])
         return sets
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        signed = [shingles.view(np.int64) for shingles in self.shingle_sets(texts)]
+        return pa.array(signed, pa.list_(pa.int64()))
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Each text's `SKETCH`: its set's size and digest, its packed signature and band keys."""
         sets = self.shingle_sets(texts)

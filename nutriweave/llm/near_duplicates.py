@@ -4,34 +4,39 @@ No pairs are ever shuffled. Candidates are dealt into lots of bounded size, and
 the members of a lot and returns only enough links to connect them.
 
 1. Documents with equal shingle sets are reduced to one.
-2. Each candidate meets the most central document of its neighbourhood. That settles a group of
-   near copies in linear work, however large it is.
-3. A band bucket whose members are still not all connected is cut into blocks, and the blocks meet
-   pairwise, except those of its largest connected part. So no candidate pair that could join two
-   groups goes unexamined.
+2. Each candidate meets the most central document of its neighbourhood. That joins a group of near
+   copies into one part in linear work, however large it is.
+3. A band bucket that still spans several parts is cut into blocks, and the blocks meet pairwise,
+   except those of its main part. So no candidate pair that could join two parts goes unexamined.
+4. That would be quadratic in a bucket with a mass of strays, such as documents that only share a
+   long passage. There step 2 is repeated among the parts while it helps, and the bucket is then
+   replaced by buckets of its members' rarest shingles, which lose no link either.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
+from math import inf
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from nutriweave.functions.conditions import sum_where
 from nutriweave.llm.batches import as_batches, run_starts, text_function
 from nutriweave.llm.frames import join_counted, with_fields
 from nutriweave.llm.minhash import SKETCH, BitMinHash
-from nutriweave.operators.combine import lookup
+from nutriweave.operators.combine import lookup, with_partner
 from nutriweave.operators.components import connected_components, smallest_connected
 from nutriweave.runtime import materialize, materialize_and_measure
 
 # A document takes up one place in a block for this many shingles, and at least one.
 _SHINGLES_PER_PLACE = 1000
+_MAX_STRAY_BLOCKS = 2
 
 
 def group_near_duplicates(
@@ -52,32 +57,10 @@ def group_near_duplicates(
     sketch = text_function(method.sketch, SKETCH)("text")
     sketches = materialize(with_fields(texts, sketch).drop("text"))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    sets = materialize(
-        linkable.groupBy("digest", "n_shingles", "signature", "bands")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .withColumn("places", F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    )
+    equal_sets = linkable.groupBy("digest", "n_shingles", "signature", "bands")
+    sets = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id")))
     copies = lookup(linkable, sets.selectExpr("digest", "doc_id AS partner"), "digest", "inner")
-
-    memberships = materialize(_shared_buckets(sets))
-    candidates, measured = materialize_and_measure(
-        memberships.groupBy("doc_id").agg(
-            F.min("first").alias("neighbourhood"),
-            F.sum("members").alias("centrality"),
-            F.max("places").alias("places"),
-        ),
-        count=F.count("*"),
-    )
-    needed = join_counted(texts, candidates.select("doc_id"), measured["count"], "doc_id", "semi")
-    needed = materialize(needed.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).distinct())
-
-    def links_within(lots: DataFrame) -> DataFrame:
-        signed = lots.join(sets.select("doc_id", "signature"), "doc_id")
-        return materialize(_confirm(_screen(signed, method).join(needed, "doc_id"), method))
-
-    early = links_within(_lots_around_hubs(candidates, block_size))
-    late = links_within(_lots_of_unsettled_buckets(memberships, early, block_size))
-    links = copies.select("doc_id", "partner").union(early).union(late)
+    links = copies.select("doc_id", "partner").union(_near_links(texts, sets, method, block_size))
     return connected_components(sketches, "doc_id", links).selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
     )
@@ -106,54 +89,126 @@ def drop_near_duplicates(docs: DataFrame, method: BitMinHash = BitMinHash()) ->
     return kept.select("row.*")
 
 
+def _near_links(texts: DataFrame, sets: DataFrame, method: BitMinHash, size: int) -> DataFrame:
+    """Enough links between the different `sets` to connect all that are similar."""
+    memberships = materialize(_shared_buckets(sets))
+    candidates, measured = materialize_and_measure(
+        memberships.groupBy("doc_id").agg(
+            F.min("first").alias("neighbourhood"),
+            (-F.sum("members")).alias("remoteness"),
+            F.max("places").alias("places"),
+        ),
+        count=F.count("*"),
+    )
+    needed = join_counted(texts, candidates.select("doc_id"), measured["count"], "doc_id", "semi")
+    needed = materialize(needed.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).distinct())
+
+    def links_within(lots: DataFrame) -> DataFrame:
+        signed = lots.join(sets.select("doc_id", "signature"), "doc_id")
+        return materialize(_confirm(_screen(signed, method).join(needed, "doc_id"), method))
+
+    is_crowded = F.col("stray_blocks") > _MAX_STRAY_BLOCKS
+    links, work_before = links_within(_lots_around_hubs(candidates, size)), inf
+    while True:
+        unsettled, measured = materialize_and_measure(
+            _unsettled(memberships, links, size), work=sum_where("stray_blocks", is_crowded)
+        )
+        if not 0 < measured["work"] <= work_before / 2:
+            break
+        roots = unsettled.where(is_crowded).selectExpr("part AS doc_id")
+        joined = links_within(_lots_around_hubs(with_partner(candidates, roots, "doc_id"), size))
+        links, work_before = materialize(_follow(links, joined)), measured["work"]
+    if measured["work"]:
+        crowd = with_partner(needed, unsettled.where(is_crowded), "doc_id")
+        finer = materialize(_rare_shingle_buckets(crowd, method))
+        unsettled = unsettled.where(~is_crowded).unionByName(_unsettled(finer, links, size))
+    return links.union(links_within(_lots_of_block_pairs(unsettled)))
+
+
+def _places() -> Column:
+    return F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+
+
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """The members of each band bucket that has several, with their number and the `first` id."""
-    entries = sets.select(F.explode("bands").alias("bucket"), "doc_id", "places")
+    entries = sets.select(F.explode("bands").alias("bucket"), "doc_id", _places().alias("places"))
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("members"), F.min("doc_id").alias("first")
     )
     return lookup(entries, buckets.where("members > 1"), "bucket", "inner")
 
 
+def _rare_shingle_buckets(texts: DataFrame, method: BitMinHash) -> DataFrame:
+    """Buckets by shingle, such that two similar texts are both in that of their rarest common one.
+
+    They share no more than that shingle and those behind it, in order of rarity. A text stays out
+    of a bucket if so few could not reach the threshold, even with the bucket's smallest member.
+    """
+    shingles = text_function(method.shingle_lists, "array<long>")("text").alias("shingles")
+    sets = materialize(texts.select("doc_id", F.xxhash64("text").alias("version"), shingles))
+    entries = sets.selectExpr(
+        "doc_id", "version", "size(shingles) AS n_shingles", "explode(shingles) AS shingle"
+    )
+    shared = entries.groupBy("shingle").count().where("count > 1")
+    commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
+    # A hair below the threshold, so that rounding keeps a borderline text in.
+    share, size, most_shared = method.threshold - 1e-9, F.col("n_shingles"), F.col("most_shared")
+    rare = materialize(
+        lookup(entries, shared, "shingle", "inner")
+        .withColumn("most_shared", F.row_number().over(commonest_first))
+        .where(most_shared >= share * size)
+    )
+    smallest = rare.groupBy("shingle").agg(F.min(size).alias("smallest"))
+    return (
+        lookup(rare, smallest, "shingle", "inner")
+        .where(most_shared >= share * (size + F.col("smallest") - most_shared))
+        .select(F.col("shingle").alias("bucket"), "doc_id", _places().alias("places"))
+    )
+
+
 def _block_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
 def _lots_around_hubs(candidates: DataFrame, block_size: int) -> DataFrame:
-    """Cut each neighbourhood into lots, which its most central member joins at the front."""
+    """Cut each neighbourhood into lots, all of which its most central member joins.
+
+    That is the one in the fullest buckets, as an original is among its edited copies.
+    """
     hubs = candidates.groupBy("neighbourhood").agg(
-        F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub"),
+        F.min(F.struct("remoteness", "doc_id"))["doc_id"].alias("hub"),
         F.ceil(F.sum("places") / block_size).alias("blocks"),
     )
-    is_hub = F.col("doc_id") == F.col("hub")
-    blocks = F.when(is_hub, F.expr("sequence(0, blocks - 1)")).otherwise(
+    blocks = F.when(F.col("doc_id") == F.col("hub"), F.expr("sequence(0, blocks - 1)")).otherwise(
         F.array(_block_of(F.col("blocks")))
     )
     return (
         lookup(candidates, hubs, "neighbourhood", "inner")
         .withColumn("block", F.explode(blocks))
-        .select(
-            F.xxhash64("neighbourhood", "block").alias("lot"),
-            (~is_hub).alias("follows"),
-            "doc_id",
-            F.col("doc_id").alias("part"),
-        )
+        .withColumn("lot", F.xxhash64("neighbourhood", "block"))
+        .selectExpr("lot", "remoteness", "doc_id", "doc_id AS part")
     )
 
 
-def _lots_of_unsettled_buckets(
-    memberships: DataFrame, links: DataFrame, block_size: int
-) -> DataFrame:
-    """Lots that bring together every two members of a bucket that `links` leaves in two parts.
+def _parts(links: DataFrame) -> DataFrame:
+    return links.groupBy("doc_id").agg(F.min("partner").alias("part"))
+
 
-    The first blocks hold the strays, which are outside the bucket's main part. A lot is a pair of
-    blocks of which at least one holds strays. There is always a block of each kind, so the strays
-    of one block meet each other in those lots too.
+def _follow(links: DataFrame, onward: DataFrame) -> DataFrame:
+    """Both sets of links, those of the first leading on to where `onward` takes their partners."""
+    led = lookup(links, _parts(onward).toDF("partner", "part"), "partner")
+    return led.selectExpr("doc_id", "coalesce(part, partner) AS partner").union(onward)
+
+
+def _unsettled(memberships: DataFrame, links: DataFrame, block_size: int) -> DataFrame:
+    """The members of each bucket that spans several parts, with the blocks that it needs.
+
+    A part is named by the document that its members link to. A bucket's strays are the members
+    outside its largest part.
     """
-    parts = links.groupBy("doc_id").agg(F.min("partner").alias("part"))
-    placed = lookup(memberships.select("bucket", "doc_id", "places"), parts, "doc_id")
+    placed = lookup(memberships.select("bucket", "doc_id", "places"), _parts(links), "doc_id")
     placed = placed.withColumn("part", F.coalesce("part", "doc_id"))
-    unsettled = (
+    buckets = (
         placed.groupBy("bucket", "part")
         .agg(F.sum("places").alias("places"))
         .groupBy("bucket")
@@ -166,6 +221,15 @@ def _lots_of_unsettled_buckets(
             F.ceil(F.col("main.places") / block_size).alias("main_blocks"),
         )
     )
+    return lookup(placed, buckets, "bucket", "inner")
+
+
+def _lots_of_block_pairs(unsettled: DataFrame) -> DataFrame:
+    """Lots that bring together every two members of a bucket that are in different parts.
+
+    The first blocks hold the strays. A lot is a pair of blocks of which at least one does. There is
+    always a block of each kind, so the strays of one block meet each other in those lots too.
+    """
     is_stray = F.col("part") != F.col("main_part")
     stray_blocks, main_blocks = F.col("stray_blocks"), F.col("main_blocks")
     block = F.when(is_stray, _block_of(stray_blocks)).otherwise(
@@ -174,11 +238,10 @@ def _lots_of_unsettled_buckets(
     partners = F.when(is_stray, stray_blocks + main_blocks).otherwise(stray_blocks)
     lot = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
     return (
-        lookup(placed, unsettled, "bucket", "inner")
-        .withColumn("block", block)
+        unsettled.withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .where("other <> block")
-        .select(lot.alias("lot"), F.lit(True).alias("follows"), "doc_id", "part")
+        .select(lot.alias("lot"), F.lit(0).alias("remoteness"), "doc_id", "part")
     )
 
 
@@ -195,7 +258,7 @@ def _screen(lots: DataFrame, method: BitMinHash) -> DataFrame:
             yield (lot["doc_id"].to_numpy()[has_partner],)
 
     schema = pa.schema({"members": pa.list_(pa.int64())})
-    shortlists = _map_lots(lots, ["follows", "doc_id"], shortlist, schema).distinct()
+    shortlists = _map_lots(lots, ["remoteness", "doc_id"], shortlist, schema).distinct()
     return shortlists.withColumn("lot", F.xxhash64("members")).select(
         "lot", F.posexplode(F.array_distinct("members")).alias("place", "doc_id")
     )

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from nutriweave.llm import frames
+from nutriweave.llm import frames, near_duplicates
 from nutriweave.llm.minhash import BitMinHash
 from nutriweave.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from nutriweave.llm.queries import duplicate_documents
+from nutriweave.runtime import materialize
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -79,6 +80,24 @@ def test_no_link_is_lost_when_buckets_are_split(spark, monkeypatch, width, thres
         assert_rows(groups, plain_groups(dict(enumerate(texts)), width, threshold))
 
 
+def test_a_crowd_that_just_misses_the_threshold_is_not_compared_pairwise(spark, monkeypatch):
+    rng, confirmed, confirm = random.Random(6), [], near_duplicates._confirm
+    passage, tails = random_words(rng, 100), [random_words(rng, 14) for _ in range(2)]
+    texts = [passage + random_words(rng, 11) for _ in range(300)]
+    texts += [passage + tail + random_words(rng, 1) for tail in tails for _ in range(150)]
+    texts = [" ".join(words) for words in rng.sample(texts, len(texts))]
+
+    def counting(lots, method):
+        lots = materialize(lots)
+        confirmed.append(lots.count())
+        return confirm(lots, method)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    groups = group_near_duplicates(numbered(spark, texts), BitMinHash(3, 0.85), block_size=20)
+    assert_rows(groups, plain_groups(dict(enumerate(texts)), 3, "0.85"))
+    assert sum(confirmed) < 5 * len(texts)
+
+
 def test_the_threshold_is_inclusive_and_exact():
     words = [f"w{number}" for number in range(20)]
     texts = pa.array([" ".join(words[:count]) for count in (20, 17, 16)])
