@@ -8,13 +8,18 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType
 
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_RESULT_ROWS = 1024
+
 
 def text_function(
     kernel: Callable[[pa.Array], pa.Array], returns: DataType | str, slice_bytes: int = SLICE_BYTES
@@ -24,10 +29,36 @@ def text_function(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(kernel, slices(texts, slice_bytes))
+        pa.default_memory_pool().release_unused()
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)
 
 
+def map_batches(
+    df: DataFrame, rows_of: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """Turn each partition's batches into a stream of result rows."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = rows_of(batches)
+        while lot := list(islice(rows, _RESULT_ROWS)):
+            yield pa.record_batch([list(column) for column in zip(*lot)], schema=schema)
+        pa.default_memory_pool().release_unused()
+
+    _limit_batches(df.sparkSession)
+    return df.mapInArrow(apply, from_arrow_schema(schema))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have the session send small batches, unless it has a limit of its own.
+
+    A batch is held several times over, outside the JVM's heap, and idle workers keep that memory.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts within `slice_bytes`; a longer text comes on its own."""
     bounds = offsets_of(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
@@ -39,12 +70,6 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array
         start += rows
 
 
-def as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Gather a stream of result rows into small batches."""
-    while lot := list(islice(rows, 1024)):
-        yield pa.record_batch([list(column) for column in zip(*lot)], schema=schema)
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of the consecutive rows starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -16,12 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutriweave.llm.batches import (
     as_binary,
-    as_ragged,
     characters_that,
     code_points,
     lowered_together,
@@ -258,14 +258,14 @@ def _packed_features(texts: pa.Array) -> pa.Array:
 
 def _train_machine(examples: pa.Table) -> pa.Table:
     """Minimise the squared hinge loss by dual coordinate descent (Hsieh et al., 2008)."""
-    examples = examples.sort_by([("features", "ascending"), ("sign", "ascending")])
-    features, offsets = as_ragged(examples["features"].combine_chunks(), _FEATURE)
+    order = pc.sort_indices(examples, [("features", "ascending"), ("sign", "ascending")]).to_numpy()
+    features = [np.frombuffer(packed.as_buffer(), _FEATURE) for packed in examples["features"]]
     signs, ridge = examples["sign"].to_pylist(), 1 / (2 * _SVM_COST)
     weights, duals = np.zeros(1 << _BUCKET_BITS), np.zeros(len(signs))
     rng = np.random.default_rng(0)
     for _ in range(_SVM_EPOCHS):
-        for row in rng.permutation(len(signs)):
-            own = features[offsets[row] : offsets[row + 1]]
+        for row in rng.permutation(order):
+            own = features[row]
             buckets, values = own["bucket"].astype(np.intp), own["value"].astype(float) * signs[row]
             gradient = weights[buckets] @ values - 1 + ridge * duals[row]
             if step := max(-gradient / (1 + ridge), -duals[row]):

@@ -24,10 +24,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from nutriweave.functions.conditions import sum_where
-from nutriweave.llm.batches import as_batches, run_starts, text_function
+from nutriweave.llm.batches import map_batches, run_starts, text_function
 from nutriweave.llm.frames import join_counted, with_fields
 from nutriweave.llm.minhash import SKETCH, BitMinHash
 from nutriweave.operators.combine import lookup, with_partner
@@ -290,10 +289,8 @@ def _map_lots(
             for start, stop in pairwise([*np.flatnonzero(run_starts(keys)), len(keys)]):
                 yield keys[start], batch.slice(start, stop - start)
 
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grouped = groupby(runs(batches), itemgetter(0))
-        whole = (pa.concat_batches([run for _, run in lot]) for _, lot in grouped)
-        return as_batches((row for lot in whole for row in rows_of(lot)), schema)
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, lot in groupby(runs(batches), itemgetter(0)):
+            yield from rows_of(pa.concat_batches([run for _, run in lot]))
 
-    gathered = lots.repartition("lot").sortWithinPartitions("lot", *order)
-    return gathered.mapInArrow(apply, from_arrow_schema(schema))
+    return map_batches(lots.repartition("lot").sortWithinPartitions("lot", *order), apply, schema)

@@ -17,13 +17,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from nutriweave.llm.batches import as_batches, slices
+from nutriweave.llm.batches import BATCH_BYTES, map_batches, slices
 from nutriweave.llm.token_ids import WordEncoder
 
 _ID_BYTES = 4
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = BATCH_BYTES * 3 // 5
 _MAX_OPEN_WINDOWS = 8192
 _NUMBERS = ("doc_id", "doc_number", "doc_tokens", "start", "length", "sequence_id", "offset")
 _SCHEMA = pa.schema([*[(name, pa.int64()) for name in _NUMBERS], ("ids", pa.binary())])
@@ -68,17 +67,17 @@ def pack_documents(
         raise ValueError("a sequence must hold at least one id")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         windows = fill_windows(_tokenize(batches, definition, end_id), length, max_padding)
-        return as_batches(_piece_rows(windows, TaskContext.get().partitionId() << 33), _SCHEMA)
+        return _piece_rows(windows, first_id=TaskContext.get().partitionId() << 33)
 
-    return (
+    scrambled = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("doc_number", F.monotonically_increasing_id())
         .sortWithinPartitions(F.xxhash64("doc_number"))
-        .mapInArrow(pack, from_arrow_schema(_SCHEMA))
     )
+    return map_batches(scrambled, pack, _SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
