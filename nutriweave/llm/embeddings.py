@@ -9,7 +9,7 @@ settled by the codes, and only the vectors of the other pairs are fetched in ful
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,22 +22,23 @@ from nutriweave.operators.components import connected_components, smallest_conne
 from nutriweave.runtime import materialize, materialize_and_measure
 
 _TILE = ["dimensions", "low", "high"]
-_VALUES_PER_BLOCK = 1 << 21
-_STRIP_ROWS = 128
+_VALUES_PER_BLOCK = 1 << 22
+_PAIRS_PER_STRIP = 1 << 20
+_TILES_PER_CORE = 4
 # More than the rounding of the bound, which is worked out in single precision.
 _ROUNDING = 1e-5
 
 
 def group_similar_vectors(
-    vectors: DataFrame, threshold: float = 0.95, block_size: int = 4096
+    vectors: DataFrame, threshold: float = 0.95, block_size: int = 65_536
 ) -> DataFrame:
     """One row for each row of `vectors`: `vec_id`, `n_links`, `component_id` and `kept`.
 
     Two rows are linked if the cosine of their `embedding` is at least `threshold` in double
     precision; every such pair is found. `component_id` is the smallest id that links lead to, and
     that row is `kept`. Equal vectors are compared once. The distinct ones are hashed into blocks of
-    about `block_size`, and a task takes one pair of blocks and returns a row for each vector, not
-    for each link. The number of tiles grows with the square of the number of vectors.
+    up to about `block_size`, and a task takes one pair of blocks and returns a row for each vector,
+    not for each link. The comparisons grow with the square of the number of vectors.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with
     nothing. Neither are vectors of different lengths, nor a row without an id, which is kept and
@@ -59,8 +60,10 @@ def group_similar_vectors(
         count=F.count("*"),
         values=F.zeroifnull(F.sum(F.size("vector"))),
     )
-    blocks = ceil(max(measured["count"] / block_size, measured["values"] / _VALUES_PER_BLOCK, 1))
-    found = materialize(_links_by_tile(coded, blocks, threshold))
+    # Codes are sent once per block, so there are as few blocks as fit in memory and fill the cores.
+    to_fit = max(measured["count"] / block_size, measured["values"] / _VALUES_PER_BLOCK)
+    to_fill = sqrt(2 * _TILES_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism)
+    found = materialize(_links_by_tile(coded, ceil(max(to_fit, to_fill)), threshold))
 
     others = found.groupBy("key").agg(F.sum("links").alias("links"))
     counted = coded.join(others, "key", "left").selectExpr(
@@ -142,9 +145,9 @@ def _possible_pairs(
     scales = tile["scale"].to_numpy().astype(np.float32)
     slack = 1 + tile["error"].to_numpy().astype(np.float32)
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    right_codes = codes[right].T
-    for start in range(0, len(left), _STRIP_ROWS):
-        rows = left[start : start + _STRIP_ROWS]
+    right_codes, strip = codes[right].T, ceil(_PAIRS_PER_STRIP / len(tile))
+    for start in range(0, len(left), strip):
+        rows = left[start : start + strip]
         bounds = codes[rows] @ right_codes
         bounds *= np.outer(scales[rows], scales[right])
         bounds += np.outer(slack[rows], slack[right])
