@@ -28,16 +28,12 @@ from nutriweave.sources.workbooks import bind_sheet, workbook_rows, xlsx_ingest
 def stage_sheets(warehouse: Warehouse, landing: Landing, sheets: Sequence[str]) -> dict:
     """Write the tables of the given sheets without publishing them, and return their figures."""
     rows = workbook_rows(landing, sheets, required=list(SHEETS))
-    # The workbooks are unpacked once: into the typed records of a single sheet, or else into cells.
     if len(sheets) > 1:
         rows = materialize(rows)
 
     def stage(sheet: str) -> dict[str, int]:
         spec = SHEETS[sheet]
-        records = bind_sheet(rows, sheet, spec)
-        if len(sheets) == 1:
-            records = materialize(records)
-        figures = store_records(warehouse, records, spec)
+        figures = store_records(warehouse, materialize(bind_sheet(rows, sheet, spec)), spec)
         warehouse.replace(f"{spec.name}_csv", warehouse[spec.name].select(spec.names), "csv")
         return figures
 

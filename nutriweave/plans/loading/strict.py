@@ -44,7 +44,8 @@ def load_files_strict(
     sources = [read_records(landing, spec, headers) for spec in CORE_TABLES]
     sources.append(workbook_rows(landing, list(SHEETS)))
     *from_csv, rows = concurrently(partial(materialize, source) for source in sources)
-    from_sheets = {sheet: bind_sheet(rows, sheet, spec) for sheet, spec in SHEETS.items()}
+    bound = [bind_sheet(rows, sheet, spec) for sheet, spec in SHEETS.items()]
+    from_sheets = dict(zip(SHEETS, concurrently(partial(materialize, found) for found in bound)))
     records = dict(zip((*CORE_TABLES, *SHEETS.values()), (*from_csv, *from_sheets.values())))
     verdicts = stack(
         found.select(*REFUSAL_COLUMNS, F.lit(sheet).cast("string").alias("sheet_name"))
