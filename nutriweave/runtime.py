@@ -56,9 +56,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return table
 
 
-def discard(table: DataFrame) -> None:
-    """Remove the files of a table that `materialize` returned, once nothing reads it any more."""
-    filesystem.remove(table.sparkSession, _FOLDERS.pop(table))
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned, once nothing reads them any more."""
+    for table in tables:
+        filesystem.remove(table.sparkSession, _FOLDERS.pop(table))
 
 
 def materialize_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
