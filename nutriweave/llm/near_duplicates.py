@@ -31,7 +31,7 @@ from nutriweave.llm.frames import join_counted, with_fields
 from nutriweave.llm.minhash import SKETCH, BitMinHash
 from nutriweave.operators.combine import lookup, with_partner
 from nutriweave.operators.components import connected_components, smallest_connected
-from nutriweave.runtime import materialize, materialize_and_measure
+from nutriweave.runtime import discard, materialize, materialize_and_measure
 
 # A document takes up one place in a block for this many shingles, and at least one.
 _SHINGLES_PER_PLACE = 1000
@@ -60,7 +60,9 @@ def group_near_duplicates(
     sets = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id")))
     copies = lookup(linkable, sets.selectExpr("digest", "doc_id AS partner"), "digest", "inner")
     links = copies.select("doc_id", "partner").union(_near_links(texts, sets, method, block_size))
-    return connected_components(sketches, "doc_id", links).selectExpr(
+    grouped = connected_components(sketches, "doc_id", links)
+    discard(sets)
+    return grouped.selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
     )
 
@@ -117,11 +119,14 @@ def _near_links(texts: DataFrame, sets: DataFrame, method: BitMinHash, size: int
         roots = unsettled.where(is_crowded).selectExpr("part AS doc_id")
         joined = links_within(_lots_around_hubs(with_partner(candidates, roots, "doc_id"), size))
         links, work_before = materialize(_follow(links, joined)), measured["work"]
+        discard(unsettled, joined)
     if measured["work"]:
         crowd = with_partner(needed, unsettled.where(is_crowded), "doc_id")
         finer = materialize(_rare_shingle_buckets(crowd, method))
         unsettled = unsettled.where(~is_crowded).unionByName(_unsettled(finer, links, size))
-    return links.union(links_within(_lots_of_block_pairs(unsettled)))
+    links = links.union(links_within(_lots_of_block_pairs(unsettled)))
+    discard(memberships, candidates, needed)
+    return links
 
 
 def _places() -> Column:
@@ -157,6 +162,7 @@ def _rare_shingle_buckets(texts: DataFrame, method: BitMinHash) -> DataFrame:
         .withColumn("most_shared", F.row_number().over(commonest_first))
         .where(most_shared >= share * size)
     )
+    discard(sets)
     smallest = rare.groupBy("shingle").agg(F.min(size).alias("smallest"))
     return (
         lookup(rare, smallest, "shingle", "inner")
