@@ -19,7 +19,7 @@ from nutriweave.llm.mixing import mix_sources, repeat_documents
 from nutriweave.llm.near_duplicates import drop_near_duplicates
 from nutriweave.llm.packing import pack_documents
 from nutriweave.llm.secret_scan import redact_secrets
-from nutriweave.runtime import clear_scratch, materialize
+from nutriweave.runtime import clear_scratch, discard, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +61,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with a Parquet table between every two."""
-    docs = corpus.read(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents, with a Parquet table between every two.
+
+    Each of those tables is removed once the next is complete, so there are never more than two.
+    """
+    docs, superseded = corpus.read(spark, sf_dir, "documents"), []
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
+        discard(*superseded)
+        superseded = [docs]
     _, last_stage = STAGES[-1]
     return last_stage(spark, docs, sf_dir)
 
