@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -27,9 +29,8 @@ def text_function(
     """A column function that applies `kernel` to slices of texts, in which null is empty."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _releasing_memory(batches):
             yield from map(kernel, slices(texts, slice_bytes))
-        pa.default_memory_pool().release_unused()
 
     _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)
@@ -41,15 +42,28 @@ def map_batches(
     """Turn each partition's batches into a stream of result rows."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = rows_of(batches)
+        rows = rows_of(_releasing_memory(batches))
         while lot := list(islice(rows, _RESULT_ROWS)):
             yield pa.record_batch([list(column) for column in zip(*lot)], schema=schema)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     _limit_batches(df.sparkSession)
     return df.mapInArrow(apply, from_arrow_schema(schema))
 
 
+def _releasing_memory(batches: Iterable) -> Iterator:
+    for batch in batches:
+        yield batch
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Return freed memory to the system; a worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Have the session send small batches, unless it has a limit of its own.
 

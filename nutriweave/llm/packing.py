@@ -18,11 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriweave.llm.batches import BATCH_BYTES, map_batches, slices
+from nutriweave.llm.batches import map_batches, slices
 from nutriweave.llm.token_ids import WordEncoder
 
 _ID_BYTES = 4
-_SLICE_BYTES = BATCH_BYTES * 3 // 5
 _MAX_OPEN_WINDOWS = 8192
 _NUMBERS = ("doc_id", "doc_number", "doc_tokens", "start", "length", "sequence_id", "offset")
 _SCHEMA = pa.schema([*[(name, pa.int64()) for name in _NUMBERS], ("ids", pa.binary())])
@@ -154,7 +153,7 @@ def _tokenize(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -
     encoder, end = None, end_id.to_bytes(_ID_BYTES, "little")
     for batch in batches:
         encoder = encoder or WordEncoder(definition)
-        encoded = chain.from_iterable(map(encoder.encode, slices(batch["text"], _SLICE_BYTES)))
+        encoded = chain.from_iterable(map(encoder.encode, slices(batch["text"])))
         names = zip(batch["doc_id"].to_pylist(), batch["doc_number"].to_pylist())
         for name, ids in zip(names, encoded):
             yield Piece((*name, len(ids) // _ID_BYTES + 1), 0, ids + end)

@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from nutriweave.llm.batches import as_binary, as_ragged, offsets_of
 
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 12 << 20
 _WORDS_PER_STRING = 256
 _MARKS = "\n!,.:;?"
 
