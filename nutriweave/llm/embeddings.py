@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from nutriweave.llm.frames import let, with_fields
 from nutriweave.operators.combine import lookup
 from nutriweave.operators.components import connected_components, smallest_connected
-from nutriweave.runtime import materialize, materialize_and_measure
+from nutriweave.runtime import discard, materialize, materialize_and_measure
 
 _TILE = ["dimensions", "low", "high"]
 _VALUES_PER_BLOCK = 1 << 22
-_PAIRS_PER_STRIP = 1 << 20
+_VECTORS_PER_STRIP = 512
 _TILES_PER_CORE = 4
 # More than the rounding of the bound, which is worked out in single precision.
 _ROUNDING = 1e-5
@@ -49,11 +49,13 @@ def group_similar_vectors(
     rows = vectors.select(
         F.col("vec_id").cast("long"), F.when(comparable, F.col("embedding")).alias("vector")
     )
+    # 128 bits by which a row finds its distinct vector again, so that vectors are shuffled once.
+    digest = {f"digest_{half}": F.xxhash64(F.lit(half), "vector") for half in range(2)}
     distinct = (
         rows.dropna()
         .groupBy("vector")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("key", F.monotonically_increasing_id())
+        .withColumns({"key": F.monotonically_increasing_id(), **digest})
     )
     coded, measured = materialize_and_measure(
         with_fields(distinct, quantised(F.col("vector"))),
@@ -66,12 +68,15 @@ def group_similar_vectors(
     found = materialize(_links_by_tile(coded, ceil(max(to_fit, to_fill)), threshold))
 
     others = found.groupBy("key").agg(F.sum("links").alias("links"))
-    counted = coded.join(others, "key", "left").selectExpr(
-        "vector", "first_id", "copies - 1 + coalesce(links, 0) AS n_links"
+    linked = coded.join(others, "key", "left").selectExpr(
+        *digest, "first_id", "copies - 1 + coalesce(links, 0) AS n_links"
     )
-    counted = materialize(lookup(rows, counted, "vector").drop("vector"))
+    digested = rows.withColumns(digest).drop("vector")
+    counted = materialize(lookup(digested, linked.where("n_links > 0"), [*digest]).drop(*digest))
     links = counted.select("vec_id", "first_id").dropna().union(found.select("first_id", "partner"))
-    return connected_components(counted, "vec_id", links).selectExpr(
+    grouped = connected_components(counted, "vec_id", links)
+    discard(coded, found)
+    return grouped.selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "component AS component_id",
@@ -138,24 +143,40 @@ def _matrix(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
 def _possible_pairs(
     key: tuple, tile: pa.Table, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Strip by strip: the rows and columns with a pair that may reach the threshold, and which."""
+    """Strip by strip: the rows and columns with a pair that may reach the threshold, and which.
+
+    A strip holds vectors of nearly equal scale. So a row's largest product, taken with the strip's
+    largest scale and error, bounds all its pairs tightly, and few rows need a bound for each pair.
+    """
     dimensions, low, high = (part.as_py() for part in key)
     # Sums of int8 products are exact in a float that can hold them, and far faster that way.
     codes = _matrix(tile["codes"], np.float32 if dimensions * 127**2 <= 2**24 else np.float64)
     scales = tile["scale"].to_numpy().astype(np.float32)
     slack = 1 + tile["error"].to_numpy().astype(np.float32)
-    left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    right_codes, strip = codes[right].T, ceil(_PAIRS_PER_STRIP / len(tile))
-    for start in range(0, len(left), strip):
-        rows = left[start : start + strip]
-        bounds = codes[rows] @ right_codes
-        bounds *= np.outer(scales[rows], scales[right])
-        bounds += np.outer(slack[rows], slack[right])
-        possible = bounds >= 1 + threshold - _ROUNDING
-        if low == high:
-            possible &= rows[:, None] < right
-        in_rows, in_columns = possible.any(axis=1), possible.any(axis=0)
-        yield rows[in_rows], right[in_columns], possible[in_rows][:, in_columns]
+    blocks, needed = tile["block"].to_numpy(), 1 + threshold - _ROUNDING
+
+    def strips(block: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        members = np.flatnonzero(blocks == block)
+        members = members[scales[members].argsort(kind="stable")]
+        parts = np.split(members, range(0, len(members), _VECTORS_PER_STRIP))
+        return [(part, codes[part]) for part in parts if len(part)]
+
+    left = strips(low)
+    for number, (columns, column_codes) in enumerate(left if low == high else strips(high)):
+        largest_scale, largest_slack = scales[columns].max(), slack[columns].max()
+        for strip, row_codes in left[: number + 1] if low == high else left:
+            products = row_codes @ column_codes.T
+            best = products.max(axis=1, initial=0) * scales[strip] * largest_scale
+            if not (hopeful := best + slack[strip] * largest_slack >= needed).any():
+                continue
+            rows = strip[hopeful]
+            bounds = products[hopeful] * np.outer(scales[rows], scales[columns])
+            possible = bounds + np.outer(slack[rows], slack[columns]) >= needed
+            if strip is columns:
+                possible &= rows[:, None] < columns
+            in_rows, in_columns = possible.any(axis=1), possible.any(axis=0)
+            if in_rows.any():
+                yield rows[in_rows], columns[in_columns], possible[in_rows][:, in_columns]
 
 
 def _confirmed_links(key: tuple, tile: pa.Table, threshold: float) -> pa.Table:
@@ -169,8 +190,9 @@ def _confirmed_links(key: tuple, tile: pa.Table, threshold: float) -> pa.Table:
         linked = possible & (cosines >= threshold)
         links[rows] += linked @ copies[columns]
         links[columns] += copies[rows] @ linked
-        one, other = linked.nonzero()
-        roots = smallest_connected(len(tile), roots[rows[one]], roots[columns[other]])[roots]
+        one, other = (linked & (roots[rows, None] != roots[columns])).nonzero()
+        if len(one):
+            roots = smallest_connected(len(tile), roots[rows[one]], roots[columns[other]])[roots]
     return (
         tile.select(["key", "first_id"])
         .append_column("links", pa.array(links))

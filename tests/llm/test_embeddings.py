@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nutriweave.llm import embeddings
 from nutriweave.llm.embeddings import group_similar_vectors, quantised
 from nutriweave.llm.queries import duplicate_embeddings
 from tests.llm.support import plain_components, with_extra_columns
@@ -21,9 +22,9 @@ def clustered_vectors():
     return rng.permutation(vectors).astype(np.float32).astype(float)
 
 
-def plain_groups(vectors):
+def plain_groups(vectors, threshold=0.95):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
+    linked = (units @ units.T >= threshold) & ~np.eye(len(vectors), dtype=bool)
     components = plain_components(range(len(vectors)), np.argwhere(linked).tolist())
     return [(n, linked[n].sum(), first, n == first) for n, first in components.items()]
 
@@ -35,6 +36,14 @@ def test_links_match_a_comparison_of_all_pairs(spark, block_size):
     assert_rows(group_similar_vectors(table, block_size=block_size), plain_groups(vectors))
 
 
+@pytest.mark.parametrize("threshold", [0.95, -0.2])
+def test_no_link_is_lost_between_the_strips_of_a_tile(spark, monkeypatch, threshold):
+    monkeypatch.setattr(embeddings, "_VECTORS_PER_STRIP", 7)
+    vectors = clustered_vectors()
+    table = frame(spark, EMBEDDINGS, enumerate(vectors.tolist()))
+    assert_rows(group_similar_vectors(table, threshold), plain_groups(vectors, threshold))
+
+
 def test_the_sample_matches_a_comparison_of_all_pairs(spark, corpus_dir):
     rows = sorted(read_table(corpus_dir, "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
