@@ -29,7 +29,7 @@ from nutriweave.catalog import (
 )
 from nutriweave.operators.combine import stack
 from nutriweave.plans.loading.store import publish_load, store_records
-from nutriweave.runtime import concurrently, materialize
+from nutriweave.runtime import concurrently
 from nutriweave.sources.csv_files import csv_load_by_header, csv_load_positional
 from nutriweave.sources.landing import Landing, open_landing
 from nutriweave.sources.warehouse import Warehouse
@@ -54,7 +54,7 @@ def load_tables(
     """Write the given core tables without publishing them, and return the figures of each."""
 
     def load(spec: TableSpec) -> dict[str, int]:
-        return store_records(warehouse, materialize(read_records(landing, spec, headers)), spec)
+        return store_records(warehouse, read_records(landing, spec, headers), spec)
 
     figures = concurrently(partial(load, spec) for spec in specs)
     return {spec.name: report for spec, report in zip(specs, figures)}

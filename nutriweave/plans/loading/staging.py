@@ -19,7 +19,7 @@ from nutriweave.catalog import SHEETS, STAGED
 from nutriweave.operators.cleaning import drop_blank_rows
 from nutriweave.operators.combine import stack
 from nutriweave.plans.loading.store import publish_load, store_records
-from nutriweave.runtime import concurrently, materialize
+from nutriweave.runtime import concurrently, discard, materialize
 from nutriweave.sources.landing import Landing, open_landing
 from nutriweave.sources.warehouse import Warehouse
 from nutriweave.sources.workbooks import bind_sheet, workbook_rows, xlsx_ingest
@@ -28,16 +28,18 @@ from nutriweave.sources.workbooks import bind_sheet, workbook_rows, xlsx_ingest
 def stage_sheets(warehouse: Warehouse, landing: Landing, sheets: Sequence[str]) -> dict:
     """Write the tables of the given sheets without publishing them, and return their figures."""
     rows = workbook_rows(landing, sheets, required=list(SHEETS))
-    if len(sheets) > 1:
+    if shared := len(sheets) > 1:
         rows = materialize(rows)
 
     def stage(sheet: str) -> dict[str, int]:
         spec = SHEETS[sheet]
-        figures = store_records(warehouse, materialize(bind_sheet(rows, sheet, spec)), spec)
+        figures = store_records(warehouse, bind_sheet(rows, sheet, spec), spec)
         warehouse.replace(f"{spec.name}_csv", warehouse[spec.name].select(spec.names), "csv")
         return figures
 
     reports = concurrently(partial(stage, sheet) for sheet in sheets)
+    if shared:
+        discard(rows)
     return {SHEETS[sheet].name: figures for sheet, figures in zip(sheets, reports)}
 
 

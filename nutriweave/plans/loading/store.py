@@ -14,7 +14,7 @@ from nutriweave.operators.cleaning import with_missing_columns
 from nutriweave.operators.combine import lookup
 from nutriweave.operators.numbering import sequence_ids
 from nutriweave.operators.ranking import first_per_key
-from nutriweave.runtime import concurrently, materialize
+from nutriweave.runtime import concurrently, discard, materialize
 from nutriweave.sources.csv_files import HEADER_ONLY
 from nutriweave.sources.landing import FILE_COLUMNS
 from nutriweave.sources.warehouse import Warehouse
@@ -72,11 +72,12 @@ def refuse_repeats(records: DataFrame, spec: TableSpec) -> DataFrame:
 def store_records(warehouse: Warehouse, records: DataFrame, spec: TableSpec) -> dict[str, int]:
     """Replace a table by its valid records, and its refusals by the others; returns the figures.
 
-    `records` is read several times, so it should come from a stored table. Of the records that
+    `records` is computed once, into a scratch table that is removed again. Of the records that
     share a primary key the first is kept. A table without one is numbered by file and position.
     """
     spec, refusals = stored_spec(spec), refusals_of(spec.name)
-    records = with_missing_columns(records, spec)
+    parsed = materialize(records)
+    records = with_missing_columns(parsed, spec)
 
     def store_numbered() -> int:
         numbered = sequence_ids(valid(records).select(*FILE_ORDER, *spec.names), FILE_ORDER)
@@ -89,6 +90,7 @@ def store_records(warehouse: Warehouse, records: DataFrame, spec: TableSpec) ->
     else:
         store_refused = partial(warehouse.replace, refusals, refused(records))
         sizes = concurrently([store_numbered, store_refused])
+    discard(parsed)
     return load_report(warehouse, spec.name, *sizes)
 
 

@@ -1,6 +1,8 @@
 """Properties of the physical plans that matter at scale and that results do not show."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +19,7 @@ from nutriweave.plans.reports.flavonoids import (
     top_foods_for_compound,
 )
 from nutriweave.plans.reports.foods import food_profile_lookup
+from nutriweave.runtime import scratch_folder
 from nutriweave.sources.landing import open_landing
 from nutriweave.sources.workbooks import xlsx_ingest
 from tests.support.sessions import configured, plan_of
@@ -68,6 +71,15 @@ def test_loaded_facts_are_sorted_by_food_and_nutrient(spark, data_dirs, out_dir)
     assert keys and keys == sorted(keys)
 
 
+def test_a_load_leaves_no_copy_of_its_records_in_scratch(spark, data_dirs, out_dir):
+    scratch = Path(urlparse(scratch_folder(spark)).path).parent
+    before = set(scratch.glob("*/*.parquet"))
+    assert load_food_nutrient_csv(spark, data_dirs["sample"], out_dir).count() > 0
+    left = set(scratch.glob("*/*.parquet")) - before
+    assert scratch.is_dir()
+    assert not [path for path in left if "amount" in pq.read_schema(path).names]
+
+
 def steps_from_fact_scans_to_exchanges(df) -> list[str]:
     """For each scan of the facts, the operators between it and the first exchange above it."""
     with configured(df.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
