@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutriweave.functions.numbers import divide_whole
-from nutriweave.llm.frames import join_counted, unused_name
+from nutriweave.llm.frames import join_counted, let, unused_name
 from nutriweave.operators.combine import stack
-from nutriweave.runtime import materialize, materialize_and_measure
+from nutriweave.runtime import discard, materialize, materialize_and_measure
 
 _DRAW_BITS = 56
 _DIGIT_BITS = 8
+_MAX_STRETCHES = 4
+_NO_STRETCHES = "CAST(array() AS array<struct<start long, stop long, longest long>>) AS stretches"
 
 
 def mix_sources(
@@ -20,6 +22,7 @@ def mix_sources(
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
+    tolerance: float = 0.002,
 ) -> DataFrame:
     """Decide how often the mix takes each document, given `doc_id`, `text` and `source`.
 
@@ -27,7 +30,8 @@ def mix_sources(
     by weight, but none is read more than `max_epochs` times; what it cannot supply goes to the
     others. A source's documents are all taken for its whole epochs, and for the remaining fraction
     in a seeded order, up to the document that comes nearest to the target. No document is cut, so
-    a source misses its target by at most half a document.
+    a source misses its target by at most half a document. Where that would be more than the share
+    `tolerance` of the target, a long document is passed over for shorter ones behind it.
 
     Adds `size` (words), `source_size`, `target` (of the source, in words) and `repeats`, in place
     of any columns of those names. A null source is a source like any other. One without a positive
@@ -50,14 +54,23 @@ def mix_sources(
         words=F.zeroifnull(F.sum("source_size")),
     )
     targets = water_fill(sources, budget_share * measured["words"], max_epochs)
-    plans = _sampling_plans(targets, measured["count"], draws)
+    plans = materialize(_sampling_plans(targets, measured["count"], draws, tolerance))
+    discard(draws, sources)
 
     key, plan = unused_name(docs, "key"), unused_name(docs, "plan")
     planned = join_counted(
         docs.withColumn(key, source_key), plans.toDF(key, plan), measured["count"], key, "left"
     ).withColumn("size", size)
     of_source = F.col(plan)
-    repeats = of_source["epochs"] + (draw < of_source["cutoff"]).cast("int")
+
+    def is_in_a_stretch(own_draw: Column) -> Column:
+        return F.exists(
+            of_source["stretches"],
+            lambda stretch: own_draw.between(stretch["start"], stretch["stop"] - 1)
+            & (stretch["longest"].isNull() | (size <= stretch["longest"])),
+        )
+
+    repeats = of_source["epochs"] + let(draw, is_in_a_stretch).cast("int")
     has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
     return planned.withColumns(
         {
@@ -93,37 +106,74 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
         level, clamped_before = max(level, (budget - (supplied or 0)) / free_weight), clamped
 
 
-def _sampling_plans(targets: DataFrame, count: int, draws: DataFrame) -> DataFrame:
-    """For each source, its whole epochs and the draw below which a document is taken once more."""
+def _sampling_plans(
+    targets: DataFrame, count: int, draws: DataFrame, tolerance: float
+) -> DataFrame:
+    """For each source, its whole epochs and the stretches of draws that are taken once more."""
     words, available = F.round("target").cast("long"), F.nullif("source_size", F.lit(0))
-    split = targets.withColumns(
-        {"epochs": divide_whole(words, available), "wanted": words % available}
+    fractions = targets.select(
+        "key", (words % available).alias("gap"), (F.col("target") * tolerance).alias("slack")
     )
-    plan = F.struct("source_size", "target", "epochs", "cutoff")
-    return split.join(_cutoffs(split, count, draws), "key", "left").select("key", plan)
+    epochs = divide_whole(words, available).alias("epochs")
+    plan = F.struct("source_size", "target", epochs, "stretches").alias("plan")
+    return targets.join(_stretches(fractions, count, draws), "key", "left").select("key", plan)
+
+
+def _stretches(fractions: DataFrame, count: int, draws: DataFrame) -> DataFrame:
+    """The ranges of draws whose documents come nearest to filling each source's `gap`.
+
+    A stretch ends at the first document that does not fit. If the source is off by more than its
+    `slack` both with and without that one, the next stretch starts behind it, and takes only
+    documents that are no longer than the remaining gap. The ending with the smallest miss wins.
+    """
+    draw, gap, excess = F.col("low"), F.col("gap"), F.col("held") - F.col("gap")
+    miss = F.least(gap, excess)
+    is_far_off = miss > F.col("slack")
+
+    def ending_at(stop: Column) -> Column:
+        last = F.struct("start", stop.alias("stop"), "longest")
+        return F.array_append("stretches", last).alias("stretches")
+
+    unfilled = fractions.selectExpr("*", "0L AS start", "bigint(NULL) AS longest", _NO_STRETCHES)
+    attempts = []
+    for _ in range(_MAX_STRETCHES):
+        misfits = _first_misfits(unfilled, count, draws)
+        attempt, measured = materialize_and_measure(
+            unfilled.drop("gap", "longest").join(misfits, "key"), count=F.count_if(is_far_off)
+        )
+        discard(misfits)
+        attempts.append(attempt)
+        if not (count := measured["count"]):
+            break
+        onward = (draw + 1).alias("start"), gap.alias("longest"), ending_at(draw)
+        unfilled = attempt.where(is_far_off).select("key", "gap", "slack", *onward)
+    nearest = F.min(F.struct(miss, ending_at(draw + (excess <= gap).cast("long"))))
+    return stack(attempts).groupBy("key").agg(nearest["stretches"].alias("stretches"))
 
 
-def _cutoffs(sources: DataFrame, count: int, draws: DataFrame) -> DataFrame:
-    """The draw at which the running size of each source's documents is nearest to `wanted`.
+def _first_misfits(unfilled: DataFrame, count: int, draws: DataFrame) -> DataFrame:
+    """Where each stretch overflows: the draw `low`, the words `held` there and the `gap` before.
 
     Sorting a source would put it into one task. Instead each pass sums the sizes by one more digit
     of the draw, within the range that holds the answer, until that range is a single document.
     """
-    whole_range = {"low": F.lit(0), "high": F.lit(1 << _DRAW_BITS)}
-    ranges = sources.select("key", "wanted").withColumns(whole_range)
-    in_order = Window.partitionBy("key").orderBy("low")
+    whole_range = {"low": F.col("start"), "high": F.lit(1 << _DRAW_BITS)}
+    ranges = unfilled.withColumns(whole_range).select("key", "longest", "gap", "low", "high")
+    in_order, superseded = Window.partitionBy("key").orderBy("low"), []
     for shift in range(_DRAW_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
         cells = (
             join_counted(draws, ranges, count, "key", "inner")
-            .where("draw BETWEEN low AND high")
-            .groupBy("key", "wanted", F.shiftright("draw", shift))
+            .where("draw BETWEEN low AND high AND (longest IS NULL OR size <= longest)")
+            .groupBy("key", "longest", "gap", F.shiftright("draw", shift))
             .agg(F.min("draw"), F.max("draw"), F.sum("size"))
-            .toDF("key", "wanted", "digits", "low", "high", "held")
-            .withColumn("wanted", F.col("wanted") - F.sum("held").over(in_order) + F.col("held"))
+            .toDF("key", "longest", "gap", "digits", "low", "high", "held")
+            .withColumn("gap", F.col("gap") - F.sum("held").over(in_order) + F.col("held"))
         )
         ranges, measured = materialize_and_measure(
-            cells.where("wanted >= 0 AND wanted < held"), wide=F.count_if(F.expr("low < high"))
+            cells.where("gap >= 0 AND gap < held"), wide=F.count_if(F.expr("low < high"))
         )
+        discard(*superseded)
+        superseded = [ranges]
         if not measured["wide"]:
             break
-    return ranges.selectExpr("key", "IF(2 * wanted >= held, low + 1, low) AS cutoff")
+    return ranges

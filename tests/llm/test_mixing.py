@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from nutriweave.llm import frames
 from nutriweave.llm.mixing import mix_sources, repeat_documents, water_fill
@@ -65,6 +66,29 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, tmp_path)
     assert not re.search("Python|Exchange hashpartitioning", plan_of(mix))
 
 
+def test_a_long_document_at_the_cut_gives_way_to_shorter_ones(spark):
+    rng = random.Random(2)
+    sizes = [(source, rng.randint(1, 40)) for source in "abcdefgh" for _ in range(200)]
+    sizes += [(source, 1500) for source in "abcdefgh" for _ in range(3)]
+    docs = documents(spark, [(n, "w " * size, "en", key) for n, (key, size) in enumerate(sizes)])
+    weights = weights_of(spark, *[(source, 1.0) for source in "abcdefgh"])
+
+    def misses(**options):
+        mixed = mix_sources(docs, weights, budget_share=0.25, **options)
+        miss = F.expr("abs(sum(size * repeats) / max(target) - 1)")
+        return dict(mixed.groupBy("source").agg(miss).collect())
+
+    at_the_first_cut, refined = misses(tolerance=1), misses()
+    assert max(at_the_first_cut.values()) > 0.1 and max(refined.values()) < 0.005
+    assert all(refined[source] <= miss for source, miss in at_the_first_cut.items())
+
+
+def test_a_long_document_stays_where_too_few_shorter_ones_follow(spark):
+    docs = documents(spark, [(1, "w " * 1000, "en", "a"), (2, "short one", "en", "a")])
+    mixed = mix_sources(docs, weights_of(spark, ("a", 1.0)), budget_share=0.9)
+    assert by_id(mixed)[1].repeats == 1
+
+
 def test_the_mix_follows_the_seed_but_not_the_plan(spark, monkeypatch):
     docs = documents(spark, [(n, f"text {n}", "en", "a") for n in range(200)])
 
