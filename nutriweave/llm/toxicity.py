@@ -18,12 +18,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from nutriweave.llm.batches import characters_that, code_points, lowered_together, text_function
 from nutriweave.llm.lexicon import LexiconAutomaton, Term
-from nutriweave.runtime import materialize, materialize_and_measure
+from nutriweave.runtime import discard, materialize, materialize_and_measure
 
 # Signs that stand in for a letter when they are inside a word.
 _MASKS = "@$*"
 _WORD = rf"[\p{{L}}\p{{N}}]++(?:[{_MASKS}][\p{{L}}\p{{N}}]++)*+"
 
+_RESERVED_FOR_TOXIC = 1 / 8
 _STEM_LENGTHS = range(5, 9)
 _MIN_TOXIC_TEXTS = 3
 _MIN_LIFT = 12
@@ -109,33 +110,22 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    sample_size: int = 12_000,
-    max_entries: int = 20_000,
-    known_terms: Iterable[str] = (),
+    docs: DataFrame, labels: DataFrame, sample_size: int = 12_000, known_terms: Iterable[str] = ()
 ) -> ToxicityModel:
     """Learn a model from at most `sample_size` documents that `labels` marks as `toxic` 0 or 1.
 
-    The lexicon has `known_terms`, and up to `max_entries` words and stems that are far more common
-    in toxic texts. Rows with a null id, label or text are ignored. An id that is labelled both ways
-    is toxic, and of several texts under one id the smallest is used. Without both toxic and clean
-    examples, the model has only the known terms.
+    The lexicon has `known_terms`, and every word and stem that is far more common in the sample's
+    toxic texts, so the sample alone bounds the model. Rows with a null id, label or text are
+    ignored. An id that is labelled both ways is toxic, and of several texts under one id the
+    smallest is used. Without both toxic and clean examples, the model has only the known terms.
     """
-    chosen = (
-        labels.select("doc_id", F.col("toxic").cast("boolean"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(sample_size)
-    )
-    texts = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
-    sample = materialize(texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
-    entries = [*_learn_entries(sample, max_entries)]
+    sample = materialize(_training_sample(docs, labels, sample_size))
+    entries = [*_learn_entries(sample)]
     entries += [Entry.of(term.lower(), weight=1.0) for term in known_terms]
     entries = list({entry.name: entry for entry in entries}.values())
-    return _calibrated(ToxicityModel(_vet_misspellings(entries, sample, max_entries)), sample)
+    model = _calibrated(ToxicityModel(_vet_misspellings(entries, sample)), sample.where("is_blind"))
+    discard(sample)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -173,6 +163,29 @@ def _word_bounds(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _training_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """The labelled texts with the smallest hashes, some places being reserved for toxic ones.
+
+    These give the lexicon enough examples however rare toxicity is. Its true frequency shows in
+    the texts that were drawn without a look at their labels, which `is_blind` marks.
+    """
+    labelled = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    labelled = labelled.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+    def drawn(rows: DataFrame, places: int, is_blind: bool) -> DataFrame:
+        first = rows.orderBy(F.xxhash64("doc_id")).limit(places)
+        return first.withColumn("is_blind", F.lit(is_blind))
+
+    reserved = int(size * _RESERVED_FOR_TOXIC)
+    chosen = drawn(labelled, size - reserved, is_blind=True).union(
+        drawn(labelled.where("toxic"), reserved, is_blind=False)
+    )
+    texts = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id", "toxic").agg(
+        F.min("text").alias("text"), F.max("is_blind").alias("is_blind")
+    )
+
+
 def _word_uses(sample: DataFrame) -> DataFrame:
     """In how many different surroundings each word is used in toxic and in clean texts.
 
@@ -195,25 +208,27 @@ def _word_uses(sample: DataFrame) -> DataFrame:
     )
 
 
-def _learn_entries(sample: DataFrame, max_entries: int) -> Iterator[Entry]:
+def _learn_entries(sample: DataFrame) -> Iterator[Entry]:
     uses, totals = materialize_and_measure(
         _word_uses(sample), toxic=F.sum("toxic"), clean=F.sum("clean"), words=F.count("*")
     )
-    if not totals["toxic"] or not totals["clean"]:
-        return iter(())
+    candidates = _candidates(uses, totals).collect() if totals["toxic"] and totals["clean"] else []
+    discard(uses)
+    return _significant(candidates, totals) if candidates else iter(())
+
+
+def _candidates(uses: DataFrame, totals: dict[str, int]) -> DataFrame:
+    """The words and stems that several toxic texts have, and clean ones far more rarely."""
     stems = [F.when(F.length("word") >= n, F.left("word", F.lit(n))) for n in _STEM_LENGTHS]
     lift = F.col("toxic") / totals["toxic"] / ((F.col("clean") + 0.5) / totals["clean"])
-    candidates = (
+    return (
         uses.select("*", F.posexplode(F.array("word", *stems)).alias("form", "text"))
         .where(F.isnotnull("text"))
         .groupBy("text", (F.col("form") > 0).alias("is_stem"))
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("texts"))
         .toDF("text", "is_stem", "toxic", "clean", "texts")
         .where((F.bit_count("texts") >= _MIN_TOXIC_TEXTS) & (lift >= _MIN_LIFT))
-        .orderBy(F.desc("toxic"), "is_stem", "text")
-        .limit(max_entries)
     )
-    return _significant(candidates.collect(), totals)
 
 
 def _significant(candidates: list[Row], totals: dict[str, int]) -> Iterator[Entry]:
@@ -224,7 +239,8 @@ def _significant(candidates: list[Row], totals: dict[str, int]) -> Iterator[Entr
     """
     base_rate = totals["toxic"] / (totals["toxic"] + totals["clean"])
     covered_toxic, covered_clean = Counter(), Counter()
-    for row in sorted(candidates, key=lambda row: (row.is_stem, -len(row.text))):
+    queue = sorted(candidates, key=lambda row: (row.is_stem, -len(row.text), -row.toxic, row.text))
+    for row in queue:
         toxic = row.toxic - covered_toxic[row.text] * row.is_stem
         clean = row.clean - covered_clean[row.text] * row.is_stem
         if toxic / totals["toxic"] < _MIN_LIFT * (clean + 0.5) / totals["clean"]:
@@ -238,7 +254,7 @@ def _significant(candidates: list[Row], totals: dict[str, int]) -> Iterator[Entr
             yield Entry.of(row.text, share, row.is_stem)
 
 
-def _vet_misspellings(entries: list[Entry], sample: DataFrame, max_entries: int) -> list[Entry]:
+def _vet_misspellings(entries: list[Entry], sample: DataFrame) -> list[Entry]:
     """Tell misspellings of a term from ordinary words that happen to be close to it.
 
     A close word that is mostly used in clean texts becomes an entry without weight, which hides
@@ -256,7 +272,8 @@ def _vet_misspellings(entries: list[Entry], sample: DataFrame, max_entries: int)
     trust = dict(close_words.where("uses = 1").groupBy("term").agg(share).collect())
     exact_only = [name for name, value in trust.items() if value <= 0.5]
     ordinary = close_words.where(~F.col("term").isin(exact_only) & F.expr("2 * toxic < uses"))
-    hidden = ordinary.orderBy(F.desc("uses"), "word").limit(max_entries).collect()
+    hidden = sorted(ordinary.select("word").collect())
+    discard(close_words)
 
     def vetted(entry: Entry) -> Entry:
         if (toxic_share := trust.get(entry.name, 1.0)) <= 0.5:

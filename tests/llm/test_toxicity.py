@@ -81,6 +81,15 @@ def test_the_lexicon_has_the_insults_but_no_word_of_a_much_copied_text(model):
     assert {entry.name for entry in model.entries if entry.weight} == set(INSULTS)
 
 
+def test_toxicity_is_learned_however_rare_it_is(spark):
+    rows = [(n, f"{prose(n, 8)} calm {prose(-n - 10**6, 8)}", 0) for n in range(20, 20_000)]
+    rows += [(n, f"{prose(n, 8)} nitwit {prose(-n - 10**6, 8)}", 1) for n in range(20)]
+    labels = frame(spark, LABELS, [(doc_id, toxic) for doc_id, _, toxic in rows])
+    model = fit_toxicity(documents(spark, [row[:2] for row in rows]), labels, sample_size=200)
+    rude, polite = scores(spark, model, "what a nitwit", "stay calm")
+    assert rude >= 0.3 and polite < 0.02
+
+
 def test_misspellings_are_caught_and_ordinary_neighbours_are_not(spark, model):
     misspelled = ["what a n1twit", "such a bl*ckhed!", "BLOCKHEADS, all", "a nitwiit"]
     assert min(scores(spark, model, *misspelled)) >= 0.3
