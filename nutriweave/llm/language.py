@@ -7,6 +7,7 @@ few n-grams in which the two differ.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -45,7 +46,6 @@ FAMILIES = (
     ("az", "tr"),
 )
 
-_MAX_LANGUAGES = 1000
 _LONGEST_NGRAM = 4
 _BUCKET_BITS = 16
 _FEATURE = np.dtype([("bucket", "<u2"), ("value", "<f2")])
@@ -116,6 +116,7 @@ def fit_languages(
     texts_per_language: int = 1000,
     max_texts: int = 20_000,
     families: Sequence[Sequence[str]] = FAMILIES,
+    max_languages: int = 1000,
 ) -> LanguageModel:
     """Learn the languages of `lang` from at most `texts_per_language` different texts of each.
 
@@ -123,12 +124,15 @@ def fit_languages(
     sampled text is used whole, and again as a few short excerpts, so that short texts get clear
     margins too. Rows without a language or without a letter are ignored; if none is left, the model
     knows no language.
+
+    A tag that `families` does not list, such as `pt-BR`, joins the family of its first part. No
+    language is ever left out: more than `max_languages`, which bounds the model, are an error.
     """
     usable = labelled.select("lang", "text").where(
         (F.col("lang") != UNDETERMINED) & _has_letter(F.col("text"))
     )
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
-    texts = dict(collect_bounded(sizes, _MAX_LANGUAGES, "languages"))
+    texts = dict(collect_bounded(sizes, max_languages, "languages"))
     if not texts:
         return LanguageModel((), {})
     known = _group_by_family(sorted(texts), families)
@@ -213,7 +217,8 @@ def _group_by_family(
     family_of = {language: number for number, family in enumerate(families) for language in family}
     groups = defaultdict(list)
     for language in languages:
-        groups[family_of.get(language, language)].append(language)
+        name = language if language in family_of else re.split("[-_]", language.lower())[0]
+        groups[family_of.get(name, name)].append(language)
     return tuple(map(tuple, groups.values()))
 
 

@@ -57,6 +57,14 @@ def test_machines_separate_families_and_pairs_within_them(model):
     }
 
 
+def test_regional_tags_join_the_family_of_their_language(spark):
+    tags = {"north": "pt-BR", "south": "ES", "coast": "zh-Hans", "far": "zh_Hant"}
+    docs = documents(spark, [(n, text, tags[language]) for n, text, language in spoken_rows()])
+    assert fit_languages(docs).families == (("ES", "pt-BR"), ("zh-Hans", "zh_Hant"))
+    with pytest.raises(ValueError, match="more than 3 languages"):
+        fit_languages(docs, max_languages=3)
+
+
 def test_closely_related_languages_are_told_apart(spark, model):
     rows = identify_languages(documents(spark, spoken_rows(first_id=1000)), model).collect()
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in rows)
