@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
-last return the columns of `docs`. Run it with `python corpus_pipeline.py DATA_DIR OUT_DIR`.
+last return the columns of `docs`, extra ones included, whatever their names. Every stage reads
+whole texts, however long, and gives an empty table for an empty one.
+
+Run it with `python corpus_pipeline.py DATA_DIR OUT_DIR`.
 """
 
 from __future__ import annotations
@@ -23,29 +26,48 @@ from nutriweave.runtime import clear_scratch, discard, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from `lang`, and drop texts that are null, letterless or in none."""
+    """Learn the languages from `lang`, and drop texts that are null, letterless or in none.
+
+    Only its text decides about a row, so one with other nulls stays, as do all its repeats. If no
+    row has a `lang`, every text with a letter stays.
+    """
     return keep_identified(docs, fit_languages(docs.where(~corpus.is_held_out())))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles agree to 80% or more."""
+    """Keep the smallest id of each group whose five-word shingles agree to 80% or more.
+
+    A null or blank text is a copy of nothing, and rows without an id all stay. Of the rows that
+    share an id, one with the smallest text stays.
+    """
     return drop_near_duplicates(docs, BitMinHash(shingle_words=5, threshold=0.8))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a marker. No document goes, and `n_chars` follows the new text."""
+    """Replace each secret by a marker. No document goes, and `n_chars` follows the new text.
+
+    A null or empty text stays so, and repeated rows are each redacted alike.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows, from none to three, as its source's weight calls for."""
+    """Give each document as many rows, from none to three, as its source's weight calls for.
+
+    A null or blank text gets none. A null source or id counts like any other, and the rows that
+    agree in id, text and source are all taken equally often.
+    """
     rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
     mixed = mix_sources(rows, corpus.source_weights(docs), max_epochs=corpus.MAX_EPOCHS)
     return repeat_documents(mixed).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, as pieces placed in training sequences."""
+    """The token ids of every row, as pieces placed in training sequences.
+
+    A null or empty text is the end-of-document id alone. Repeated rows and rows without an id are
+    each packed, and `doc_number` tells them apart.
+    """
     tokenizer = corpus.tokenizer_file(corpus.PACKING_TOKENIZER)
     pieces = pack_documents(docs, tokenizer, corpus.SEQUENCE_LENGTH, corpus.END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -47,6 +47,24 @@ def test_every_stage_acts_on_odd_rows_and_keeps_the_columns(spark, tmp_path):
     assert corpus_pipeline.pack(spark, docs, data_dir).where("start = 0").count() == 13
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("near_dedup", [1, 3, 4, 5, 6, 7, None, 8]),
+        ("secret_scan", [row[0] for row in ROWS]),
+        ("source_mixing", [1, 2, 3, 4, 7, 7, None] * 3 + [8]),
+        ("packing", [row[0] for row in ROWS]),
+    ],
+)
+def test_later_stages_take_rows_that_no_earlier_one_has_cleaned(spark, tmp_path, name, expected):
+    data_dir = write_documents(tmp_path, ROWS)
+    docs = with_extra_columns(corpus.read(spark, data_dir, "documents"), "row", "plan", "count")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    if name == "packing":
+        result = result.where("start = 0")
+    assert Counter(row.doc_id for row in result.collect()) == Counter(expected)
+
+
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])
 def test_the_packed_ids_decode_to_the_mixed_texts(spark, tmp_path, rows):
     pieces = corpus_pipeline.run(spark, write_documents(tmp_path, rows)).collect()
