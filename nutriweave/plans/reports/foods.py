@@ -13,6 +13,7 @@ from nutriweave.operators.combine import lookup
 from nutriweave.operators.profiling import share_of_total
 from nutriweave.operators.ranking import rank_all, rank_within, top_per_group
 from nutriweave.plans.integration import views
+from nutriweave.runtime import materialize
 from nutriweave.sources.warehouse import Warehouse
 
 # The food that the closing reports show in full.
@@ -70,10 +71,10 @@ def facts_per_food(facts: DataFrame) -> DataFrame:
 
 
 def food_profile_lookup(spark: SparkSession, data_dir: str, fdc_id: int = SAMPLE_FOOD) -> DataFrame:
-    """Look up one food's ordinary nutrients and flavonoids together."""
+    """Look up one food's ordinary nutrients and flavonoids together, in one scan of the facts."""
     tables = Warehouse(spark, data_dir)
-    facts = filter_rows(views.integrated_facts(tables), fdc_id=fdc_id)
-    return entity_profile(facts, views.integrated_dictionary(tables)).drop("fdc_id")
+    facts = filter_rows(views.integrated_facts(tables), fdc_id=fdc_id).select(views.MEASUREMENT)
+    return entity_profile(materialize(facts), views.integrated_dictionary(tables)).drop("fdc_id")
 
 
 def all_food_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

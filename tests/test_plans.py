@@ -19,7 +19,7 @@ from nutriweave.plans.reports.flavonoids import (
     top_foods_for_compound,
 )
 from nutriweave.plans.reports.foods import food_profile_lookup
-from nutriweave.runtime import scratch_folder
+from nutriweave.runtime import materialize, scratch_folder
 from nutriweave.sources.landing import open_landing
 from nutriweave.sources.workbooks import xlsx_ingest
 from tests.support.sessions import configured, plan_of
@@ -38,7 +38,6 @@ def fact_scans(df) -> list[str]:
         (flavonoid_class_stats, "In(nutrient_id, [", ["nutrient_id", "amount"]),
         (match_rate, "In(nutrient_id, [", ["nutrient_id"]),
         (top_foods_for_compound, "EqualTo(nutrient_id,710)", ["fdc_id", "nutrient_id", "amount"]),
-        (food_profile_lookup, "EqualTo(fdc_id,2707451)", ["fdc_id", "nutrient_id", "amount"]),
     ],
 )
 def test_filters_and_columns_reach_the_fact_scan(spark, data_dirs, report, pushed, columns):
@@ -47,6 +46,21 @@ def test_filters_and_columns_reach_the_fact_scan(spark, data_dirs, report, pushe
     assert re.findall(r"(\w+):", scan.split("ReadSchema: ")[1]) == columns
 
 
+def test_a_food_is_looked_up_in_one_pruned_scan(spark, data_dirs, monkeypatch):
+    scans = []
+
+    def recording(df):
+        scans.extend(fact_scans(df))
+        return materialize(df)
+
+    monkeypatch.setattr("nutriweave.plans.reports.foods.materialize", recording)
+    assert fact_scans(food_profile_lookup(spark, data_dirs["sample"])) == []
+    (scan,) = scans
+    assert "EqualTo(fdc_id,2707451)" in scan
+    columns = re.findall(r"(\w+):", scan.split("ReadSchema: ")[1])
+    assert columns == ["fdc_id", "nutrient_id", "amount"]
+
+
 def test_csv_files_are_parsed_without_python(spark, data_dirs):
     landing = open_landing(spark, data_dirs["sample"])
     for spec in CORE_TABLES:
