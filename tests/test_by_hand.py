@@ -10,6 +10,7 @@ from nutriweave.jobs import all_jobs
 from nutriweave.plans.integration import previews, quarantine
 from nutriweave.plans.integration.views import UNMATCH_REASON
 from nutriweave.plans.recovery.descriptions import description_match_candidates
+from nutriweave.plans.reports.foods import food_profile_lookup
 from nutriweave.runtime import concurrently
 from nutriweave.sql_equivalents import equivalent_sql
 from tests.support.small_release import DAY, OLD_WAFFLE, SOY, TEA, WAFFLE, with_rows
@@ -261,3 +262,12 @@ def test_descriptions_match_across_case_and_accents_only(spark, tmp_path):
         flavval=[(OLD_BREAD, 710)],
     )
     assert_rows(description_match_candidates(spark, data_dir).select("fdc_id"), [(0,), (1,)])
+
+
+def test_a_profile_lists_ordinary_nutrients_first_and_each_kind_by_amount(spark, tmp_path):
+    profile = food_profile_lookup(spark, write_tables(tmp_path, **TABLES), fdc_id=1)
+    ordinary = [(1092, 2000), (1003, 101), (1003, 50)]
+    flavonoids = [(7000, 10), (7700, 10), (710, 6), (710, 5), (711, 4)]
+    assert {row.place: (row.nutrient_id, row.amount) for row in profile.collect()} == dict(
+        enumerate(ordinary + flavonoids, 1)
+    )
