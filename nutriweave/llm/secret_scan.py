@@ -40,11 +40,15 @@ ENTROPY_THRESHOLDS = {
     "A-Za-z0-9+/_-": 3.8,
 }
 
+# Capitals and digits that fill a window without a break would pass for words and short numbers.
+_CAPITAL_KEY = rf"(?<![A-Z0-9])(?=[A-Z0-9]{{{WINDOW}}})(?:[A-Z]++[0-9]|[0-9]++[A-Z])"
+
 # Strings that are varied but harmless: words, names and paths made of words and short numbers;
 # plain numbers; UUIDs; integrity checksums; alphabets and placeholders.
 ALLOW_LIST = (
     r"^[A-Z]?[a-z]++$|^[A-Z]++$",
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]{1,8}+(?![a-z])|[a-zA-Z][0-9]?(?![^/_+-])|[/_+=-])++$",
+    rf"^(?!.*?{_CAPITAL_KEY})"
+    r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]{1,8}+(?![a-z])|[a-zA-Z][0-9]?(?![^/_+-])|[/_+=-])++$",
     r"^[0-9/_+-]++$",
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^sha(?:1|256|384|512)-",
