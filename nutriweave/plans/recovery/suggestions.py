@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nutriweave.catalog import BRIDGE, SUCCESSOR
 from nutriweave.functions.text import without_accents, words
-from nutriweave.operators.combine import flag_partner, lookup, stack, with_partner
+from nutriweave.operators.combine import flag_partner, lookup, with_partner
 from nutriweave.operators.ranking import first_per_key
 from nutriweave.plans.holdout import holdout_split, publish_predictions
 from nutriweave.plans.recovery.descriptions import NEW_TEXT, OLD_TEXT, current_foods, retired_foods
@@ -23,20 +22,16 @@ from nutriweave.sources.warehouse import Warehouse
 _PAIR = ["food_code", "suggested_code"]
 
 # Descriptions lead with the kind of food and then narrow it down, as in "Waffle, plain, frozen".
-# With each clue goes the position of the `next` word, by which it can be made more specific.
-_CLUES = """inline(concat(
-    array(struct(xxhash64('all words', sort_array(words)) AS clue, size(words) AS next)),
+_CLUES = """explode(concat(
+    array(xxhash64('all words', sort_array(words))),
     flatten(transform(words, (word, i) -> array(
-        struct(xxhash64('kind', words[0], word) AS clue, i + 1 AS next),
-        struct(xxhash64('kind in group', food_group, words[0], word) AS clue, i + 1 AS next),
-        struct(xxhash64('phrase', food_group, word, get(words, i + 1)) AS clue, i + 2 AS next)
-    )))))"""
+        xxhash64('kind', words[0], word),
+        xxhash64('kind in group', food_group, words[0], word),
+        xxhash64('phrase', food_group, word, get(words, i + 1))
+    ))))) AS clue"""
 
-# Where no word is left, the whole description takes its place, which no other food shares.
-_REFINED = "if(next < size(words), xxhash64(clue, words[next]), xxhash64(clue, food_group, words))"
-
-# A clue that more foods than this have is made more specific.
-SELECTIVE = 20
+# The foods of a common clue are paired in blocks of about this many, so that tasks can share it.
+_BLOCK_SIZE = 50
 
 _FEATURES = """array(
     size(array_intersect(words, new_words)) / size(words),
@@ -53,9 +48,8 @@ def learn_code_successors(
 ) -> DataFrame:
     """Suggest a current code for every retired one, from descriptions and food groups alone.
 
-    Each clue in a description points to all current foods that have it too, and a clue that is too
-    common for that is lengthened word by word until it is selective. A logistic model, fitted on
-    the training codes, scores the foods pointed to.
+    Each clue in a description points to all current foods that have it too, however many they are.
+    A logistic model, fitted on the training codes, scores every food pointed to.
 
     The suggestions are stored as `suggested_successors` for review and never applied;
     the release reports the share that is right among the held-out codes.
@@ -95,7 +89,7 @@ def _candidates(retired: DataFrame, current: DataFrame) -> DataFrame:
     )
     suggested = foods.withColumnsRenamed({"words": "new_words", "food_group": "new_group"})
     return (
-        stack(_follow_clues(retired.where("size(words) > 0"), foods))
+        _follow_clues(retired.where("size(words) > 0"), foods)
         .groupBy("food_code", "fdc_id")
         .agg(F.expr("double(sum(1.0 / foods)) AS evidence"))
         .join(retired, "food_code")
@@ -104,34 +98,21 @@ def _candidates(retired: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def _follow_clues(retired: DataFrame, foods: DataFrame) -> Iterator[DataFrame]:
-    """Pairs of a retired code and a food that share a clue, with the number of `foods` that do.
+def _follow_clues(retired: DataFrame, foods: DataFrame) -> DataFrame:
+    """All pairs of a retired code and a food that share a clue, with the number of `foods` that do.
 
-    A common clue points to the plainest of its foods, and is then followed again with one more
-    word. So the pairs grow with the number of words, however many foods are alike.
+    A food is in one block of each of its clues, and a code meets every block of each of its own.
     """
-    sides = stack([retired, foods]).select("food_code", "fdc_id", "words", "food_group")
-    clues = sides.selectExpr("*", _CLUES)
-    plainest = F.min(F.when(F.isnotnull("fdc_id"), F.struct(F.size("words"), "fdc_id"))).fdc_id
-    is_common = F.col("foods") > SELECTIVE
-    while True:
-        index = (
-            clues.groupBy("clue")
-            .agg(F.count("fdc_id").alias("foods"), plainest.alias("plainest"), F.count("food_code"))
-            .toDF("clue", "foods", "plainest", "codes")
-        )
-        shared, found = materialize_and_measure(
-            lookup(clues, index.where("foods > 0 AND codes > 0"), "clue", "inner"),
-            common=F.count_if(is_common),
-        )
-        targets = shared.where(~is_common | (shared.fdc_id == shared.plainest))
-        codes = shared.select("clue", "food_code").dropna()
-        yield codes.join(targets.select("clue", "fdc_id", "foods").dropna(), "clue")
-        if not found["common"]:
-            return
-        clues = shared.where(is_common).selectExpr(
-            *sides.columns, f"{_REFINED} AS clue", "next + 1 AS next"
-        )
+    food_clues = foods.selectExpr("fdc_id", _CLUES)
+    index = materialize(food_clues.groupBy("clue").agg(F.count("*").alias("foods")))
+    blocks = F.ceil(F.col("foods") / _BLOCK_SIZE)
+    targets = lookup(food_clues, index, "clue", "inner").withColumn(
+        "block", F.pmod(F.xxhash64("fdc_id"), blocks)
+    )
+    codes = lookup(retired.selectExpr("food_code", _CLUES), index, "clue", "inner").select(
+        "clue", "food_code", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    )
+    return codes.join(targets, ["clue", "block"])
 
 
 def _scored(candidates: DataFrame) -> DataFrame:

@@ -295,6 +295,21 @@ def test_a_successor_that_is_never_the_plainest_food_is_found(spark, tmp_path, p
     assert texts[suggestion.suggested_code - 41000000] == texts[-1]
 
 
+@pytest.mark.parametrize("like_foods", [1, 25, 120])
+def test_a_successor_that_differs_in_a_middle_word_is_found(spark, tmp_path, like_foods):
+    forms = ["Chicken, breast, w{}", "Chicken, w{}, coated"]
+    texts = [form.format(number) for form in forms for number in range(like_foods)]
+    texts += ["Chicken, breast, baked, coated"]
+    data_dir = write_tables(
+        tmp_path,
+        food=[(number, "survey_fndds_food", text) for number, text in enumerate(texts)],
+        survey_fndds_food=[(number, 24000000 + number) for number in range(len(texts))],
+        mainfooddesc=[(24999999, None, None, "Chicken, breast, fried, coated")],
+    )
+    (suggestion,) = learn_code_successors(spark, data_dir).collect()
+    assert texts[suggestion.suggested_code - 24000000] == texts[-1]
+
+
 def test_the_neighbour_job_keeps_its_allowance_across_cells(spark, samples):
     data_dir = str(samples / "sf0.1")
     found, exact = (
