@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +23,13 @@ class Term(NamedTuple):
 
 @dataclass(eq=False)
 class _Node:
-    """A node of the trie. `edits` is the most that any term at or below it allows."""
+    """A node of the trie. `edits` is the most that any term at or below it allows.
+
+    An ending is the number of a term, and the edits that its spelling here counts as.
+    """
 
     children: dict[int, _Node] = field(default_factory=dict)
-    endings: list[int] = field(default_factory=list)
+    endings: list[tuple[int, int]] = field(default_factory=list)
     edits: int = 0
 
 
@@ -46,17 +50,19 @@ class LexiconAutomaton:
 
     A state holds the trie nodes that the letters so far can reach, each with its fewest edits,
     and the best stem that has been passed. States are built when a word first needs them.
+    `variants` has further spellings for each term, which count as one edit more.
     """
 
-    def __init__(self, terms: Sequence[Term]):
+    def __init__(self, terms: Sequence[Term], variants: Sequence[Sequence[str]] = ()):
         self._terms, self._root = terms, _Node()
-        for number, term in enumerate(terms):
-            path = [self._root]
-            for letter in term.text:
-                path.append(path[-1].children.setdefault(ord(letter), _Node()))
-            for node in path:
-                node.edits = max(node.edits, term.edits)
-            path[-1].endings.append(number)
+        for number, (term, others) in enumerate(zip_longest(terms, variants, fillvalue=())):
+            for spelling in (term.text, *others):
+                path = [self._root]
+                for letter in spelling:
+                    path.append(path[-1].children.setdefault(ord(letter), _Node()))
+                for node in path:
+                    node.edits = max(node.edits, term.edits)
+                path[-1].endings.append((number, int(spelling != term.text)))
         self._restart()
 
     def match(
@@ -102,9 +108,9 @@ class LexiconAutomaton:
     def _number(self, reached: dict[_Node, int], stem: _Match) -> int:
         matches = [stem]
         for node, edits in reached.items():
-            for number in node.endings:
+            for number, extra in node.endings:
                 if edits <= (term := self._terms[number]).edits:
-                    matches.append(_Match(edits, term.is_stem, -len(term.text), number))
+                    matches.append(_Match(edits + extra, term.is_stem, -len(term.text), number))
         state = frozenset(reached.items()), min(match for match in matches if match.is_stem)
         if state not in self._numbers:
             self._numbers[state] = len(self._states)

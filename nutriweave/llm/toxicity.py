@@ -63,13 +63,18 @@ class Entry(NamedTuple):
     term: Term
     weight: float
     near_weight: float
+    disguises: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, text: str, weight: float, is_stem: bool = False) -> Entry:
-        """Longer terms allow more edits: one from five letters and two from nine, stems later."""
+        """Longer terms allow more edits: one from five letters and two from nine, stems later.
+
+        Shorter ones are an edit away from many ordinary words, so they match only their disguises.
+        """
         letters = len(text) - 2 * is_stem
         term = Term(text, is_stem, edits=(letters >= 5) + (letters >= 9))
-        return cls(term, weight, weight * _MISSPELLING_DISCOUNT)
+        disguises = () if term.edits else _disguises(text)
+        return cls(term, weight, weight * _MISSPELLING_DISCOUNT, disguises)
 
     @property
     def name(self) -> str:
@@ -86,7 +91,8 @@ class ToxicityModel:
 
     @cached_property
     def _automaton(self) -> LexiconAutomaton:
-        return LexiconAutomaton([entry.term for entry in self.entries])
+        disguises = [entry.disguises for entry in self.entries]
+        return LexiconAutomaton([entry.term for entry in self.entries], disguises)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The hits in each text."""
@@ -150,6 +156,16 @@ def context_factor(before: str, after: str) -> float:
     return reported * (_ADDRESSED if _ADDRESSES.search(near) else 1.0)
 
 
+def _disguises(text: str) -> tuple[str, ...]:
+    """The spellings of `text` with one letter masked or doubled."""
+    spellings = {
+        text[:at] + stand_in + text[at + 1 :]
+        for at, letter in enumerate(text)
+        for stand_in in (*_MASKS, 2 * letter)
+    }
+    return tuple(sorted(spellings))
+
+
 def _evidence() -> Column:
     return F.log1p(F.aggregate("hits.weight", F.lit(0.0), lambda total, weight: total + weight))
 
@@ -259,7 +275,7 @@ def _vet_misspellings(entries: list[Entry], sample: DataFrame) -> list[Entry]:
 
     A close word that is mostly used in clean texts becomes an entry without weight, which hides
     it. The close words that were seen only once stand for those not yet seen: their toxic share
-    scales the term's near weight, and unless most are toxic the term must match exactly.
+    scales the term's near weight, which stays above zero.
     """
     close_words = materialize(
         score_toxicity(sample, ToxicityModel(entries))
@@ -270,15 +286,11 @@ def _vet_misspellings(entries: list[Entry], sample: DataFrame) -> list[Entry]:
     )
     share = (F.sum("toxic") + 1) / (F.count("*") + 1)
     trust = dict(close_words.where("uses = 1").groupBy("term").agg(share).collect())
-    exact_only = [name for name, value in trust.items() if value <= 0.5]
-    ordinary = close_words.where(~F.col("term").isin(exact_only) & F.expr("2 * toxic < uses"))
-    hidden = sorted(ordinary.select("word").collect())
+    hidden = sorted(close_words.where("2 * toxic < uses").select("word").collect())
     discard(close_words)
 
     def vetted(entry: Entry) -> Entry:
-        if (toxic_share := trust.get(entry.name, 1.0)) <= 0.5:
-            return entry._replace(term=entry.term._replace(edits=0))
-        return entry._replace(near_weight=entry.near_weight * toxic_share)
+        return entry._replace(near_weight=entry.near_weight * trust.get(entry.name, 1.0))
 
     return [*map(vetted, entries), *(Entry(Term(row.word, False, 0), 0.0, 0.0) for row in hidden)]
 

@@ -96,6 +96,29 @@ def test_misspellings_are_caught_and_ordinary_neighbours_are_not(spark, model):
     assert max(scores(spark, model, "let us dance", "a block of wood")) < 0.05
 
 
+def hits(spark, model, *texts):
+    return [row.hits for row in score_toxicity(numbered(spark, texts), model).collect()]
+
+
+def test_a_clean_neighbour_hides_itself_but_no_misspelling(spark):
+    docs, labels = documents(spark, [(1, "a crash on the road")]), frame(spark, LABELS, [(1, 0)])
+    model = fit_toxicity(docs, labels, known_terms=["trash"])
+    # The misspellings are made up for the test.
+    ordinary, (exact,), *misspelled = hits(spark, model, "crash", "trash", "tr@sh", "trassh")
+    assert ordinary == [] and [len(found) for found in misspelled] == [1, 1]
+    assert all(hit.term == "trash" and 0 < hit.weight < exact.weight for (hit,) in misspelled)
+
+
+def test_a_short_term_is_found_with_a_letter_masked_or_doubled(spark):
+    docs, labels = documents(spark, [(1, "soot on the wall")]), frame(spark, LABELS, [(1, 0)])
+    model = fit_toxicity(docs, labels, known_terms=["scum", "sot"])
+    disguised = ["sc*m", "s@um", "scumm", "scuum"]  # Made up for the test.
+    found = [hit[:3] for row in hits(spark, model, *disguised) for hit in row]
+    assert found == [(word, "scum", 1) for word in disguised]
+    assert min(scores(spark, model, *disguised)) >= 0.3
+    assert not any(hits(spark, model, "scam", "sum", "scrum", "soot"))
+
+
 def test_quotation_scores_far_below_abuse(spark, model):
     quoted = [
         'The note read "what a nitwit, isn\'t it" and ended.',
