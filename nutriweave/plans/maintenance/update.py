@@ -22,6 +22,10 @@ from nutriweave.specs import Tables, TableSpec
 
 ACTIONS = ("inserted", "replaced", "held_back")
 
+# Spark judges a column of keys by its share of the compressed files, so it takes millions of them
+# for a small table and hashes them on the driver. More than this many are joined by partition.
+MAX_BROADCAST_KEYS = 100_000
+
 
 def update_database_from_files(
     spark: SparkSession,
@@ -62,11 +66,20 @@ def update_database_from_files(
 def _update(warehouse: Warehouse, records: DataFrame, spec: TableSpec) -> tuple[dict, DataFrame]:
     """Write one updated table, and return its figures and what happened to each key."""
     before, records = warehouse[spec.name], materialize(records)
+    references = [key.column for key in FOREIGN_KEYS if key.child == spec.name]
+    latest, key_counts = materialize_and_measure(
+        latest_valid(records, spec.key),
+        **{name: F.approx_count_distinct(name) for name in references} | {spec.key: F.count("*")},
+    )
+    numerous = {name for name, count in key_counts.items() if count > MAX_BROADCAST_KEYS}
     delivered, figures = materialize_and_measure(
-        _with_action(warehouse, materialize(latest_valid(records, spec.key)), spec),
+        _with_action(warehouse, latest, spec, numerous),
         **{f"rows_{action}": F.count_if(F.col("action") == action) for action in ACTIONS},
     )
     rows = fill_defaults(valid(delivered), stored_spec(spec).shaped_like(before.schema))
+    keys = delivered.select(spec.key)
+    if spec.key in numerous:
+        rows, keys = rows.hint("shuffle_hash"), keys.hint("shuffle_hash")
     refusals = stack([refused(records), refused(delivered)])
     steps = [before.count, partial(warehouse.replace, refusals_of(spec.name), refusals)]
     if figures["rows_inserted"] or figures["rows_replaced"]:
@@ -76,17 +89,24 @@ def _update(warehouse: Warehouse, records: DataFrame, spec: TableSpec) -> tuple[
     expected = figures["rows_before"] + figures["rows_inserted"]
     require_equal(f"rows in {spec.name}", figures["rows_after"], expected)
 
-    kept = before.join(delivered, spec.key, "left_anti").selectExpr(spec.key, "'kept' AS action")
+    kept = before.join(keys, spec.key, "left_anti").selectExpr(spec.key, "'kept' AS action")
     actions = stack([kept, delivered.select(spec.key, "action", "file_id")])
     return figures, actions.withColumnRenamed(spec.key, "row_key")
 
 
-def _with_action(tables: Tables, latest: DataFrame, spec: TableSpec) -> DataFrame:
+def _with_action(
+    tables: Tables, latest: DataFrame, spec: TableSpec, numerous: set[str]
+) -> DataFrame:
+    """`numerous` names the columns in which too many keys were delivered to broadcast them."""
+
     def flag_known(rows: DataFrame, column: str, table: str, key: str, flag: str) -> DataFrame:
-        # Only the delivered keys are looked for, so a small delivery shuffles no stored table.
         keys = tables[table].select(F.col(key).alias(column))
-        found = keys.join(latest.select(column), column, "left_semi")
-        return flag_partner(rows, found, column, flag, unique=True)
+        if column in numerous:
+            keys = keys.hint("shuffle_hash")
+        else:
+            # Only the delivered keys are looked for, so a small delivery shuffles no stored table.
+            keys = keys.join(materialize(latest.select(column).distinct()), column, "left_semi")
+        return flag_partner(rows, keys, column, flag, unique=True)
 
     judged = flag_known(latest, spec.key, spec.name, spec.key, "loaded")
     for key in (key for key in FOREIGN_KEYS if key.child == spec.name):
