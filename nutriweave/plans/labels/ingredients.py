@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriweave.catalog import LABEL
 from nutriweave.functions.text import null_if_empty
-from nutriweave.operators.combine import with_partner
-from nutriweave.operators.ranking import first_per_key, top_per_group
+from nutriweave.operators.combine import lookup
+from nutriweave.operators.ranking import top_per_group
 from nutriweave.plans.holdout import holdout_split, publish_predictions
-from nutriweave.runtime import concurrently, materialize
+from nutriweave.runtime import concurrently, materialize, portable
 from nutriweave.sources.warehouse import Warehouse
 
 CATEGORY = "branded_food_category"
@@ -20,6 +23,9 @@ SUGGESTIONS = "suggested_categories"
 
 SMOOTHING = 0.1
 _SCORE_UNITS = 1_000_000
+# A task scores a block of about this many labels, and holds about this many scores at a time.
+_BLOCK_LABELS = 50_000
+_SCORES_AT_ONCE = 50_000
 
 
 def ingredient_names(text: str = "ingredients") -> Column:
@@ -68,7 +74,8 @@ def _with_prediction(labels: DataFrame) -> DataFrame:
     """The model is a table of counts, so it may have any number of ingredients and categories.
 
     A label is scored for the categories in which one of its ingredients was seen. If there is no
-    such category, it gets the largest.
+    such category, it gets the largest. Each block of labels is sent the counts of the ingredients
+    that it names and is scored in one task, so the scores per label and category are not shuffled.
     """
     train = labels.where("split = 'train'").withColumnRenamed("actual", "predicted")
     ingredient = F.explode("items").alias("ingredient")
@@ -81,19 +88,48 @@ def _with_prediction(labels: DataFrame) -> DataFrame:
     largest = categories.agg(F.min_by("predicted", F.struct(-categories.labels, "predicted")))
     vocabulary = counts.select("ingredient").distinct()
 
-    named = with_partner(labels.select("fdc_id", ingredient), vocabulary, "ingredient")
-    lists = named.groupBy("fdc_id").agg(F.collect_list("ingredient").alias("items"))
     unseen = F.log(SMOOTHING / (F.col("mentions") + SMOOTHING * vocabulary.count()))
     # Whole numbers add up alike in any order, so equal lists get equal scores.
     gain = (F.log1p(F.col("count") / SMOOTHING) * _SCORE_UNITS).cast("long").alias("gain")
-    score = F.log("labels") + F.col("known") * unseen + F.col("gain") / _SCORE_UNITS
-    scored = (
-        lists.select("fdc_id", F.array_size("items").alias("known"), ingredient)
-        .join(counts.select("ingredient", "predicted", gain), "ingredient")
-        .groupBy("fdc_id", "known", "predicted")
-        .agg(F.sum("gain").alias("gain"))
-        .join(categories, "predicted")
+    model = counts.join(categories, "predicted").select(
+        "ingredient", "predicted", gain, F.log("labels").alias("prior"), unseen.alias("unseen")
     )
-    best = first_per_key(scored, "fdc_id", [score.desc(), "predicted"])
-    predicted = labels.join(best.select("fdc_id", "predicted"), "fdc_id", "left")
+    block = F.pmod(F.xxhash64("fdc_id"), F.lit(labels.count() // _BLOCK_LABELS + 1))
+    named = labels.select(block.alias("model_block"), ingredient).distinct()
+    best = (
+        labels.select(block.alias("block"), "fdc_id", "items")
+        .dropna()
+        .groupBy("block")
+        .cogroup(lookup(model, named, "ingredient", "inner").groupBy("model_block"))
+        .applyInArrow(portable(_best_categories), "fdc_id long, predicted string")
+    )
+    predicted = labels.join(best, "fdc_id", "left")
     return predicted.withColumn("predicted", F.coalesce("predicted", largest.scalar()))
+
+
+def _best_categories(labels: pa.Table, model: pa.Table) -> pa.Table:
+    """The likeliest category of each label with a known ingredient; in a tie, the first by name."""
+    model = model.sort_by("ingredient")
+    vocabulary, names = pc.unique(model["ingredient"]), pc.unique(model["predicted"]).sort()
+    entries = np.bincount(pc.index_in(model["ingredient"], vocabulary).to_numpy())
+    ends, gain = entries.cumsum(), model["gain"].to_numpy()
+    category = pc.index_in(model["predicted"], names).to_numpy()
+    per_category = model.take(pc.index_in(names, model["predicted"]))
+    prior, unseen = per_category["prior"].to_numpy(), per_category["unseen"].to_numpy()
+
+    mentions = {
+        "fdc_id": labels["fdc_id"].take(pc.list_parent_indices(labels["items"])),
+        "item": pc.index_in(pc.list_flatten(labels["items"]), vocabulary),
+    }
+    owner, item = (c.to_numpy() for c in pa.table(mentions).drop_null().sort_by("fdc_id").columns)
+    ids, label, known = np.unique(owner, return_inverse=True, return_counts=True)
+    best, step = np.empty(len(ids), np.int64), _SCORES_AT_ONCE // (len(names) + 1) + 1
+    for start in range(0, len(ids), step):
+        rows, part = slice(start, start + step), slice(*label.searchsorted([start, start + step]))
+        sizes = entries[item[part]]
+        entry = np.arange(sizes.sum()) + (ends[item[part]] - sizes.cumsum()).repeat(sizes)
+        cell = ((label[part] - start) * len(names)).repeat(sizes) + category[entry]
+        base = prior + known[rows, None] * unseen
+        gains = np.bincount(cell, gain[entry], base.size).reshape(base.shape)
+        best[rows] = np.where(gains > 0, base + gains / _SCORE_UNITS, -np.inf).argmax(axis=1)
+    return pa.table({"fdc_id": ids, "predicted": names.take(best)})

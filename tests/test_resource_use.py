@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from nutriweave.plans.labels import ingredients
 from nutriweave.plans.maintenance.update import update_database_from_files
 from tests.support.deliveries import write_landing
 from tests.support.sessions import plan_of
@@ -43,3 +44,42 @@ def test_the_keys_of_a_large_delivery_are_not_broadcast(spark, tmp_path, out_dir
     of_facts = [actions, *(df for df in writes.values() if "amount" in df.columns)]
     plans = "".join(map(plan_of, of_facts))
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", plans)) == {"nutrient_id"}
+
+
+def most_rows_joined(df) -> int:
+    """The largest output of any join, once `df` has been computed."""
+
+    def joined(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return joined(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return joined(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if "Join" in kind else 0
+        children = node.children()
+        return max([own, *(joined(children.apply(n)) for n in range(children.size()))])
+
+    df.collect()
+    return joined(df._jdf.queryExecution().executedPlan())
+
+
+def test_labels_are_not_paired_with_every_category(spark, tmp_path, writes, monkeypatch):
+    labels = [
+        {
+            "fdc_id": n,
+            "ingredients": "salt, water" + f", spice {n % 31}" * (n < 1550),
+            "branded_food_category": f"Category {n % 31}" * (n < 1550),
+        }
+        for n in range(1560)
+    ]
+    # The last labels fit all categories equally well.
+    expected = [(n, f"Category {n % 31 if n < 1550 else 0}") for n in range(1560)]
+    data_dir = write_tables(tmp_path, branded_food=labels)
+    predicted = ingredients.predict_branded_category(spark, data_dir)
+    assert_rows(predicted.select("fdc_id", "predicted"), expected)
+    assert max(map(most_rows_joined, writes.values())) <= len(labels)
+
+    monkeypatch.setattr(ingredients, "_BLOCK_LABELS", 100)
+    monkeypatch.setattr(ingredients, "_SCORES_AT_ONCE", 200)
+    in_small_blocks = ingredients.predict_branded_category(spark, data_dir)
+    assert_rows(in_small_blocks.select("fdc_id", "predicted"), expected)
