@@ -58,10 +58,12 @@ def duplicate_keys(df: DataFrame, keys: str | Sequence[str], value: str | None =
     """
     keys = as_list(keys)
     row_cnt = F.count("*").alias("row_cnt")
-    repeated = df.where(not_null(*keys)).groupBy(keys).agg(row_cnt).where("row_cnt > 1")
+    # Nearly all keys are unique, so a task that counted what it scans would hold every one of them.
+    spread = df.where(not_null(*keys)).select(keys).hint("rebalance", *keys)
+    repeated = forget_partitioning(spread, keys).groupBy(keys).agg(row_cnt).where("row_cnt > 1")
     if value is None:
         return repeated
-    # Repeats are few, so only their rows go through the second shuffle that values need.
+    # Repeats are few, so only their rows go through the further shuffle that values need.
     rows = forget_partitioning(df.join(materialize(repeated), keys, "left_semi"), keys)
     return rows.groupBy(keys).agg(row_cnt, F.count_distinct(value).alias("distinct_values"))
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from nutriweave.plans.integration.checks import integration_postcheck
 from nutriweave.plans.labels import ingredients
 from nutriweave.plans.maintenance.update import update_database_from_files
 from tests.support.deliveries import write_landing
@@ -83,3 +84,12 @@ def test_labels_are_not_paired_with_every_category(spark, tmp_path, writes, monk
     monkeypatch.setattr(ingredients, "_SCORES_AT_ONCE", 200)
     in_small_blocks = ingredients.predict_branded_category(spark, data_dir)
     assert_rows(in_small_blocks.select("fdc_id", "predicted"), expected)
+
+
+def test_new_facts_are_spread_before_their_pairs_are_counted(spark, tmp_path, writes):
+    audit = integration_postcheck(spark, write_tables(tmp_path, **TABLES))
+    assert_rows(audit.select("repeated_pairs"), [(0,)])
+    (plan,) = (plan_of(df) for df in writes.values() if "repeated_pairs" in df.columns)
+    count_of_pairs = r"keys=\[fdc_id#\w+, nutrient_id#\w+\], functions=\[partial_count"
+    steps_from_scan = re.search(rf"{count_of_pairs}(.*?)FileScan", plan, re.DOTALL)[1]
+    assert "REBALANCE_PARTITIONS_BY_COL" in steps_from_scan
