@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -12,35 +15,43 @@ from pyspark.sql import functions as F
 from nutriweave.catalog import BRIDGE, SUCCESSOR
 from nutriweave.functions.text import without_accents, words
 from nutriweave.operators.combine import flag_partner, lookup, with_partner
+from nutriweave.operators.numbering import sequence_ids
 from nutriweave.operators.ranking import first_per_key
 from nutriweave.plans.holdout import holdout_split, publish_predictions
 from nutriweave.plans.recovery.descriptions import NEW_TEXT, OLD_TEXT, current_foods, retired_foods
 from nutriweave.plans.recovery.editions import food_group
-from nutriweave.runtime import concurrently, materialize, materialize_and_measure
+from nutriweave.runtime import concurrently, materialize, materialize_and_measure, portable
 from nutriweave.sources.warehouse import Warehouse
 
 _PAIR = ["food_code", "suggested_code"]
 
 # Descriptions lead with the kind of food and then narrow it down, as in "Waffle, plain, frozen".
-_CLUES = """explode(concat(
+_CLUES = """concat(
     array(xxhash64('all words', sort_array(words))),
     flatten(transform(words, (word, i) -> array(
         xxhash64('kind', words[0], word),
         xxhash64('kind in group', food_group, words[0], word),
         xxhash64('phrase', food_group, word, get(words, i + 1))
-    ))))) AS clue"""
-
-# The foods of a common clue are paired in blocks of about this many, so that tasks can share it.
-_BLOCK_SIZE = 50
-
+    ))))"""
+
+# A task compares at most this many codes with about this many foods, however common a clue is.
+_BLOCK_CODES = 2_500
+_PART_FOODS = 50_000
+# Spark takes a weighted row for a single observation when it scales the features. Dealt out over
+# this many rows, counted examples are scaled as if each had its own.
+_TRAINING_ROWS = 1_000_000
+
+# The bits of `alike` say whether the first, second and third word and the food group are equal.
+_LIKENESS = ("shared", "new_size", "alike", "right")
+_COUNTED = (*_PAIR, *_LIKENESS, "pairs")
 _FEATURES = """array(
-    size(array_intersect(words, new_words)) / size(words),
-    size(array_intersect(words, new_words)) / size(new_words),
-    double(words[0] = new_words[0]),
-    double(get(words, 1) <=> get(new_words, 1)),
-    double(get(words, 2) <=> get(new_words, 2)),
-    double(food_group = new_group),
-    evidence / (1 + evidence)) AS features"""
+    shared / size,
+    shared / new_size,
+    double(getbit(alike, 0)),
+    double(getbit(alike, 1)),
+    double(getbit(alike, 2)),
+    double(getbit(alike, 3)),
+    evidence / (1 + evidence))"""
 
 
 def learn_code_successors(
@@ -62,7 +73,7 @@ def learn_code_successors(
     codes = codes.withColumn("split", holdout_split("food_code", codes.known))
     sides = [(codes, OLD_TEXT), (current_foods(warehouse).dropna(), NEW_TEXT)]
     retired, current = concurrently(partial(_as_words, *side) for side in sides)
-    scored = _scored(flag_partner(_candidates(retired, current), known, _PAIR, "right"))
+    scored = _scored(_candidates(retired, current, known))
     best = first_per_key(scored, "food_code", [F.desc("score"), "suggested_code"])
     return publish_predictions(
         warehouse,
@@ -77,58 +88,143 @@ def _as_words(foods: DataFrame, text: str) -> DataFrame:
     return materialize(foods.withColumns(columns).drop(text))
 
 
-def _candidates(retired: DataFrame, current: DataFrame) -> DataFrame:
+def _candidates(retired: DataFrame, current: DataFrame, known: DataFrame) -> DataFrame:
     """The foods that each retired code's clues point to. A rare clue is stronger `evidence`.
 
-    Foods with the same words and group would score alike, so their smallest code stands for all.
+    Foods that resemble a code in just the same way would score alike, so their smallest code stands
+    for all and `pairs` counts them. The pairs themselves never leave the task that compares them.
     """
     foods = materialize(
         current.where("size(words) > 0")
         .groupBy("words", "food_group")
         .agg(F.min("fdc_id").alias("fdc_id"), F.min("food_code").alias("suggested_code"))
     )
-    suggested = foods.withColumnsRenamed({"words": "new_words", "food_group": "new_group"})
+    successors = known.groupBy("food_code").agg(F.collect_set("suggested_code").alias("successors"))
+    described = retired.where("size(words) > 0").select("food_code", "split", "words", "food_group")
+    codes, targets = _follow_clues(lookup(described, successors, "food_code"), foods)
+    counted = ", ".join(f"{name} long" for name in _COUNTED)
     return (
-        _follow_clues(retired.where("size(words) > 0"), foods)
-        .groupBy("food_code", "fdc_id")
-        .agg(F.expr("double(sum(1.0 / foods)) AS evidence"))
-        .join(retired, "food_code")
-        .join(suggested, "fdc_id")
-        .selectExpr(*_PAIR, "split", _FEATURES)
+        codes.groupBy("block", "part")
+        .cogroup(targets.groupBy("food_block", "food_part"))
+        .applyInArrow(portable(_compare), f"{counted}, evidence double, size int, split string")
+        .withColumn("right", F.col("right") == 1)
     )
 
 
-def _follow_clues(retired: DataFrame, foods: DataFrame) -> DataFrame:
-    """All pairs of a retired code and a food that share a clue, with the number of `foods` that do.
+def _follow_clues(retired: DataFrame, foods: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Blocks of codes, and for each block all foods that share a clue with one of its codes.
 
-    A food is in one block of each of its clues, and a code meets every block of each of its own.
+    Like codes are put into one block, as they need the same foods. A block's foods are cut into
+    parts, and its codes meet every part. Each of their `clues` has the number of `foods` with it.
     """
-    food_clues = foods.selectExpr("fdc_id", _CLUES)
-    index = materialize(food_clues.groupBy("clue").agg(F.count("*").alias("foods")))
-    blocks = F.ceil(F.col("foods") / _BLOCK_SIZE)
-    targets = lookup(food_clues, index, "clue", "inner").withColumn(
-        "block", F.pmod(F.xxhash64("fdc_id"), blocks)
+    clue = F.explode(F.expr(_CLUES)).alias("clue")
+    food_clues = foods.select("fdc_id", clue)
+    # Spark sizes exploded clues by the files they come from, and would broadcast millions of them.
+    index = food_clues.groupBy("clue").agg(F.count("*").alias("foods")).hint("shuffle_hash")
+    clues = (
+        lookup(retired.select("food_code", clue), index, "clue", "inner")
+        .groupBy("food_code")
+        .agg(F.collect_list(F.struct("clue", "foods")).alias("clues"))
+    )
+    order = ["food_group", F.get("words", 0), "food_code"]
+    codes = sequence_ids(materialize(retired.join(clues, "food_code")), order, "place")
+    codes = codes.withColumn("block", F.expr(f"place div {_BLOCK_CODES}"))
+    wanted = codes.select("block", F.explode("clues.clue").alias("clue")).distinct()
+    reached = lookup(food_clues, wanted.hint("shuffle_hash"), "clue", "inner")
+    members = materialize(reached.select("block", "fdc_id").distinct())
+    parts = members.groupBy("block").agg(F.ceil(F.count("*") / _PART_FOODS).alias("parts"))
+    parts = materialize(parts)
+    targets = members.join(parts, "block").join(foods.hint("shuffle_hash"), "fdc_id")
+    return (
+        codes.join(parts, "block").selectExpr("*", "explode(sequence(0, parts - 1)) AS part"),
+        targets.selectExpr(
+            "block AS food_block",
+            "pmod(xxhash64(fdc_id), parts) AS food_part",
+            *("suggested_code", "words", "food_group", f"{_CLUES} AS clues"),
+        ),
     )
-    codes = lookup(retired.selectExpr("food_code", _CLUES), index, "clue", "inner").select(
-        "clue", "food_code", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+
+
+def _compare(codes: pa.Table, foods: pa.Table) -> pa.Table:
+    """For each code, count the foods that share a clue with it by the way they resemble it."""
+    foods = foods.sort_by("suggested_code")
+    suggested = foods["suggested_code"].to_numpy()
+    clues = pc.list_flatten(foods["clues"]).to_numpy()
+    by_clue = clues.argsort()
+    clues, holders = clues[by_clue], pc.list_parent_indices(foods["clues"]).to_numpy()[by_clue]
+
+    both = pa.concat_tables(
+        [side.select(["words", "food_group"]) for side in (foods, codes)],
+        promote_options="permissive",
     )
-    return codes.join(targets, ["clue", "block"])
+    text, sizes = pc.list_flatten(both["words"]), pc.list_value_length(both["words"]).to_numpy()
+    word, starts = pc.index_in(text, pc.unique(text)).to_numpy(), sizes.cumsum() - sizes
+    traits = [np.where(sizes > at, word.take(starts + at, mode="clip"), -1) for at in range(3)]
+    traits.append(both["food_group"].to_numpy())
+
+    counted, evidences = [], []
+    in_code = np.zeros(len(word), np.int64)
+    listed = codes.select(["food_code", "clues", "successors"]).to_pylist()
+    for own, code in enumerate(listed, len(foods)):
+        clue, frequency = np.array([(c["clue"], c["foods"]) for c in code["clues"]]).T
+        first = clues.searchsorted(clue)
+        hits = clues.searchsorted(clue, "right") - first
+        found, which = np.unique(holders[_ranges(first, hits)], return_inverse=True)
+        # The whole parts add up exactly, so rounding does not separate equal sums of fractions.
+        whole, rest = np.divmod(2**40, frequency)
+        evidence = sum(np.bincount(which, x.repeat(hits)) for x in (whole, rest / frequency))
+
+        own_words = word[starts[own] : starts[own] + sizes[own]]
+        in_code[own_words] = 1
+        size = sizes[found]
+        shared = np.add.reduceat(in_code[word[_ranges(starts[found], size)]], size.cumsum() - size)
+        in_code[own_words] = 0
+        alike = sum((trait[found] == trait[own]) << bit for bit, trait in enumerate(traits))
+        likeness = shared, size, alike, np.isin(suggested[found], code["successors"] or [])
+
+        leaders, pairs = _count_equal(np.array([*likeness, evidence]))
+        columns = [column[leaders] for column in (suggested[found], *likeness)]
+        counted.append(np.array([np.full(len(pairs), code["food_code"]), *columns, pairs]))
+        evidences.append(evidence[leaders] / 2**40)
+    row = np.arange(len(codes)).repeat([len(evidence) for evidence in evidences])
+    details = np.hstack(evidences), sizes[len(foods) + row], codes["split"].take(row)
+    return pa.table([*np.hstack(counted), *details], [*_COUNTED, "evidence", "size", "split"])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes of several ranges, one after the other."""
+    return np.arange(sizes.sum()) + (starts + sizes - sizes.cumsum()).repeat(sizes)
+
+
+def _count_equal(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct column of a matrix occurs first, and how often it does."""
+    order = np.lexsort(columns)
+    starts = np.flatnonzero(np.diff(columns[:, order], prepend=np.inf).any(axis=0))
+    return order[starts], np.diff(starts, append=len(order))
 
 
 def _scored(candidates: DataFrame) -> DataFrame:
     """Without both right and wrong examples to learn from, all features weigh the same."""
     candidates, examples = materialize_and_measure(
         candidates,
-        right=F.expr("count_if(split = 'train' AND right)"),
-        wrong=F.expr("count_if(split = 'train' AND NOT right)"),
+        right=F.expr("sum(if(split = 'train' AND right, pairs, 0))"),
+        wrong=F.expr("sum(if(split = 'train' AND NOT right, pairs, 0))"),
     )
+    candidates = candidates.withColumn("features", F.expr(_FEATURES))
     if not all(examples.values()):
         mean = F.expr("aggregate(features, 0D, (total, x) -> total + x) / size(features)")
         return candidates.select(*_PAIR, mean.alias("score"), "right")
-    train = candidates.where("split = 'train'").select(
-        array_to_vector("features").alias("features"), F.col("right").cast("double").alias("label")
+    step = sum(examples.values()) // _TRAINING_ROWS + 1
+    train = (
+        candidates.where("split = 'train'")
+        .withColumn("remaining", F.expr(f"explode(sequence(pairs, 1, -{step}))"))
+        .select(
+            array_to_vector("features").alias("features"),
+            F.col("right").cast("double").alias("label"),
+            F.least("remaining", F.lit(step)).alias("weight"),
+        )
     )
-    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-3).fit(train)
+    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-3, weightCol="weight").fit(train)
     terms = [F.get("features", at) * float(weight) for at, weight in enumerate(model.coefficients)]
     probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return candidates.select(*_PAIR, probability.alias("score"), "right")

@@ -1,6 +1,7 @@
 """What jobs broadcast, shuffle and hold in a task, seen in the plans of the tables they write."""
 
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,10 +9,11 @@ from pyspark.sql import DataFrameWriter
 from nutriweave.plans.integration.checks import integration_postcheck
 from nutriweave.plans.labels import ingredients
 from nutriweave.plans.maintenance.update import update_database_from_files
+from nutriweave.plans.recovery import suggestions
 from tests.support.deliveries import write_landing
 from tests.support.sessions import plan_of
 from tests.support.small_release import TABLES, as_files
-from tests.support.tables import assert_rows, write_tables
+from tests.support.tables import assert_rows, assert_same_table, write_tables
 
 
 @pytest.fixture
@@ -93,3 +95,36 @@ def test_new_facts_are_spread_before_their_pairs_are_counted(spark, tmp_path, wr
     count_of_pairs = r"keys=\[fdc_id#\w+, nutrient_id#\w+\], functions=\[partial_count"
     steps_from_scan = re.search(rf"{count_of_pairs}(.*?)FileScan", plan, re.DOTALL)[1]
     assert "REBALANCE_PARTITIONS_BY_COL" in steps_from_scan
+
+
+def test_like_foods_are_compared_without_storing_their_pairs(spark, tmp_path, writes, monkeypatch):
+    rng, count = Random(1), 300
+    texts = [f"Soup, w{n}, {rng.choice(['hot', 'cold', 'dried, salted'])}" for n in range(count)]
+    successors = [(41900000 + n, 41000000 + n) for n in range(count)]
+    data_dir = write_tables(
+        tmp_path,
+        food=[(n, "survey_fndds_food", f"{text}, new") for n, text in enumerate(texts)],
+        survey_fndds_food=[(n, new) for n, (_, new) in enumerate(successors)],
+        mainfooddesc=[(old, None, None, text) for (old, _), text in zip(successors, texts)],
+        code_successors=successors,
+    )
+    suggested = suggestions.learn_code_successors(spark, data_dir).toArrow()
+    assert_rows(suggested.select(["food_code", "suggested_code"]), successors)
+    assert max(spark.read.parquet(folder).count() for folder in writes) <= 10 * count
+
+    monkeypatch.setattr(suggestions, "_BLOCK_CODES", 70)
+    monkeypatch.setattr(suggestions, "_PART_FOODS", 40)
+    assert_same_table(suggestions.learn_code_successors(spark, data_dir).toArrow(), suggested)
+
+
+def test_a_code_may_share_no_clue_with_some_parts_of_the_foods(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(suggestions, "_PART_FOODS", 1)
+    data_dir = write_tables(
+        tmp_path,
+        food=[(n, "survey_fndds_food", f"w{n}") for n in range(12)],
+        survey_fndds_food=[(n, 41000000 + n) for n in range(12)],
+        mainfooddesc=[(41900000 + n, None, None, f"w{n}") for n in range(12)],
+    )
+    suggested = suggestions.learn_code_successors(spark, data_dir)
+    expected = [(41900000 + n, 41000000 + n) for n in range(12)]
+    assert_rows(suggested.select("food_code", "suggested_code"), expected)
