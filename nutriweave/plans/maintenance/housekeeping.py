@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriweave.catalog import FACT, FOOD, NUTRIENT, STAGED
+from nutriweave.catalog import FACT, FOREIGN_KEYS, STAGED
 from nutriweave.errors import require_equal
 from nutriweave.operators.changes import delete_where
+from nutriweave.operators.combine import flag_partner
+from nutriweave.operators.constraints import missing_parents
 from nutriweave.plans.integration.views import MEASUREMENT
+from nutriweave.runtime import materialize
 from nutriweave.sources.warehouse import Warehouse
 
 ARCHIVE = "flavval_archive"
@@ -24,18 +27,15 @@ def purge_invalid_facts(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     facts = warehouse[FACT.name]
-    foods = warehouse[FOOD.name].selectExpr("fdc_id", "true AS known_food")
-    nutrients = warehouse[NUTRIENT.name].selectExpr("id AS nutrient_id", "true AS known_nutrient")
-    reason = (
-        F.when(F.isnull("known_food"), "unknown food")
-        .when(F.isnull("known_nutrient"), "unknown nutrient")
-        .when(facts.amount < 0, "negative amount")
-    )
-    graded = (
-        facts.join(nutrients, "nutrient_id", "left")
-        .join(foods, "fdc_id", "left")
-        .select(*facts.columns, reason.alias("reason"))
-    )
+    flagged, reasons = facts, []
+    for key in (key for key in FOREIGN_KEYS if key.child == FACT.name):
+        name = key.column
+        # Unknown keys are few, so once stored they are broadcast and cost the facts no shuffle.
+        unknown = materialize(missing_parents(warehouse, key).select("missing_key").toDF(name))
+        flagged = flag_partner(flagged, unknown, name, key.label, unique=True)
+        reasons.append(F.when(F.isnull(name) | F.col(key.label), f"unknown {key.parent}"))
+    reason = F.coalesce(*reasons, F.when(facts.amount < 0, "negative amount"))
+    graded = flagged.select(*facts.columns, reason.alias("reason"))
     marks = warehouse.marks(FACT.name)
     outputs = {FACT.name: facts.columns, PURGED: graded.columns}
     kept, deleted = warehouse.split(graded, F.isnull("reason"), outputs, append_rest=True)

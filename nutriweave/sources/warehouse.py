@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 _GIVEN = INPUT_TABLES | {UNMATCHED.name: UNMATCHED}
 _INHERITED = {name for name in _GIVEN if not name.startswith(NEXT_RELEASE)}
 
+_OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 FORMAT_OPTIONS = {
     "parquet": {},
     # A header, every field quoted, quotes doubled, null as "" and nothing trimmed.
@@ -179,7 +181,12 @@ class Warehouse:
         `targets` names both tables and their columns. Rows for which `keep` is true go to the
         first, all others to the second, which with `append_rest` also keeps its earlier rows.
         The files hold all columns of `df`, so those that a table does not show remain as lineage.
+
+        Unless a task may keep more than these two files open, Spark sorts all its rows by table
+        first. A session that sets no limit on open files is therefore given one of three.
         """
+        if self.spark.conf.get(_OPEN_WRITERS_SETTING, None) is None:
+            self.spark.conf.set(_OPEN_WRITERS_SETTING, len(targets) + 1)
         first, second = targets
         routed = df.withColumn("target", F.when(keep, first).otherwise(second))
         if sorted_by:

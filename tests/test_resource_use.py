@@ -1,17 +1,20 @@
 """What jobs broadcast, shuffle and hold in a task, seen in the plans of the tables they write."""
 
 import re
+from decimal import Decimal
 from random import Random
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from nutriweave import Warehouse
 from nutriweave.plans.integration.checks import integration_postcheck
 from nutriweave.plans.labels import ingredients
+from nutriweave.plans.maintenance.housekeeping import purge_invalid_facts
 from nutriweave.plans.maintenance.update import update_database_from_files
 from nutriweave.plans.recovery import suggestions
 from tests.support.deliveries import write_landing
-from tests.support.sessions import plan_of
+from tests.support.sessions import configured, plan_of
 from tests.support.small_release import TABLES, as_files
 from tests.support.tables import assert_rows, assert_same_table, write_tables
 
@@ -128,3 +131,19 @@ def test_a_code_may_share_no_clue_with_some_parts_of_the_foods(spark, tmp_path,
     suggested = suggestions.learn_code_successors(spark, data_dir)
     expected = [(41900000 + n, 41000000 + n) for n in range(12)]
     assert_rows(suggested.select("food_code", "suggested_code"), expected)
+
+
+def test_a_purge_neither_shuffles_nor_sorts_the_facts(spark, tmp_path, out_dir, writes):
+    data_dir = write_tables(
+        tmp_path / "data",
+        food=[(n,) for n in range(20_000)],
+        nutrient=[(1003,)],
+        food_nutrient=[(n, n or None, 1003, Decimal(1)) for n in range(20_002)],
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        purge_invalid_facts(spark, data_dir, out_dir)
+        (graded,) = (df for df in writes.values() if "reason" in df.columns)
+        assert "Exchange hashpartitioning" not in plan_of(graded)
+    purged = Warehouse(spark, out_dir)["purged_facts"].select("id", "reason")
+    assert_rows(purged, [(n, "unknown food") for n in (0, 20_000, 20_001)])
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
