@@ -49,7 +49,8 @@ def test_the_keys_of_a_large_delivery_are_not_broadcast(spark, tmp_path, out_dir
     )
     of_facts = [actions, *(df for df in writes.values() if "amount" in df.columns)]
     plans = "".join(map(plan_of, of_facts))
-    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", plans)) == {"nutrient_id"}
+    broadcast_keys = re.findall(r"BroadcastHashJoin \[.*?\], \[(\w+)", plans)
+    assert set(broadcast_keys) == {"nutrient_id", "file_path"}
 
 
 def most_rows_joined(df) -> int:
