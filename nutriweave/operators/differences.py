@@ -37,14 +37,29 @@ def changed_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
             sides = [side.cast("string") for side in sides]
         return ~F.equal_null(*sides)
 
+    surely_added = _cannot_match(old, new, key)
+    added = new.where(surely_added).select(key, F.lit(0), F.lit(1), F.lit(""))
     pairs = old.select(key, F.struct("*").alias("_old")).join(
-        new.select(key, F.struct("*").alias("_new")), key, "full"
+        new.where(~surely_added).select(key, F.struct("*").alias("_new")), key, "full"
     )
     was, remains = F.isnotnull("_old"), F.isnotnull("_new")
     names = [F.when(was & remains & differs(name), name) for name in old.columns]
-    return pairs.select(
+    compared = pairs.select(
         key,
         was.cast("long").alias("old_rows"),
         remains.cast("long").alias("new_rows"),
         F.concat_ws(",", *names).alias("changed_columns"),
-    ).where("old_rows <> new_rows OR changed_columns <> ''")
+    )
+    return compared.where("old_rows <> new_rows OR changed_columns <> ''").union(added)
+
+
+def _cannot_match(old: DataFrame, new: DataFrame, key: str) -> Column:
+    """Whether a key of `new` is null or above all of `old`, so that its row needs no comparing.
+
+    Appended rows are numbered after the largest id, so this holds for most that a release adds.
+    """
+    if old.schema[key].dataType != new.schema[key].dataType:
+        # The two types need not sort alike.
+        return F.isnull(key)
+    largest = old.agg(F.max(key)).first()[0]
+    return F.lit(True) if largest is None else F.isnull(key) | (F.col(key) > largest)

@@ -18,3 +18,25 @@ def configured(spark, settings: dict):
 def plan_of(df) -> str:
     """The physical plan, as it was adapted if `df` has been collected."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_of(df) -> list:
+    """The shuffle stages that ran to compute `df`."""
+
+    def stages(node) -> list:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return stages(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            own = [node] if kind == "ShuffleQueryStageExec" else []
+            return own + stages(node.plan())
+        children = node.children()
+        return [stage for n in range(children.size()) for stage in stages(children.apply(n))]
+
+    df.collect()
+    return stages(df._jdf.queryExecution().executedPlan())
+
+
+def shuffled(df, metric: str = "shuffleRecordsWritten") -> int:
+    """The rows, or another metric, of all shuffles that ran to compute `df`."""
+    return sum(stage.shuffle().metrics().apply(metric).value() for stage in shuffles_of(df))
