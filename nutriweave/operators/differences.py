@@ -31,21 +31,24 @@ def changed_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     is compared as text.
     """
 
+    def versions(name: str) -> list[Column]:
+        return [F.col(f"{side}.`{name}`") for side in ("old", "new")]
+
     def differs(name: str) -> Column:
-        sides = F.col("_old")[name], F.col("_new")[name]
+        sides = versions(name)
         if old.schema[name].dataType != new.schema[name].dataType:
             sides = [side.cast("string") for side in sides]
         return ~F.equal_null(*sides)
 
     surely_added = _cannot_match(old, new, key)
     added = new.where(surely_added).select(key, F.lit(0), F.lit(1), F.lit(""))
-    pairs = old.select(key, F.struct("*").alias("_old")).join(
-        new.where(~surely_added).select(key, F.struct("*").alias("_new")), key, "full"
-    )
-    was, remains = F.isnotnull("_old"), F.isnotnull("_new")
+    old_key, new_key = versions(key)
+    pairs = old.alias("old").join(new.where(~surely_added).alias("new"), old_key == new_key, "full")
+    # No null key of `new` enters the join, so a pair without any key is a row of `old`.
+    was, remains = old_key.isNotNull() | new_key.isNull(), new_key.isNotNull()
     names = [F.when(was & remains & differs(name), name) for name in old.columns]
     compared = pairs.select(
-        key,
+        F.coalesce(old_key, new_key).alias(key),
         was.cast("long").alias("old_rows"),
         remains.cast("long").alias("new_rows"),
         F.concat_ws(",", *names).alias("changed_columns"),

@@ -50,3 +50,9 @@ def test_appended_rows_are_not_shuffled(spark, old_rows):
     changes = changed_rows(numbered(spark, old_rows), numbered(spark, 1000), "id")
     assert_rows(changes, [(n, 0, 1, "") for n in range(old_rows, 1000)])
     assert shuffled(changes) == 2 * old_rows
+
+
+def test_compared_rows_are_shuffled_with_nothing_but_their_columns(spark):
+    changes = changed_rows(numbered(spark, 1000), numbered(spark, 900), "id")
+    # Spark takes eight bytes for each of the two columns, and eight for a row's null flags.
+    assert shuffled(changes, "dataSize") == 1900 * 3 * 8
