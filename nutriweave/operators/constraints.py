duplicate_natural_keys: find the rows of repeated keys in one shuffle

Symptom: The report shuffled 95 MB for 37 MB of input.
Evidence: Nearly all keys are unique, so the fact keys crossed twice almost unreduced (34 and 33 MB), and the repeats were then joined back to the whole table for their values.
Fix: duplicate_keys shuffles keys and value once and picks the repeated rows with a window. A count per partition comes first, and only partitions that a hot key would crowd are still counted and joined, so that key stays spread over tasks.
Effect: at 1 GB of input CPU 289 -> 235 s, shuffle 1.06 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 958 -> 639 s, shuffle 6.39 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.85 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 325 -> 332 s, shuffle 1.02 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.72 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 319 MB.

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutriweave.functions.conditions import not_null
 from nutriweave.operators.combine import as_list, forget_partitioning, side_by_side, stack
-from nutriweave.runtime import materialize
+from nutriweave.runtime import collect_bounded, materialize
 from nutriweave.specs import ColumnSpec, ForeignKey, TableSpec, Tables
 
+# A shuffle partition is crowded above this many times an even share of the rows.
+_CROWDED_SHARE = 1.5
+
 
 def broken_rules(column: ColumnSpec) -> dict[str, str]:
     """For each rule of the column, a SQL condition that is true where a value breaks it."""
@@ -58,14 +61,46 @@ def duplicate_keys(df: DataFrame, keys: str | Sequence[str], value: str | None =
     """
     keys = as_list(keys)
     row_cnt = F.count("*").alias("row_cnt")
+    keyed = df.where(not_null(*keys))
+    if value is not None:
+        rows = forget_partitioning(_rows_of_repeats(keyed, keys), keys)
+        return rows.groupBy(keys).agg(row_cnt, F.count_distinct(value).alias("distinct_values"))
     # Nearly all keys are unique, so a task that counted what it scans would hold every one of them.
-    spread = df.where(not_null(*keys)).select(keys).hint("rebalance", *keys)
-    repeated = forget_partitioning(spread, keys).groupBy(keys).agg(row_cnt).where("row_cnt > 1")
-    if value is None:
-        return repeated
-    # Repeats are few, so only their rows go through the further shuffle that values need.
-    rows = forget_partitioning(df.join(materialize(repeated), keys, "left_semi"), keys)
-    return rows.groupBy(keys).agg(row_cnt, F.count_distinct(value).alias("distinct_values"))
+    spread = keyed.select(keys).hint("rebalance", *keys)
+    return forget_partitioning(spread, keys).groupBy(keys).agg(row_cnt).where("row_cnt > 1")
+
+
+def _rows_of_repeats(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that share their keys with another row.
+
+    A window finds them in one shuffle, but cannot spread a key over several tasks. The rows of
+    crowded partitions are therefore counted and joined instead, which lets Spark split a hot key.
+    """
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        copies = F.count("*").over(Window.partitionBy(keys))
+        return rows.withColumn("_copies", copies).where("_copies > 1").drop("_copies")
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        return rows.join(materialize(duplicate_keys(rows, keys)), keys, "left_semi")
+
+    crowded = _in_crowded_partition(df, keys)
+    if crowded is None:
+        return by_window(df)
+    return stack([by_window(df.where(~crowded)), by_join(df.where(crowded))])
+
+
+def _in_crowded_partition(df: DataFrame, keys: list[str]) -> Column | None:
+    """Whether a shuffle by `keys` sends a row to a crowded partition; None if there is none."""
+    if any("collate" in kind for _, kind in df.select(keys).dtypes):
+        # `hash` tells apart spellings that a collation equates, so any partition may be crowded.
+        return F.lit(True)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.hash(*keys), F.lit(partitions))
+    sizes = dict(collect_bounded(df.groupBy(partition).count(), partitions, "partitions"))
+    limit = _CROWDED_SHARE * sum(sizes.values()) / partitions
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return partition.isin(crowded) if crowded else None
 
 
 def missing_parents(tables: Tables, key: ForeignKey) -> DataFrame:
